@@ -73,3 +73,7 @@ class Archive:
         """The records of the later crawl."""
         lines = pairs_as_lines(self.lines("recrawl_pairs"), "url_key", "doc")
         return well_formed(parse_crawl_lines(lines))
+
+    def all_records(self) -> DataFrame:
+        """The records of both crawls."""
+        return self.records().unionByName(self.recrawl_records())

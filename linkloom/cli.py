@@ -1,0 +1,135 @@
+"""The command line: `python -m linkloom <command> --help`."""
+
+import argparse
+import dataclasses
+import importlib
+import inspect
+import json
+import logging
+import pkgutil
+import sys
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import SparkSession
+
+from linkloom import queries
+from linkloom.errors import LinkloomError, SettingsError
+from linkloom.functions.documents import VALUE_PREFIX
+from linkloom.operators.sampling import DEFAULT_SEED
+from linkloom.plans.all_kinds import Feed, link_feeds
+from linkloom.plans.link_job import link_files
+from linkloom.session import build_session
+from linkloom.sources.files import require_new_folders
+from linkloom.sources.lanes import LANE_FORMATS
+from linkloom.sources.lines import INPUT_FORMATS
+from linkloom.sources.tables import write_table
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run a command and print its report as one line of JSON."""
+    try:
+        print(json.dumps(run(argv)))
+    except LinkloomError as error:
+        print(f"linkloom: {error}", file=sys.stderr)
+        return 1
+    return 0
+
+
+def run(argv: Sequence[str] | None, spark: SparkSession | None = None) -> dict:
+    """Run a command in the given session, or else in one of its own, and return its report."""
+    options = vars(_parser().parse_args(argv))
+    command, name, verbose = options.pop("command"), options.pop("name"), options.pop("verbose")
+    if spark is None:
+        logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+        logging.getLogger("linkloom").setLevel(logging.INFO if verbose else logging.WARNING)
+        spark = build_session(name)
+    return command(spark, **options)
+
+
+def _link(spark: SparkSession, **options) -> dict:
+    return dataclasses.asdict(link_files(spark, **options))
+
+
+def _link_all(spark: SparkSession, feeds: list[list[str]], **options) -> dict:
+    if not all(shift.isdecimal() for _, _, shift in feeds):
+        raise SettingsError("the shift of a feed must be a number")
+    by_kind = {kind: Feed(path, int(shift)) for kind, path, shift in feeds}
+    if len(by_kind) < len(feeds):
+        raise SettingsError("name each kind once")
+    _table, report = link_feeds(spark, feeds=by_kind, **options)
+    return {kind: dataclasses.asdict(counts) for kind, counts in report.items()}
+
+
+def _query(spark: SparkSession, query: str, archive: str, output: str) -> dict:
+    known = archive_queries()
+    if query not in known:
+        raise SettingsError(f"unknown query {query!r}; choose from {', '.join(known)}")
+    require_new_folders(spark, output)
+    return {"rows": write_table(known[query](spark, archive), output).row_count}
+
+
+def archive_queries() -> dict[str, Callable]:
+    """The public functions of `linkloom.queries` by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
+        if not entry.ispkg:
+            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
+            found |= {name: f for name, f in functions if f.__module__ == entry.name}
+    return {name: found[name] for name in sorted(found) if not name.startswith("_")}
+
+
+def _parser() -> argparse.ArgumentParser:
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("-n", "--name", default="", help="added to the Spark application's name")
+    common.add_argument("-v", "--verbose", action="store_true", help="log each step's counts")
+
+    against_crawl = argparse.ArgumentParser(add_help=False, parents=[common])
+    add = against_crawl.add_argument
+    add("-c", "--crawl", required=True, nargs="+", help="crawl files, folders or patterns")
+    add("--crawl-format", choices=INPUT_FORMATS, default="text")
+    add("-r", "--registry", required=True, help="source registry, as Parquet or a .csv file")
+
+    parser = argparse.ArgumentParser(prog="linkloom", description="Link extractions to a crawl.")
+    commands = parser.add_subparsers(required=True, metavar="command")
+    _link_options(commands.add_parser("link", parents=[against_crawl], help="link one feed"))
+    _link_all_options(
+        commands.add_parser("link-all", parents=[against_crawl], help="link several feeds at once")
+    )
+    _query_options(commands.add_parser("query", parents=[common], help="run over an archive"))
+    return parser
+
+
+def _link_options(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_link)
+    add = parser.add_argument
+    add("-s", "--extractions", required=True, nargs="+", help="extraction text files")
+    add("-g", "--success", required=True, help="new folder for the linked rows")
+    add("-f", "--fail", required=True, help="new folder for the other rows")
+    add("-k", "--shift", type=int, default=0, help="leading aux fields to drop (default 0)")
+    add("-y", "--format", dest="output_format", choices=LANE_FORMATS, default="sequence")
+    add("-p", "--partitions", type=int, help="least number of partitions per input")
+    add("--kind", default="extraction", help="the feed's name in reports and typed output")
+    add("--value-prefix", default=VALUE_PREFIX, help="name of the documents' value members")
+    add("--strict", action="store_true", help="fail on a malformed line")
+    add("--lenient-keys", action="store_true", help="let quoted numbers in the crawl match")
+    add = parser.add_argument_group("trial runs").add_argument
+    add("-l", "--limit", type=int, help="keep about this many lines of each input")
+    add("--key-ratio", type=float, help="keep this share of the keys, alike in both inputs")
+    add("--seed", type=int, default=DEFAULT_SEED)
+    add("-x", "--focus", help="keep only extraction lines that contain this literal")
+    add("-z", "--debug", type=int, default=0, help="1 profiles the stages, 2 also saves them")
+
+
+def _link_all_options(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_link_all)
+    add = parser.add_argument
+    add("--feed", dest="feeds", required=True, action="append", nargs=3, metavar=("KIND", "PATH", "SHIFT"))
+    add("-o", "--output", required=True, help="new folder for the typed table")
+    add("-q", "--quarantine", required=True, help="new folder for the malformed lines")
+
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
+    parser.set_defaults(command=_query)
+    parser.add_argument("query", help="a function of linkloom.queries, such as yield_by_kind")
+    parser.add_argument("-a", "--archive", required=True, help="folder of the archive's tables")
+    parser.add_argument("-o", "--output", required=True, help="new folder for the result")

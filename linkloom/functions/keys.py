@@ -22,6 +22,9 @@ _PLAIN_INTEGER = r"\A(?:0|-?[1-9][0-9]*)\z"
 _PADDED_INTEGER = r"\A\s*[+-]?[0-9]+\s*\z"
 _SIGN_AND_DIGITS = r"\A\s*(?:(-)(?=0*[1-9])|[+-])?0*([0-9]+)\s*\z"
 
+# Integers are ranked by their signed length, so this puts texts after all of them.
+_TEXT_RANK = 2**31 - 1
+
 
 def integer_key(digits: Column) -> Column:
     """The key half of an integer that is already in plain decimal."""
@@ -62,9 +65,12 @@ def is_integer_key(key: Column) -> Column:
     return key.startswith(INTEGER_TAG)
 
 
-def key_number(key: Column) -> Column:
-    """The value of an integer half, for ordering. Null for a text and beyond 38 digits."""
-    return F.when(is_integer_key(key), key_text(key).try_cast("decimal(38,0)"))
+def key_order(key: Column) -> Column:
+    """A value that sorts key halves: integers of any length by value, then texts by code point."""
+    negative = key.startswith(f"{INTEGER_TAG}-")
+    rank = F.when(negative, -F.length(key)).when(is_integer_key(key), F.length(key))
+    digits = F.when(negative, F.translate(key, "0123456789", "9876543210")).otherwise(key)
+    return F.struct(F.coalesce(rank, F.lit(_TEXT_RANK)).alias("rank"), digits.alias("text"))
 
 
 def lenient_key(key: Column) -> Column:
@@ -72,6 +78,11 @@ def lenient_key(key: Column) -> Column:
     return F.when(is_integer_key(key), key).otherwise(key_from_line(key_text(key)))
 
 
+def key_label() -> Column:
+    """The row's whole key as one text, null without a key. The length keeps the halves apart."""
+    return F.concat(F.length("source_key").cast("string"), *KEY)
+
+
 def page_label() -> Column:
     """The row's page as `source_name:crawl_id`. Neither part can hold a colon."""
     return F.concat_ws(":", *PAGE)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
 from linkloom.sources.local import local_frame
-from linkloom.sources.scratch import Stored, store
+from linkloom.sources.scratch import store
+from linkloom.sources.tables import Stored
 
 # Session setting: a key that gives more joined rows than this is split over several tasks.
 ROWS_PER_CELL_SETTING = "spark.linkloom.join.rowsPerCell"
@@ -79,10 +80,11 @@ def balanced_join(
         return left.join(F.broadcast(right.rows), on, how)
     if store_left:
         left = store(left).rows
-    grids = _heavy_key_grids(left, right.rows, on)
+    matchable = right.rows.dropna(subset=on)
+    grids = _heavy_key_grids(left, matchable, on)
     if grids is None:
-        return left.join(right.rows.hint("merge"), on, how)
-    return _grid_join(left, right.rows, on, how, grids)
+        return left.join(matchable.hint("merge"), on, how)
+    return _grid_join(left, matchable, on, how, grids)
 
 
 @dataclass(frozen=True)
@@ -101,7 +103,7 @@ class _Grid:
 
 
 def _heavy_key_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame | None:
-    """The heavy keys with `_left_parts` and `_right_parts`, or None if there are none."""
+    """Each heavy `_key` with its `_left_parts` and `_right_parts`, or None if there is none."""
     spark = left.sparkSession
     rows_per_cell = int(spark.conf.get(ROWS_PER_CELL_SETTING, str(_DEFAULT_ROWS_PER_CELL)))
     grids = []
@@ -109,8 +111,10 @@ def _heavy_key_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFr
         cells = min(math.ceil(left_rows * right_rows / rows_per_cell), _max_cells(spark))
         grid = _Grid.for_key(left_rows, right_rows, cells)
         grids.append((*key, grid.left_parts, grid.right_parts))
+    if not grids:
+        return None
     schema = f"{left.select(*on).schema.toDDL()}, _left_parts INT, _right_parts INT"
-    return local_frame(spark, grids, schema) if grids else None
+    return local_frame(spark, grids, schema).withColumn("_key", F.struct(*on)).drop(*on)
 
 
 def _heavy_keys(left: DataFrame, right: DataFrame, on: list[str], rows_per_cell: int) -> list[Row]:
@@ -127,7 +131,6 @@ def _heavy_keys(left: DataFrame, right: DataFrame, on: list[str], rows_per_cell:
     return (
         sampled(left, True)
         .union(sampled(right, False))
-        .dropna(subset=on)
         .groupBy(*on)
         .agg(
             estimate(F.col("_is_left")).alias("_left_rows"),
@@ -146,12 +149,17 @@ def _max_cells(spark: SparkSession) -> int:
 def _grid_join(
     left: DataFrame, right: DataFrame, on: list[str], how: str, grids: DataFrame
 ) -> DataFrame:
-    """Join on the key and a cell of its grid. A key without a grid has the single cell (0, 0)."""
+    """Join on the key and a cell of its grid. A key without a grid has the single cell (0, 0).
+
+    Grids are looked up by a struct, in which nulls are equal, so null keys are spread as well.
+    """
 
     def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
         """Deal each row to one part of its own side, and copy it to every part of the other."""
         return (
-            side.join(F.broadcast(grids), on, "left")
+            side.withColumn("_key", F.struct(*on))
+            .join(F.broadcast(grids), "_key", "left")
+            .drop("_key")
             .fillna(1, ["_left_parts", "_right_parts"])
             .withColumn(f"_{own}_part", F.pmod(row_salt(side), f"_{own}_parts").cast("int"))
             .withColumn(f"_{other}_part", F.expr(f"explode(sequence(0, _{other}_parts - 1))"))

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from linkloom.functions.keys import KEY, lenient_key
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.ordering import running_max
-from linkloom.sources.scratch import Stored, store
-
-SUCCESS, FAIL = LANES = ("success", "fail")
+from linkloom.sources.lanes import FAIL, SUCCESS
+from linkloom.sources.scratch import store
+from linkloom.sources.tables import Stored
 
 RECORD_COLUMNS = ("ad_id", "url")
 TYPED_RECORD_COLUMNS = ("ad_id", "ad_id_type", "url", "url_type")
@@ -85,11 +85,43 @@ def link_as_of(extractions: DataFrame, records: DataFrame) -> DataFrame:
     return with_lane(current.where("_is_extraction").select(*extractions.columns, "_current.*"))
 
 
+def delivery_periods(records: Stored) -> Stored:
+    """The records with the day `known_from` which they count, for `link_as_delivered`.
+
+    Each key also gets a blank row that stands for "no record yet" until its first delivery.
+    """
+    known = records.rows.where(HAS_KEY).select(
+        *KEY, *RECORD_COLUMNS, F.col("delivered_on").alias("known_from")
+    )
+    blank = known.groupBy(*KEY).agg(F.min("known_from").alias("blank_before"))
+    return store(known.unionByName(blank, allowMissingColumns=True))
+
+
+def link_as_delivered(extractions: DataFrame, periods: Stored) -> DataFrame:
+    """The joined rows against the crawl as it stood on each extraction's `delivered_on`."""
+    joined = link(extractions, periods, [*RECORD_COLUMNS, "known_from", "blank_before"])
+    in_period = "coalesce(delivered_on >= known_from, delivered_on < blank_before, true)"
+    return joined.where(in_period).drop("known_from", "blank_before")
+
+
 def key_ads(records: DataFrame) -> DataFrame:
     """The distinct pairs of key and `ad_id`."""
     return records.where(f"{HAS_KEY} AND {HAS_AD}").select(*KEY, "ad_id").distinct()
 
 
+def ad_payloads(extractions: DataFrame, ads: DataFrame | Stored) -> DataFrame:
+    """Each distinct payload of a page, once for each of the page's `key_ads`.
+
+    Copies of a line are merged before the join, into `sightings`, `first_seen` and `last_seen`.
+    """
+    payloads = extractions.groupBy(*KEY, "kind", "payload").agg(
+        F.count("*").alias("sightings"),
+        F.min("extracted_at").alias("first_seen"),
+        F.max("extracted_at").alias("last_seen"),
+    )
+    return balanced_join(payloads, ads, KEY, store_left=True)
+
+
 def key_counts(records: DataFrame) -> DataFrame:
     """Per key: `record_count`, and `ad_records`, the number of records with an ad id."""
     return (

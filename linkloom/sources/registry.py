@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.errors import RegistryError
-from linkloom.functions.keys import UNKNOWN_NAME_PREFIX, integer_key, text_key
+from linkloom.functions.keys import UNKNOWN_NAME_PREFIX, integer_key, key_text, text_key
 from linkloom.sources.local import local_frame
 
 REGISTRY_SCHEMA = "source_id BIGINT, source_name STRING"
@@ -45,6 +45,17 @@ class SourceRegistry:
         with_ids = rows.join(F.broadcast(self.entries), "source_name", "left")
         return with_ids.withColumn("source_key", source_key)
 
+    def keys(self) -> DataFrame:
+        """The `source_key` and `source_name` of each entry."""
+        source_key = integer_key(F.col("source_id").cast("string"))
+        return self.entries.select(source_key.alias("source_key"), "source_name")
+
+    def with_names(self, rows: DataFrame) -> DataFrame:
+        """Add the `source_name` that `resolve` made a row's `source_key` from."""
+        unknown = F.substr(key_text(F.col("source_key")), F.lit(len(UNKNOWN_NAME_PREFIX) + 1))
+        named = rows.join(F.broadcast(self.keys()), "source_key", "left")
+        return named.withColumn("source_name", F.coalesce("source_name", unknown))
+
 
 def _require_sound(pairs: set[tuple]) -> None:
     if any(source_id is None or not name for source_id, name in pairs):

@@ -10,77 +10,24 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from dataclasses import dataclass, replace
-from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkloom.errors import SettingsError
 from linkloom.sources.files import OwnFolder
+from linkloom.sources.tables import Stored, total_size, write_table
 
 log = logging.getLogger(__name__)
 
-_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
-_BYTES_PER_FIELD = 8
-
 _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
 
 
-@dataclass(frozen=True)
-class Stored:
-    """Rows that are cheap to read again, with measured upper bounds on their number and bytes."""
-
-    rows: DataFrame
-    row_count: int
-    size: int
-    metrics: dict[str, Any]
-
-    def where(self, condition: Column | str) -> "Stored":
-        """Some of the rows. The bounds still hold."""
-        return replace(self, rows=self.rows.where(condition))
-
-    def select(self, *columns: str) -> "Stored":
-        """Some of the columns. The bounds still hold."""
-        return replace(self, rows=self.rows.select(*columns))
-
-    def rename(self, **new_names: str) -> "Stored":
-        """The same rows under other column names."""
-        return replace(self, rows=self.rows.withColumnsRenamed(new_names))
-
-
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Write rows to scratch space, measuring them and any further aggregates in the same pass."""
-    spark = rows.sparkSession
-    path = scratch_path(spark, "rows")
-    observation = Observation()
-    rows.observe(observation, *_measures(rows, metrics)).write.parquet(path)
-    return _stored(spark.read.schema(rows.schema).parquet(path), observation.get)
-
-
-def measure(table: DataFrame, **metrics: Column) -> Stored:
-    """Measure rows that already lie in a table, without writing them again."""
-    return _stored(table, table.agg(*_measures(table, metrics)).first().asDict())
-
-
-def _measures(rows: DataFrame, metrics: dict[str, Column]) -> list[Column]:
-    widths = [str(_BYTES_PER_FIELD * len(rows.schema))] + [
-        f"bigint(coalesce(octet_length(string(`{field.name}`)), 0))"
-        for field in rows.schema
-        if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)
-    ]
-    return [
-        F.expr("count(*) AS row_count"),
-        F.expr(f"coalesce(sum({' + '.join(widths)}), 0) AS size"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ]
-
-
-def _stored(rows: DataFrame, measured: dict[str, Any]) -> Stored:
-    return Stored(rows, measured.pop("row_count"), measured.pop("size"), measured)
+    path = scratch_path(rows.sparkSession, "rows")
+    return write_table(rows, path, size=total_size(rows), **metrics)
 
 
 def shared_folder(spark: SparkSession) -> str:
