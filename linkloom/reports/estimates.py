@@ -97,12 +97,18 @@ def common_contacts(extractions: DataFrame, share: float = 0.001) -> DataFrame:
     """
     counters = math.ceil(3.5 * 4 / share)
     most_reported = math.ceil(2 / share)
-    sketch = (
+    partial = (
         contact_mentions(extractions)
         .groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_GROUPS)))
-        .agg(F.expr(f"approx_top_k_accumulate(contact, {counters}) AS sketch"), F.expr("count(*) AS n"))
-        .selectExpr(f"approx_top_k_combine(sketch, {counters}) AS sketch", "sum(n) AS total_mentions")
-        .where("total_mentions > 0")
+        .agg(
+            F.expr(f"approx_top_k_accumulate(contact, {counters})").alias("sketch"),
+            F.count("*").alias("mentions"),
+        )
+    )
+    # Grouped by a constant, so that no mentions give no row rather than an invalid sketch.
+    sketch = partial.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {counters})").alias("sketch"),
+        F.sum("mentions").alias("total_mentions"),
     )
     return (
         sketch.selectExpr(

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.functions.documents import VALUE_PREFIX, document, row_key
 from linkloom.sources.files import Location, OwnFolder
-from linkloom.sources.lines import DEFLATE_CODEC, read_lines, read_pairs, write_lines, write_pairs
+from linkloom.sources.lines import read_lines, read_pairs, write_lines, write_pairs
 from linkloom.sources.local import local_frame
 from linkloom.sources.scratch import scratch_path
 from linkloom.sources.tables import write_table
@@ -177,7 +177,7 @@ def _read_parquet(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _COMPRESSED_SEQUENCE = LaneFormat(
-    _DOCUMENT_COLUMNS, _encode_pair, partial(write_pairs, codec=DEFLATE_CODEC), read_pairs
+    _DOCUMENT_COLUMNS, _encode_pair, partial(write_pairs, compressed=True), read_pairs
 )
 
 LANE_FORMATS = {

@@ -12,8 +12,14 @@ from linkloom.errors import SettingsError
 
 INPUT_FORMATS = ("text", "sequence")
 
-# Hadoop's zlib codec, which every installation can read.
-DEFLATE_CODEC = "org.apache.hadoop.io.compress.DefaultCodec"
+_TEXT = "org.apache.hadoop.io.Text"
+_SEQUENCE_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
+
+# Hadoop's default codec, zlib, over blocks of pairs: a single short document hardly compresses.
+_COMPRESSION = {
+    "mapreduce.output.fileoutputformat.compress": "true",
+    "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
+}
 
 _PAIRS_PER_BATCH = 256
 
@@ -47,9 +53,11 @@ def read_pairs(spark: SparkSession, paths: Paths) -> DataFrame:
     return spark.createDataFrame(pairs, "key STRING, value STRING", verifySchema=False)
 
 
-def write_pairs(pairs: DataFrame, folder: str, codec: str | None = None) -> None:
+def write_pairs(pairs: DataFrame, folder: str, compressed: bool = False) -> None:
     """Write a frame of two text columns as sequence files. Null is written as empty."""
-    pairs.fillna("").rdd.map(tuple).saveAsSequenceFile(folder, codec)
+    pairs.fillna("").rdd.map(tuple).saveAsNewAPIHadoopFile(
+        folder, _SEQUENCE_OUTPUT, _TEXT, _TEXT, conf=_COMPRESSION if compressed else None
+    )
 
 
 def _as_list(paths: Paths) -> list[str]:
