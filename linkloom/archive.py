@@ -46,7 +46,7 @@ class Archive:
 
     def lines(self, name: str) -> DataFrame:
         """A table of raw lines, in enough partitions to parse it on all cores."""
-        return spread(self.table(name))
+        return spread(self.table(name), by=["_metadata.row_index"])
 
     @cached_property
     def registry(self) -> SourceRegistry:

@@ -123,7 +123,8 @@ def _link_options(parser: argparse.ArgumentParser) -> None:
 def _link_all_options(parser: argparse.ArgumentParser) -> None:
     parser.set_defaults(command=_link_all)
     add = parser.add_argument
-    add("--feed", dest="feeds", required=True, action="append", nargs=3, metavar=("KIND", "PATH", "SHIFT"))
+    feed = ("KIND", "PATH", "SHIFT")
+    add("--feed", dest="feeds", required=True, action="append", nargs=len(feed), metavar=feed)
     add("-o", "--output", required=True, help="new folder for the typed table")
     add("-q", "--quarantine", required=True, help="new folder for the malformed lines")
 

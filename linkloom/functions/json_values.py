@@ -5,16 +5,13 @@ from uuid import uuid4
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# JSON type names by the first three letters of the type that Spark gives a variant.
+# JSON type names by the start of the type that Spark gives a variant. All others are numbers.
 _JSON_TYPES = {
-    "STR": "string",
-    "BIG": "number",
-    "DEC": "number",
-    "DOU": "number",
-    "BOO": "boolean",
-    "ARR": "array",
-    "OBJ": "object",
-    "VOI": "null",
+    "STRING": "string",
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "ARRAY": "array",
+    "OBJECT": "object",
 }
 
 # Texts of the falsy values other than null and the empty string.
@@ -24,7 +21,7 @@ _END_MARK = uuid4().hex
 
 
 def parse_envelope(text: Column) -> Column:
-    """Parse JSON text into a variant for `holds_valid_json` and `member` to read.
+    """Parse JSON text into a variant for `holds_valid_json` and the `member_` functions to read.
 
     Spark stops reading after the first value and would accept `{} junk`. The text is therefore
     parsed inside an array, followed by a mark that is only reached if nothing stands between.
@@ -37,25 +34,29 @@ def holds_valid_json(envelope: Column) -> Column:
     return F.try_variant_get(envelope, "$[1]", "string").eqNullSafe(_END_MARK)
 
 
-def member(envelope: Column, path: str, as_type: str = "variant") -> Column:
-    """The member at a dotted path. As a variant it is null only if the member is absent."""
-    return F.try_variant_get(envelope, f"$[0].{path}", as_type)
+def member_schema(envelope: Column, path: str) -> Column:
+    """Spark's type of the member at a dotted path. It is null only if the member is absent."""
+    return F.schema_of_variant(F.try_variant_get(envelope, f"$[0].{path}", "variant"))
 
 
-def json_type(value: Column) -> Column:
-    """The type of a variant: string, number, boolean, array, object or null."""
-    names = F.str_to_map(F.lit(",".join(map(":".join, _JSON_TYPES.items()))))
-    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 3))
+def member_string(envelope: Column, path: str) -> Column:
+    """The member at a dotted path: a string's content, or else compact JSON."""
+    return F.try_variant_get(envelope, f"$[0].{path}", "string")
 
 
-def json_text(value: Column) -> Column:
-    """A string's content, a whole number in plain decimal, or else compact JSON."""
-    has_exponent = F.schema_of_variant(value) == "DOUBLE"
-    plain = F.when(
-        has_exponent & (value.try_cast("double") % 1 == 0),
-        value.try_cast("decimal(38,0)").cast("string"),
-    )
-    return F.coalesce(plain, value.cast("string"))
+def json_type(schema: Column) -> Column:
+    """The JSON type of a `member_schema`: string, number, boolean, array, object or null."""
+    named = F.when(schema.isNull(), None)
+    for start, name in _JSON_TYPES.items():
+        named = named.when(schema.startswith(start), name)
+    return named.otherwise("number")
+
+
+def json_text(schema: Column, string: Column) -> Column:
+    """A `member_string` in which a whole number with an exponent is spelled out."""
+    spelled_out = (schema == "DOUBLE") & (string.try_cast("double") % 1 == 0)
+    plain = F.when(spelled_out, string.try_cast("decimal(38,0)").cast("string"))
+    return F.coalesce(plain, string)
 
 
 def is_truthy(value_type: Column, text: Column) -> Column:

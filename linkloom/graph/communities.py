@@ -23,7 +23,7 @@ from linkloom.graph.components import named_groups
 from linkloom.graph.groups import contact_components
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.values import contact_mentions
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
 
@@ -45,14 +45,17 @@ class CommunityRules:
 
 
 def communities(
-    extractions: DataFrame, markers: DataFrame, ads: Stored, rules: CommunityRules = CommunityRules()
+    extractions: DataFrame,
+    markers: DataFrame,
+    ads: Stored,
+    rules: CommunityRules = CommunityRules(),
 ) -> DataFrame:
     """One row per ad that has a contact, with its cluster, its community and a `role`.
 
     The role is `agency` or `advertiser`. An ad that has only glue for contacts is `unattributed`,
     and a community of its own.
     """
-    held = store(contact_mentions(extractions).select(*KEY, "contact").distinct()).rows
+    held = materialize(contact_mentions(extractions).select(*KEY, "contact").distinct())
     organized = store(markers.where("kind = 'organized'").select(*KEY).distinct())
     marked_ads = balanced_join(ads.rows, organized, KEY).selectExpr("ad_id AS node", "1 AS marked")
     split = named_groups(
@@ -90,7 +93,7 @@ def _own_contacts(held: DataFrame, organized: DataFrame, rules: CommunityRules)
         .where(F.col("contacts") <= rules.listing_contacts)
         .join(organized.withColumn("marked", F.lit(1)), KEY, "left")
     )
-    on_ordinary = store(balanced_join(held, ordinary_pages, KEY)).rows
+    on_ordinary = materialize(balanced_join(held, ordinary_pages, KEY))
     pages = F.col("pages").cast("double")
     shared = (
         on_ordinary.where("contacts > 1")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.balance import balanced_join
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
 # Session setting: contraction goes on until no more than this many edges are left.
@@ -25,7 +25,7 @@ _DEFAULT_REMAINDER = 100_000
 
 def components(memberships: DataFrame) -> DataFrame:
     """Each distinct `node` with a label of its `component`. A null token connects nothing."""
-    members = store(memberships.select("node", "token")).rows
+    members = materialize(memberships.select("node", "token"))
     holders = members.where("token IS NOT NULL")
     # Tying every holder of a token to its least holder connects them with one edge each.
     anchors = (
@@ -35,13 +35,13 @@ def components(memberships: DataFrame) -> DataFrame:
         .drop("last")
     )
     labels = _contract(_edges(balanced_join(holders, anchors, ["token"]), "anchor", "node"))
-    nodes = members.select("node").distinct()
-    return nodes.join(labels, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    nodes = members.select("node").distinct().join(labels, "node", "left")
+    return nodes.withColumn("component", F.coalesce("component", "node"))
 
 
 def named_groups(labelled: DataFrame, **totals: Column) -> DataFrame:
     """Add to each node its component's `group_id`, the least node in it, and the given totals."""
-    nodes = store(labelled).rows
+    nodes = materialize(labelled)
     groups = nodes.groupBy("component").agg(
         F.min("node").alias("group_id"), *(total.alias(name) for name, total in totals.items())
     )
@@ -65,7 +65,7 @@ def _contract(edges: Stored, depth: int = 0) -> DataFrame:
         renamed = leaders.rename(node=end, leader=f"{end}_leader")
         between = balanced_join(between, renamed, [end], store_left=end == "high").drop(end)
     coarse = _contract(_edges(between, "low_leader", "high_leader"), depth + 1)
-    labelled = balanced_join(leaders.rows, coarse.withColumnRenamed("node", "leader"), ["leader"], "left")
+    labelled = balanced_join(leaders.rows, coarse.toDF("leader", "component"), ["leader"], "left")
     return labelled.select("node", F.coalesce("component", "leader").alias("component"))
 
 
@@ -97,7 +97,8 @@ def _label_remainder(edges: DataFrame) -> DataFrame:
         low, high = np.split(nodes.indices.to_numpy(), 2)
         root = np.arange(len(nodes.dictionary))
         while (root[low] != root[high]).any():
-            np.minimum.at(root, np.maximum(root[low], root[high]), np.minimum(root[low], root[high]))
+            lesser, greater = np.sort([root[low], root[high]], axis=0)
+            np.minimum.at(root, greater, lesser)
             while (root != root[root]).any():
                 root = root[root]
         yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})

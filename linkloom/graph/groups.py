@@ -9,7 +9,7 @@ from linkloom.graph.reach import nearest_starts
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.linking import HAS_AD
 from linkloom.operators.values import contact_mentions
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
 
@@ -31,7 +31,7 @@ def contact_components(page_contacts: DataFrame, ads: Stored) -> DataFrame:
     just one of its ads, so that the column adds up over a component.
     """
     leads = ads.rows.groupBy(*KEY).agg(F.min("ad_id").alias("node"))
-    held = store(balanced_join(page_contacts.select(*KEY, "contact"), leads, KEY).distinct()).rows
+    held = materialize(balanced_join(page_contacts.select(*KEY, "contact"), leads, KEY).distinct())
     by_contact = held.select("node", _token("contact", F.col("contact")).alias("token"))
     by_page = balanced_join(ads.rows, held.select(*KEY).distinct(), KEY).select(
         "ad_id", _token("key", key_label())
@@ -52,7 +52,9 @@ def contact_clusters(extractions: DataFrame, ads: Stored) -> DataFrame:
         ad_count=F.count("*"),
         contact_count=F.sum("contacts"),
     )
-    return clusters.selectExpr("node AS ad_id", "group_id AS cluster_id", "ad_count", "contact_count")
+    return clusters.selectExpr(
+        "node AS ad_id", "group_id AS cluster_id", "ad_count", "contact_count"
+    )
 
 
 def marked_page_groups(markers: DataFrame, extractions: DataFrame) -> DataFrame:
@@ -75,7 +77,9 @@ def marked_page_groups(markers: DataFrame, extractions: DataFrame) -> DataFrame:
     )
 
 
-def marked_neighbourhood(markers: DataFrame, extractions: DataFrame, max_hops: int = 3) -> DataFrame:
+def marked_neighbourhood(
+    markers: DataFrame, extractions: DataFrame, max_hops: int = 3
+) -> DataFrame:
     """The pages within `max_hops` shared contacts of a marked page, and the nearest such page."""
     node = page_label().alias("node")
     memberships = contact_mentions(extractions).select(node, F.col("contact").alias("token"))

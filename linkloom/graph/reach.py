@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.operators.balance import balanced_join
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 
 
 def nearest_starts(memberships: DataFrame, starts: DataFrame, max_hops: int) -> DataFrame:
@@ -13,7 +13,7 @@ def nearest_starts(memberships: DataFrame, starts: DataFrame, max_hops: int) ->
     Of equally near starts the least wins. A step goes from nodes to tokens and back and keeps one
     origin per token on the way, so its cost is linear in the memberships.
     """
-    members = store(memberships.select("node", "token").distinct()).rows
+    members = materialize(memberships.select("node", "token").distinct())
     frontier = store(starts.select("node").distinct().withColumn("origin", F.col("node")))
     reached = frontier.rows.withColumn("hops", F.lit(0))
     least_origin = F.min("origin").alias("origin")

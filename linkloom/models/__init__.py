@@ -1 +1 @@
-"""Models that fill in what the extractor missed. Each is trained, saved, loaded and then applied."""
+"""Models that fill in what the extractor missed. Each is trained, saved, loaded and applied."""

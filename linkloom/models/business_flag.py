@@ -7,7 +7,7 @@ texts of an ad never have to be gathered in one place.
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.keys import KEY
@@ -16,7 +16,7 @@ from linkloom.models import training
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.linking import HAS_AD, key_ads
 from linkloom.sources.local import local_frame
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 
 PAGE_MEMBERS = ("title", "body", "category", "city")
 
@@ -28,26 +28,24 @@ _SHRINKAGE = 10.0
 
 def train_and_score(extractions: DataFrame, records: DataFrame, folder: str) -> DataFrame:
     """Train and save a model. Returns every ad with its `label`, `held_out` and `score`."""
-    described = store(describe(records)).rows
+    described = materialize(describe(records))
     trainable = F.col("label").isNotNull() & ~F.col("held_out")
     ads = store(ad_labels(extractions, described), trainable=F.count_if(trainable))
     examples = balanced_join(described, ads.where(trainable), ["ad_id"]).select(
         "tokens", "label", (1 / F.col("record_count")).alias("weight")
     )
     _train(examples, ads.metrics["trainable"], folder)
-    scored = store(ads.rows.join(score(described, folder), "ad_id").drop("record_count")).rows
-    training.report_quality(scored.sparkSession, folder, training.ranking_quality(scored, "label"))
+    scored = materialize(ads.rows.join(score(described, folder), "ad_id").drop("record_count"))
+    quality = training.ranking_quality(scored, "label")
+    training.report_quality(scored.sparkSession, folder, quality)
     return scored
 
 
 def describe(records: DataFrame) -> DataFrame:
     """The key, `ad_id` and `tokens` of each record that was parsed with `PAGE_MEMBERS`."""
-
-    def words_of(field: str) -> Column:
-        return F.transform(training.words(field), lambda word: training.tagged(field, word))
-
     facts = F.array(*map(training.tagged, ("category", "city", "source_key")))
-    tokens = F.concat(facts, words_of("title"), words_of("body"))
+    title = F.transform(training.words("title"), lambda word: training.tagged("title", word))
+    tokens = F.concat(facts, title, training.words("body"))
     return records.where(HAS_AD).select(*KEY, "ad_id", tokens.alias("tokens"))
 
 
@@ -87,6 +85,6 @@ def _train(examples: DataFrame, ad_count: int, folder: str) -> None:
     )
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
     classifier = LogisticRegression(
-        weightCol="weight", regParam=_SHRINKAGE / (ad_count + 2), standardization=False, tol=1e-4
+        weightCol="weight", regParam=_SHRINKAGE / (ad_count + 2), **training.SOLVER
     )
     training.fit_and_save(Pipeline(stages=[hashing, classifier]), examples.union(prior), folder)

@@ -17,7 +17,7 @@ from linkloom.operators.linking import HAS_AD, key_ads
 from linkloom.operators.ordering import exact_median
 from linkloom.operators.values import prices
 from linkloom.sources.local import local_frame
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 
 PAGE_MEMBERS = ("category", "city")
 
@@ -32,14 +32,15 @@ _SHRINKAGE = 2.0
 
 def train_and_predict(extractions: DataFrame, records: DataFrame, folder: str) -> DataFrame:
     """Train and save a model. Returns every ad with its `hourly`, `held_out` and `predicted`."""
-    described = store(describe(extractions, records)).rows
+    described = materialize(describe(extractions, records))
     trainable = F.col("hourly").isNotNull() & ~F.col("held_out")
     ads = store(ad_rates(extractions, described), trainable=F.count_if(trainable))
     examples = balanced_join(described, ads.where(trainable), ["ad_id"]).select(
         "tokens", F.log("hourly").alias("label"), (1 / F.col("record_count")).alias("weight")
     )
     _train(examples, ads.metrics["trainable"], folder)
-    predicted = store(ads.rows.join(predict(described, folder), "ad_id").drop("record_count")).rows
+    predictions = predict(described, folder)
+    predicted = materialize(ads.rows.join(predictions, "ad_id").drop("record_count"))
     training.report_quality(predicted.sparkSession, folder, _quality(predicted))
     return predicted
 
@@ -79,7 +80,7 @@ def ad_rates(extractions: DataFrame, records: DataFrame) -> DataFrame:
     """Each ad with the exact median `hourly` rate of its prices above zero, if it has any."""
     page_rates = prices(extractions).where("amount > 0").groupBy(*KEY, "hourly").count()
     rates = balanced_join(page_rates, key_ads(records), KEY, store_left=True)
-    medians = exact_median(rates, ["ad_id"], "hourly", "count").withColumnRenamed("median", "hourly")
+    medians = exact_median(rates, ["ad_id"], "hourly", "count").toDF("ad_id", "hourly")
     return (
         records.groupBy("ad_id")
         .agg(F.count("*").alias("record_count"))
@@ -95,7 +96,7 @@ def _train(examples: DataFrame, ad_count: int, folder: str) -> None:
         examples = local_frame(examples.sparkSession, [([], 0.0, 1.0)], schema)
     hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
     regression = LinearRegression(
-        weightCol="weight", regParam=_SHRINKAGE / (ad_count + 1), standardization=False, tol=1e-4
+        weightCol="weight", regParam=_SHRINKAGE / (ad_count + 1), **training.SOLVER
     )
     training.fit_and_save(Pipeline(stages=[hashing, regression]), examples, folder)
 

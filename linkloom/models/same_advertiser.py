@@ -17,7 +17,7 @@ from linkloom.operators.balance import balanced_join
 from linkloom.operators.parsing import parse_marker_lines
 from linkloom.sources.local import local_frame
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
 PAGE_MEMBERS = ("title", "category", "city")
@@ -52,9 +52,10 @@ def train_and_score(
         ),
         trainable=F.count_if(trainable),
     )
-    examples = described.rows.where(trainable).selectExpr("double(same_advertiser) AS label", *FEATURES)
+    label = F.col("same_advertiser").cast("double").alias("label")
+    examples = described.rows.where(trainable).select(label, *FEATURES)
     _train(examples, described.metrics["trainable"], folder)
-    scored = score(described.rows, folder).select("review_id", "same_advertiser", "held_out", "score")
+    scored = score(described.rows, folder)["review_id", "same_advertiser", "held_out", "score"]
     quality = training.ranking_quality(scored, "same_advertiser")
     training.report_quality(scored.sparkSession, folder, quality)
     return scored
@@ -69,24 +70,25 @@ def describe(
     pairs: DataFrame, extractions: DataFrame, records: DataFrame, registry: SourceRegistry
 ) -> DataFrame:
     """The `FEATURES` of each pair. A page that is malformed or has no data gives zeros."""
-    keyed = store(_with_page(_with_page(pairs, "a", registry), "b", registry)).rows
+    keyed = materialize(_with_page(_with_page(pairs, "a", registry), "b", registry))
     pages = keyed.select(F.explode(F.array("a", "b")).alias("page")).distinct()
-    traits = store(balanced_join(_traits(extractions, records), pages, ["page"], store_left=True).distinct())
-    sizes = store(traits.rows.groupBy("page").agg(F.count("*").alias("total"), _per_facet("sizes")))
+    reviewed = balanced_join(_traits(extractions, records), pages, ["page"], store_left=True)
+    traits = store(reviewed.distinct())
+    sizes = store(traits.rows.groupBy("page").agg(F.expr("count(*) AS total"), _per_facet("sizes")))
     for side in ("a", "b"):
         of_side = sizes.rename(page=side, total=f"total_{side}", sizes=f"sizes_{side}")
         keyed = balanced_join(keyed, of_side, [side], "left", store_left=side == "b")
     a_is_smaller = F.zeroifnull("total_a") <= F.zeroifnull("total_b")
-    sized = store(
+    sized = materialize(
         keyed.withColumn("small", F.when(a_is_smaller, F.col("a")).otherwise(F.col("b")))
         .withColumn("large", F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")))
-    ).rows
+    )
     compared = balanced_join(sized, _shared_traits(sized, traits), _PAIR, "left")
     return compared.selectExpr("review_id", "same_advertiser", *_feature_expressions())
 
 
 def _with_page(pairs: DataFrame, side: str, registry: SourceRegistry) -> DataFrame:
-    """Add the key of `page_<side>` as `<side>`, and its source. Both are null if it is malformed."""
+    """Add the key of `page_<side>` as `<side>`, and its source. Null for a malformed page."""
     parsed = registry.resolve(parse_marker_lines(pairs.withColumn("line", F.col(f"page_{side}"))))
     sound = F.col("reason").isNull()
     return parsed.select(
@@ -147,7 +149,7 @@ def _feature_expressions() -> list[str]:
             f"{shared} > 0",
             f"try_divide({shared}, {size_a} + {size_b} - {shared})",
         ]
-    return [f"zeroifnull(double({measure})) AS {name}" for name, measure in zip(FEATURES, measures)]
+    return [f"zeroifnull(double({value})) AS {name}" for name, value in zip(FEATURES, measures)]
 
 
 def _train(examples: DataFrame, pair_count: int, folder: str) -> None:
@@ -155,7 +157,5 @@ def _train(examples: DataFrame, pair_count: int, folder: str) -> None:
     blanks = [(label, *[0.0] * len(FEATURES)) for label in (0.0, 1.0)]
     prior = local_frame(examples.sparkSession, blanks, examples.schema.toDDL())
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
-    classifier = LogisticRegression(
-        regParam=_SHRINKAGE / (pair_count + 2), standardization=False, tol=1e-4
-    )
+    classifier = LogisticRegression(regParam=_SHRINKAGE / (pair_count + 2), **training.SOLVER)
     training.fit_and_save(Pipeline(stages=[assembler, classifier]), examples.union(prior), folder)

@@ -13,6 +13,9 @@ from linkloom.sources.files import Location
 
 log = logging.getLogger(__name__)
 
+# Each step of the solver is a pass over all examples, and held-out quality has settled by then.
+SOLVER = {"maxIter": 20, "tol": 1e-4, "standardization": False}
+
 
 def is_held_out_ad() -> Column:
     """A fifth of the ads, chosen by the end of their id, is never trained on."""

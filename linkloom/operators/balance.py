@@ -3,14 +3,13 @@
 import math
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
 from linkloom.sources.local import local_frame
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
 # Session setting: a key that gives more joined rows than this is split over several tasks.
@@ -25,16 +24,24 @@ _MAX_SPLIT_KEYS = 2_000
 
 _CELLS_PER_PARTITION = 4
 
+# A key filter is worth its extra pass if the right side has this many times the left's rows.
+_NARROWING_RATIO = 4
 
-def spread(lines: DataFrame, partitions: int | None = None) -> DataFrame:
+# A row of a key filter holds a number and 64 bits. With 8 keys in it, it passes 3% of other keys.
+_BYTES_PER_FILTER_ROW = 16
+_KEYS_PER_FILTER_ROW = 8
+
+
+def spread(lines: DataFrame, partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Deal out an input that would leave most cores idle, such as a single gzip file.
 
-    An input that has enough partitions, as every large one does, is not shuffled.
+    An input that has enough partitions, as every large one does, is not shuffled. Dealing `by`
+    columns of evenly spread values spares the sort that dealing in turn needs to be repeatable.
     """
     cores = lines.sparkSession.sparkContext.defaultParallelism
     if lines.rdd.getNumPartitions() >= (partitions or cores / 2):
         return lines
-    return lines.repartition(partitions or cores)
+    return lines.repartition(partitions or cores, *by)
 
 
 def row_salt(rows: DataFrame) -> Column:
@@ -48,9 +55,7 @@ def row_salt(rows: DataFrame) -> Column:
 
 def fits_broadcast(stored: Stored) -> bool:
     """Whether measured rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    setting = stored.rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return stored.size <= int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    return stored.size <= _broadcast_limit(stored.rows.sparkSession)
 
 
 def balanced_join(
@@ -63,87 +68,122 @@ def balanced_join(
 ) -> DataFrame:
     """An inner or left equi-join with the result of `left.join(right, on, how)`.
 
-    The right side is stored and measured first, and broadcast if it is small. Otherwise a sample
-    of both sides finds the heavy keys, and each is split over a grid of cells: its left rows are
-    dealt over the grid's rows and its right rows over the columns, so that every pair meets in
-    exactly one cell. Spark's own skew handling cannot split the right side of a left join, and
-    does not see a key that is heavy only by the product of its two sides.
+    The right side is stored and measured first. Then the first of these that applies is done:
 
-    Sampling reads the left side once more. Pass `store_left` if it is more than a scan.
+    1. A small right side is broadcast.
+    2. If the left side is far smaller, the right side is cut down to the left's keys, so that a
+       small feed or a stream's batch does not shuffle the whole crawl. What is left of it may
+       now be broadcast.
+    3. Both sides are shuffled, with each heavy key split over several tasks. Spark's own skew
+       handling cannot split the right side of a left join, and does not see a key that is heavy
+       only by the product of its two sides.
+
+    The last two steps read the left side again. Pass `store_left` if it is more than a scan.
     """
     if how not in ("inner", "left"):
         raise SettingsError(f"unsupported join type {how!r}")
     on = list(on)
     if not isinstance(right, Stored):
         right = store(right)
-    if fits_broadcast(right):
-        return left.join(F.broadcast(right.rows), on, how)
-    if store_left:
-        left = store(left).rows
-    matchable = right.rows.dropna(subset=on)
-    grids = _heavy_key_grids(left, matchable, on)
-    if grids is None:
-        return left.join(matchable.hint("merge"), on, how)
-    return _grid_join(left, matchable, on, how, grids)
-
-
-@dataclass(frozen=True)
-class _Grid:
-    """Into how many parts the two sides of one key are cut."""
-
-    left_parts: int
-    right_parts: int
-
-    @classmethod
-    def for_key(cls, left_rows: float, right_rows: float, cells: int) -> "_Grid":
-        """The grid of about so many cells that copies the fewest rows."""
-        right_parts = min(max(round(math.sqrt(cells * right_rows / left_rows)), 1), cells)
-        right_parts = min(right_parts, math.floor(right_rows))
-        return cls(math.ceil(cells / right_parts), right_parts)
-
-
-def _heavy_key_grids(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame | None:
-    """Each heavy `_key` with its `_left_parts` and `_right_parts`, or None if there is none."""
+    if not fits_broadcast(right):
+        left = materialize(left) if store_left else left
+        left_sample = store(_key_sample(left, on))
+        if _is_worth_narrowing(right, left_sample):
+            right = store(with_keys_of(right.rows, left, on))
+        if not fits_broadcast(right):
+            return _shuffled_join(left, right.rows.dropna(subset=on), on, how, left_sample.rows)
+    return left.join(F.broadcast(right.rows), on, how)
+
+
+def with_keys_of(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in `wanted`, and some others. The rows are not shuffled.
+
+    The wanted keys go into a Bloom filter: a table that stays within the broadcast limit however
+    many keys there are, and only passes more rows as it fills up. Where it cannot be used, all
+    rows are returned.
+    """
+    filter_rows = _filter_rows(rows.sparkSession)
+    if filter_rows < 1 or rows.select(*on).dtypes != wanted.select(*on).dtypes:
+        return rows
+    digest = f"xxhash64({', '.join(f'`{column}`' for column in on)})"
+    place = F.expr(f"pmod({digest}, {filter_rows})")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {s}) & 63))" for s in (40, 48, 56)))
+    bloom = wanted.groupBy(place.alias("_place")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (place == F.col("_place")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
+
+
+def _filter_rows(spark: SparkSession) -> int:
+    return _broadcast_limit(spark) // _BYTES_PER_FILTER_ROW
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+
+
+def _rows_per_cell(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_CELL_SETTING, str(_DEFAULT_ROWS_PER_CELL)))
+
+
+def _sample_share(rows: DataFrame) -> float:
+    return min(1.0, _SAMPLED_ROWS_PER_CELL / _rows_per_cell(rows))
+
+
+def _key_sample(rows: DataFrame, on: list[str]) -> DataFrame:
+    return rows.select(*on).sample(_sample_share(rows), seed=0)
+
+
+def _is_worth_narrowing(right: Stored, left_sample: Stored) -> bool:
+    left_rows = left_sample.row_count / _sample_share(left_sample.rows)
+    capacity = _filter_rows(right.rows.sparkSession) * _KEYS_PER_FILTER_ROW
+    return left_rows < min(right.row_count / _NARROWING_RATIO, capacity)
+
+
+def _shuffled_join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, left_sample: DataFrame
+) -> DataFrame:
     spark = left.sparkSession
-    rows_per_cell = int(spark.conf.get(ROWS_PER_CELL_SETTING, str(_DEFAULT_ROWS_PER_CELL)))
+    most_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_cell = _rows_per_cell(left)
     grids = []
-    for *key, left_rows, right_rows in _heavy_keys(left, right, on, rows_per_cell):
-        cells = min(math.ceil(left_rows * right_rows / rows_per_cell), _max_cells(spark))
-        grid = _Grid.for_key(left_rows, right_rows, cells)
-        grids.append((*key, grid.left_parts, grid.right_parts))
+    for *key, left_rows, right_rows in _heavy_keys(left_sample, _key_sample(right, on)):
+        cells = min(math.ceil(left_rows * right_rows / rows_per_cell), most_cells)
+        grids.append((*key, *_grid(left_rows, right_rows, cells)))
     if not grids:
-        return None
-    schema = f"{left.select(*on).schema.toDDL()}, _left_parts INT, _right_parts INT"
-    return local_frame(spark, grids, schema).withColumn("_key", F.struct(*on)).drop(*on)
+        return left.join(right.hint("merge"), on, how)
+    schema = f"{left_sample.schema.toDDL()}, _left_parts INT, _right_parts INT"
+    return _grid_join(left, right, on, how, local_frame(spark, grids, schema))
 
 
-def _heavy_keys(left: DataFrame, right: DataFrame, on: list[str], rows_per_cell: int) -> list[Row]:
+def _heavy_keys(left_sample: DataFrame, right_sample: DataFrame) -> list[Row]:
     """The heaviest keys with their estimated rows on each side. An unseen side counts as one."""
-    fraction = min(1.0, _SAMPLED_ROWS_PER_CELL / rows_per_cell)
-
-    def sampled(side: DataFrame, is_left: bool) -> DataFrame:
-        return side.sample(fraction, seed=0).select(*on, F.lit(is_left).alias("_is_left"))
+    share = _sample_share(left_sample)
 
     def estimate(seen: Column) -> Column:
-        return 1 + F.greatest(F.count_if(seen) - 1, F.lit(0)) / fraction
+        return 1 + F.greatest(F.count_if(seen) - 1, F.lit(0)) / share
 
     joined_rows = F.col("_left_rows") * F.col("_right_rows")
     return (
-        sampled(left, True)
-        .union(sampled(right, False))
-        .groupBy(*on)
+        left_sample.withColumn("_is_left", F.lit(True))
+        .union(right_sample.withColumn("_is_left", F.lit(False)))
+        .groupBy(*left_sample.columns)
         .agg(
             estimate(F.col("_is_left")).alias("_left_rows"),
             estimate(~F.col("_is_left")).alias("_right_rows"),
         )
-        .where(joined_rows > rows_per_cell)
+        .where(joined_rows > _rows_per_cell(left_sample))
         .orderBy(joined_rows.desc())
         .take(_MAX_SPLIT_KEYS)
     )
 
 
-def _max_cells(spark: SparkSession) -> int:
-    return _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+def _grid(left_rows: float, right_rows: float, cells: int) -> tuple[int, int]:
+    """The parts of each side of a key that make about so many cells and copy the fewest rows."""
+    right_parts = min(max(round(math.sqrt(cells * right_rows / left_rows)), 1), cells)
+    right_parts = min(right_parts, math.floor(right_rows))
+    return math.ceil(cells / right_parts), right_parts
 
 
 def _grid_join(
@@ -151,8 +191,11 @@ def _grid_join(
 ) -> DataFrame:
     """Join on the key and a cell of its grid. A key without a grid has the single cell (0, 0).
 
-    Grids are looked up by a struct, in which nulls are equal, so null keys are spread as well.
+    A key's left rows are dealt over the grid's rows and its right rows over the columns, so that
+    every pair meets in exactly one cell. Grids are looked up by a struct, in which nulls are
+    equal, so null keys are spread as well.
     """
+    grids = grids.withColumn("_key", F.struct(*on)).drop(*on)
 
     def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
         """Deal each row to one part of its own side, and copy it to every part of the other."""

@@ -14,7 +14,7 @@ from linkloom.functions.keys import KEY, lenient_key
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.ordering import running_max
 from linkloom.sources.lanes import FAIL, SUCCESS
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
 RECORD_COLUMNS = ("ad_id", "url")
@@ -69,9 +69,9 @@ def link_as_of(extractions: DataFrame, records: DataFrame) -> DataFrame:
     Both inputs are laid on one timeline per key and the newest record so far is carried forward.
     The work is that of a sort, however many extractions and versions a page has.
     """
-    versions = store(
+    versions = materialize(
         records.where(f"{HAS_KEY} AND crawled_at IS NOT NULL").select(*KEY, *VERSION_COLUMNS)
-    ).rows.select(
+    ).select(
         *KEY,
         F.col("crawled_at").alias("_at"),
         F.lit(False).alias("_is_extraction"),
@@ -131,12 +131,12 @@ def key_counts(records: DataFrame) -> DataFrame:
     )
 
 
-def tally(extractions: DataFrame, records: DataFrame, by: Sequence[str]) -> DataFrame:
+def tally(extractions: DataFrame, records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Count what the link would give per key and `by`, without producing the joined rows.
 
     Both sides are reduced to counts before they meet, so a heavy key is a few rows like any
     other. Gives `extractions`, `record_count`, `ad_records`, `linked`, `joined_rows`,
-    `success_rows` and `fail_rows`.
+    `success_rows` and `fail_rows`. Without `by`, the join reuses the shuffles of the counting.
     """
     counts = extractions.groupBy(*KEY, *by).agg(F.count("*").alias("extractions"))
     return with_outcomes(counts, records)

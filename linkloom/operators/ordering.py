@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.operators.balance import balanced_join, row_salt
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize
 
 
 def running_sum(
@@ -59,13 +59,14 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     """Group columns must not be null. Rows that tie in the order come in any order."""
-    ranged = store(
+    ranged = materialize(
         rows.withColumn("_salt", row_salt(rows))
         .repartitionByRange(*group, *order, "_salt")
         .select(*rows.columns, F.spark_partition_id().alias("_range"))
-    ).rows
+    )
     piece = [*group, "_range"]
-    earlier = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    by_range = Window.partitionBy(*group).orderBy("_range")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
     # Only one group can cross each border, so there are fewer of these rows than ranges.
     carried = (
         ranged.groupBy(*piece)

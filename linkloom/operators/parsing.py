@@ -6,6 +6,7 @@ the first fault found. `well_formed` and `rejects` then pick either side.
 """
 
 from collections.abc import Sequence
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,10 @@ CRAWL_FEED = "crawl"
 # The members of a crawl document's `_source` object that the link reads.
 _SOURCE_ID, _CRAWL_ID, _AD_ID, _URL = _LINK_MEMBERS = ("sources_id", "incoming_id", "id", "url")
 
+# Named expressions in the order in which they build on each other. The last are the result.
+# They are built once and kept, because a stream parses anew for every batch.
+_Steps = list[dict[str, Column]]
+
 
 def parse_extraction_lines(lines: DataFrame, shift: int | Column | None = None) -> DataFrame:
     """Parse `[aux<TAB>]source:crawl id<TAB>payload`, dropping `shift` leading fields.
@@ -27,26 +32,12 @@ def parse_extraction_lines(lines: DataFrame, shift: int | Column | None = None)
     `crawl_id`, `crawl_key`, `payload`, `reason` and `line_hash`.
     """
     shift = shift_of_kind(F.col("kind")) if shift is None else F.lit(shift)
-    split = lines.withColumns({"_fields": _fields(), "_shift": shift}).withColumns(
-        {
-            "_remaining": F.size("_fields") - F.col("_shift"),
-            "_page": F.split(F.get("_fields", F.col("_shift")), ":"),
-        }
-    )
-    reason = (
-        F.when(F.col("_remaining") == 1, "no_payload")
-        .when(F.col("_remaining") != 2, "field_count")
-        .when(F.size("_page") != 2, "key_parts")
-    )
-    payload = F.get("_fields", F.col("_shift") + 1)
-    return _finish_pages(split, lines.columns, reason=reason, payload=payload)
+    return _with_crawl_id(_parse(lines, [{"_shift": shift}, *_extraction_steps()]))
 
 
 def parse_marker_lines(lines: DataFrame) -> DataFrame:
     """Parse key-only lines, `source:crawl id`. Adds the same columns except `payload`."""
-    split = lines.withColumn("_page", F.split(_line(), ":"))
-    reason = F.when(_line().contains("\t"), "field_count").when(F.size("_page") != 2, "key_parts")
-    return _finish_pages(split, lines.columns, reason=reason)
+    return _with_crawl_id(_parse(lines, _marker_steps()))
 
 
 def parse_crawl_lines(lines: DataFrame, page_members: Sequence[str] = ()) -> DataFrame:
@@ -58,31 +49,7 @@ def parse_crawl_lines(lines: DataFrame, page_members: Sequence[str] = ()) -> Dat
     """
     # Of members with one name the last counts. Spark offers this only as a session setting.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    envelope = F.col("_envelope")
-    values = {name: F.col(f"_{name}") for name in _LINK_MEMBERS}
-    types = {name: F.col(f"_{name}_type") for name in _LINK_MEMBERS}
-    texts = {name: F.col(f"_{name}_text") for name in _LINK_MEMBERS}
-    decoded = (
-        lines.withColumn("_fields", _fields())
-        .withColumn("_envelope", json_values.parse_envelope(F.get("_fields", 1)))
-        .withColumns({f"_{name}": json_values.member(envelope, f"_source.{name}") for name in values})
-        .withColumns(
-            {f"_{name}_type": json_values.json_type(value) for name, value in values.items()}
-            | {f"_{name}_text": json_values.json_text(value) for name, value in values.items()}
-        )
-    )
-    parsed = {
-        "reason": _crawl_fault(envelope, types),
-        "source_key": key_from_json(types[_SOURCE_ID], texts[_SOURCE_ID]),
-        "crawl_key": key_from_json(types[_CRAWL_ID], texts[_CRAWL_ID]),
-    }
-    for column, name in (("ad_id", _AD_ID), ("url", _URL)):
-        truthy = json_values.is_truthy(types[name], texts[name])
-        parsed[column] = F.when(truthy, texts[name])
-        parsed[f"{column}_type"] = F.when(truthy, types[name])
-    for name in page_members:
-        parsed[name] = json_values.member(envelope, f"_source.{name}", "string")
-    return _finish(decoded, lines.columns, parsed)
+    return _parse(lines, _crawl_steps(tuple(page_members)))
 
 
 def well_formed(parsed: DataFrame) -> DataFrame:
@@ -99,12 +66,84 @@ def rejects(parsed: DataFrame, feed: Column) -> DataFrame:
     )
 
 
+def _parse(lines: DataFrame, steps: _Steps) -> DataFrame:
+    """Put the last step's columns beside those of the lines, and fingerprint malformed lines.
+
+    Spark pushes a filter below a projection by copying the projected expressions into it, which
+    would parse each line again for every test of a parsed column. Passing those columns through
+    a one-row generator stops that, while filters on the lines' own columns still reach the scan.
+    """
+    parsed = reduce(DataFrame.withColumns, steps, lines)
+    return parsed.selectExpr(
+        *(f"`{column}`" for column in lines.columns),
+        f"inline(array(struct({', '.join(steps[-1])})))",
+    ).withColumn("line_hash", F.expr("if(reason IS NULL, NULL, sha2(coalesce(line, ''), 256))"))
+
+
+def _with_crawl_id(parsed: DataFrame) -> DataFrame:
+    return parsed.withColumn("crawl_id", key_text(F.col("crawl_key")))
+
+
 def _line() -> Column:
     return F.coalesce("line", F.lit(""))
 
 
-def _fields() -> Column:
-    return F.split(_line(), "\t")
+def _page_columns() -> dict[str, Column]:
+    return {"source_name": F.get("_page", 0), "crawl_key": key_from_line(F.get("_page", 1))}
+
+
+@cache
+def _extraction_steps() -> _Steps:
+    shift = F.col("_shift")
+    remaining = F.size("_fields") - shift
+    reason = (
+        F.when(remaining == 1, "no_payload")
+        .when(remaining != 2, "field_count")
+        .when(F.size("_page") != 2, "key_parts")
+    )
+    return [
+        {"_fields": F.split(_line(), "\t")},
+        {"_page": F.split(F.get("_fields", shift), ":")},
+        _page_columns() | {"payload": F.get("_fields", shift + 1), "reason": reason},
+    ]
+
+
+@cache
+def _marker_steps() -> _Steps:
+    reason = F.when(_line().contains("\t"), "field_count").when(F.size("_page") != 2, "key_parts")
+    return [{"_page": F.split(_line(), ":")}, _page_columns() | {"reason": reason}]
+
+
+@cache
+def _crawl_steps(page_members: tuple[str, ...]) -> _Steps:
+    envelope = F.col("_envelope")
+    read, decoded, types, texts = {}, {}, {}, {}
+    for name in _LINK_MEMBERS:
+        schema, string = f"_{name}_schema", f"_{name}_string"
+        read[schema] = json_values.member_schema(envelope, f"_source.{name}")
+        read[string] = json_values.member_string(envelope, f"_source.{name}")
+        decoded[f"_{name}_type"] = json_values.json_type(F.col(schema))
+        decoded[f"_{name}_text"] = json_values.json_text(F.col(schema), F.col(string))
+        types[name], texts[name] = F.col(f"_{name}_type"), F.col(f"_{name}_text")
+
+    parsed = {
+        "reason": _crawl_fault(envelope, types),
+        "source_key": key_from_json(types[_SOURCE_ID], texts[_SOURCE_ID]),
+        "crawl_key": key_from_json(types[_CRAWL_ID], texts[_CRAWL_ID]),
+    }
+    for column, name in (("ad_id", _AD_ID), ("url", _URL)):
+        truthy = json_values.is_truthy(types[name], texts[name])
+        parsed[column] = F.when(truthy, texts[name])
+        parsed[f"{column}_type"] = F.when(truthy, types[name])
+    for name in page_members:
+        parsed[name] = json_values.member_string(envelope, f"_source.{name}")
+    return [
+        {"_fields": F.split(_line(), "\t")},
+        {"_envelope": json_values.parse_envelope(F.get("_fields", 1))},
+        read,
+        decoded,
+        parsed,
+    ]
 
 
 def _crawl_fault(envelope: Column, types: dict[str, Column]) -> Column:
@@ -116,22 +155,3 @@ def _crawl_fault(envelope: Column, types: dict[str, Column]) -> Column:
         .when(source_type.isNull() | crawl_type.isNull() | types[_AD_ID].isNull(), "missing_field")
         .when(source_type.isin(*containers) | crawl_type.isin(*containers), "bad_key_type")
     )
-
-
-def _finish_pages(split: DataFrame, kept: list[str], **parsed: Column) -> DataFrame:
-    page = {"source_name": F.get("_page", 0), "crawl_key": key_from_line(F.get("_page", 1))}
-    return _finish(split, kept, page | parsed).withColumn("crawl_id", key_text(F.col("crawl_key")))
-
-
-def _finish(rows: DataFrame, kept: list[str], parsed: dict[str, Column]) -> DataFrame:
-    """Put the parsed columns beside the kept ones, and fingerprint the malformed lines.
-
-    Spark pushes a filter below a projection by copying the projected expressions into it, which
-    would parse each line again for every test of a parsed column. Passing those columns through
-    a one-row generator stops that, while filters on the kept columns still reach the scan.
-    """
-    return (
-        rows.withColumns(parsed)
-        .select(*kept, F.inline(F.array(F.struct(*parsed))))
-        .withColumn("line_hash", F.when(F.col("reason").isNotNull(), F.sha2(_line(), 256)))
-    )

@@ -15,8 +15,8 @@ from linkloom.operators.parsing import CRAWL_FEED, parse_crawl_lines, parse_extr
 from linkloom.sources.files import require_new_folders
 from linkloom.sources.lanes import LANES, lane_counts
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import scratch_scope, store
-from linkloom.sources.tables import total_size, write_table
+from linkloom.sources.scratch import materialize, scratch_scope
+from linkloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -35,13 +35,14 @@ def link_clean_deliveries(
     require_new_folders(spark, folder)
     extractions = parse_extraction_lines(extraction_lines).withColumnRenamed("kind", "feed")
     with scratch_scope(spark):
-        slim = parse_crawl_lines(crawl_lines).select("delivered_on", "reason", *KEY, *RECORD_COLUMNS)
-        crawl = store(slim).rows.withColumn("feed", F.lit(CRAWL_FEED))
+        parsed = parse_crawl_lines(crawl_lines)
+        slim = parsed.select("delivered_on", "reason", *KEY, *RECORD_COLUMNS)
+        crawl = materialize(slim).withColumn("feed", F.lit(CRAWL_FEED))
         checked = _verdicts(
             extractions.select(*DELIVERY, "reason").union(crawl.select(*DELIVERY, "reason"))
         )
         verdicts = write_table(
-            checked, f"{folder}/deliveries", size=total_size(checked), **_refusal_metrics()
+            checked, f"{folder}/deliveries", measured=True, **_refusal_metrics()
         )
         log.info("refused deliveries and their faults: %s", verdicts.metrics["refused"])
         accepted = verdicts.where("accepted").select(*DELIVERY)

@@ -6,9 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.functions.keys import KEY
+from linkloom.functions.keys import KEY, PAGE
 from linkloom.operators.linking import (
     HAS_KEY,
+    RECORD_COLUMNS,
     VERSION_COLUMNS,
     ad_payloads,
     link_as_delivered,
@@ -23,7 +24,7 @@ log = logging.getLogger(__name__)
 class DailyLinks(VersionedTable):
     """Joined rows by delivery day, each day linked against the crawl as it stood on that day."""
 
-    _COLUMNS = ("delivered_on", "kind", "source_name", "crawl_id", "payload", "ad_id", "url", "lane")
+    _COLUMNS = ("delivered_on", "kind", *PAGE, "payload", *RECORD_COLUMNS, "lane")
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder, ["delivered_on"])
@@ -45,7 +46,8 @@ class DailyLinks(VersionedTable):
             extractions = extractions.where(f"delivered_on <= DATE '{last.isoformat()}'")
 
         def in_range(part: dict[str, str]) -> bool:
-            return (first or date.min) <= date.fromisoformat(part["delivered_on"]) <= (last or date.max)
+            day = date.fromisoformat(part["delivered_on"])
+            return (first or date.min) <= day <= (last or date.max)
 
         joined = link_as_delivered(extractions, periods).select(*self._COLUMNS)
         # Gather each day into few files. Unlike a repartition, this splits a very large day.

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.keys import KEY, key_order
 from linkloom.operators.balance import row_salt
 from linkloom.operators.linking import HAS_KEY
-from linkloom.sources.tables import write_table
+from linkloom.sources.tables import save_table
 
 
 def write_in_key_order(rows: DataFrame, folder: str) -> DataFrame:
@@ -21,7 +21,7 @@ def write_in_key_order(rows: DataFrame, folder: str) -> DataFrame:
         .repartitionByRange(*order, "_salt")
         .sortWithinPartitions(*order)
     )
-    return write_table(in_order.select(*rows.columns), folder).rows
+    return save_table(in_order.select(*rows.columns), folder)
 
 
 def key_directory(files: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from linkloom.plans.staging import write_quarantine
 from linkloom.sources.files import require_new_folders
 from linkloom.sources.lanes import FAIL, SUCCESS, lane_counts
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import scratch_scope, store
+from linkloom.sources.scratch import materialize, scratch_scope, store
 from linkloom.sources.tables import Stored, write_table
 from linkloom.sources.versioned import VersionedTable
 
@@ -124,13 +124,14 @@ def replay_with_other_shift(
     spark = lines.sparkSession
     require_new_folders(spark, folder, quarantine_folder)
     with scratch_scope(spark):
-        malformed = store(
+        malformed = materialize(
             parse_extraction_lines(lines)
             .where("reason IS NOT NULL")
             .select(*lines.columns, F.col("reason").alias("first_reason"))
-        ).rows.withColumn("shift_used", 1 - shift_of_kind(F.col("kind")))
+        ).withColumn("shift_used", 1 - shift_of_kind(F.col("kind")))
         reread = parse_extraction_lines(malformed, F.col("shift_used"))
-        beyond_repair = reread.where("reason IS NOT NULL").withColumn("reason", F.col("first_reason"))
+        beyond_repair = reread.where("reason IS NOT NULL")
+        beyond_repair = beyond_repair.withColumn("reason", F.col("first_reason"))
         write_quarantine(rejects(beyond_repair, F.col("kind")), quarantine_folder)
         joined = link(registry.resolve(well_formed(reread)), records)
         recovered = joined.select("kind", "shift_used", *_ROW_COLUMNS[1:])

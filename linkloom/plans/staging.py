@@ -18,7 +18,7 @@ from linkloom.operators.parsing import (
 )
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import scratch_scope, store
-from linkloom.sources.tables import Stored, total_size, write_table
+from linkloom.sources.tables import Stored, write_table
 
 log = logging.getLogger(__name__)
 
@@ -92,7 +92,8 @@ def staged_extractions(table: DataFrame, registry: SourceRegistry) -> DataFrame:
     """Turn a table from `stage_extractions` into rows to link, under the registry of today."""
     crawl_id = F.col("crawl_id")
     crawl_key = F.when(F.col("id_is_integer"), integer_key(crawl_id)).otherwise(text_key(crawl_id))
-    rows = table.withColumns({"crawl_key": crawl_key, "payload": F.array_join("payload_values", ",")})
+    payload = F.array_join("payload_values", ",")
+    rows = table.withColumns({"crawl_key": crawl_key, "payload": payload})
     return registry.resolve(rows.drop("source_id", "id_is_integer", "payload_values"))
 
 
@@ -103,7 +104,7 @@ def build_crawl_index(lines: DataFrame, folder: str, quarantine_folder: str) ->
         crawl = parse_crawl_once(counted)
         records = crawl.records.rows
         records = records.select(*KEY, *(name for name in records.columns if name not in KEY))
-        index = write_table(records, folder, size=total_size(records))
+        index = write_table(records, folder, measured=True)
         _reconcile(observation, index, write_quarantine(crawl.rejects, quarantine_folder))
     return index
 

@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 from linkloom import cli
 from linkloom.archive import Archive
 from linkloom.functions.payloads import SHIFTS
-from linkloom.operators.balance import spread
 from linkloom.operators.values import with_document_columns
 from linkloom.plans.all_kinds import Feed, link_feeds
 from linkloom.plans.link_job import LinkOutputs, link_files
+from linkloom.sources.files import Location
 from linkloom.sources.lines import write_lines, write_pairs
 from linkloom.sources.scratch import run_folder, scratch_path, scratch_scope
 
@@ -60,7 +60,7 @@ def link_all_kinds(spark: SparkSession, archive_dir: str) -> DataFrame:
     with scratch_scope(spark):
         table, _report = link_feeds(
             spark,
-            feeds={kind: Feed(_restore_feed(archive, kind), shift) for kind, shift in SHIFTS.items()},
+            feeds=_restore_all_feeds(archive),
             crawl=_restore_crawl(archive),
             registry=archive.path("source_registry"),
             output=f"{folder}/linked",
@@ -93,6 +93,17 @@ def _restore_feed(archive: Archive, kind: str) -> str:
     return folder
 
 
+def _restore_all_feeds(archive: Archive) -> dict[str, Feed]:
+    lines = archive.table("extraction_lines")
+    restored = Location(archive.spark, scratch_path(archive.spark, "feeds"))
+    write_lines(lines, str(restored), divided_by=["kind"])
+    folders = {kind: restored / f"kind={kind}" for kind in SHIFTS}
+    for folder in folders.values():
+        if not folder.exists():
+            write_lines(lines.limit(0), str(folder))
+    return {kind: Feed(str(folders[kind]), shift) for kind, shift in SHIFTS.items()}
+
+
 def _restore_crawl(archive: Archive) -> str:
     folder = scratch_path(archive.spark, "crawl")
     write_lines(archive.table("crawl_lines"), folder)
@@ -101,5 +112,5 @@ def _restore_crawl(archive: Archive) -> str:
 
 def _restore_recrawl(archive: Archive) -> str:
     folder = scratch_path(archive.spark, "recrawl")
-    write_pairs(spread(archive.table("recrawl_pairs").select("url_key", "doc")), folder)
+    write_pairs(archive.lines("recrawl_pairs").select("url_key", "doc"), folder)
     return folder

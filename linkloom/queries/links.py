@@ -25,10 +25,11 @@ def link_coerced_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
     return joined.fillna(False, ["coerced"]).select(*_EXTRACTION, "ad_id", "url", "lane", "coerced")
 
 
-def link_key_sample(spark: SparkSession, archive_dir: str) -> DataFrame:
-    """The joined rows of a repeatable tenth of the keys."""
+def link_key_sample(spark: SparkSession, archive_dir: str, ratio: float = 0.1) -> DataFrame:
+    """The joined rows of a repeatable share of the keys, by default a tenth."""
     archive = Archive(spark, archive_dir)
-    joined = linking.link(sample_keys(archive.extractions(), 0.1), sample_keys(archive.records(), 0.1))
+    extractions = sample_keys(archive.extractions(), ratio)
+    joined = linking.link(extractions, sample_keys(archive.records(), ratio))
     return joined.select("kind", "source_key", "crawl_key", "payload", "ad_id", "url", "lane")
 
 

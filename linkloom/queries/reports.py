@@ -7,7 +7,7 @@ from linkloom.operators.parsing import parse_extraction_lines
 from linkloom.operators.proposals import judge_proposals
 from linkloom.reports import ads, contacts, estimates, gaps, quality, source_names, yields
 from linkloom.sources.scratch import run_folder
-from linkloom.sources.tables import write_table
+from linkloom.sources.tables import save_table
 
 
 def yield_by_kind(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -38,13 +38,14 @@ def link_wait_days(spark: SparkSession, archive_dir: str) -> DataFrame:
 def compare_crawl_sets(spark: SparkSession, archive_dir: str) -> DataFrame:
     """What the first and the later crawl link, and where they give different ads."""
     archive = Archive(spark, archive_dir)
-    return yields.crawl_comparison(archive.extractions(), archive.records(), archive.recrawl_records())
+    crawls = archive.records(), archive.recrawl_records()
+    return yields.crawl_comparison(archive.extractions(), *crawls, archive.registry)
 
 
 def heaviest_join_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The hundred pages that give the most joined rows."""
     archive = Archive(spark, archive_dir)
-    return yields.heaviest_pages(archive.extractions(), archive.records())
+    return yields.heaviest_pages(archive.extractions(), archive.records(), archive.registry)
 
 
 def unlinked_reasons(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -56,7 +57,7 @@ def unlinked_reasons(spark: SparkSession, archive_dir: str) -> DataFrame:
 def missing_crawl_ranges(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The crawler's work list: runs of extracted pages that the crawl lacks."""
     archive = Archive(spark, archive_dir)
-    return gaps.uncrawled_ranges(archive.extractions(), archive.records())
+    return gaps.uncrawled_ranges(archive.extractions(), archive.records(), archive.registry)
 
 
 def ads_missing_extractions(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -80,7 +81,8 @@ def unknown_source_names(spark: SparkSession, archive_dir: str) -> DataFrame:
 def infer_source_ids(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The id that the data suggests for each source name, and whether the registry agrees."""
     archive = Archive(spark, archive_dir)
-    return source_names.inferred_ids(archive.extractions_by_name(), archive.records(), archive.registry)
+    extractions = archive.extractions_by_name()
+    return source_names.inferred_ids(extractions, archive.records(), archive.registry)
 
 
 def crawl_key_conflicts(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -130,13 +132,14 @@ def source_contact_overlap(spark: SparkSession, archive_dir: str) -> DataFrame:
 def approx_yield_by_kind(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each kind's yield to within 0.02, without the full link."""
     archive = Archive(spark, archive_dir)
-    return estimates.sampled_yields(archive.lines("extraction_lines"), archive.records(), archive.registry)
+    lines = archive.lines("extraction_lines")
+    return estimates.sampled_yields(lines, archive.records(), archive.registry)
 
 
 def approx_distinct_by_source(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Distinct pages and contacts per source, answered from stored daily sketches."""
     sketches = estimates.daily_sketches(Archive(spark, archive_dir).extractions())
-    return estimates.distinct_counts(write_table(sketches, run_folder(spark, "daily-sketches")).rows)
+    return estimates.distinct_counts(save_table(sketches, run_folder(spark, "daily-sketches")))
 
 
 def approx_common_contacts(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -3,13 +3,14 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.archive import TABLE_SCHEMAS, Archive
 from linkloom.functions.keys import KEY
 from linkloom.operators.linking import RECORD_COLUMNS
+from linkloom.sources.files import Location
 from linkloom.sources.scratch import run_folder, scratch_path, scratch_scope, store
 from linkloom.streaming.fixed_crawl import HourlyYieldStream, LinkStream
 from linkloom.streaming.resent_lines import FirstCopyStream
@@ -73,15 +74,26 @@ def stream_pending_pages(spark: SparkSession, archive_dir: str) -> DataFrame:
 def _play(archive: Archive, tables: Sequence[str], start: Callable[..., StreamingQuery]) -> None:
     """Land the tables' rows in an inbox each, wave by wave, and run the stream after each wave."""
     spark = archive.spark
-    day = F.unix_date("delivered_on")
-    days = reduce(DataFrame.union, (archive.table(table).select("delivered_on") for table in tables))
-    first, last = days.agg(F.zeroifnull(F.min(day)), F.zeroifnull(F.max(day))).first()
-    borders = [first + (last + 1 - first) * wave // _WAVES for wave in range(_WAVES + 1)]
-    lines = {table: archive.lines(table) for table in tables}
-    inboxes = {table: scratch_path(spark, table) for table in tables}
-    for begin, end in zip(borders, borders[1:]):
-        in_wave = f"delivered_on BETWEEN date_from_unix_date({begin}) AND date_from_unix_date({end - 1})"
+    wave_of_row = _wave(archive, tables)
+    waiting = {table: Location(spark, scratch_path(spark, "waves")) for table in tables}
+    inboxes = {table: Location(spark, scratch_path(spark, table)) for table in tables}
+    for table in tables:
+        rows = archive.lines(table).withColumn("wave", wave_of_row)
+        rows.write.partitionBy("wave").parquet(str(waiting[table]))
+    for wave in range(_WAVES):
         for table in tables:
-            lines[table].where(in_wave).write.mode("append").parquet(inboxes[table])
-        feeds = (read_inbox(spark, inboxes[table], TABLE_SCHEMAS[table]) for table in tables)
+            delivery, landed = waiting[table] / f"wave={wave}", inboxes[table] / str(wave)
+            if delivery.exists():
+                delivery.move_to(landed)
+            else:
+                archive.table(table).limit(0).write.parquet(str(landed))
+        feeds = (read_inbox(spark, str(inboxes[table]), TABLE_SCHEMAS[table]) for table in tables)
         start(*feeds).awaitTermination()
+
+
+def _wave(archive: Archive, tables: Sequence[str]) -> Column:
+    """The wave of a row, from 0. Each wave spans an equal part of the delivery days."""
+    day = F.unix_date("delivered_on").alias("day")
+    days = reduce(DataFrame.union, (archive.table(table).select(day) for table in tables))
+    first, last = days.agg(F.zeroifnull(F.min("day")), F.zeroifnull(F.max("day"))).first()
+    return F.width_bucket(day, F.lit(first), F.lit(last + 1), _WAVES) - 1

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.archive import Archive
+from linkloom.functions.keys import KEY
 from linkloom.operators.parsing import (
     CRAWL_FEED,
     parse_crawl_lines,
@@ -17,21 +18,22 @@ from linkloom.plans.markers import link_marker_lines
 from linkloom.reports.ads import profiles
 from linkloom.reports.contacts import contact_lookup
 from linkloom.sources.scratch import run_folder, scratch_scope
-from linkloom.sources.tables import write_table
+from linkloom.sources.tables import save_table
 
 
 def extraction_staging(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Parse all extraction lines into a typed table that later runs can reuse."""
     archive = Archive(spark, archive_dir)
     folders = _table_and_quarantine(spark, "extractions")
-    return staging.stage_extractions(archive.lines("extraction_lines"), archive.registry, *folders).rows
+    lines = archive.lines("extraction_lines")
+    return staging.stage_extractions(lines, archive.registry, *folders).rows
 
 
 def crawl_index_build(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Reduce the crawl to a slim index of keys, ad ids and urls."""
     lines = Archive(spark, archive_dir).lines("crawl_lines")
     index = staging.build_crawl_index(lines, *_table_and_quarantine(spark, "crawl-index"))
-    return index.rows.select("source_key", "crawl_key", "ad_id", "url", "crawled_at", "delivered_on")
+    return index.rows.select(*KEY, "ad_id", "url", "crawled_at", "delivered_on")
 
 
 def quarantine_bad_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -83,7 +85,7 @@ def ad_profiles(spark: SparkSession, archive_dir: str) -> DataFrame:
     archive = Archive(spark, archive_dir)
     with scratch_scope(spark):
         rows = profiles(archive.extractions(), archive.records())
-        return write_table(rows, run_folder(spark, "ad-profiles")).rows
+        return save_table(rows, run_folder(spark, "ad-profiles"))
 
 
 def contact_index(spark: SparkSession, archive_dir: str) -> DataFrame:
@@ -91,7 +93,7 @@ def contact_index(spark: SparkSession, archive_dir: str) -> DataFrame:
     archive = Archive(spark, archive_dir)
     with scratch_scope(spark):
         rows = contact_lookup(archive.extractions(), archive.records())
-        return write_table(rows, run_folder(spark, "contact-index")).rows
+        return save_table(rows, run_folder(spark, "contact-index"))
 
 
 def _table_and_quarantine(spark: SparkSession, name: str) -> tuple[str, str]:

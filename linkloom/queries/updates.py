@@ -14,7 +14,7 @@ from linkloom.plans import recovery
 from linkloom.plans.all_kinds import ResumableLink
 from linkloom.plans.incremental import AdValues, CurrentRecords, DailyLinks
 from linkloom.sources.scratch import run_folder, scratch_scope, store
-from linkloom.sources.tables import write_table
+from linkloom.sources.tables import save_table
 
 
 def link_daily_deliveries(
@@ -33,7 +33,9 @@ def link_daily_deliveries(
     return table.read()
 
 
-def link_resume_after_stop(spark: SparkSession, archive_dir: str, stop_at: str = "phone") -> DataFrame:
+def link_resume_after_stop(
+    spark: SparkSession, archive_dir: str, stop_at: str = "phone"
+) -> DataFrame:
     """Stop a run over all kinds just before it publishes `stop_at`, and start it again.
 
     Returns the published rows, pages and ads per kind, source and lane.
@@ -75,7 +77,7 @@ def relink_new_sources(spark: SparkSession, archive_dir: str) -> DataFrame:
         table.link_all(extractions, records, archive.registry)
         before = table.read()
         extended = extend_registry(archive.registry, archive.table("registry_proposals"))
-        write_table(extended.entries, f"{folder}/source_registry")
+        save_table(extended.entries, f"{folder}/source_registry")
         table.backfill(extractions, records, extended)
     return recovery.backfill_summary(before, table.read())
 

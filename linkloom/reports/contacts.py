@@ -7,7 +7,7 @@ from linkloom.functions.keys import KEY
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.linking import key_ads
 from linkloom.operators.values import contact_mentions
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize
 
 
 def contact_postings(extractions: DataFrame, records: DataFrame) -> DataFrame:
@@ -22,11 +22,11 @@ def contact_lookup(extractions: DataFrame, records: DataFrame) -> DataFrame:
     Counting and removing repeats are spread over all tasks. Only the finished `ad_ids` of a
     contact come together, and they must fit in a row; `contact_postings` has no such limit.
     """
-    pages = store(
+    pages = materialize(
         contact_mentions(extractions)
         .groupBy("contact", *KEY)
         .agg(F.min("extracted_at").alias("first_seen"), F.max("extracted_at").alias("last_seen"))
-    ).rows
+    )
     reach = pages.groupBy("contact").agg(
         F.count("*").alias("page_count"),
         F.count_distinct("source_key").alias("source_count"),

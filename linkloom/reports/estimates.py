@@ -43,7 +43,8 @@ def sampled_yields(
     fractions = {kind: min(1.0, sample_size / total) for kind, total in totals}
     drawn = well_formed(parse_extraction_lines(lines.sampleBy("kind", fractions, seed)))
     sample = store(registry.resolve(drawn).groupBy(*KEY, "kind").agg(F.count("*").alias("drawn")))
-    hits = balanced_join(records.where(HAS_AD).select(*KEY), sample, KEY, store_left=True).distinct()
+    linked_keys = records.where(HAS_AD).select(*KEY)
+    hits = balanced_join(linked_keys, sample, KEY, store_left=True).distinct()
     counts = (
         local_frame(lines.sparkSession, totals, "kind STRING, extractions BIGINT")
         .unionByName(sample.rows.select("kind", "drawn"), allowMissingColumns=True)
@@ -86,7 +87,8 @@ def distinct_counts(sketches: DataFrame) -> DataFrame:
         F.theta_sketch_estimate(F.theta_union_agg(name, _SKETCH_SIZE_LOG2)).alias(f"est_{name}")
         for name in ("pages", "contacts")
     ]
-    return sketches.groupBy("source_name").agg(F.sum("extractions").alias("extractions"), *estimates)
+    extractions = F.sum("extractions").alias("extractions")
+    return sketches.groupBy("source_name").agg(extractions, *estimates)
 
 
 def common_contacts(extractions: DataFrame, share: float = 0.001) -> DataFrame:

@@ -10,13 +10,15 @@ from linkloom.operators.balance import balanced_join
 from linkloom.operators.linking import HAS_AD, HAS_KEY, tally, with_lenient_keys
 from linkloom.operators.ordering import running_sum
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize
 
 # The extractor should report these for every page.
 EXPECTED_KINDS = ("flag", "service")
 
 
-def unlinked_pages(extractions: DataFrame, records: DataFrame, registry: SourceRegistry) -> DataFrame:
+def unlinked_pages(
+    extractions: DataFrame, records: DataFrame, registry: SourceRegistry
+) -> DataFrame:
     """Every page that has extractions but is not linked, with the first `reason` that applies.
 
     no_ad_id             records match, but none has an ad id
@@ -25,7 +27,7 @@ def unlinked_pages(extractions: DataFrame, records: DataFrame, registry: SourceR
     source_not_crawled   the crawl has no record of the source at all
     page_not_crawled     the crawl lacks just this page
     """
-    keyed = store(records.where(HAS_KEY).select(*KEY, "ad_id")).rows
+    keyed = materialize(records.where(HAS_KEY).select(*KEY, "ad_id"))
     quoted = with_lenient_keys(keyed).where("coerced").select(*KEY, "coerced").distinct()
     # Narrowed to the registry, so that it is no larger than the registry.
     crawled_sources = (
@@ -41,9 +43,10 @@ def unlinked_pages(extractions: DataFrame, records: DataFrame, registry: SourceR
         .otherwise("source_not_crawled")
     )
     return (
-        tally(extractions, keyed, ["source_name"])
+        tally(extractions, keyed)
         .where("linked = 0")
         .join(quoted, KEY, "left")
+        .transform(registry.with_names)
         .join(F.broadcast(crawled_sources), "source_key", "left")
         .select(
             "source_name",
@@ -54,7 +57,9 @@ def unlinked_pages(extractions: DataFrame, records: DataFrame, registry: SourceR
     )
 
 
-def uncrawled_ranges(extractions: DataFrame, records: DataFrame) -> DataFrame:
+def uncrawled_ranges(
+    extractions: DataFrame, records: DataFrame, registry: SourceRegistry
+) -> DataFrame:
     """Per registered source, the runs of extracted pages with integer ids that the crawl lacks.
 
     Only a crawled page ends a run; a gap in the numbers does not. The pages of one run are
@@ -62,7 +67,7 @@ def uncrawled_ranges(extractions: DataFrame, records: DataFrame) -> DataFrame:
     """
     crawl_key = F.col("crawl_key")
     numbered = extractions.where(F.col("source_id").isNotNull() & is_integer_key(crawl_key))
-    pages = tally(numbered, records, ["source_name"]).select(
+    pages = registry.with_names(tally(numbered, records)).select(
         "source_name",
         key_text(crawl_key).alias("crawl_id"),
         key_order(crawl_key).alias("id_order"),

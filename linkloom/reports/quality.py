@@ -28,9 +28,9 @@ def key_conflicts(records: DataFrame) -> DataFrame:
 def url_problems(records: DataFrame) -> DataFrame:
     """The records that have no url, or another one than the first field of their `line`."""
     problem = F.when(F.col("url").isNull(), "no_url").otherwise("different")
-    return records.select(
-        F.substring_index("line", "\t", 1).alias("line_url"), "url", "ad_id", problem.alias("problem")
-    ).where("url IS DISTINCT FROM line_url")
+    line_url = F.substring_index("line", "\t", 1).alias("line_url")
+    audited = records.select(line_url, "url", "ad_id", problem.alias("problem"))
+    return audited.where("url IS DISTINCT FROM line_url")
 
 
 def payload_shapes(extractions: DataFrame) -> DataFrame:

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.keys import KEY, is_integer_key, key_order, key_text
+from linkloom.functions.keys import is_integer_key, key_order, key_text
 from linkloom.functions.payloads import fold
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.linking import HAS_KEY
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize
 
 
 def unknown_names(
@@ -46,22 +46,25 @@ def unknown_names(
 def inferred_ids(extractions: DataFrame, records: DataFrame, registry: SourceRegistry) -> DataFrame:
     """For each source name, the crawl's source id that shares the most crawl ids with it.
 
-    Ties go to the smallest id. `agrees` compares the result with the registry.
+    Ties go to the smallest id. `agrees` compares the result with the registry. Crawl ids recur
+    across all sources, so they are compared as bitmaps, 64 at a time, rather than one by one.
     """
-    pages = store(extractions.select("source_name", "crawl_key").distinct()).rows
-    crawled = records.where(HAS_KEY).where(is_integer_key(F.col("source_key"))).select(*KEY)
-    most_shared_first = F.struct(-F.col("count"), key_order(F.col("source_key")))
+    extracted = materialize(_id_bitmaps(extractions, "source_name", "extracted"))
+    numbered = records.where(HAS_KEY).where(is_integer_key(F.col("source_key")))
+    shared = F.col("shared_ids")
+    most_shared_first = F.struct(-shared, key_order(F.col("source_key")))
     best = (
-        balanced_join(pages, crawled.distinct(), ["crawl_key"])
+        balanced_join(extracted, _id_bitmaps(numbered, "source_key", "crawled"), ["block"])
         .groupBy("source_name", "source_key")
-        .count()
+        .agg(F.expr("sum(bit_count(extracted & crawled))").alias("shared_ids"))
+        .where(shared > 0)
         .groupBy("source_name")
         .agg(
             key_text(F.min_by("source_key", most_shared_first)).alias("best_source_id"),
-            F.max("count").alias("shared_ids"),
+            F.max(shared).alias("shared_ids"),
         )
     )
-    names = pages.groupBy("source_name").agg(F.count("*").alias("page_count"))
+    names = extracted.groupBy("source_name").agg(F.expr("sum(bit_count(extracted)) AS page_count"))
     return registry.resolve(names.join(best, "source_name", "left")).select(
         "source_name",
         "page_count",
@@ -69,3 +72,18 @@ def inferred_ids(extractions: DataFrame, records: DataFrame, registry: SourceReg
         F.zeroifnull("shared_ids").alias("shared_ids"),
         (F.col("best_source_id") == F.col("source_id").cast("string")).alias("agrees"),
     )
+
+
+def _id_bitmaps(rows: DataFrame, owner: str, name: str) -> DataFrame:
+    """Each owner's distinct crawl ids, as one bitmap per `block` of 64 neighbouring integers.
+
+    A text, or an integer beyond 64 bits, is a block of its own.
+    """
+    crawl_key = F.col("crawl_key")
+    number = F.when(is_integer_key(crawl_key), key_text(crawl_key).try_cast("long"))
+    block = F.coalesce(F.shiftright("number", 6).cast("string"), crawl_key).alias("block")
+    return (
+        rows.withColumn("number", number)
+        .groupBy(owner, block)
+        .agg(F.expr("bit_or(shiftleft(1L, int(coalesce(number & 63, 0))))").alias(name))
+    )

@@ -23,19 +23,27 @@ def kind_yields(parsed_lines: DataFrame, records: DataFrame, registry: SourceReg
     return _with_yield(with_outcomes(counts, records).groupBy("kind").agg(*totals))
 
 
-def source_yields(extractions: DataFrame, records: DataFrame, registry: SourceRegistry) -> DataFrame:
+def source_yields(
+    extractions: DataFrame, records: DataFrame, registry: SourceRegistry
+) -> DataFrame:
     """Per source, for each kind and for `all` kinds: linked extractions and linked pages.
 
     A registered source without extractions has an `all` row of zeros.
     """
-    both_levels = extractions.withColumn("kind", F.explode(F.array("kind", F.lit(ALL_KINDS))))
-    pages = tally(both_levels, records, ["source_name", "kind"]).selectExpr(
-        "source_name",
-        "kind",
-        "extractions",
-        "linked",
-        "1 AS page_count",
-        "least(linked, 1) AS linked_pages",
+    pages = (
+        tally(extractions, records, ["kind"])
+        .withColumn("kind", F.explode(F.array("kind", F.lit(ALL_KINDS))))
+        .groupBy(*KEY, "kind")
+        .agg(*_sums("extractions", "linked"))
+        .transform(registry.with_names)
+        .selectExpr(
+            "source_name",
+            "kind",
+            "extractions",
+            "linked",
+            "1 AS page_count",
+            "least(linked, 1) AS linked_pages",
+        )
     )
     idle = registry.entries.select("source_name", F.lit(ALL_KINDS), *[F.lit(0)] * 4)
     totals = _sums("extractions", "linked", "page_count", "linked_pages")
@@ -57,7 +65,8 @@ def daily_yields(extractions: DataFrame, records: DataFrame, days_back: int = 7)
     before = by_day.rangeBetween(-days_back, -1)
     prior_linked, prior_total = F.sum("linked").over(before), F.sum("extractions").over(before)
     # Cross-multiplied in decimals, so that neither rounding nor overflow can tip the test.
-    dropped = _exact(2 * F.col("linked")) * prior_total < _exact(prior_linked) * F.col("extractions")
+    linked, total = _exact(F.col("linked")), _exact(F.col("extractions"))
+    dropped = linked * (2 * prior_total) < total * prior_linked
     return _with_yield(days).withColumns(
         {"prior_yield": prior_linked / prior_total, "dropped": F.coalesce(dropped, F.lit(False))}
     )
@@ -84,8 +93,10 @@ def waiting_times(extractions: DataFrame, records: DataFrame) -> DataFrame:
     return shares.where("wait_days IS NOT NULL")
 
 
-def crawl_comparison(extractions: DataFrame, first: DataFrame, second: DataFrame) -> DataFrame:
-    """Per source, the pages that `neither`, one or both crawls link, and whether to the same ads."""
+def crawl_comparison(
+    extractions: DataFrame, first: DataFrame, second: DataFrame, registry: SourceRegistry
+) -> DataFrame:
+    """Per source, the pages that `neither`, one or both crawls link, and if to the same ads."""
 
     def ads(records: DataFrame, is_first: bool) -> DataFrame:
         usable = records.where(f"{HAS_KEY} AND {HAS_AD}")
@@ -106,20 +117,23 @@ def crawl_comparison(extractions: DataFrame, first: DataFrame, second: DataFrame
         .agg(outcome.alias("outcome"))
     )
     return (
-        extractions.groupBy(*KEY, "source_name")
+        extractions.groupBy(*KEY)
         .count()
         .join(outcomes, KEY, "left")
         .fillna("neither", ["outcome"])
+        .transform(registry.with_names)
         .groupBy("source_name", "outcome")
         .agg(F.count("*").alias("page_count"), F.sum("count").alias("extractions"))
     )
 
 
-def heaviest_pages(extractions: DataFrame, records: DataFrame, top: int = 100) -> DataFrame:
+def heaviest_pages(
+    extractions: DataFrame, records: DataFrame, registry: SourceRegistry, top: int = 100
+) -> DataFrame:
     """The pages that give the most joined rows, with their share of all joined rows."""
     counts = ("extractions", "record_count", "joined_rows")
     pages = store(
-        tally(extractions, records, ["source_name"]).select(
+        registry.with_names(tally(extractions, records)).select(
             "source_name", key_text(F.col("crawl_key")).alias("crawl_id"), *counts
         ),
         total=F.sum("joined_rows"),

@@ -32,6 +32,8 @@ class SourceRegistry:
         pairs = set(map(tuple, pairs))
         _require_sound(pairs)
         self.entries = local_frame(entries.sparkSession, sorted(pairs), REGISTRY_SCHEMA)
+        source_key = integer_key(F.col("source_id").cast("string"))
+        self._keyed = self.entries.withColumn("source_key", source_key)
 
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> "SourceRegistry":
@@ -41,14 +43,12 @@ class SourceRegistry:
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add `source_id`, null for an unknown `source_name`, and `source_key`, never null."""
         unknown = text_key(F.concat(F.lit(UNKNOWN_NAME_PREFIX), "source_name"))
-        source_key = F.coalesce(integer_key(F.col("source_id").cast("string")), unknown)
-        with_ids = rows.join(F.broadcast(self.entries), "source_name", "left")
-        return with_ids.withColumn("source_key", source_key)
+        with_ids = rows.join(F.broadcast(self._keyed), "source_name", "left")
+        return with_ids.withColumn("source_key", F.coalesce("source_key", unknown))
 
     def keys(self) -> DataFrame:
         """The `source_key` and `source_name` of each entry."""
-        source_key = integer_key(F.col("source_id").cast("string"))
-        return self.entries.select(source_key.alias("source_key"), "source_name")
+        return self._keyed.select("source_key", "source_name")
 
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Add the `source_name` that `resolve` made a row's `source_key` from."""

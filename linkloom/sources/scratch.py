@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkloom.errors import SettingsError
 from linkloom.sources.files import OwnFolder
-from linkloom.sources.tables import Stored, total_size, write_table
+from linkloom.sources.tables import Stored, save_table, write_table
 
 log = logging.getLogger(__name__)
 
@@ -24,10 +24,14 @@ _scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None
 _application_folders: dict[str, str] = {}
 
 
+def materialize(rows: DataFrame) -> DataFrame:
+    """Write rows to scratch space and return them as read back."""
+    return save_table(rows, scratch_path(rows.sparkSession, "rows"))
+
+
 def store(rows: DataFrame, **metrics: Column) -> Stored:
     """Write rows to scratch space, measuring them and any further aggregates in the same pass."""
-    path = scratch_path(rows.sparkSession, "rows")
-    return write_table(rows, path, size=total_size(rows), **metrics)
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"), measured=True, **metrics)
 
 
 def shared_folder(spark: SparkSession) -> str:

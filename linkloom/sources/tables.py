@@ -7,7 +7,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, TimestampType
 
 _FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
 _BYTES_PER_FIELD = 8
@@ -17,14 +17,19 @@ _BYTES_PER_FIELD = 8
 class Stored:
     """Rows that are cheap to read again, with upper bounds on their number and their bytes.
 
-    The bounds are exact until rows or columns are taken away. An unmeasured size is infinite.
+    The bounds are exact until rows are filtered out.
     """
 
     rows: DataFrame
     row_count: int
-    size: float
+    column_bytes: dict[str, int]
     metrics: dict[str, Any]
 
+    @property
+    def size(self) -> float:
+        """The uncompressed bytes, which can be far above the files' size. Infinite if unknown."""
+        return sum(self.column_bytes.get(column, math.inf) for column in self.rows.columns)
+
     def where(self, condition: Column | str) -> "Stored":
         """Some of the rows."""
         return replace(self, rows=self.rows.where(condition))
@@ -35,38 +40,52 @@ class Stored:
 
     def rename(self, **new_names: str) -> "Stored":
         """The same rows under other column names."""
-        return replace(self, rows=self.rows.withColumnsRenamed(new_names))
+        sizes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
+        return replace(self, rows=self.rows.withColumnsRenamed(new_names), column_bytes=sizes)
+
+
+def save_table(rows: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new table and return it as read back."""
+    rows.write.partitionBy(*divided_by).parquet(folder)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return written.select(*rows.columns) if divided_by else written
 
 
 def write_table(
-    rows: DataFrame, folder: str, divided_by: Sequence[str] = (), **metrics: Column
+    rows: DataFrame,
+    folder: str,
+    divided_by: Sequence[str] = (),
+    *,
+    measured: bool = False,
+    **metrics: Column,
 ) -> Stored:
-    """Write a new table and return it as read back, with any aggregates named in `metrics`."""
+    """Write a new table, counting its rows and taking the aggregates named in `metrics`."""
     observation = Observation()
-    observed = rows.observe(observation, *_aggregates(metrics))
-    observed.write.partitionBy(*divided_by).parquet(folder)
-    written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
-    return _stored(written.select(*rows.columns) if divided_by else written, observation.get)
+    observed = rows.observe(observation, *_aggregates(rows, measured, metrics))
+    return _stored(save_table(observed, folder, divided_by), observation.get)
 
 
 def measure(table: DataFrame) -> Stored:
     """Measure a table that was written earlier."""
-    return _stored(table, table.agg(*_aggregates({"size": total_size(table)})).first().asDict())
+    return _stored(table, table.agg(*_aggregates(table, True, {})).first().asDict())
 
 
-def total_size(rows: DataFrame) -> Column:
-    """An aggregate for the uncompressed bytes of the rows. File sizes can be far below it."""
-    widths = [str(_BYTES_PER_FIELD * len(rows.schema))] + [
-        f"bigint(coalesce(octet_length(string(`{field.name}`)), 0))"
-        for field in rows.schema
-        if not isinstance(field.dataType, _FIXED_WIDTH_TYPES)
+def _aggregates(rows: DataFrame, measured: bool, metrics: dict[str, Column]) -> list[Column]:
+    sizes = ", ".join(map(_bytes_of, rows.schema if measured else []))
+    return [
+        F.expr("count(*) AS row_count"),
+        F.expr(f"array({sizes}) AS column_bytes"),
+        *(metric.alias(name) for name, metric in metrics.items()),
     ]
-    return F.expr(f"coalesce(sum({' + '.join(widths)}), 0)")
 
 
-def _aggregates(metrics: dict[str, Column]) -> list[Column]:
-    return [F.expr("count(*) AS row_count"), *(metric.alias(name) for name, metric in metrics.items())]
+def _bytes_of(field: StructField) -> str:
+    fixed = f"{_BYTES_PER_FIELD} * count(*)"
+    if isinstance(field.dataType, _FIXED_WIDTH_TYPES):
+        return fixed
+    return f"{fixed} + coalesce(sum(octet_length(string(`{field.name}`))), 0)"
 
 
-def _stored(rows: DataFrame, measured: dict[str, Any]) -> Stored:
-    return Stored(rows, measured.pop("row_count"), measured.pop("size", math.inf), measured)
+def _stored(rows: DataFrame, observed: dict[str, Any]) -> Stored:
+    column_bytes = dict(zip(rows.columns, observed.pop("column_bytes")))
+    return Stored(rows, observed.pop("row_count"), column_bytes, observed)

@@ -15,11 +15,12 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from linkloom.errors import PublishConflictError
 from linkloom.sources.files import Location
+from linkloom.sources.tables import Stored, write_table
 
 # Picks folders of a table by the text of their dividing columns.
 PartTest = Callable[[Mapping[str, str]], bool]
@@ -37,20 +38,30 @@ def all_parts(_part: Mapping[str, str]) -> bool:
 
 @dataclass(frozen=True)
 class Draft:
-    """Folders that are written but not yet part of the table."""
+    """Folders that are written but not yet part of the table, and the rows in them."""
 
     parts: list[str]
-    schema: StructType
+    written: Stored
 
 
 class VersionedTable:
-    """A handle on the version that was current when it was opened, or that it last published."""
-
-    def __init__(self, spark: SparkSession, folder: str, divided_by: Sequence[str] = ()):
+    """A handle on the version that was current when it was opened, or that it last published.
+
+    The names of all loads are remembered, or else only those of the last `loads_kept`.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        divided_by: Sequence[str] = (),
+        loads_kept: int | None = None,
+    ):
         self._spark = spark
         self._data = Location(spark, f"{folder}/data")
         self._versions = Location(spark, f"{folder}/versions")
         self._divided_by = list(divided_by)
+        self._kept_loads = slice(-loads_kept if loads_kept else None, None)
         self._manifest = {"version": 0, "schema": None, "parts": [], "loads": []}
         if published := self._versions.find("*.json"):
             self._manifest = json.loads((self._versions / published[-1]).read_text())
@@ -73,21 +84,22 @@ class VersionedTable:
         reader = self._spark.read.schema(schema).option("basePath", str(self._data))
         return reader.parquet(*folders).select(*schema.names)
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write rows without showing them to readers."""
+    def draft(self, rows: DataFrame, **metrics: Column) -> Draft:
+        """Write rows without showing them to readers, taking any aggregates on the way."""
         name = f"draft=x{uuid4().hex}"
-        rows.write.partitionBy(*self._divided_by).parquet(f"{self._data}/{name}")
+        written = write_table(rows, f"{self._data}/{name}", self._divided_by, **metrics)
         pattern = "/".join([name, *(f"{column}=*" for column in self._divided_by)])
-        return Draft(self._data.find(pattern), rows.schema)
+        return Draft(self._data.find(pattern), written)
 
     def publish(self, draft: Draft, replaces: PartTest = no_parts, load: str | None = None) -> None:
         """In one step, add a draft, retire the folders that it replaces and note its name."""
         kept = [part for part in self._manifest["parts"] if not replaces(_values_of(part))]
+        loads = self._manifest["loads"] + ([] if load is None else [load])
         manifest = {
             "version": self.version + 1,
-            "schema": draft.schema.jsonValue(),
+            "schema": draft.written.rows.schema.jsonValue(),
             "parts": kept + draft.parts,
-            "loads": self._manifest["loads"] + ([] if load is None else [load]),
+            "loads": loads[self._kept_loads],
         }
         pending = self._versions / f"{uuid4().hex}.pending"
         pending.write_text(json.dumps(manifest))
@@ -101,10 +113,16 @@ class VersionedTable:
         """Add rows."""
         self.publish(self.draft(rows), no_parts, load)
 
-    def replace(self, rows: DataFrame, parts: PartTest = all_parts, load: str | None = None) -> None:
+    def replace(
+        self, rows: DataFrame, parts: PartTest = all_parts, load: str | None = None
+    ) -> None:
         """Put rows in the place of the whole table, or of some of its folders."""
         self.publish(self.draft(rows), parts, load)
 
+    def compact(self) -> None:
+        """Gather the small files of many appends into few large ones. The rows stay the same."""
+        self.replace(self.read().hint("rebalance", *self._divided_by))
+
     def unused_drafts(self) -> list[str]:
         """Draft folders of which this version reads nothing, for a retention policy to expire.
 

@@ -38,11 +38,11 @@ class LinkStream(StreamJob):
 
     def lanes(self) -> VersionedTable:
         """The joined rows so far."""
-        return VersionedTable(self.spark, f"{self.folder}/lanes", ["lane"])
+        return self._table("lanes", "lane")
 
     def quarantine(self) -> VersionedTable:
         """The malformed lines so far."""
-        return VersionedTable(self.spark, f"{self.folder}/quarantine")
+        return self._table("quarantine")
 
 
 class HourlyYieldStream(StreamJob):
@@ -59,8 +59,8 @@ class HourlyYieldStream(StreamJob):
         def handle(batch: DataFrame, load: str) -> None:
             if table.has_load(load):
                 return
-            parsed = registry.resolve(parse_extraction_lines(batch.where("extracted_at IS NOT NULL")))
-            slim = parsed.select(*KEY, "kind", "extracted_at", "reason")
+            parsed = parse_extraction_lines(batch.where("extracted_at IS NOT NULL"))
+            slim = registry.resolve(parsed).select(*KEY, "kind", "extracted_at", "reason")
             counts = self._count(balanced_join(slim, linked_keys, KEY, "left"))
             if table.version:
                 counts = counts.unionByName(table.read().drop("link_yield"))
@@ -70,7 +70,7 @@ class HourlyYieldStream(StreamJob):
 
     def hours(self) -> VersionedTable:
         """The hourly table as of the last batch."""
-        return VersionedTable(self.spark, f"{self.folder}/hours")
+        return self._table("hours")
 
     @staticmethod
     def _count(lines: DataFrame) -> DataFrame:

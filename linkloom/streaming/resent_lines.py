@@ -1,5 +1,8 @@
 """Drop the lines that a supplier delivered more than once."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -17,11 +20,13 @@ class FirstCopyStream(StreamJob):
         """Start or resume. The state holds a 32-byte fingerprint per line, and no payloads."""
         written = F.coalesce(F.unix_micros("extracted_at").cast("string"), F.lit(""))
         fingerprint = F.unhex(F.sha2(F.concat_ws("\t", "kind", written, "line"), 256))
+        thinned = _without_nearby_copies(lines.select("kind", "line", "extracted_at"))
         first_copies = (
-            well_formed(parse_extraction_lines(lines))
-            .select("kind", "source_name", "crawl_id", "payload", "extracted_at", fingerprint.alias("id"))
-            .dropDuplicates(["id"])
-            .drop("id")
+            well_formed(parse_extraction_lines(thinned))
+            .withColumn("fingerprint", fingerprint)
+            .select("kind", "source_name", "crawl_id", "payload", "extracted_at", "fingerprint")
+            .dropDuplicates(["fingerprint"])
+            .drop("fingerprint")
         )
         return self._start(first_copies.writeStream.format("parquet").option("path", self._output))
 
@@ -32,3 +37,18 @@ class FirstCopyStream(StreamJob):
     @property
     def _output(self) -> str:
         return f"{self.folder}/extractions"
+
+
+def _without_nearby_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies that a task reads close together, before they are shuffled.
+
+    A stream's `dropDuplicates` does not combine rows ahead of its shuffle, so a flood of one line
+    would otherwise reach a single task in full.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)

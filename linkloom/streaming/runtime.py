@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from linkloom.sources.scratch import scratch_scope
+from linkloom.sources.versioned import VersionedTable
 
 # State grows with the data, so it belongs on disk rather than in the executors' heap.
 _STATE_SETTINGS = {
@@ -16,10 +17,15 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_BATCH_BYTES = 4 << 30
 
-def read_inbox(spark: SparkSession, folder: str, schema: str, batch_bytes: int = 4 << 30) -> DataFrame:
-    """A stream of the Parquet files that land in a folder. A backlog is cut into batches."""
-    return spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes).parquet(folder)
+
+def read_inbox(
+    spark: SparkSession, folder: str, schema: str, batch_bytes: int = _BATCH_BYTES
+) -> DataFrame:
+    """A stream of the Parquet files that land below a folder. A backlog is cut into batches."""
+    reader = spark.readStream.schema(schema)
+    return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
@@ -48,6 +54,10 @@ class StreamJob:
         self.folder = folder
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
+    def _table(self, name: str, *divided_by: str) -> VersionedTable:
+        # Only the last batch can be delivered again, so the names of earlier ones can go.
+        return VersionedTable(self.spark, f"{self.folder}/{name}", divided_by, loads_kept=1)
+
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
         with _defaults(self.spark, _STATE_SETTINGS):

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.keys import KEY, key_text
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import balanced_join, with_keys_of
 from linkloom.operators.linking import HAS_AD, HAS_KEY, with_lane
 from linkloom.operators.parsing import parse_crawl_lines, parse_extraction_lines, well_formed
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import scratch_scope, store
+from linkloom.sources.scratch import materialize, scratch_scope
+from linkloom.sources.tables import Stored
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.runtime import StreamJob, each_batch
 
@@ -35,11 +36,11 @@ class PendingPagesStream(StreamJob):
             F.min("delivered_on").alias("waiting_since"),
             F.max("is_record").alias("linked"),
         )
-        table = self._table()
+        table = self._table("pending")
 
         def merge(batch: DataFrame, _load: str) -> None:
             # A batch holds totals rather than increments, so merging it twice does no harm.
-            changed = store(batch).rows
+            changed = materialize(batch)
             pending = registry.with_names(changed.where("NOT linked").drop("linked"))
             if table.version:
                 pending = pending.unionByName(table.read().join(changed, KEY, "left_anti"))
@@ -50,10 +51,8 @@ class PendingPagesStream(StreamJob):
     def pending(self) -> DataFrame:
         """The list as of the last batch."""
         crawl_id = key_text(F.col("crawl_key")).alias("crawl_id")
-        return self._table().read().select("source_name", crawl_id, "extractions", "waiting_since")
-
-    def _table(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/pending")
+        pages = self._table("pending").read()
+        return pages.select("source_name", crawl_id, "extractions", "waiting_since")
 
 
 class PairingStream(StreamJob):
@@ -61,7 +60,7 @@ class PairingStream(StreamJob):
 
     Spark's stream-to-stream join drops late rows and keeps all rows of a key in one task. Here
     the rows seen so far lie in a table instead. Each batch adds the pairs that have a new row on
-    at least one side, and reads only the part of the history that is near enough in time.
+    at least one side. Only the history of its own keys and times takes part in that join.
     """
 
     def start(
@@ -83,15 +82,11 @@ class PairingStream(StreamJob):
             # The history is published last, so a repeated batch never finds itself in it.
             if seen.has_load(load):
                 return
-            new = store(batch, first=F.min("micros"), last=F.max("micros"))
+            new = seen.draft(batch, first=F.min("micros"), last=F.max("micros"))
             if not lanes.has_load(load):
-                history = new.rows.limit(0)
-                if seen.version and new.metrics["first"] is not None:
-                    near = (new.metrics["first"] - reach, new.metrics["last"] + reach)
-                    history = seen.read().where(F.col("micros").between(*near))
-                pairs = _new_pairs(new.rows, history, reach)
+                pairs = _new_pairs(_with_history(new.written, seen, reach), reach)
                 lanes.replace(_lane_rows(pairs, "paired"), _is_unpaired, load)
-            seen.append(new.rows, load)
+            seen.publish(new, load=load)
 
         return self._start(each_batch(arrivals, handle))
 
@@ -112,10 +107,10 @@ class PairingStream(StreamJob):
         return self._lanes().read().drop(*KEY, "status")
 
     def _seen(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/seen", ["side"])
+        return self._table("seen", "side")
 
     def _lanes(self) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/lanes", ["lane", "status"])
+        return self._table("lanes", "lane", "status")
 
 
 def _parse_feeds(
@@ -128,33 +123,47 @@ def _parse_feeds(
 
 
 def _side(rows: DataFrame, side: str, columns: tuple[str, ...]) -> DataFrame:
-    """A feed's rows for the history. Their time is repeated as a number that Parquet can skip by."""
+    """A feed's rows for the history. Their time is repeated as a number that scans can skip by."""
     micros = F.unix_micros(columns[-1]).alias("micros")
     return rows.select(*KEY, *columns, micros, F.lit(side).alias("side"))
 
 
-def _new_pairs(new: DataFrame, history: DataFrame, reach: int) -> DataFrame:
-    """New extractions with all records, and earlier extractions with the new records."""
-    return _pairs(new, new.unionByName(history), reach).unionByName(_pairs(history, new, reach))
+def _with_history(new: Stored, seen: VersionedTable, reach: int) -> DataFrame:
+    """A batch's rows and the earlier ones that they may pair with, told apart by `is_new`."""
+    rows = new.rows.withColumn("is_new", F.lit(True))
+    first, last = new.metrics["first"], new.metrics["last"]
+    if not seen.version or first is None:
+        return rows
+    near = seen.read().where(F.col("micros").between(first - reach, last + reach))
+    return rows.unionByName(with_keys_of(near, new.rows, KEY).withColumn("is_new", F.lit(False)))
 
 
-def _pairs(extractions_from: DataFrame, records_from: DataFrame, reach: int) -> DataFrame:
-    """Extractions and records of one key that are at most `reach` microseconds apart.
+def _new_pairs(rows: DataFrame, reach: int) -> DataFrame:
+    """Extractions and records of one key, at most `reach` microseconds apart and not both old.
 
-    Time is part of the join key, in slots so wide that a record's reach touches just two of them.
-    Rows of a busy page that are far apart in time are therefore never compared.
+    Both conditions are part of the join key, so that rows of a busy page which cannot pair are
+    never compared. Time is cut into slots so wide that a record's reach touches just two of them.
+    A new extraction looks among all records, and an old one among a second copy of the new ones.
     """
 
     def slot(micros: Column) -> Column:
         return F.floor(micros / max(2 * reach, 1))
 
-    micros, fetched = F.col("micros"), F.col("fetched")
-    extractions = extractions_from.where("side = 'extraction'").select(
-        *KEY, *_EXTRACTION, "micros", slot(micros).alias("slot")
+    micros = F.col("micros")
+    extractions = rows.where("side = 'extraction'").withColumns(
+        {"slot": slot(micros), "among": F.expr("if(is_new, 'all', 'new')")}
+    )
+    records = (
+        rows.where("side = 'record'")
+        .withColumn("slot", F.explode(F.sequence(slot(micros - reach), slot(micros + reach))))
+        .withColumn("among", F.expr("explode(if(is_new, array('all', 'new'), array('all')))"))
     )
-    slots = F.explode(F.sequence(slot(micros - reach), slot(micros + reach))).alias("slot")
-    records = records_from.where("side = 'record'").select(*KEY, *_RECORD, micros.alias("fetched"), slots)
-    return balanced_join(extractions, records, [*KEY, "slot"]).where(F.abs(micros - fetched) <= reach)
+    on = [*KEY, "slot", "among"]
+    return balanced_join(
+        extractions.select(*on, *_EXTRACTION, "micros"),
+        records.select(*on, *_RECORD, micros.alias("fetched")),
+        on,
+    ).where(F.abs(micros - F.col("fetched")) <= reach)
 
 
 def _lane_rows(rows: DataFrame, status: str) -> DataFrame:

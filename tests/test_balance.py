@@ -14,6 +14,7 @@ from linkloom.operators.balance import (
     balanced_join,
     fits_broadcast,
     spread,
+    with_keys_of,
 )
 from linkloom.operators.ordering import exact_median, running_max, running_sum
 from linkloom.sources.scratch import store
@@ -65,6 +66,38 @@ def test_size_is_measured_before_compression(spark):
             assert fits_broadcast(copies) == fits
 
 
+def test_leaving_out_a_column_lowers_the_size(spark):
+    stored = store(spark.range(100).withColumn("text", F.lit("x" * 92)))
+    assert (stored.size, stored.select("id").size) == (10_800, 800)
+    assert stored.rename(text="body").select("body").size == 10_000
+
+
+@pytest.mark.parametrize("threshold, most_rows", [("1m", 120), ("160", 10_000)])
+def test_a_key_filter_loses_no_wanted_row_even_when_it_is_full(spark, threshold, most_rows):
+    rows = spark.range(10_000).selectExpr("string(id) AS key", "id % 2 AS half")
+    wanted = rows.where("key % 100 = 0")
+    with session_settings(spark, {THRESHOLD: threshold}):
+        passed = bag(with_keys_of(rows, wanted, ["key", "half"]))
+    assert bag(wanted) <= passed
+    assert passed.total() <= most_rows
+
+
+def test_keys_of_different_types_are_not_filtered(spark):
+    rows = spark.range(3)
+    assert with_keys_of(rows, rows.selectExpr("int(id) AS id"), ["id"]).count() == 3
+
+
+@pytest.mark.parametrize("hot_right", [0, 3_000])
+def test_a_small_left_side_spares_the_right_its_shuffle(spark, hot_right):
+    left = frame(spark, "key BIGINT, a INT", (0, 1), (9_999, 2), (9_999, 3), (-1, 4), (None, 5))
+    right = keyed(spark, "b", 10_000, hot_right)
+    with session_settings(spark, {THRESHOLD: "10k"}):
+        joined = balanced_join(left, right, ["key"], "left")
+        assert bag(joined) == bag(left.join(right, "key", "left"))
+        joined_with = spark.read.parquet(*joined.inputFiles())
+    assert joined_with.count() < hot_right + 20
+
+
 def test_other_join_types_are_refused(spark):
     with pytest.raises(SettingsError):
         balanced_join(spark.range(1), spark.range(1), ["id"], "full")

@@ -67,7 +67,9 @@ def test_planted_communities_are_found_under_the_glue(spark, tmp_path):
     archive = write_archive(
         tmp_path,
         source_registry=[(1, "alpha")],
-        crawl_lines=[crawl_row(crawl_line(1, n, f"{owner}/{n}")) for n, (owner, _) in enumerate(owned)],
+        crawl_lines=[
+            crawl_row(crawl_line(1, n, f"{owner}/{n}")) for n, (owner, _) in enumerate(owned)
+        ],
         extraction_lines=[
             extraction_row(f"alpha:{n}\t{','.join(contacts)}", "phone")
             for n, (_, contacts) in enumerate(owned)
@@ -89,7 +91,7 @@ def test_planted_communities_are_found_under_the_glue(spark, tmp_path):
 
 def test_communities_divide_the_clusters_of_odd_rows(spark, odd_archive, large_data_paths):
     ads = brute_force.Parsed.read(odd_archive).by_ad()
-    held = [(ad, contact) for ad, items in ads.items() for item in items for contact in item.contacts]
+    held = [(ad, contact) for ad in ads for item in ads[ad] for contact in item.contacts]
     cluster_of = {ad: min(group) for group in brute_force.connected_sets(held) for ad in group}
     rows = advertiser_communities(spark, odd_archive).collect()
     assert Counter((row.ad_id, row.cluster_id) for row in rows) == Counter(cluster_of.items())

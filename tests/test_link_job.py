@@ -123,15 +123,17 @@ def test_several_inputs_with_other_line_ends_and_compression(spark, paths, tmp_p
     packed = tmp_path / "more.tsv.gz"
     packed.write_bytes(gzip.compress(b"aux\talpha:1\ta"))
     feeds = [text_file(tmp_path / "dos.tsv", ["aux\talpha:01\tb"], "\r\n"), str(packed)]
-    link_files(spark, **(paths | {"extractions": feeds}), shift=1, output_format="tsv", partitions=3)
+    paths["extractions"] = feeds
+    link_files(spark, **paths, shift=1, output_format="tsv", partitions=3)
     rows = bag(written(spark, paths, "tsv"), "lane", "payload")
     assert rows == Counter([("success", "a"), ("success", "b")])
 
 
 def test_a_crawl_in_sequence_files(spark, paths, tmp_path):
     pairs = frame(spark, "key STRING, value STRING", CRAWL[0].split("\t"), (None, None))
-    write_pairs(pairs, str(tmp_path / "pairs"))
-    report = link_files(spark, **(paths | {"crawl": str(tmp_path / "pairs")}), crawl_format="sequence")
+    paths["crawl"] = str(tmp_path / "pairs")
+    write_pairs(pairs, paths["crawl"])
+    report = link_files(spark, **paths, crawl_format="sequence")
     assert (report.success_rows, report.malformed_lines["crawl"]) == (1, {"bad_json": 1})
 
 

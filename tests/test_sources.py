@@ -88,6 +88,24 @@ def test_replacing_a_part_leaves_other_parts_and_earlier_readers_alone(spark, op
     assert bag(earlier) == {("a/b: c", 1): 1, ("d", 2): 1}
 
 
+def test_compaction_keeps_rows_and_loads_in_fewer_files(spark, open_table):
+    table = open_table()
+    for number in range(3):
+        table.append(rows(spark, ("a", number), ("b", number)), load=str(number))
+    before = bag(table.read())
+    table.compact()
+    assert bag(open_table().read()) == before
+    assert len(table.read().inputFiles()) == 2
+    assert open_table().has_load("0")
+
+
+def test_a_table_may_remember_only_its_last_load(spark, tmp_path):
+    table = VersionedTable(spark, str(tmp_path), loads_kept=1)
+    for load in ("first", "second", None):
+        table.append(rows(spark), load)
+    assert table.has_load("second") and not table.has_load("first")
+
+
 def test_the_slower_of_two_writers_is_refused(spark, open_table):
     fast, slow = open_table(), open_table()
     fast.append(rows(spark, ("a", 1)))

@@ -73,7 +73,9 @@ def failing_after(publications):
 
 
 @pytest.mark.parametrize("publications", [1, 2])
-def test_lanes_and_quarantine_get_each_line_once(spark, registry, index, feed, folder, publications):
+def test_lanes_and_quarantine_get_each_line_once(
+    spark, registry, index, feed, folder, publications
+):
     job = LinkStream(spark, folder)
     feed.land(extraction_row("alpha:1\ta"), extraction_row("no payload"))
     feed.land(extraction_row("alpha:2\tb"))

@@ -141,7 +141,8 @@ def test_a_load_is_merged_once_even_after_a_restart(spark, registry, tmp_path):
 
 def test_nothing_of_a_refused_delivery_is_published(spark, registry, tmp_path):
     lines = extraction_lines(spark, "alpha:1\tx", "bad", extraction_row("alpha:1\ty", on=day(2)))
-    crawl = crawl_lines(spark, crawl_line(1, 1, 8), "bad", crawl_row(crawl_line(1, 1, 9), on=day(3)))
+    clean_day = crawl_row(crawl_line(1, 1, 9), on=day(3))
+    crawl = crawl_lines(spark, crawl_line(1, 1, 8), "bad", clean_day)
     verdicts = link_clean_deliveries(lines, crawl, registry, str(tmp_path / "run"))
     refusals = {row.feed: row.faults for row in verdicts.where("NOT accepted").collect()}
     assert refusals == {"service": {"no_payload": 1}, "crawl": {"field_count": 1}}
@@ -152,21 +153,24 @@ def test_nothing_of_a_refused_delivery_is_published(spark, registry, tmp_path):
 def test_staged_tables_link_like_the_raw_lines(spark, odd_archive, tmp_path):
     archive = Archive(spark, odd_archive)
     folders = [str(tmp_path / name) for name in "abcd"]
-    table = staging.stage_extractions(archive.table("extraction_lines"), archive.registry, *folders[:2])
+    lines = archive.table("extraction_lines")
+    table = staging.stage_extractions(lines, archive.registry, *folders[:2])
     index = staging.build_crawl_index(archive.table("crawl_lines"), *folders[2:])
     staged = link(staging.staged_extractions(table.rows, archive.registry), index)
     columns = ("kind", *KEY, "payload", "ad_id", "url", "lane")
     assert bag(staged, *columns) == bag(link(archive.extractions(), archive.records()), *columns)
 
 
-def test_sorted_files_are_in_order_and_split_a_heavy_key(spark, odd_archive, large_data_paths, tmp_path):
+def test_sorted_files_are_in_order_and_split_a_heavy_key(
+    spark, odd_archive, large_data_paths, tmp_path
+):
     write_in_key_order(Archive(spark, odd_archive).extractions(), str(tmp_path / "sorted"))
 
     def value(half):
         return (0, int(half[2:])) if half.startswith("n:") else (1, half)
 
     files = [
-        [(value(row["source_key"]), value(row["crawl_key"])) for row in pq.read_table(file).to_pylist()]
+        [tuple(value(row[half]) for half in KEY) for row in pq.read_table(file).to_pylist()]
         for file in sorted(Path(tmp_path / "sorted").glob("*.parquet"))
     ]
     keys = [key for file in files for key in file]
