@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 # Leading aux fields to drop from the lines of each extraction kind.
 SHIFTS = {"email": 1, "flag": 0, "phone": 0, "rate": 1, "service": 0}
 
+KINDS = tuple(SHIFTS)
 CONTACT_KINDS = ("email", "phone")
 
 # A price such as `90,2 HOURS`: amount, number of units above zero, unit.

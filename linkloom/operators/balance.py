@@ -24,6 +24,9 @@ _MAX_SPLIT_KEYS = 2_000
 
 _CELLS_PER_PARTITION = 4
 
+# The most of the right side that one task of a shuffled join holds in memory.
+_HASHED_BYTES = 32 << 20
+
 # A key filter is worth its extra pass if the right side has this many times the left's rows.
 _NARROWING_RATIO = 4
 
@@ -91,7 +94,7 @@ def balanced_join(
         if _is_worth_narrowing(right, left_sample):
             right = store(with_keys_of(right.rows, left, on))
         if not fits_broadcast(right):
-            return _shuffled_join(left, right.rows.dropna(subset=on), on, how, left_sample.rows)
+            return _shuffled_join(left, right, on, how, left_sample.rows)
     return left.join(F.broadcast(right.rows), on, how)
 
 
@@ -142,19 +145,28 @@ def _is_worth_narrowing(right: Stored, left_sample: Stored) -> bool:
 
 
 def _shuffled_join(
-    left: DataFrame, right: DataFrame, on: list[str], how: str, left_sample: DataFrame
+    left: DataFrame, right: Stored, on: list[str], how: str, left_sample: DataFrame
 ) -> DataFrame:
     spark = left.sparkSession
-    most_cells = _CELLS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows_per_cell = _rows_per_cell(left)
-    grids = []
-    for *key, left_rows, right_rows in _heavy_keys(left_sample, _key_sample(right, on)):
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most_cells, rows_per_cell = _CELLS_PER_PARTITION * partitions, _rows_per_cell(left)
+    keyed = right.rows.dropna(subset=on)
+    grids, heavy_right_rows = [], 0
+    for *key, left_rows, right_rows in _heavy_keys(left_sample, _key_sample(keyed, on)):
         cells = min(math.ceil(left_rows * right_rows / rows_per_cell), most_cells)
         grids.append((*key, *_grid(left_rows, right_rows, cells)))
+        heavy_right_rows += right_rows
+    method = _join_method(right, heavy_right_rows, partitions)
     if not grids:
-        return left.join(right.hint("merge"), on, how)
+        return left.join(keyed.hint(method), on, how)
     schema = f"{left_sample.schema.toDDL()}, _left_parts INT, _right_parts INT"
-    return _grid_join(left, right, on, how, local_frame(spark, grids, schema))
+    return _grid_join(left, keyed, on, how, local_frame(spark, grids, schema), method)
+
+
+def _join_method(right: Stored, heavy_rows: float, partitions: int) -> str:
+    """Hashing spares both sides a sort, but cannot spill. The fullest partition must be small."""
+    fullest_share = 1 / partitions + _CELLS_PER_PARTITION * heavy_rows / max(right.row_count, 1)
+    return "shuffle_hash" if right.size * fullest_share <= _HASHED_BYTES else "merge"
 
 
 def _heavy_keys(left_sample: DataFrame, right_sample: DataFrame) -> list[Row]:
@@ -187,7 +199,7 @@ def _grid(left_rows: float, right_rows: float, cells: int) -> tuple[int, int]:
 
 
 def _grid_join(
-    left: DataFrame, right: DataFrame, on: list[str], how: str, grids: DataFrame
+    left: DataFrame, right: DataFrame, on: list[str], how: str, grids: DataFrame, method: str
 ) -> DataFrame:
     """Join on the key and a cell of its grid. A key without a grid has the single cell (0, 0).
 
@@ -210,7 +222,7 @@ def _grid_join(
 
     right_cells = in_cells(right, "right", "left").drop("_left_parts", "_right_parts")
     joined = in_cells(left, "left", "right").join(
-        right_cells.withColumn("_matched", F.lit(True)).hint("merge"),
+        right_cells.withColumn("_matched", F.lit(True)).hint(method),
         [*on, "_left_part", "_right_part"],
         how,
     )

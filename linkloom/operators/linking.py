@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.keys import KEY, lenient_key
 from linkloom.operators.balance import balanced_join
-from linkloom.operators.ordering import running_max
 from linkloom.sources.lanes import FAIL, SUCCESS
-from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
 RECORD_COLUMNS = ("ad_id", "url")
@@ -63,47 +61,6 @@ def link_newest(extractions: DataFrame, records: DataFrame) -> DataFrame:
     return balanced_join(extractions, newest, KEY, "left").fillna(0, ["candidates"])
 
 
-def link_as_of(extractions: DataFrame, records: DataFrame) -> DataFrame:
-    """One row per extraction, with the record that was current at its `extracted_at`.
-
-    Both inputs are laid on one timeline per key and the newest record so far is carried forward.
-    The work is that of a sort, however many extractions and versions a page has.
-    """
-    versions = materialize(
-        records.where(f"{HAS_KEY} AND crawled_at IS NOT NULL").select(*KEY, *VERSION_COLUMNS)
-    ).select(
-        *KEY,
-        F.col("crawled_at").alias("_at"),
-        F.lit(False).alias("_is_extraction"),
-        F.struct(*VERSION_COLUMNS).alias("_version"),
-    )
-    # A null time sorts first, before any version.
-    timeline = extractions.withColumns(
-        {"_at": F.col("extracted_at"), "_is_extraction": F.lit(True)}
-    ).unionByName(versions, allowMissingColumns=True)
-    current = running_max(timeline, KEY, ["_at", "_is_extraction"], "_version", "_current")
-    return with_lane(current.where("_is_extraction").select(*extractions.columns, "_current.*"))
-
-
-def delivery_periods(records: Stored) -> Stored:
-    """The records with the day `known_from` which they count, for `link_as_delivered`.
-
-    Each key also gets a blank row that stands for "no record yet" until its first delivery.
-    """
-    known = records.rows.where(HAS_KEY).select(
-        *KEY, *RECORD_COLUMNS, F.col("delivered_on").alias("known_from")
-    )
-    blank = known.groupBy(*KEY).agg(F.min("known_from").alias("blank_before"))
-    return store(known.unionByName(blank, allowMissingColumns=True))
-
-
-def link_as_delivered(extractions: DataFrame, periods: Stored) -> DataFrame:
-    """The joined rows against the crawl as it stood on each extraction's `delivered_on`."""
-    joined = link(extractions, periods, [*RECORD_COLUMNS, "known_from", "blank_before"])
-    in_period = "coalesce(delivered_on >= known_from, delivered_on < blank_before, true)"
-    return joined.where(in_period).drop("known_from", "blank_before")
-
-
 def key_ads(records: DataFrame) -> DataFrame:
     """The distinct pairs of key and `ad_id`."""
     return records.where(f"{HAS_KEY} AND {HAS_AD}").select(*KEY, "ad_id").distinct()
@@ -120,38 +77,3 @@ def ad_payloads(extractions: DataFrame, ads: DataFrame | Stored) -> DataFrame:
         F.max("extracted_at").alias("last_seen"),
     )
     return balanced_join(payloads, ads, KEY, store_left=True)
-
-
-def key_counts(records: DataFrame) -> DataFrame:
-    """Per key: `record_count`, and `ad_records`, the number of records with an ad id."""
-    return (
-        records.where(HAS_KEY)
-        .groupBy(*KEY)
-        .agg(F.count("*").alias("record_count"), F.count("ad_id").alias("ad_records"))
-    )
-
-
-def tally(extractions: DataFrame, records: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Count what the link would give per key and `by`, without producing the joined rows.
-
-    Both sides are reduced to counts before they meet, so a heavy key is a few rows like any
-    other. Gives `extractions`, `record_count`, `ad_records`, `linked`, `joined_rows`,
-    `success_rows` and `fail_rows`. Without `by`, the join reuses the shuffles of the counting.
-    """
-    counts = extractions.groupBy(*KEY, *by).agg(F.count("*").alias("extractions"))
-    return with_outcomes(counts, records)
-
-
-def with_outcomes(counts: DataFrame, records: DataFrame) -> DataFrame:
-    """Add the columns of `tally` to rows that hold a key and its number of `extractions`."""
-    return (
-        counts.join(key_counts(records), KEY, "left")
-        .fillna(0, ["record_count", "ad_records"])
-        .selectExpr(
-            "*",
-            "extractions * least(ad_records, 1) AS linked",
-            "extractions * greatest(record_count, 1) AS joined_rows",
-            "extractions * ad_records AS success_rows",
-        )
-        .withColumn("fail_rows", F.col("joined_rows") - F.col("success_rows"))
-    )

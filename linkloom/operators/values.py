@@ -1,7 +1,5 @@
 """Unfold payloads and documents into typed rows."""
 
-import re
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,16 +47,10 @@ def prices(extractions: DataFrame) -> DataFrame:
 def with_document_columns(documents: DataFrame, value_prefix: str = VALUE_PREFIX) -> DataFrame:
     """Show the members of `doc` as text columns, and its values as `N=value` in `doc_values`."""
     members = F.col("_members")
-    value_name = rf"\A{re.escape(value_prefix)}[0-9]+\z"
-    numbered = F.transform(
-        F.filter(F.map_entries(members), lambda entry: entry["key"].rlike(value_name)),
-        lambda entry: F.struct(
-            F.substr(entry["key"], F.lit(len(value_prefix) + 1)).cast("int").alias("pos"),
-            entry["value"].alias("value"),
-        ),
-    )
+    number_from = F.lit(len(value_prefix) + 1)
     values = F.transform(
-        F.sort_array(numbered), lambda entry: F.concat_ws("=", entry["pos"], entry["value"])
+        F.filter(F.map_entries(members), lambda entry: ~entry["key"].isin(*_DOCUMENT_COLUMNS)),
+        lambda entry: F.concat_ws("=", F.substr(entry["key"], number_from), entry["value"]),
     )
     return (
         documents.withColumn("_members", F.from_json("doc", "MAP<STRING, STRING>"))

@@ -7,13 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.functions.keys import KEY, PAGE
-from linkloom.operators.linking import (
-    HAS_KEY,
-    RECORD_COLUMNS,
-    VERSION_COLUMNS,
-    ad_payloads,
-    link_as_delivered,
-)
+from linkloom.operators.as_of import link_as_delivered
+from linkloom.operators.linking import HAS_KEY, RECORD_COLUMNS, VERSION_COLUMNS, ad_payloads
+from linkloom.sources.merged import MergedTable
 from linkloom.sources.scratch import scratch_scope
 from linkloom.sources.tables import Stored
 from linkloom.sources.versioned import VersionedTable
@@ -21,6 +17,15 @@ from linkloom.sources.versioned import VersionedTable
 log = logging.getLogger(__name__)
 
 
+def delivered_between(rows: DataFrame, first: date | None, last: date | None) -> DataFrame:
+    """The rows delivered from `first` to `last`, both included. An end that is None is open."""
+    if first is not None:
+        rows = rows.where(f"delivered_on >= DATE '{first.isoformat()}'")
+    if last is not None:
+        rows = rows.where(f"delivered_on <= DATE '{last.isoformat()}'")
+    return rows
+
+
 class DailyLinks(VersionedTable):
     """Joined rows by delivery day, each day linked against the crawl as it stood on that day."""
 
@@ -40,62 +45,75 @@ class DailyLinks(VersionedTable):
 
         `periods` comes from `delivery_periods`. An end that is None is open.
         """
-        if first is not None:
-            extractions = extractions.where(f"delivered_on >= DATE '{first.isoformat()}'")
-        if last is not None:
-            extractions = extractions.where(f"delivered_on <= DATE '{last.isoformat()}'")
 
         def in_range(part: dict[str, str]) -> bool:
             day = date.fromisoformat(part["delivered_on"])
             return (first or date.min) <= day <= (last or date.max)
 
-        joined = link_as_delivered(extractions, periods).select(*self._COLUMNS)
-        # Gather each day into few files. Unlike a repartition, this splits a very large day.
-        self.replace(joined.hint("rebalance", "delivered_on"), in_range)
+        with scratch_scope(extractions.sparkSession):
+            joined = link_as_delivered(delivered_between(extractions, first, last), periods)
+            # Gather each day into few files. Unlike a repartition, this splits a very large day.
+            self.replace(joined.select(*self._COLUMNS).hint("rebalance", "delivered_on"), in_range)
 
 
-class CurrentRecords(VersionedTable):
-    """The newest record of each key. `outcome` tells what the last merge did to the row."""
+class CurrentRecords:
+    """The newest record of each key."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, folder, self._keep_newest)
 
     def merge(self, records: DataFrame) -> None:
         """Merge a crawl in. A record that is older than the stored one changes nothing."""
-        version = F.struct(*VERSION_COLUMNS)
-        candidates = records.where(HAS_KEY).select(
-            *KEY, version.alias("version"), F.lit(False).alias("stored")
-        )
-        if self.version:
-            candidates = candidates.union(self.read().select(*KEY, version, F.lit(True)))
-        merged = candidates.groupBy(*KEY).agg(
-            F.max("version").alias("after"),
-            F.max(F.when(F.col("stored"), F.col("version"))).alias("before"),
-        )
+        this_merge = F.lit(self._table.version + 1)
+        candidates = records.where(HAS_KEY).select(*KEY, *VERSION_COLUMNS)
+        self._table.merge(candidates.withColumns({"added_in": this_merge, "set_in": this_merge}))
+
+    def read(self) -> DataFrame:
+        """The table. `outcome` tells what the last merge did to each row."""
         outcome = (
-            F.when(F.col("before").isNull(), "inserted")
-            .when(F.col("before") == F.col("after"), "unchanged")
-            .otherwise("updated")
+            F.when(F.col("added_in") == self._table.version, "inserted")
+            .when(F.col("set_in") == self._table.version, "updated")
+            .otherwise("unchanged")
+        )
+        columns = (*KEY, *RECORD_COLUMNS, "crawled_at", outcome.alias("outcome"))
+        return self._table.read().select(*columns)
+
+    @staticmethod
+    def _keep_newest(candidates: DataFrame) -> DataFrame:
+        """Of equal records the one merged first stays, so that a repeat is no update."""
+        newest = F.max(F.struct(*VERSION_COLUMNS, (-F.col("set_in")).alias("earliness")))
+        return (
+            candidates.groupBy(*KEY)
+            .agg(newest.alias("newest"), F.min("added_in").alias("added_in"))
+            .select(*KEY, "newest.*", "added_in")
+            .withColumn("set_in", -F.col("earliness"))
+            .drop("earliness")
         )
-        newest = ("after.ad_id", "after.url", "after.crawled_at")
-        self.replace(merged.select(*KEY, *newest, outcome.alias("outcome")))
 
 
-class AdValues(VersionedTable):
+class AdValues:
     """Every distinct payload seen for each ad, with how often and when it was seen."""
 
-    _IDENTITY = ("ad_id", "kind", "payload")
+    def __init__(self, spark: SparkSession, folder: str):
+        self._table = MergedTable(spark, folder, self._add_up)
 
     def merge(self, load: str, extractions: DataFrame, ads: DataFrame | Stored) -> bool:
         """Merge a named load in, given the crawl's `key_ads`. False if it was merged before."""
-        if self.has_load(load):
+        if self._table.has_load(load):
             log.info("load %s is merged already", load)
             return False
         with scratch_scope(extractions.sparkSession):
-            seen = ad_payloads(extractions, ads).drop(*KEY)
-            if self.version:
-                seen = seen.unionByName(self.read())
-            merged = seen.groupBy(*self._IDENTITY).agg(
-                F.sum("sightings").alias("sightings"),
-                F.min("first_seen").alias("first_seen"),
-                F.max("last_seen").alias("last_seen"),
-            )
-            self.replace(merged, load=load)
+            self._table.merge(ad_payloads(extractions, ads).drop(*KEY), load)
         return True
+
+    def read(self) -> DataFrame:
+        """One row per ad, kind and payload."""
+        return self._table.read()
+
+    @staticmethod
+    def _add_up(seen: DataFrame) -> DataFrame:
+        return seen.groupBy("ad_id", "kind", "payload").agg(
+            F.sum("sightings").alias("sightings"),
+            F.min("first_seen").alias("first_seen"),
+            F.max("last_seen").alias("last_seen"),
+        )

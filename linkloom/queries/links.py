@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.archive import Archive
+from linkloom.functions.documents import document, row_key
 from linkloom.operators import linking
+from linkloom.operators.as_of import link_as_of
 from linkloom.operators.sampling import sample_keys
 from linkloom.operators.values import positioned_values
 
@@ -17,6 +19,13 @@ def link_left_outer(spark: SparkSession, archive_dir: str) -> DataFrame:
     return joined.select(*_EXTRACTION, "ad_id", "url", "lane")
 
 
+def keyed_documents(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """The row key and JSON document of every joined row, for consumers that need no files."""
+    archive = Archive(spark, archive_dir)
+    joined = linking.link(archive.extractions(), archive.records(), linking.TYPED_RECORD_COLUMNS)
+    return joined.select("kind", "lane", row_key(), document())
+
+
 def link_coerced_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The joined rows when quoted numbers match too. `coerced` marks the links gained."""
     archive = Archive(spark, archive_dir)
@@ -44,7 +53,7 @@ def link_as_of_extraction(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Each extraction once, with the version of its page that was current when it was made."""
     archive = Archive(spark, archive_dir)
     extractions = archive.extractions().drop("delivered_on", "source_id")
-    joined = linking.link_as_of(extractions, archive.records())
+    joined = link_as_of(extractions, archive.records())
     return joined.select(*_EXTRACTION, "extracted_at", "ad_id", "url", "crawled_at", "lane")
 
 

@@ -3,16 +3,16 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from linkloom.archive import Archive
 from linkloom.functions.keys import KEY
-from linkloom.functions.payloads import SHIFTS
-from linkloom.operators.linking import RECORD_COLUMNS, delivery_periods, key_ads
+from linkloom.functions.payloads import KINDS
+from linkloom.operators.as_of import delivery_periods
+from linkloom.operators.linking import RECORD_COLUMNS, key_ads
 from linkloom.operators.proposals import extend_registry
 from linkloom.plans import recovery
 from linkloom.plans.all_kinds import ResumableLink
-from linkloom.plans.incremental import AdValues, CurrentRecords, DailyLinks
+from linkloom.plans.incremental import AdValues, CurrentRecords, DailyLinks, delivered_between
 from linkloom.sources.scratch import run_folder, scratch_scope, store
 from linkloom.sources.tables import save_table
 
@@ -42,7 +42,7 @@ def link_resume_after_stop(
     """
     archive = Archive(spark, archive_dir)
     folder = run_folder(spark, "resumable")
-    inputs = (list(SHIFTS), archive.extractions(), archive.records())
+    inputs = (KINDS, archive.extractions(), archive.records())
     ResumableLink(spark, folder).run(*inputs, may_publish=lambda kind: kind != stop_at)
     restarted = ResumableLink(spark, folder)
     restarted.run(*inputs)
@@ -111,9 +111,9 @@ def ad_values_upsert(
     archive = Archive(spark, archive_dir)
     folder = run_folder(spark, "ad-values")
     extractions = archive.extractions()
-    is_later = F.col("delivered_on") >= F.lit(second_load_from.isoformat()).cast("date")
-    first = (f"before-{second_load_from}", extractions.where(~is_later))
-    second = (f"from-{second_load_from}", extractions.where(is_later))
+    earlier = delivered_between(extractions, None, second_load_from - timedelta(days=1))
+    first = (f"before-{second_load_from}", earlier)
+    second = (f"from-{second_load_from}", delivered_between(extractions, second_load_from, None))
     with scratch_scope(spark):
         ads = store(key_ads(archive.records()))
         for load, rows in (first, second, second):

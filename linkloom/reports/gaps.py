@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.keys import KEY, is_integer_key, key_order, key_text
 from linkloom.operators.balance import balanced_join
-from linkloom.operators.linking import HAS_AD, HAS_KEY, tally, with_lenient_keys
+from linkloom.operators.linking import HAS_AD, HAS_KEY, with_lenient_keys
 from linkloom.operators.ordering import running_sum
+from linkloom.operators.tallies import tally
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import materialize
 

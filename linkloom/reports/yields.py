@@ -4,23 +4,32 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkloom.functions.keys import KEY, PAGE, key_text
-from linkloom.operators.linking import HAS_AD, HAS_KEY, tally, with_outcomes
+from linkloom.operators.linking import HAS_AD, HAS_KEY
+from linkloom.operators.tallies import ALL_KINDS, tally, tally_by_kind
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import store
 
-ALL_KINDS = "all"
-
 
 def kind_yields(parsed_lines: DataFrame, records: DataFrame, registry: SourceRegistry) -> DataFrame:
     """Per kind: its lines, its malformed lines, its rows in each lane and its link yield."""
-    counts = (
-        registry.resolve(parsed_lines)
-        .groupBy(*KEY, "kind")
-        .agg(F.count("*").alias("line_count"), F.count("reason").alias("bad_lines"))
-        .withColumn("extractions", F.col("line_count") - F.col("bad_lines"))
+    # Malformed lines are counted in the same pass, under a null crawl key.
+    crawl_key = F.col("crawl_key")
+    lines = parsed_lines.withColumn("crawl_key", F.when(F.col("reason").isNull(), crawl_key))
+
+    def total(column: str, rows: Column) -> Column:
+        return F.sum(F.when(rows, F.col(column)).otherwise(0))
+
+    outcomes = ("extractions", "linked", "success_rows", "fail_rows")
+    return _with_yield(
+        tally_by_kind(registry.resolve(lines), records)
+        .where(F.col("kind") != ALL_KINDS)
+        .groupBy("kind")
+        .agg(
+            F.sum("extractions").alias("line_count"),
+            total("extractions", crawl_key.isNull()).alias("bad_lines"),
+            *(total(column, crawl_key.isNotNull()).alias(column) for column in outcomes),
+        )
     )
-    totals = _sums("line_count", "bad_lines", "extractions", "linked", "success_rows", "fail_rows")
-    return _with_yield(with_outcomes(counts, records).groupBy("kind").agg(*totals))
 
 
 def source_yields(
@@ -31,10 +40,7 @@ def source_yields(
     A registered source without extractions has an `all` row of zeros.
     """
     pages = (
-        tally(extractions, records, ["kind"])
-        .withColumn("kind", F.explode(F.array("kind", F.lit(ALL_KINDS))))
-        .groupBy(*KEY, "kind")
-        .agg(*_sums("extractions", "linked"))
+        tally_by_kind(extractions, records)
         .transform(registry.with_names)
         .selectExpr(
             "source_name",

@@ -47,7 +47,8 @@ class Draft:
 class VersionedTable:
     """A handle on the version that was current when it was opened, or that it last published.
 
-    The names of all loads are remembered, or else only those of the last `loads_kept`.
+    A table stays `divided_by` the columns that it was first published with. The names of all
+    loads are remembered, or else only those of the last `loads_kept`.
     """
 
     def __init__(
@@ -60,11 +61,11 @@ class VersionedTable:
         self._spark = spark
         self._data = Location(spark, f"{folder}/data")
         self._versions = Location(spark, f"{folder}/versions")
-        self._divided_by = list(divided_by)
         self._kept_loads = slice(-loads_kept if loads_kept else None, None)
         self._manifest = {"version": 0, "schema": None, "parts": [], "loads": []}
         if published := self._versions.find("*.json"):
             self._manifest = json.loads((self._versions / published[-1]).read_text())
+        self._divided_by = self._manifest.get("divided_by", list(divided_by))
 
     @property
     def version(self) -> int:
@@ -75,6 +76,10 @@ class VersionedTable:
         """Whether a change was published under this name."""
         return load in self._manifest["loads"]
 
+    def has_part(self, test: PartTest) -> bool:
+        """Whether the test picks any of the published folders."""
+        return any(test(_values_of(part)) for part in self._manifest["parts"])
+
     def read(self) -> DataFrame:
         """The published rows. Later changes do not show in this frame."""
         if not self.version:
@@ -98,6 +103,7 @@ class VersionedTable:
         manifest = {
             "version": self.version + 1,
             "schema": draft.written.rows.schema.jsonValue(),
+            "divided_by": self._divided_by,
             "parts": kept + draft.parts,
             "loads": loads[self._kept_loads],
         }

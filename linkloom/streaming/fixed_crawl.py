@@ -9,6 +9,7 @@ from linkloom.functions.keys import KEY
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.linking import HAS_AD, HAS_KEY, link
 from linkloom.operators.parsing import parse_extraction_lines, rejects, well_formed
+from linkloom.sources.merged import MergedTable
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import store
 from linkloom.sources.tables import Stored
@@ -62,15 +63,13 @@ class HourlyYieldStream(StreamJob):
             parsed = parse_extraction_lines(batch.where("extracted_at IS NOT NULL"))
             slim = registry.resolve(parsed).select(*KEY, "kind", "extracted_at", "reason")
             counts = self._count(balanced_join(slim, linked_keys, KEY, "left"))
-            if table.version:
-                counts = counts.unionByName(table.read().drop("link_yield"))
-            table.replace(self._add_up(counts), load=load)
+            table.merge(self._add_up(counts), load)
 
         return self._start(each_batch(lines, handle))
 
-    def hours(self) -> VersionedTable:
+    def hours(self) -> MergedTable:
         """The hourly table as of the last batch."""
-        return self._table("hours")
+        return self._merged_table("hours", self._add_up)
 
     @staticmethod
     def _count(lines: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linkloom.sources.merged import MergedTable
 from linkloom.sources.scratch import scratch_scope
 from linkloom.sources.versioned import VersionedTable
 
@@ -19,6 +20,9 @@ _STATE_SETTINGS = {
 
 _BATCH_BYTES = 4 << 30
 
+# Only the last batch can be delivered again, so tables can forget the names of earlier ones.
+_LOADS_KEPT = 1
+
 
 def read_inbox(
     spark: SparkSession, folder: str, schema: str, batch_bytes: int = _BATCH_BYTES
@@ -55,8 +59,10 @@ class StreamJob:
         self._trigger = {"processingTime": every} if every else {"availableNow": True}
 
     def _table(self, name: str, *divided_by: str) -> VersionedTable:
-        # Only the last batch can be delivered again, so the names of earlier ones can go.
-        return VersionedTable(self.spark, f"{self.folder}/{name}", divided_by, loads_kept=1)
+        return VersionedTable(self.spark, f"{self.folder}/{name}", divided_by, _LOADS_KEPT)
+
+    def _merged_table(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
+        return MergedTable(self.spark, f"{self.folder}/{name}", combine, _LOADS_KEPT)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")

@@ -10,8 +10,9 @@ from linkloom.functions.keys import KEY, key_text
 from linkloom.operators.balance import balanced_join, with_keys_of
 from linkloom.operators.linking import HAS_AD, HAS_KEY, with_lane
 from linkloom.operators.parsing import parse_crawl_lines, parse_extraction_lines, well_formed
+from linkloom.sources.merged import MergedTable
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import materialize, scratch_scope
+from linkloom.sources.scratch import scratch_scope
 from linkloom.sources.tables import Stored
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.runtime import StreamJob, each_batch
@@ -36,23 +37,31 @@ class PendingPagesStream(StreamJob):
             F.min("delivered_on").alias("waiting_since"),
             F.max("is_record").alias("linked"),
         )
-        table = self._table("pending")
+        table = self._list()
 
         def merge(batch: DataFrame, _load: str) -> None:
             # A batch holds totals rather than increments, so merging it twice does no harm.
-            changed = materialize(batch)
-            pending = registry.with_names(changed.where("NOT linked").drop("linked"))
-            if table.version:
-                pending = pending.unionByName(table.read().join(changed, KEY, "left_anti"))
-            table.replace(pending)
+            table.merge(registry.with_names(batch))
 
         return self._start(each_batch(pages, merge).outputMode("update"))
 
     def pending(self) -> DataFrame:
         """The list as of the last batch."""
         crawl_id = key_text(F.col("crawl_key")).alias("crawl_id")
-        pages = self._table("pending").read()
-        return pages.select("source_name", crawl_id, "extractions", "waiting_since")
+        return self._list().read().select("source_name", crawl_id, "extractions", "waiting_since")
+
+    def _list(self) -> MergedTable:
+        return self._merged_table("pending", self._latest_totals)
+
+    @staticmethod
+    def _latest_totals(totals: DataFrame) -> DataFrame:
+        """A page's totals only ever move one way, so the extreme ones are the latest."""
+        latest = totals.groupBy(*KEY, "source_name").agg(
+            F.max("extractions").alias("extractions"),
+            F.min("waiting_since").alias("waiting_since"),
+            F.max("linked").alias("linked"),
+        )
+        return latest.where("NOT linked")
 
 
 class PairingStream(StreamJob):

@@ -7,6 +7,7 @@ import pytest
 from linkloom.graph.components import REMAINDER_SETTING
 from linkloom.operators.balance import ROWS_PER_CELL_SETTING
 from linkloom.session import build_session
+from linkloom.sources.merged import SMALL_TABLE_SETTING
 from linkloom.sources.registry import REGISTRY_SCHEMA, SourceRegistry
 from tests import odd_rows
 from tests.support import frame, session_settings, write_archive
@@ -20,6 +21,8 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.driver.memory": "4g",
+        # Jobs this small are over before the JVM's optimising compiler would pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("tests", settings)
@@ -35,6 +38,7 @@ def large_data_paths(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         ROWS_PER_CELL_SETTING: "20",
         REMAINDER_SETTING: "10",
+        SMALL_TABLE_SETTING: "0",
     }
     with session_settings(spark, settings):
         yield

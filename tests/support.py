@@ -1,8 +1,9 @@
 """Builders for small inputs, and comparisons of results."""
 
+import io
 import json
 from collections import Counter
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 
 import duckdb
@@ -111,6 +112,12 @@ def _comparable(value):
     return tuple(value) if isinstance(value, list) else value
 
 
+def plan_of(rows):
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 @contextmanager
 def session_settings(spark, settings):
     before = {name: spark.conf.get(name, None) for name in settings}

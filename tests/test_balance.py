@@ -19,7 +19,7 @@ from linkloom.operators.balance import (
 from linkloom.operators.ordering import exact_median, running_max, running_sum
 from linkloom.sources.scratch import store
 from tests.brute_force import grouped
-from tests.support import bag, frame, session_settings
+from tests.support import bag, frame, plan_of, session_settings
 
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
 
@@ -58,6 +58,13 @@ def test_a_heavy_key_is_spread_over_the_tasks(spark, large_data_paths, hot_left,
         assert largest_share(balanced_join(left, right, ["key"], "left")) < 0.3
 
 
+@pytest.mark.parametrize("hot_right, method", [(1, "ShuffledHashJoin"), (4_000, "SortMergeJoin")])
+def test_a_side_is_hashed_only_if_its_fullest_partition_is_small(spark, hot_right, method):
+    right = keyed(spark, "b", 12_000, hot_right).withColumn("text", F.lit("x" * 4_000))
+    with session_settings(spark, {THRESHOLD: "-1", ROWS_PER_CELL_SETTING: "500"}):
+        assert method in plan_of(balanced_join(keyed(spark, "a", 12_000, 1), right, ["key"]))
+
+
 def test_size_is_measured_before_compression(spark):
     copies = store(spark.range(1000).select(F.lit("x" * 2000).alias("text")))
     assert copies.row_count == 1000

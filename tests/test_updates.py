@@ -8,7 +8,8 @@ import pytest
 
 from linkloom.archive import Archive
 from linkloom.functions.keys import KEY
-from linkloom.operators.linking import delivery_periods, key_ads, link
+from linkloom.operators.as_of import delivery_periods
+from linkloom.operators.linking import key_ads, link
 from linkloom.operators.parsing import parse_extraction_lines, well_formed
 from linkloom.operators.proposals import extend_registry
 from linkloom.plans import recovery, staging
