@@ -9,6 +9,10 @@ class SettingsError(LinkloomError, ValueError):
     """A job was given settings that it cannot run with."""
 
 
+class MissingInputError(LinkloomError, FileNotFoundError):
+    """A file or a table that a job should read is not there."""
+
+
 class RegistryError(LinkloomError):
     """The source registry is incomplete, too large or not one to one."""
 

@@ -17,6 +17,8 @@ from linkloom.functions.payloads import shift_of_kind
 
 CRAWL_FEED = "crawl"
 
+QUARANTINE_SCHEMA = "feed STRING, delivered_on DATE, reason STRING, line_hash STRING"
+
 # The members of a crawl document's `_source` object that the link reads.
 _SOURCE_ID, _CRAWL_ID, _AD_ID, _URL = _LINK_MEMBERS = ("sources_id", "incoming_id", "id", "url")
 

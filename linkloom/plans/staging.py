@@ -11,14 +11,17 @@ from linkloom.functions.keys import KEY, integer_key, is_integer_key, text_key
 from linkloom.functions.payloads import payload_values
 from linkloom.operators.parsing import (
     CRAWL_FEED,
+    QUARANTINE_SCHEMA,
     parse_crawl_lines,
     parse_extraction_lines,
     rejects,
     well_formed,
 )
+from linkloom.sources.files import require_new_folders
+from linkloom.sources.local import local_frame
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import scratch_scope, store
-from linkloom.sources.tables import Stored, write_table
+from linkloom.sources.tables import Stored, measure, write_table
 
 log = logging.getLogger(__name__)
 
@@ -48,9 +51,19 @@ class ParsedCrawl:
     rejects: DataFrame
 
 
-def parse_crawl_once(lines: DataFrame) -> ParsedCrawl:
-    """Read the bulky crawl a single time and keep the little that the jobs need of it."""
-    parsed = store(parse_crawl_lines(lines).drop("line"))
+def crawl_records(crawl: DataFrame) -> DataFrame:
+    """The records of raw crawl lines, or of a table from `build_crawl_index`."""
+    return crawl if _is_index(crawl) else well_formed(parse_crawl_lines(crawl))
+
+
+def parse_crawl_once(crawl: DataFrame) -> ParsedCrawl:
+    """Read the bulky crawl a single time and keep the little that the jobs need of it.
+
+    A table from `build_crawl_index` has had that pass already, and is only measured.
+    """
+    if _is_index(crawl):
+        return ParsedCrawl(measure(crawl), local_frame(crawl.sparkSession, [], QUARANTINE_SCHEMA))
+    parsed = store(parse_crawl_lines(crawl).drop("line"))
     return ParsedCrawl(
         records=parsed.where("reason IS NULL").select(*well_formed(parsed.rows).columns),
         rejects=rejects(parsed.rows, F.lit(CRAWL_FEED)),
@@ -72,6 +85,7 @@ def stage_extractions(
     lines: DataFrame, registry: SourceRegistry, folder: str, quarantine_folder: str
 ) -> Stored:
     """Write the extractions of all kinds as a typed table that is divided by kind."""
+    require_new_folders(lines.sparkSession, folder, quarantine_folder)
     counted, observation = _counting(lines)
     typed = registry.resolve(well_formed(parse_extraction_lines(counted))).select(
         "kind",
@@ -99,6 +113,7 @@ def staged_extractions(table: DataFrame, registry: SourceRegistry) -> DataFrame:
 
 def build_crawl_index(lines: DataFrame, folder: str, quarantine_folder: str) -> Stored:
     """Write the keys, ad ids and urls of a crawl as a slim table that every link can share."""
+    require_new_folders(lines.sparkSession, folder, quarantine_folder)
     counted, observation = _counting(lines)
     with scratch_scope(lines.sparkSession):
         crawl = parse_crawl_once(counted)
@@ -109,6 +124,10 @@ def build_crawl_index(lines: DataFrame, folder: str, quarantine_folder: str) ->
     return index
 
 
+def _is_index(crawl: DataFrame) -> bool:
+    return "crawl_key" in crawl.columns
+
+
 def _counting(lines: DataFrame) -> tuple[DataFrame, Observation]:
     observation = Observation()
     return lines.observe(observation, F.count("*").alias("lines")), observation

@@ -4,3 +4,20 @@ Every public function in these modules takes a session and the archive's folder
 frame. Runs that write files do so in a new folder below `spark.checkpoint.dir`. Where a result
 can be stated in SQL, `sql/` holds that statement under the same name.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def archive_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """The public functions of these modules by name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__, f"{__name__}."):
+        if not entry.ispkg:
+            functions = inspect.getmembers(importlib.import_module(entry.name), inspect.isfunction)
+            found |= {name: f for name, f in functions if f.__module__ == entry.name}
+    return {name: found[name] for name in sorted(found) if not name.startswith("_")}

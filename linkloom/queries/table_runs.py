@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.archive import Archive
 from linkloom.functions.keys import KEY
+from linkloom.operators.linking import link
 from linkloom.operators.parsing import (
     CRAWL_FEED,
     parse_crawl_lines,
@@ -12,6 +13,7 @@ from linkloom.operators.parsing import (
     rejects,
 )
 from linkloom.plans import staging
+from linkloom.plans.all_kinds import typed_rows
 from linkloom.plans.deliveries import link_clean_deliveries
 from linkloom.plans.key_order import key_directory, write_in_key_order
 from linkloom.plans.markers import link_marker_lines
@@ -36,6 +38,15 @@ def crawl_index_build(spark: SparkSession, archive_dir: str) -> DataFrame:
     return index.rows.select(*KEY, "ad_id", "url", "crawled_at", "delivered_on")
 
 
+def link_staged_tables(spark: SparkSession, archive_dir: str) -> DataFrame:
+    """Stage the extractions, index the crawl, and link those tables without the raw lines."""
+    archive = Archive(spark, archive_dir)
+    staged = extraction_staging(spark, archive_dir)
+    folders = _table_and_quarantine(spark, "crawl-index")
+    index = staging.build_crawl_index(archive.lines("crawl_lines"), *folders)
+    return typed_rows(link(staging.staged_extractions(staged, archive.registry), index))
+
+
 def quarantine_bad_lines(spark: SparkSession, archive_dir: str) -> DataFrame:
     """List every malformed line by reason and fingerprint, without exposing its content."""
     archive = Archive(spark, archive_dir)

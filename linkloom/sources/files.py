@@ -2,7 +2,7 @@
 
 from pyspark.sql import SparkSession
 
-from linkloom.errors import SettingsError
+from linkloom.errors import MissingInputError, SettingsError
 
 
 class Location:
@@ -28,6 +28,10 @@ class Location:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path)
 
+    def matches_anything(self) -> bool:
+        """Whether something is there when this path is read as a glob pattern."""
+        return bool(self._fs.globStatus(self._path))
+
     def shares_file_system(self, other: "Location") -> bool:
         """Whether a rename can lead from here to the other location."""
         return self._fs.getUri().equals(other._fs.getUri())
@@ -84,6 +88,13 @@ class OwnFolder(Location):
         self._fs.deleteOnExit(self._path)
 
 
+def require_inputs(spark: SparkSession, *patterns: str) -> None:
+    """Refuse input paths or glob patterns at which nothing lies."""
+    for pattern in patterns:
+        if not Location(spark, pattern).matches_anything():
+            raise MissingInputError(f"no input at {pattern}")
+
+
 def require_new_folders(spark: SparkSession, *folders: str) -> None:
     """Refuse output folders that exist already, or of which one lies inside another."""
     locations = [Location(spark, folder) for folder in folders]

@@ -62,6 +62,11 @@ def lane_counts() -> dict[str, Column]:
     return {lane: F.count_if(F.col("lane") == lane) for lane in LANES}
 
 
+def count_lanes(joined: DataFrame) -> dict[str, int]:
+    """The number of rows in each lane."""
+    return joined.agg(*(n.alias(lane) for lane, n in lane_counts().items())).first().asDict()
+
+
 def write_lanes(
     joined: DataFrame, success: str, fail: str, output_format: str, value_prefix: str = VALUE_PREFIX
 ) -> dict[str, int]:

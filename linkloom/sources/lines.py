@@ -1,4 +1,4 @@
-"""Raw lines in text files, and text pairs in Hadoop sequence files.
+"""Raw lines in text files or Parquet tables, and text pairs in Hadoop sequence files.
 
 Spark has no DataFrame source for sequence files, so these alone pass through an RDD.
 """
@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
+from linkloom.sources.files import require_inputs
 
-INPUT_FORMATS = ("text", "sequence")
+INPUT_FORMATS = ("text", "sequence", "parquet")
 
 _TEXT = "org.apache.hadoop.io.Text"
 _SEQUENCE_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
@@ -27,12 +28,20 @@ Paths = str | Sequence[str]
 
 
 def read_lines(spark: SparkSession, paths: Paths, input_format: str = "text") -> DataFrame:
-    """Read files, folders or glob patterns into one column, `line`."""
+    """Read files, folders or glob patterns into a column `line`.
+
+    A Parquet table keeps its other columns. Its pairs of `url_key` and `doc` become lines.
+    """
+    if input_format not in INPUT_FORMATS:
+        raise SettingsError(f"unknown input format {input_format!r}; choose from {INPUT_FORMATS}")
+    paths = _as_list(paths)
+    require_inputs(spark, *paths)
     if input_format == "text":
-        return spark.read.text(_as_list(paths)).toDF("line")
+        return spark.read.text(paths).toDF("line")
     if input_format == "sequence":
         return pairs_as_lines(read_pairs(spark, paths), "key", "value")
-    raise SettingsError(f"unknown input format {input_format!r}; choose from {INPUT_FORMATS}")
+    table = spark.read.parquet(*paths)
+    return pairs_as_lines(table, "url_key", "doc") if "url_key" in table.columns else table
 
 
 def write_lines(lines: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> None:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import RegistryError
 from linkloom.functions.keys import UNKNOWN_NAME_PREFIX, integer_key, key_text, text_key
+from linkloom.sources.files import require_inputs
 from linkloom.sources.local import local_frame
 
 REGISTRY_SCHEMA = "source_id BIGINT, source_name STRING"
@@ -16,6 +17,7 @@ MAX_NAME_BYTES = 1_000
 
 def read_registry_entries(spark: SparkSession, path: str) -> DataFrame:
     """Read id and name pairs from Parquet, or from a `.csv` file with a header line."""
+    require_inputs(spark, path)
     reader = spark.read.schema(REGISTRY_SCHEMA)
     if path.endswith(".csv"):
         return reader.csv(path, header=True, enforceSchema=False, mode="FAILFAST", escape='"')

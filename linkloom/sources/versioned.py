@@ -18,7 +18,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from linkloom.errors import PublishConflictError
+from linkloom.errors import MissingInputError, PublishConflictError
 from linkloom.sources.files import Location
 from linkloom.sources.tables import Stored, write_table
 
@@ -83,7 +83,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The published rows. Later changes do not show in this frame."""
         if not self.version:
-            raise FileNotFoundError(f"nothing is published in {self._versions}")
+            raise MissingInputError(f"nothing is published in {self._versions}")
         schema = StructType.fromJson(self._manifest["schema"])
         folders = [f"{self._data}/{part}" for part in self._manifest["parts"]]
         reader = self._spark.read.schema(schema).option("basePath", str(self._data))

@@ -104,8 +104,10 @@ class PairingStream(StreamJob):
 
         The next batch withdraws them again, as it may bring their records.
         """
-        lanes, moment = self._lanes(), [*KEY, "extracted_at"]
-        extractions = self._seen().read().where("side = 'extraction'")
+        seen, lanes, moment = self._seen(), self._lanes(), [*KEY, "extracted_at"]
+        if not seen.version:
+            return
+        extractions = seen.read().where("side = 'extraction'")
         paired = lanes.read().where("status = 'paired'").select(*moment, "status").distinct()
         with scratch_scope(self.spark):
             unpaired = balanced_join(extractions, paired, moment, "left").where("status IS NULL")
