@@ -126,6 +126,11 @@ def _broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+def _shuffle_partitions(spark: SparkSession) -> int:
+    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _rows_per_cell(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_CELL_SETTING, str(_DEFAULT_ROWS_PER_CELL)))
 
@@ -148,7 +153,7 @@ def _shuffled_join(
     left: DataFrame, right: Stored, on: list[str], how: str, left_sample: DataFrame
 ) -> DataFrame:
     spark = left.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = _shuffle_partitions(spark)
     most_cells, rows_per_cell = _CELLS_PER_PARTITION * partitions, _rows_per_cell(left)
     keyed = right.rows.dropna(subset=on)
     grids, heavy_right_rows = [], 0

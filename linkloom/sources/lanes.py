@@ -32,6 +32,9 @@ _DOCUMENT_COLUMNS = ("row_key", "doc")
 _TSV_COLUMNS = ("row_key", "ad_id", "source_name", "crawl_id", "payload")
 _PARQUET_COLUMNS = ("row_key", "kind", "source_name", "crawl_id", "payload", "ad_id", "url")
 
+# The empty file by which schedulers recognise a finished Hadoop output folder.
+_FINISHED_MARK = "_SUCCESS"
+
 # Characters that would break a tab-separated line, and how they are written.
 _TSV_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
 
@@ -112,7 +115,9 @@ def _write_and_move(
         counts = observation.get
         for lane in LANES:
             if counts[lane]:
-                (staging / f"rows/lane={lane}").move_to(folders[lane])
+                written = staging / f"rows/lane={lane}"
+                (written / _FINISHED_MARK).write_text("")
+                written.move_to(folders[lane])
     return counts
 
 

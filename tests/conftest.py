@@ -4,19 +4,17 @@ import os
 
 import pytest
 
-from linkloom.graph.components import REMAINDER_SETTING
-from linkloom.operators.balance import ROWS_PER_CELL_SETTING
 from linkloom.session import build_session
-from linkloom.sources.merged import SMALL_TABLE_SETTING
 from linkloom.sources.registry import REGISTRY_SCHEMA, SourceRegistry
 from tests import odd_rows
-from tests.support import frame, session_settings, write_archive
+from tests.support import LARGE_DATA_PATHS, frame, session_settings, write_archive
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
-        "spark.master": "local[*]",
+        # A failed task gets a second attempt, as it would on a cluster.
+        "spark.master": "local[*,2]",
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
@@ -32,15 +30,7 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def large_data_paths(spark):
-    """Make small inputs take the paths of large ones: shuffled joins, split keys, contraction."""
-    settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        ROWS_PER_CELL_SETTING: "20",
-        REMAINDER_SETTING: "10",
-        SMALL_TABLE_SETTING: "0",
-    }
-    with session_settings(spark, settings):
+    with session_settings(spark, LARGE_DATA_PATHS):
         yield
 
 

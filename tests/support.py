@@ -3,6 +3,7 @@
 import io
 import json
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
 
@@ -11,8 +12,20 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from linkloom.archive import CRAWL_LINES_SCHEMA, EXTRACTION_LINES_SCHEMA, TABLE_SCHEMAS
+from linkloom.graph.components import REMAINDER_SETTING
+from linkloom.operators.balance import ROWS_PER_CELL_SETTING
 from linkloom.operators.parsing import parse_crawl_lines, parse_extraction_lines, well_formed
 from linkloom.sources.local import local_frame
+from linkloom.sources.merged import SMALL_TABLE_SETTING
+
+# Makes small inputs take the paths of large ones: shuffled joins, split keys, contraction.
+LARGE_DATA_PATHS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    ROWS_PER_CELL_SETTING: "20",
+    REMAINDER_SETTING: "10",
+    SMALL_TABLE_SETTING: "0",
+}
 
 _ARROW_TYPES = {
     "STRING": pa.string(),
@@ -112,6 +125,17 @@ def _comparable(value):
     return tuple(value) if isinstance(value, list) else value
 
 
+def side_by_side(request, run):
+    """Finished futures of `run(name)`, for each selected test that uses the calling fixture.
+
+    A small job spends most of its time being planned, on one core, so several are run at once.
+    """
+    tests = (test for test in request.session.items if request.fixturename in test.fixturenames)
+    names = [test.callspec.params["name"] for test in tests]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(run, name) for name in names}
+
+
 def plan_of(rows):
     with redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

@@ -62,6 +62,7 @@ def test_each_format_is_read_back(spark, paths, output_format):
         assert linked.payload == ' "x"\\n,y\\'
     beside = {entry.name for entry in Path(paths["success"]).parent.iterdir()}
     assert beside == {"good", "good_quarantine"}
+    assert all(Path(paths[lane], "_SUCCESS").exists() for lane in ("success", "fail"))
 
 
 @pytest.mark.parametrize("name, compressed", [("sequence", False), ("compressed-sequence", True)])
