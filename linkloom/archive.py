@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.operators.balance import spread
 from linkloom.operators.parsing import (
+    keyed_extractions,
     parse_crawl_lines,
     parse_extraction_lines,
     parse_marker_lines,
@@ -59,7 +60,7 @@ class Archive:
 
     def extractions(self) -> DataFrame:
         """The well-formed extractions with their keys."""
-        return self.registry.resolve(self.extractions_by_name().drop("line"))
+        return keyed_extractions(self.lines("extraction_lines"), self.registry)
 
     def markers(self) -> DataFrame:
         """The well-formed markers, with their pages."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.errors import SettingsError
 from linkloom.operators.balance import spread
-from linkloom.operators.parsing import parse_extraction_lines, well_formed
+from linkloom.operators.parsing import keyed_extractions
 from linkloom.plans.staging import parse_crawl_once, staged_extractions
 from linkloom.sources.lines import read_lines
 from linkloom.sources.registry import SourceRegistry
@@ -41,7 +41,7 @@ class Call:
         table = self._extraction_table("kind", *needed)
         if "payload_values" in table.columns:
             return staged_extractions(table, self.registry)
-        return self.registry.resolve(well_formed(parse_extraction_lines(self.lines())).drop("line"))
+        return keyed_extractions(self.lines(), self.registry)
 
     def crawl(self, *needed: str) -> DataFrame:
         """The rows of `--crawl`, which must have the `needed` columns."""

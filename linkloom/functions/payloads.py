@@ -28,7 +28,9 @@ def payload_values(payload: Column) -> Column:
 
 def fold(text: Column) -> Column:
     """A text without outer spaces and with A-Z lowered. Other letters keep their case."""
-    return F.translate(F.trim(text), ascii_uppercase, ascii_lowercase)
+    # `translate` is slow, and most texts have nothing for it to do.
+    lowered = F.when(text.rlike("[A-Z]"), F.translate(text, ascii_uppercase, ascii_lowercase))
+    return F.trim(lowered.otherwise(text))
 
 
 def is_price(payload: Column) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import payloads
 from linkloom.functions.keys import key_label
 from linkloom.models import training
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import balanced_join, with_keys_of
 from linkloom.operators.parsing import parse_marker_lines
 from linkloom.sources.local import local_frame
 from linkloom.sources.registry import SourceRegistry
@@ -71,9 +71,13 @@ def describe(
 ) -> DataFrame:
     """The `FEATURES` of each pair. A page that is malformed or has no data gives zeros."""
     keyed = materialize(_with_page(_with_page(pairs, "a", registry), "b", registry))
-    pages = keyed.select(F.explode(F.array("a", "b")).alias("page")).distinct()
-    reviewed = balanced_join(_traits(extractions, records), pages, ["page"], store_left=True)
-    traits = store(reviewed.distinct())
+    pages = keyed.select(F.explode(F.array("a", "b")).alias("page"))
+    # The few other pages that pass the filter are in no pair, so their traits are never looked up.
+    extractions, records = (
+        with_keys_of(rows.withColumn("page", key_label()), pages, ["page"])
+        for rows in (extractions, records)
+    )
+    traits = store(_traits(extractions, records).distinct())
     sizes = store(traits.rows.groupBy("page").agg(F.expr("count(*) AS total"), _per_facet("sizes")))
     for side in ("a", "b"):
         of_side = sizes.rename(page=side, total=f"total_{side}", sizes=f"sizes_{side}")
@@ -105,7 +109,7 @@ def _traits(extractions: DataFrame, records: DataFrame) -> DataFrame:
     band = F.when(payloads.is_price(payload), F.round(F.log(hourly) / _RATE_BAND).cast("string"))
     values = F.when(kind == "rate", F.array(band)).otherwise(payloads.payload_values(payload))
     extracted = extractions.select(
-        key_label().alias("page"),
+        "page",
         F.when(kind.isin(*payloads.CONTACT_KINDS), "contact").otherwise(kind).alias("facet"),
         F.explode(values).alias("trait"),
     ).withColumn("trait", payloads.fold(F.col("trait")))
@@ -116,9 +120,8 @@ def _traits(extractions: DataFrame, records: DataFrame) -> DataFrame:
         "city": F.array("city"),
     }
     by_facet = F.map_from_arrays(F.lit(list(of_record)), F.array(*of_record.values()))
-    crawled = records.select(
-        key_label().alias("page"), F.explode(by_facet).alias("facet", "traits")
-    ).select("page", "facet", F.explode("traits"))
+    facets = records.select("page", F.explode(by_facet).alias("facet", "traits"))
+    crawled = facets.select("page", "facet", F.explode("traits"))
     return extracted.union(crawled).where("trait != ''")
 
 

@@ -2,7 +2,7 @@
 
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +34,9 @@ _NARROWING_RATIO = 4
 _BYTES_PER_FILTER_ROW = 16
 _KEYS_PER_FILTER_ROW = 8
 
+# Gives about this share of a frame's rows, each with the same chance.
+Sampler = Callable[[float], DataFrame]
+
 
 def spread(lines: DataFrame, partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
     """Deal out an input that would leave most cores idle, such as a single gzip file.
@@ -56,6 +59,11 @@ def row_salt(rows: DataFrame) -> Column:
     return F.hash(*rows.columns).cast("long") + F.spark_partition_id()
 
 
+def sample_before(work: Callable[[DataFrame], DataFrame], rows: DataFrame) -> Sampler:
+    """Samples `work(rows)` without doing the work, such as parsing, for the rows left out."""
+    return lambda share: work(rows.sample(share, seed=0))
+
+
 def fits_broadcast(stored: Stored) -> bool:
     """Whether measured rows are within `spark.sql.autoBroadcastJoinThreshold`."""
     return stored.size <= _broadcast_limit(stored.rows.sparkSession)
@@ -68,6 +76,7 @@ def balanced_join(
     how: str = "inner",
     *,
     store_left: bool = False,
+    sample_left: Sampler | None = None,
 ) -> DataFrame:
     """An inner or left equi-join with the result of `left.join(right, on, how)`.
 
@@ -81,7 +90,9 @@ def balanced_join(
        handling cannot split the right side of a left join, and does not see a key that is heavy
        only by the product of its two sides.
 
-    The last two steps read the left side again. Pass `store_left` if it is more than a scan.
+    The last two steps read the left side again, first of all for a sample. Pass `store_left` if
+    it is more than a scan, or `sample_left` if a sample can be had for less. The sample steers
+    only how the work is divided, never the result.
     """
     if how not in ("inner", "left"):
         raise SettingsError(f"unsupported join type {how!r}")
@@ -90,7 +101,7 @@ def balanced_join(
         right = store(right)
     if not fits_broadcast(right):
         left = materialize(left) if store_left else left
-        left_sample = store(_key_sample(left, on))
+        left_sample = store(_key_sample(left, on, sample_left))
         if _is_worth_narrowing(right, left_sample):
             right = store(with_keys_of(right.rows, left, on))
         if not fits_broadcast(right):
@@ -139,8 +150,9 @@ def _sample_share(rows: DataFrame) -> float:
     return min(1.0, _SAMPLED_ROWS_PER_CELL / _rows_per_cell(rows))
 
 
-def _key_sample(rows: DataFrame, on: list[str]) -> DataFrame:
-    return rows.select(*on).sample(_sample_share(rows), seed=0)
+def _key_sample(rows: DataFrame, on: list[str], sampler: Sampler | None = None) -> DataFrame:
+    share = _sample_share(rows)
+    return sampler(share).select(*on) if sampler else rows.select(*on).sample(share, seed=0)
 
 
 def _is_worth_narrowing(right: Stored, left_sample: Stored) -> bool:

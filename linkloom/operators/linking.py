@@ -6,13 +6,16 @@ lane if it has an ad id. All others are in the `fail` lane, which is kept for la
 """
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.keys import KEY, lenient_key
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import Sampler, balanced_join, sample_before
+from linkloom.operators.parsing import keyed_extractions
 from linkloom.sources.lanes import FAIL, SUCCESS
+from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.tables import Stored
 
 RECORD_COLUMNS = ("ad_id", "url")
@@ -26,11 +29,26 @@ HAS_AD = "ad_id IS NOT NULL"
 
 
 def link(
-    extractions: DataFrame, records: DataFrame | Stored, carry: Sequence[str] = RECORD_COLUMNS
+    extractions: DataFrame,
+    records: DataFrame | Stored,
+    carry: Sequence[str] = RECORD_COLUMNS,
+    sampler: Sampler | None = None,
 ) -> DataFrame:
     """The joined rows: the extractions' columns, the records' `carry` columns, and `lane`."""
     slim = records.where(HAS_KEY).select(*KEY, *carry)
-    return with_lane(balanced_join(extractions, slim, KEY, "left"))
+    return with_lane(balanced_join(extractions, slim, KEY, "left", sample_left=sampler))
+
+
+def parse_and_link(
+    lines: DataFrame,
+    registry: SourceRegistry,
+    records: DataFrame | Stored,
+    carry: Sequence[str] = RECORD_COLUMNS,
+    shift: int | Column | None = None,
+) -> DataFrame:
+    """The joined rows of raw extraction lines. Looking for heavy keys parses only a few of them."""
+    parse = partial(keyed_extractions, registry=registry, shift=shift)
+    return link(parse(lines), records, carry, sample_before(parse, lines))
 
 
 def with_lane(joined: DataFrame) -> DataFrame:

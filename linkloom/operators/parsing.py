@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import json_values
 from linkloom.functions.keys import key_from_json, key_from_line, key_text
 from linkloom.functions.payloads import shift_of_kind
+from linkloom.sources.registry import SourceRegistry
 
 CRAWL_FEED = "crawl"
 
@@ -59,6 +60,13 @@ def well_formed(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NULL").drop("reason", "line_hash")
 
 
+def keyed_extractions(
+    lines: DataFrame, registry: SourceRegistry, shift: int | Column | None = None
+) -> DataFrame:
+    """The well-formed extractions of raw lines with their whole keys, ready to be linked."""
+    return registry.resolve(well_formed(parse_extraction_lines(lines, shift)).drop("line"))
+
+
 def rejects(parsed: DataFrame, feed: Column) -> DataFrame:
     """The malformed lines as quarantine rows. They hold a fingerprint instead of the line."""
     dated = "delivered_on" in parsed.columns

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.functions.payloads import payload_values
 from linkloom.operators.balance import spread
-from linkloom.operators.linking import link
-from linkloom.operators.parsing import parse_extraction_lines, rejects, well_formed
+from linkloom.operators.linking import link, parse_and_link
+from linkloom.operators.parsing import parse_extraction_lines, rejects
 from linkloom.plans.staging import parse_crawl_once, write_quarantine
 from linkloom.sources.files import require_new_folders
-from linkloom.sources.lanes import FAIL, LANES, SUCCESS
+from linkloom.sources.lanes import FAIL, SUCCESS
 from linkloom.sources.lines import Paths, read_lines
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import scratch_scope
-from linkloom.sources.tables import measure, write_table
+from linkloom.sources.tables import measure, save_table
 from linkloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -79,32 +79,30 @@ def link_feeds(
         raise SettingsError("name at least one feed")
     require_new_folders(spark, output, quarantine)
     sources = SourceRegistry.read(spark, registry)
-    parsed = parse_extraction_lines(spread(_read_feeds(spark, feeds)), F.col("shift"))
-    is_kind = {kind: F.col("kind") == kind for kind in feeds}
-    rows_per_folder = {
-        f"{lane}/{kind}": F.count_if(is_kind[kind] & (F.col("lane") == lane))
-        for kind in feeds
-        for lane in LANES
-    }
+    lines, shift = spread(_read_feeds(spark, feeds)), F.col("shift")
     lines_read = Observation()
-    counted = parsed.observe(lines_read, *(F.count_if(is_kind[kind]).alias(kind) for kind in feeds))
+    per_kind = (F.count_if(F.col("kind") == kind).alias(kind) for kind in feeds)
+    parsed = parse_extraction_lines(lines.observe(lines_read, *per_kind), shift)
     with scratch_scope(spark):
         parsed_crawl = parse_crawl_once(spread(read_lines(spark, crawl, crawl_format)))
-        rejected = rejects(counted, F.col("kind")).union(parsed_crawl.rejects)
+        rejected = rejects(parsed, F.col("kind")).union(parsed_crawl.rejects)
         malformed = write_quarantine(rejected, quarantine)
-        joined = link(sources.resolve(well_formed(parsed)), parsed_crawl.records)
-        table = write_table(typed_rows(joined), output, _DIVIDED_BY, **rows_per_folder)
+        joined = parse_and_link(lines, sources, parsed_crawl.records, shift=shift)
+        table = save_table(typed_rows(joined), output, _DIVIDED_BY)
+    # This reads no column: folder names and file footers hold all that it needs.
+    counted = table.groupBy(*_DIVIDED_BY).count().collect()
+    row_counts = {(lane, kind): rows for lane, kind, rows in counted}
     report = {
         kind: KindReport(
-            lines=lines,
+            lines=line_count,
             malformed_lines=malformed.lines_of(kind),
-            success_rows=table.metrics[f"{SUCCESS}/{kind}"],
-            fail_rows=table.metrics[f"{FAIL}/{kind}"],
+            success_rows=row_counts.get((SUCCESS, kind), 0),
+            fail_rows=row_counts.get((FAIL, kind), 0),
         )
-        for kind, lines in sorted(lines_read.get.items())
+        for kind, line_count in sorted(lines_read.get.items())
     }
     log.info("linked into %s: %s", output, report)
-    return table.rows, report
+    return table, report
 
 
 def _read_feeds(spark: SparkSession, feeds: Mapping[str, Feed]) -> DataFrame:
@@ -146,8 +144,9 @@ class ResumableLink:
         index = measure(self._index.read())
         published = []
         for kind in unfinished:
-            joined = link(extractions.where(F.col("kind") == kind), index)
-            draft = self._linked.draft(typed_rows(joined))
+            with scratch_scope(extractions.sparkSession):
+                joined = link(extractions.where(F.col("kind") == kind), index)
+                draft = self._linked.draft(typed_rows(joined))
             if not may_publish(kind):
                 log.info("stopped before publishing %s", kind)
                 break

@@ -12,6 +12,7 @@ from linkloom.functions.payloads import payload_values
 from linkloom.operators.parsing import (
     CRAWL_FEED,
     QUARANTINE_SCHEMA,
+    keyed_extractions,
     parse_crawl_lines,
     parse_extraction_lines,
     rejects,
@@ -87,7 +88,7 @@ def stage_extractions(
     """Write the extractions of all kinds as a typed table that is divided by kind."""
     require_new_folders(lines.sparkSession, folder, quarantine_folder)
     counted, observation = _counting(lines)
-    typed = registry.resolve(well_formed(parse_extraction_lines(counted))).select(
+    typed = keyed_extractions(counted, registry).select(
         "kind",
         "source_name",
         "source_id",

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.keys import KEY, is_integer_key, key_order, key_text
+from linkloom.functions.payloads import KINDS
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.linking import HAS_AD, HAS_KEY, with_lenient_keys
 from linkloom.operators.ordering import running_sum
@@ -93,12 +94,12 @@ def incomplete_ads(
     extractions: DataFrame, records: DataFrame, expected: Sequence[str] = EXPECTED_KINDS
 ) -> DataFrame:
     """The crawled ads that lack an expected kind, with their least url and the kinds they have."""
-    page_kinds = extractions.groupBy(*KEY).agg(F.collect_set("kind").alias("kinds"))
+    has_kind = (F.max(F.col("kind") == kind).alias(kind) for kind in KINDS)
+    found = F.array_compact(F.array(*(F.when(F.max(kind), kind) for kind in sorted(KINDS))))
     ads = records.where(HAS_AD).select(*KEY, "ad_id", "url")
     return (
-        balanced_join(ads, page_kinds, KEY, "left", store_left=True)
-        .select("ad_id", "url", F.explode_outer("kinds").alias("kind"))
+        balanced_join(ads, extractions.groupBy(*KEY).agg(*has_kind), KEY, "left", store_left=True)
         .groupBy("ad_id")
-        .agg(F.min("url").alias("url"), F.sort_array(F.collect_set("kind")).alias("kinds_found"))
+        .agg(F.min("url").alias("url"), found.alias("kinds_found"))
         .where(F.size(F.array_except(F.lit(list(expected)), "kinds_found")) > 0)
     )

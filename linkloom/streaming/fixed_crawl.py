@@ -6,9 +6,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.documents import row_key
 from linkloom.functions.keys import KEY
-from linkloom.operators.balance import balanced_join
-from linkloom.operators.linking import HAS_AD, HAS_KEY, link
-from linkloom.operators.parsing import parse_extraction_lines, rejects, well_formed
+from linkloom.operators.balance import balanced_join, sample_before
+from linkloom.operators.linking import HAS_AD, HAS_KEY, parse_and_link
+from linkloom.operators.parsing import parse_extraction_lines, rejects
 from linkloom.sources.merged import MergedTable
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import store
@@ -27,11 +27,10 @@ class LinkStream(StreamJob):
         lanes, quarantine = self.lanes(), self.quarantine()
 
         def handle(batch: DataFrame, load: str) -> None:
-            parsed = parse_extraction_lines(batch)
             if not quarantine.has_load(load):
-                quarantine.append(rejects(parsed, F.col("kind")), load)
+                quarantine.append(rejects(parse_extraction_lines(batch), F.col("kind")), load)
             if not lanes.has_load(load):
-                joined = link(registry.resolve(well_formed(parsed)), records)
+                joined = parse_and_link(batch, registry, records)
                 extraction = ("kind", "source_name", "crawl_id", "payload", "delivered_on")
                 lanes.append(joined.select(*extraction, "ad_id", row_key(), "lane"), load)
 
@@ -57,13 +56,16 @@ class HourlyYieldStream(StreamJob):
         linked_keys = store(usable.select(*KEY, F.lit(True).alias("is_linked")).distinct())
         table = self.hours()
 
+        def parse(raw: DataFrame) -> DataFrame:
+            parsed = parse_extraction_lines(raw.where("extracted_at IS NOT NULL"))
+            return registry.resolve(parsed).select(*KEY, "kind", "extracted_at", "reason")
+
         def handle(batch: DataFrame, load: str) -> None:
             if table.has_load(load):
                 return
-            parsed = parse_extraction_lines(batch.where("extracted_at IS NOT NULL"))
-            slim = registry.resolve(parsed).select(*KEY, "kind", "extracted_at", "reason")
-            counts = self._count(balanced_join(slim, linked_keys, KEY, "left"))
-            table.merge(self._add_up(counts), load)
+            sampler = sample_before(parse, batch)
+            judged = balanced_join(parse(batch), linked_keys, KEY, "left", sample_left=sampler)
+            table.merge(self._add_up(self._count(judged)), load)
 
         return self._start(each_batch(lines, handle))
 

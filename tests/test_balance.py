@@ -13,6 +13,7 @@ from linkloom.operators.balance import (
     ROWS_PER_CELL_SETTING,
     balanced_join,
     fits_broadcast,
+    sample_before,
     spread,
     with_keys_of,
 )
@@ -58,6 +59,27 @@ def test_a_heavy_key_is_spread_over_the_tasks(spark, large_data_paths, hot_left,
         assert largest_share(balanced_join(left, right, ["key"], "left")) < 0.3
 
 
+def test_a_sample_drawn_before_the_work_finds_the_heavy_key(spark, large_data_paths):
+    def parse(lines):
+        return lines.selectExpr("bigint(line) AS key")
+
+    lines = keyed(spark, "a", 40_000, 20_000).selectExpr("string(key) AS line").repartition(16)
+    right, sampler = keyed(spark, "b", 40_000, 1), sample_before(parse, lines)
+    with session_settings(spark, {ROWS_PER_CELL_SETTING: "500"}):
+        assert largest_share(balanced_join(parse(lines), right, ["key"], sample_left=sampler)) < 0.3
+
+
+@pytest.mark.parametrize("pretended_rows", [0, 5_000])
+def test_a_misleading_sample_changes_no_row(spark, pretended_rows):
+    def sampler(_share):
+        return spark.range(pretended_rows).selectExpr("id % 3 * 750 AS key")
+
+    left, right = keyed(spark, "a", 2_000, 30), keyed(spark, "b", 1_000, 100)
+    with session_settings(spark, {THRESHOLD: "1k", ROWS_PER_CELL_SETTING: "20"}):
+        joined = balanced_join(left, right, ["key"], "left", sample_left=sampler)
+        assert bag(joined) == bag(left.join(right, "key", "left"))
+
+
 @pytest.mark.parametrize("hot_right, method", [(1, "ShuffledHashJoin"), (4_000, "SortMergeJoin")])
 def test_a_side_is_hashed_only_if_its_fullest_partition_is_small(spark, hot_right, method):
     right = keyed(spark, "b", 12_000, hot_right).withColumn("text", F.lit("x" * 4_000))
