@@ -53,11 +53,11 @@ class Call:
         return parse_crawl_once(self.crawl(*needed)).records
 
     def _extraction_table(self, *needed: str) -> DataFrame:
-        rows = read_lines(self.spark, self.options.extractions, "parquet")
+        rows = read_lines(self.spark, self.options.extractions, self.options.extraction_format)
         return _checked(rows, "the extractions", needed)
 
 
 def _checked(rows: DataFrame, name: str, needed: tuple[str, ...]) -> DataFrame:
     if missing := [column for column in needed if column not in rows.columns]:
-        raise SettingsError(f"this command needs {name} as a Parquet table with {missing}")
+        raise SettingsError(f"this command needs {name} in a format that has {', '.join(missing)}")
     return rows

@@ -70,10 +70,16 @@ CRAWL = [
     ),
 ]
 REGISTRY = required("-r", "--registry", help="source registry, as Parquet or a .csv file")
-RAW_LINES = required("-s", "--extractions", nargs="+", help="Parquet table of raw lines")
-EXTRACTIONS = required(
-    "-s", "--extractions", nargs="+", help="Parquet table of raw lines, or one from `stage`"
-)
+EXTRACTIONS = [
+    *required("-s", "--extractions", nargs="+", help="extraction lines of any kinds and days"),
+    *optional(
+        "--extraction-format",
+        choices=("text", "parquet"),
+        default="parquet",
+        help="text lies in subfolders kind=<kind>/delivered_on=<day>; parquet is a table of raw"
+        " lines or, unless malformed lines matter to the command, one from `stage` (default)",
+    ),
+]
 OUTPUT = required("-o", "--output", help="new folder for the result")
 QUARANTINE = required("-q", "--quarantine", help="new folder for the malformed lines")
 TABLE = required("-t", "--table", help="folder of the table that is kept up to date")

@@ -1,16 +1,7 @@
 """Commands that write a new table."""
 
 from linkloom.cli.call import Call
-from linkloom.cli.options import (
-    CRAWL,
-    EXTRACTIONS,
-    OUTPUT,
-    QUARANTINE,
-    RAW_LINES,
-    REGISTRY,
-    command,
-    required,
-)
+from linkloom.cli.options import CRAWL, EXTRACTIONS, OUTPUT, QUARANTINE, REGISTRY, command, required
 from linkloom.operators import proposals
 from linkloom.plans.deliveries import link_clean_deliveries
 from linkloom.plans.key_order import write_in_key_order
@@ -23,7 +14,7 @@ from linkloom.sources.registry import read_registry_entries
 from linkloom.sources.tables import save_table
 
 
-@command(RAW_LINES, REGISTRY, OUTPUT, QUARANTINE)
+@command(EXTRACTIONS, REGISTRY, OUTPUT, QUARANTINE)
 def stage(call: Call) -> dict:
     """Parse extraction lines once, into a typed table that later runs can reuse."""
     folders = call.options.output, call.options.quarantine
@@ -48,14 +39,14 @@ def sort(call: Call) -> dict:
     }
 
 
-@command(RAW_LINES, CRAWL, REGISTRY, OUTPUT, QUARANTINE)
+@command(EXTRACTIONS, CRAWL, REGISTRY, OUTPUT, QUARANTINE)
 def link_markers(call: Call) -> dict:
     """Link key-only lines, which name a page and carry no payload."""
     folders = call.options.output, call.options.quarantine
     return count_lanes(link_marker_lines(call.lines(), call.crawl(), call.registry, *folders))
 
 
-@command(RAW_LINES, CRAWL, REGISTRY, OUTPUT)
+@command(EXTRACTIONS, CRAWL, REGISTRY, OUTPUT)
 def link_strict(call: Call) -> dict:
     """Link only the deliveries that have no malformed line, and refuse the others whole."""
     inputs = call.lines("delivered_on"), call.crawl("line", "delivered_on")
@@ -64,7 +55,7 @@ def link_strict(call: Call) -> dict:
     return verdicts.selectExpr(*counts).first().asDict()
 
 
-@command(RAW_LINES, CRAWL, REGISTRY, OUTPUT, QUARANTINE)
+@command(EXTRACTIONS, CRAWL, REGISTRY, OUTPUT, QUARANTINE)
 def replay(call: Call) -> dict:
     """Recover and link the malformed lines that have an aux field too many or too few."""
     folders = call.options.output, call.options.quarantine

@@ -107,7 +107,9 @@ def link_feeds(
 
 def _read_feeds(spark: SparkSession, feeds: Mapping[str, Feed]) -> DataFrame:
     labelled = (
-        read_lines(spark, feed.paths).withColumns({"kind": F.lit(kind), "shift": F.lit(feed.shift)})
+        read_lines(spark, feed.paths).select(
+            "line", F.lit(kind).alias("kind"), F.lit(feed.shift).alias("shift")
+        )
         for kind, feed in feeds.items()
     )
     return reduce(DataFrame.union, labelled)

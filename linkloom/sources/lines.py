@@ -13,6 +13,9 @@ from linkloom.sources.files import require_inputs
 
 INPUT_FORMATS = ("text", "sequence", "parquet")
 
+# What the folders of text files may say about their lines, as in `kind=phone/`.
+_FOLDER_COLUMNS = ("kind", "delivered_on")
+
 _TEXT = "org.apache.hadoop.io.Text"
 _SEQUENCE_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
 
@@ -30,14 +33,16 @@ Paths = str | Sequence[str]
 def read_lines(spark: SparkSession, paths: Paths, input_format: str = "text") -> DataFrame:
     """Read files, folders or glob patterns into a column `line`.
 
-    A Parquet table keeps its other columns. Its pairs of `url_key` and `doc` become lines.
+    Text files get `kind` and `delivered_on` from subfolders that name them. A Parquet table keeps
+    its other columns, and its pairs of `url_key` and `doc` become lines.
     """
     if input_format not in INPUT_FORMATS:
         raise SettingsError(f"unknown input format {input_format!r}; choose from {INPUT_FORMATS}")
     paths = _as_list(paths)
     require_inputs(spark, *paths)
     if input_format == "text":
-        return spark.read.text(paths).toDF("line")
+        text = spark.read.text(paths).withColumnRenamed("value", "line")
+        return text.select("line", *(name for name in _FOLDER_COLUMNS if name in text.columns))
     if input_format == "sequence":
         return pairs_as_lines(read_pairs(spark, paths), "key", "value")
     table = spark.read.parquet(*paths)

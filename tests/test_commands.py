@@ -100,6 +100,23 @@ def test_staged_extractions_take_the_place_of_the_lines(run):
     assert run(f"{days} --first {day(2)}") == {"success": 0, "fail": 1}
 
 
+def test_text_files_take_kind_and_day_from_their_folders(run, tmp_path):
+    deliveries = {
+        f"feeds/kind=phone/delivered_on={day(1)}": "alpha:1\ta",
+        f"feeds/kind=rate/delivered_on={day(2)}": "aux\talpha:1\t90,2 HOURS",
+        f"pages/site=a/delivered_on={day(2)}": crawl_line(1, 1, 900),
+    }
+    for folder, line in deliveries.items():
+        (tmp_path / folder).mkdir(parents=True)
+        (tmp_path / folder / "lines.tsv").write_text(line)
+    crawl = "-c @pages -r @sources.csv"
+    days = run(f"link-days -s @feeds --extraction-format text {crawl} -t @daily")
+    assert days == {"success": 1, "fail": 1}
+    feeds = "--feed rate @feeds/kind=rate 1 --feed flag @feed.tsv 0"
+    kinds = run(f"link-all {feeds} {crawl} -o @all -q @bad")
+    assert {kind: kinds[kind]["success_rows"] for kind in kinds} == {"flag": 1, "rate": 1}
+
+
 def test_markers(run, tmp_path):
     write_parquet(tmp_path / "markers", EXTRACTION_LINES_SCHEMA, [extraction_row("alpha:1")])
     report = run(f"link-markers -s @markers {AGAINST_CRAWL} -o @out -q @bad")

@@ -89,6 +89,24 @@ def test_planted_communities_are_found_under_the_glue(spark, tmp_path):
         assert (row.community_ads, row.role) == (len(pages[owner]), roles.get(owner, "advertiser"))
 
 
+def test_pages_of_one_community_are_labelled_as_one_advertiser(spark, medium_archive):
+    rows = advertiser_communities(spark, medium_archive).collect()
+    community_of_ad = {row.ad_id: row.community_id for row in rows}
+    parsed = brute_force.Parsed.read(medium_archive)
+
+    def communities_of(page):
+        item = brute_force.extraction("flag", f"{page}\t", parsed.source_ids)
+        ads = [] if isinstance(item, str) else parsed.ad_ids(item)
+        return {community_of_ad[ad] for ad in ads if ad in community_of_ad}
+
+    labels = [
+        label
+        for _, a, b, label in parsed.tables["pair_reviews"]
+        if label is not None and communities_of(a) & communities_of(b)
+    ]
+    assert len(labels) > 50 and sum(labels) > 0.9 * len(labels)
+
+
 def test_communities_divide_the_clusters_of_odd_rows(spark, odd_archive, large_data_paths):
     ads = brute_force.Parsed.read(odd_archive).by_ad()
     held = [(ad, contact) for ad in ads for item in ads[ad] for contact in item.contacts]
