@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 KEY = ["source_key", "crawl_key"]
 PAGE = ["source_name", "crawl_id"]
 
+# The key as large joins take it. A sort is fast if its first column tells most rows apart.
+JOIN_KEY = ["crawl_key", "source_key"]
+
 INTEGER_TAG = "n:"
 TEXT_TAG = "s:"
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.keys import KEY
+from linkloom.functions.keys import JOIN_KEY, KEY
 from linkloom.operators.balance import balanced_join
 from linkloom.operators.linking import HAS_KEY, RECORD_COLUMNS, VERSION_COLUMNS, link, with_lane
 from linkloom.operators.ordering import running_max
@@ -53,7 +53,7 @@ def link_as_delivered(extractions: DataFrame, periods: Stored) -> DataFrame:
 def _pick_from_lists(extractions: DataFrame, versions: DataFrame) -> DataFrame:
     histories = versions.groupBy(*KEY).agg(F.collect_list("_version").alias("_history"))
     known_by_then = F.filter("_history", lambda v: v["crawled_at"] <= F.col("extracted_at"))
-    return balanced_join(extractions, histories, KEY, "left").select(
+    return balanced_join(extractions, histories, JOIN_KEY, "left").select(
         *extractions.columns, F.array_max(known_by_then).alias("_current")
     )
 

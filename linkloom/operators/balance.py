@@ -54,7 +54,7 @@ def row_salt(rows: DataFrame) -> Column:
     """A number that scatters rows and is the same when a lost task is run again.
 
     A random number would depend on the order in which rows arrive. A hash alone would keep all
-    copies of a row together; adding the partition number parts them.
+    copies of a row together; adding the partition number parts those that different tasks read.
     """
     return F.hash(*rows.columns).cast("long") + F.spark_partition_id()
 

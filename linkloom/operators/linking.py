@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.keys import KEY, lenient_key
+from linkloom.functions.keys import JOIN_KEY, KEY, lenient_key
 from linkloom.operators.balance import Sampler, balanced_join, sample_before
 from linkloom.operators.parsing import keyed_extractions
 from linkloom.sources.lanes import FAIL, SUCCESS
@@ -36,7 +36,7 @@ def link(
 ) -> DataFrame:
     """The joined rows: the extractions' columns, the records' `carry` columns, and `lane`."""
     slim = records.where(HAS_KEY).select(*KEY, *carry)
-    return with_lane(balanced_join(extractions, slim, KEY, "left", sample_left=sampler))
+    return with_lane(balanced_join(extractions, slim, JOIN_KEY, "left", sample_left=sampler))
 
 
 def parse_and_link(
@@ -76,7 +76,7 @@ def newest_records(records: DataFrame) -> DataFrame:
 def link_newest(extractions: DataFrame, records: DataFrame) -> DataFrame:
     """One row per extraction, with the newest matching record that has an ad id."""
     newest = newest_records(records.where(HAS_AD))
-    return balanced_join(extractions, newest, KEY, "left").fillna(0, ["candidates"])
+    return balanced_join(extractions, newest, JOIN_KEY, "left").fillna(0, ["candidates"])
 
 
 def key_ads(records: DataFrame) -> DataFrame:
@@ -94,4 +94,4 @@ def ad_payloads(extractions: DataFrame, ads: DataFrame | Stored) -> DataFrame:
         F.min("extracted_at").alias("first_seen"),
         F.max("extracted_at").alias("last_seen"),
     )
-    return balanced_join(payloads, ads, KEY, store_left=True)
+    return balanced_join(payloads, ads, JOIN_KEY, store_left=True)

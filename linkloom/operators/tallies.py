@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.functions.keys import KEY
+from linkloom.functions.keys import JOIN_KEY
 from linkloom.functions.payloads import KINDS
 from linkloom.operators.linking import HAS_KEY
 
@@ -19,7 +19,7 @@ def key_counts(records: DataFrame) -> DataFrame:
     """Per key: `record_count`, and `ad_records`, the number of records with an ad id."""
     return (
         records.where(HAS_KEY)
-        .groupBy(*KEY)
+        .groupBy(*JOIN_KEY)
         .agg(F.count("*").alias("record_count"), F.count("ad_id").alias("ad_records"))
     )
 
@@ -30,8 +30,8 @@ def tally(extractions: DataFrame, records: DataFrame, by: Sequence[str] = ()) ->
     Gives `extractions`, `record_count`, `ad_records`, `linked`, `joined_rows`, `success_rows`
     and `fail_rows`.
     """
-    counts = extractions.groupBy(*KEY, *by).agg(F.count("*").alias("extractions"))
-    return _with_outcomes(counts.join(key_counts(records), KEY, "left"))
+    counts = extractions.groupBy(*JOIN_KEY, *by).agg(F.count("*").alias("extractions"))
+    return _with_outcomes(counts.join(key_counts(records), JOIN_KEY, "left"))
 
 
 def tally_by_kind(
@@ -43,9 +43,9 @@ def tally_by_kind(
     """
     counts = F.array(*(F.count_if(F.col("kind") == kind) for kind in kinds), F.count("*"))
     return _with_outcomes(
-        extractions.groupBy(*KEY)
+        extractions.groupBy(*JOIN_KEY)
         .agg(counts.alias("_counts"))
-        .join(key_counts(records), KEY, "left")
+        .join(key_counts(records), JOIN_KEY, "left")
         .select("*", F.posexplode("_counts").alias("_place", "extractions"))
         .where("extractions > 0")
         .withColumn("kind", F.get(F.lit([*kinds, ALL_KINDS]), "_place"))

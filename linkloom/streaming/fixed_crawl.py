@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.documents import row_key
-from linkloom.functions.keys import KEY
+from linkloom.functions.keys import JOIN_KEY, KEY
 from linkloom.operators.balance import balanced_join, sample_before
 from linkloom.operators.linking import HAS_AD, HAS_KEY, parse_and_link
 from linkloom.operators.parsing import parse_extraction_lines, rejects
@@ -64,7 +64,7 @@ class HourlyYieldStream(StreamJob):
             if table.has_load(load):
                 return
             sampler = sample_before(parse, batch)
-            judged = balanced_join(parse(batch), linked_keys, KEY, "left", sample_left=sampler)
+            judged = balanced_join(parse(batch), linked_keys, JOIN_KEY, "left", sample_left=sampler)
             table.merge(self._add_up(self._count(judged)), load)
 
         return self._start(each_batch(lines, handle))

@@ -33,11 +33,11 @@ def test_documents_are_built_in_the_jvm_after_one_shuffle_per_side(
 ):
     documents = QUERIES["keyed_documents"](spark, small_archive)
     assert not [node for node in nodes(documents) if re.search("Python|Arrow|Loop|Cartesian", node)]
-    assert plan_of(documents).count("hashpartitioning(source_key") == 2
+    assert plan_of(documents).count("hashpartitioning(crawl_key") == 2
 
 
 @pytest.mark.parametrize("name", ["yield_by_kind", "yield_by_source"])
 def test_yields_join_on_the_shuffles_that_count(spark, small_archive, name):
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         plan = plan_of(QUERIES[name](spark, small_archive))
-    assert plan.count("hashpartitioning(source_key") == 2
+    assert plan.count("hashpartitioning(crawl_key") == 2
