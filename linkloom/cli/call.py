@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from linkloom.errors import SettingsError
 from linkloom.operators.balance import spread
 from linkloom.operators.parsing import keyed_extractions
-from linkloom.plans.staging import parse_crawl_once, staged_extractions
+from linkloom.plans.staging import parse_crawl_once, spread_crawl, staged_extractions
 from linkloom.sources.lines import read_lines
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.tables import Stored
@@ -46,7 +46,7 @@ class Call:
     def crawl(self, *needed: str) -> DataFrame:
         """The rows of `--crawl`, which must have the `needed` columns."""
         rows = read_lines(self.spark, self.options.crawl, self.options.crawl_format)
-        return spread(_checked(rows, "the crawl", needed))
+        return spread_crawl(_checked(rows, "the crawl", needed))
 
     def records(self, *needed: str) -> Stored:
         """The records of `--crawl`, raw or indexed."""

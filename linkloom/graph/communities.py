@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.keys import KEY
 from linkloom.graph.components import named_groups
 from linkloom.graph.groups import contact_components
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import lookup_join
 from linkloom.operators.values import contact_mentions
 from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
@@ -57,7 +57,7 @@ def communities(
     """
     held = materialize(contact_mentions(extractions).select(*KEY, "contact").distinct())
     organized = store(markers.where("kind = 'organized'").select(*KEY).distinct())
-    marked_ads = balanced_join(ads.rows, organized, KEY).selectExpr("ad_id AS node", "1 AS marked")
+    marked_ads = lookup_join(ads.rows, organized, KEY).selectExpr("ad_id AS node", "1 AS marked")
     split = named_groups(
         contact_components(_own_contacts(held, organized.rows, rules), ads).join(
             marked_ads.distinct(), "node", "left"
@@ -93,7 +93,7 @@ def _own_contacts(held: DataFrame, organized: DataFrame, rules: CommunityRules)
         .where(F.col("contacts") <= rules.listing_contacts)
         .join(organized.withColumn("marked", F.lit(1)), KEY, "left")
     )
-    on_ordinary = materialize(balanced_join(held, ordinary_pages, KEY))
+    on_ordinary = materialize(lookup_join(held, ordinary_pages, KEY))
     pages = F.col("pages").cast("double")
     shared = (
         on_ordinary.where("contacts > 1")
@@ -107,4 +107,4 @@ def _own_contacts(held: DataFrame, organized: DataFrame, rules: CommunityRules)
         .where(F.col("companies") > rules.mixed_company)
         .where(F.col("organized_share") < rules.organized_share)
     )
-    return balanced_join(on_ordinary, shared, ["contact"], "left").where("companies IS NULL")
+    return lookup_join(on_ordinary, shared, ["contact"], "left").where("companies IS NULL")

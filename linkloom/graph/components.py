@@ -1,27 +1,19 @@
 """Connected components by randomised contraction.
 
-In each pass every node joins the member of its neighbourhood that has the least hash, and the
-nodes that joined the same one become a single node. A pass is a few joins and removes a constant
+In each pass every node joins the member of its neighbourhood that ranks first, and the nodes that
+joined the same one become a single node. With ranks drawn by a hash, a pass removes a constant
 share of the nodes in expectation, so chains of any length take a logarithmic number of passes
 over ever smaller tables (Bögeholz, Brand and Todor, "In-database connected component
 analysis", 2020).
 """
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import lookup_join
 from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
-# Session setting: contraction goes on until no more than this many edges are left.
-REMAINDER_SETTING = "spark.linkloom.graph.remainderEdges"
-_DEFAULT_REMAINDER = 100_000
-
 
 def components(memberships: DataFrame) -> DataFrame:
     """Each distinct `node` with a label of its `component`. A null token connects nothing."""
@@ -34,46 +26,53 @@ def components(memberships: DataFrame) -> DataFrame:
         .where("anchor != last")
         .drop("last")
     )
-    labels = _contract(_edges(balanced_join(holders, anchors, ["token"]), "anchor", "node"))
+    labels = edge_components(lookup_join(holders, anchors, ["token"]).select("anchor", "node"))
     nodes = members.select("node").distinct().join(labels, "node", "left")
     return nodes.withColumn("component", F.coalesce("component", "node"))
 
 
+def edge_components(pairs: DataFrame) -> DataFrame:
+    """Each `node` that two columns pair with another, and one node of its `component`."""
+    return _contract(_edges(pairs), depth=0)
+
+
 def named_groups(labelled: DataFrame, **totals: Column) -> DataFrame:
     """Add to each node its component's `group_id`, the least node in it, and the given totals."""
     nodes = materialize(labelled)
     groups = nodes.groupBy("component").agg(
         F.min("node").alias("group_id"), *(total.alias(name) for name, total in totals.items())
     )
-    return balanced_join(nodes, groups, ["component"]).drop("component")
+    return lookup_join(nodes, groups, ["component"]).drop("component")
 
 
-def _edges(pairs: DataFrame, one: str, other: str) -> Stored:
+def _edges(pairs: DataFrame) -> Stored:
     """The distinct undirected edges (`low`, `high`) among pairs of nodes."""
-    ordered = pairs.select(F.least(one, other).alias("low"), F.greatest(one, other).alias("high"))
+    ordered = pairs.toDF("a", "b").selectExpr("least(a, b) AS low", "greatest(a, b) AS high")
     return store(ordered.where("low != high").distinct())
 
 
-def _contract(edges: Stored, depth: int = 0) -> DataFrame:
-    """Label each node that has an edge with a node of its component."""
-    spark = edges.rows.sparkSession
-    if edges.row_count <= int(spark.conf.get(REMAINDER_SETTING, str(_DEFAULT_REMAINDER))):
-        return _label_remainder(edges.rows)
-    leaders = store(_leaders(edges.rows, seed=depth))
+def _contract(edges: Stored, depth: int) -> DataFrame:
+    if not edges.row_count:
+        return edges.rows.toDF("node", "component").limit(0)
+    leaders = materialize(_leaders(edges.rows, depth))
     between = edges.rows
     for end in ("low", "high"):
-        renamed = leaders.rename(node=end, leader=f"{end}_leader")
-        between = balanced_join(between, renamed, [end], store_left=end == "high").drop(end)
-    coarse = _contract(_edges(between, "low_leader", "high_leader"), depth + 1)
-    labelled = balanced_join(leaders.rows, coarse.toDF("leader", "component"), ["leader"], "left")
+        between = between.join(leaders.toDF(end, f"{end}_leader"), end).drop(end)
+    coarse = _contract(_edges(between), depth + 1)
+    labelled = leaders.join(coarse.toDF("leader", "component"), "leader", "left")
     return labelled.select("node", F.coalesce("component", "leader").alias("component"))
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    """For each node, the one with the least hash among itself and its neighbours."""
+def _leaders(edges: DataFrame, depth: int) -> DataFrame:
+    """For each node, the one that ranks first among itself and its neighbours.
+
+    A ranking serves two passes, which is what any star takes to collapse. The first is by the
+    nodes themselves, as most stars are made around their least node and then take only one.
+    """
 
     def rank(node: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), node).alias("hash"), F.col(node).alias("node"))
+        draw = F.xxhash64(F.lit(depth // 2), node) if depth >= 2 else F.lit(0)
+        return F.struct(draw.alias("draw"), F.col(node).alias("node"))
 
     return (
         edges.select(
@@ -83,24 +82,3 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min("rank")["node"].alias("leader"))
     )
-
-
-def _label_remainder(edges: DataFrame) -> DataFrame:
-    """Finish a remainder that was counted to be small, where more passes would be all overhead."""
-
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        batches = list(batches)
-        if not batches:
-            return
-        ends = [batch[end] for end in ("low", "high") for batch in batches]
-        nodes = pa.concat_arrays(ends).dictionary_encode()
-        low, high = np.split(nodes.indices.to_numpy(), 2)
-        root = np.arange(len(nodes.dictionary))
-        while (root[low] != root[high]).any():
-            lesser, greater = np.sort([root[low], root[high]], axis=0)
-            np.minimum.at(root, greater, lesser)
-            while (root != root[root]).any():
-                root = root[root]
-        yield pa.record_batch({"node": nodes.dictionary, "component": nodes.dictionary.take(root)})
-
-    return edges.coalesce(1).mapInArrow(label, "node STRING, component STRING")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.keys import KEY, key_label, page_label, page_of_label
 from linkloom.graph.components import components, named_groups
 from linkloom.graph.reach import nearest_starts
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import lookup_join
 from linkloom.operators.linking import HAS_AD
 from linkloom.operators.values import contact_mentions
 from linkloom.sources.scratch import materialize, store
@@ -31,9 +31,9 @@ def contact_components(page_contacts: DataFrame, ads: Stored) -> DataFrame:
     just one of its ads, so that the column adds up over a component.
     """
     leads = ads.rows.groupBy(*KEY).agg(F.min("ad_id").alias("node"))
-    held = materialize(balanced_join(page_contacts.select(*KEY, "contact"), leads, KEY).distinct())
+    held = materialize(lookup_join(page_contacts.select(*KEY, "contact"), leads, KEY).distinct())
     by_contact = held.select("node", _token("contact", F.col("contact")).alias("token"))
-    by_page = balanced_join(ads.rows, held.select(*KEY).distinct(), KEY).select(
+    by_page = lookup_join(ads.rows, held.select(*KEY).distinct(), KEY).select(
         "ad_id", _token("key", key_label())
     )
     counted = (
@@ -62,7 +62,7 @@ def marked_page_groups(markers: DataFrame, extractions: DataFrame) -> DataFrame:
     marked = store(markers.select("kind", page_label().alias("page")).distinct())
     contacts = contact_mentions(extractions).select(page_label().alias("page"), "contact")
     memberships = (
-        balanced_join(contacts, marked, ["page"])
+        lookup_join(contacts, marked, ["page"])
         .unionByName(marked.rows, allowMissingColumns=True)
         .select(
             F.concat("kind", F.lit("\t"), "page").alias("node"),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import lookup_join
 from linkloom.sources.scratch import materialize, store
 
 
@@ -20,8 +20,8 @@ def nearest_starts(memberships: DataFrame, starts: DataFrame, max_hops: int) ->
     for hops in range(1, max_hops + 1):
         if not frontier.row_count:
             break
-        tokens = balanced_join(members, frontier, ["node"]).groupBy("token").agg(least_origin)
-        holders = balanced_join(members, tokens, ["token"]).groupBy("node").agg(least_origin)
+        tokens = lookup_join(members, frontier, ["node"]).groupBy("token").agg(least_origin)
+        holders = lookup_join(members, tokens, ["token"]).groupBy("node").agg(least_origin)
         frontier = store(holders.join(reached, "node", "left_anti"))
         reached = reached.unionByName(frontier.rows.withColumn("hops", F.lit(hops)))
     return reached.select("node", "hops", "origin")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkloom.functions.keys import KEY
 from linkloom.functions.payloads import flag_vote
 from linkloom.models import training
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import lookup_join
 from linkloom.operators.linking import HAS_AD, key_ads
 from linkloom.sources.local import local_frame
 from linkloom.sources.scratch import materialize, store
@@ -31,7 +31,7 @@ def train_and_score(extractions: DataFrame, records: DataFrame, folder: str) ->
     described = materialize(describe(records))
     trainable = F.col("label").isNotNull() & ~F.col("held_out")
     ads = store(ad_labels(extractions, described), trainable=F.count_if(trainable))
-    examples = balanced_join(described, ads.where(trainable), ["ad_id"]).select(
+    examples = lookup_join(described, ads.where(trainable), ["ad_id"]).select(
         "tokens", "label", (1 / F.col("record_count")).alias("weight")
     )
     _train(examples, ads.metrics["trainable"], folder)
@@ -62,7 +62,7 @@ def ad_labels(extractions: DataFrame, records: DataFrame) -> DataFrame:
         .groupBy(*KEY)
         .agg(F.sum(flag_vote(F.col("kind"), F.col("payload"))).alias("votes"))
     )
-    ballots = balanced_join(key_ads(records), page_votes, KEY).select("ad_id", "votes", F.lit(0))
+    ballots = lookup_join(key_ads(records), page_votes, KEY).select("ad_id", "votes", F.lit(0))
     votes = F.sum("votes")
     return (
         records.selectExpr("ad_id", "0 AS votes", "1 AS record_count")

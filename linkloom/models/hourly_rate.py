@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import payloads
 from linkloom.functions.keys import KEY
 from linkloom.models import training
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import balanced_join, lookup_join
 from linkloom.operators.linking import HAS_AD, key_ads
 from linkloom.operators.ordering import exact_median
 from linkloom.operators.values import prices
@@ -35,7 +35,7 @@ def train_and_predict(extractions: DataFrame, records: DataFrame, folder: str) -
     described = materialize(describe(extractions, records))
     trainable = F.col("hourly").isNotNull() & ~F.col("held_out")
     ads = store(ad_rates(extractions, described), trainable=F.count_if(trainable))
-    examples = balanced_join(described, ads.where(trainable), ["ad_id"]).select(
+    examples = lookup_join(described, ads.where(trainable), ["ad_id"]).select(
         "tokens", F.log("hourly").alias("label"), (1 / F.col("record_count")).alias("weight")
     )
     _train(examples, ads.metrics["trainable"], folder)
@@ -65,7 +65,7 @@ def describe(extractions: DataFrame, records: DataFrame) -> DataFrame:
     )
     facts = F.array(*map(training.tagged, (*PAGE_MEMBERS, "source_key", "flag")))
     ads = records.where(HAS_AD).select(*KEY, "ad_id", *PAGE_MEMBERS)
-    return balanced_join(ads, pages, KEY, "left", store_left=True).select(
+    return lookup_join(ads, pages, KEY, "left").select(
         *KEY, "ad_id", F.concat(facts, services).alias("tokens")
     )
 
@@ -79,7 +79,7 @@ def predict(described: DataFrame, folder: str) -> DataFrame:
 def ad_rates(extractions: DataFrame, records: DataFrame) -> DataFrame:
     """Each ad with the exact median `hourly` rate of its prices above zero, if it has any."""
     page_rates = prices(extractions).where("amount > 0").groupBy(*KEY, "hourly").count()
-    rates = balanced_join(page_rates, key_ads(records), KEY, store_left=True)
+    rates = balanced_join(page_rates, key_ads(records), KEY)
     medians = exact_median(rates, ["ad_id"], "hourly", "count").toDF("ad_id", "hourly")
     return (
         records.groupBy("ad_id")

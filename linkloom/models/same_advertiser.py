@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import payloads
 from linkloom.functions.keys import key_label
 from linkloom.models import training
-from linkloom.operators.balance import balanced_join, with_keys_of
+from linkloom.operators.balance import balanced_join, lookup_join
 from linkloom.operators.parsing import parse_marker_lines
 from linkloom.sources.local import local_frame
 from linkloom.sources.registry import SourceRegistry
@@ -71,23 +71,22 @@ def describe(
 ) -> DataFrame:
     """The `FEATURES` of each pair. A page that is malformed or has no data gives zeros."""
     keyed = materialize(_with_page(_with_page(pairs, "a", registry), "b", registry))
-    pages = keyed.select(F.explode(F.array("a", "b")).alias("page"))
-    # The few other pages that pass the filter are in no pair, so their traits are never looked up.
+    pages = materialize(keyed.select(F.explode(F.array("a", "b")).alias("page")).distinct())
     extractions, records = (
-        with_keys_of(rows.withColumn("page", key_label()), pages, ["page"])
+        rows.withColumn("page", key_label()).join(pages, "page", "left_semi")
         for rows in (extractions, records)
     )
     traits = store(_traits(extractions, records).distinct())
     sizes = store(traits.rows.groupBy("page").agg(F.expr("count(*) AS total"), _per_facet("sizes")))
     for side in ("a", "b"):
         of_side = sizes.rename(page=side, total=f"total_{side}", sizes=f"sizes_{side}")
-        keyed = balanced_join(keyed, of_side, [side], "left", store_left=side == "b")
+        keyed = lookup_join(keyed, of_side, [side], "left")
     a_is_smaller = F.zeroifnull("total_a") <= F.zeroifnull("total_b")
     sized = materialize(
         keyed.withColumn("small", F.when(a_is_smaller, F.col("a")).otherwise(F.col("b")))
         .withColumn("large", F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")))
     )
-    compared = balanced_join(sized, _shared_traits(sized, traits), _PAIR, "left")
+    compared = lookup_join(sized, _shared_traits(sized, traits), _PAIR, "left")
     return compared.selectExpr("review_id", "same_advertiser", *_feature_expressions())
 
 
@@ -133,9 +132,7 @@ def _shared_traits(sized: DataFrame, traits: Stored) -> DataFrame:
     """
     pairs = sized.select(*_PAIR).distinct()
     candidates = balanced_join(pairs, traits.rename(page="small"), ["small"])
-    shared = balanced_join(
-        candidates, traits.rename(page="large"), ["large", "facet", "trait"], store_left=True
-    )
+    shared = lookup_join(candidates, traits.rename(page="large"), ["large", "facet", "trait"])
     return shared.groupBy(*_PAIR).agg(_per_facet("shared"))
 
 

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.keys import JOIN_KEY, KEY
-from linkloom.operators.balance import balanced_join
-from linkloom.operators.linking import HAS_KEY, RECORD_COLUMNS, VERSION_COLUMNS, link, with_lane
+from linkloom.operators.balance import SplitSide, lookup_join
+from linkloom.operators.linking import HAS_KEY, RECORD_COLUMNS, VERSION_COLUMNS, with_lane
 from linkloom.operators.ordering import running_max
 from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
@@ -23,7 +23,7 @@ def link_as_of(extractions: DataFrame, records: DataFrame, short_history: int =
     lengths = versions.groupBy(*KEY).agg((F.count("*") > short_history).alias("_long"))
     long_histories = store(lengths.where("_long"))
     if long_histories.row_count:
-        sides = [balanced_join(s, long_histories, KEY, "left") for s in (extractions, versions)]
+        sides = [lookup_join(s, long_histories, KEY, "left") for s in (extractions, versions)]
         picked = _pick_from_lists(*(side.where("_long IS NULL") for side in sides))
         current = picked.unionByName(_carry_forward(*(side.where("_long") for side in sides)))
     else:
@@ -45,15 +45,15 @@ def delivery_periods(records: Stored) -> Stored:
 
 def link_as_delivered(extractions: DataFrame, periods: Stored) -> DataFrame:
     """The joined rows against the crawl as it stood on each extraction's `delivered_on`."""
-    joined = link(extractions, periods, [*RECORD_COLUMNS, "known_from", "blank_before"])
-    in_period = "coalesce(delivered_on >= known_from, delivered_on < blank_before, true)"
-    return joined.where(in_period).drop("known_from", "blank_before")
+    in_period = F.expr("delivered_on >= known_from OR delivered_on < blank_before")
+    joined = SplitSide.of(periods, JOIN_KEY).join_to(extractions, "left", in_period)
+    return with_lane(joined.drop("known_from", "blank_before"))
 
 
 def _pick_from_lists(extractions: DataFrame, versions: DataFrame) -> DataFrame:
     histories = versions.groupBy(*KEY).agg(F.collect_list("_version").alias("_history"))
     known_by_then = F.filter("_history", lambda v: v["crawled_at"] <= F.col("extracted_at"))
-    return balanced_join(extractions, histories, JOIN_KEY, "left").select(
+    return lookup_join(extractions, histories, JOIN_KEY, "left").select(
         *extractions.columns, F.array_max(known_by_then).alias("_current")
     )
 

@@ -1,41 +1,26 @@
-"""Keep work evenly spread over tasks, even when one key holds a third of the rows."""
+"""Keep work evenly spread over tasks, even when one key holds a third of the rows.
 
-import math
-import re
-from collections.abc import Callable, Sequence
+Spark chooses how to join, and splits the partitions in which the left side is heavy. It cannot
+split the right side of a left join, and it does not see a key that is heavy only by the product
+of its two sides. Those keys alone are split here.
+"""
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
-from linkloom.sources.local import local_frame
 from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
-# Session setting: a key that gives more joined rows than this is split over several tasks.
-ROWS_PER_CELL_SETTING = "spark.linkloom.join.rowsPerCell"
-_DEFAULT_ROWS_PER_CELL = 50_000
-
-# A key just large enough to be split shows about this many rows in the sample.
-_SAMPLED_ROWS_PER_CELL = 250
-
-# Only the heaviest keys are split. All others are joined whole, with the same result.
-_MAX_SPLIT_KEYS = 2_000
-
-_CELLS_PER_PARTITION = 4
-
-# The most of the right side that one task of a shuffled join holds in memory.
-_HASHED_BYTES = 32 << 20
+# A left row gives about this many joined rows in each part of a split key.
+ROWS_PER_PART = 8
 
-# A key filter is worth its extra pass if the right side has this many times the left's rows.
-_NARROWING_RATIO = 4
-
-# A row of a key filter holds a number and 64 bits. With 8 keys in it, it passes 3% of other keys.
-_BYTES_PER_FILTER_ROW = 16
-_KEYS_PER_FILTER_ROW = 8
-
-# Gives about this share of a frame's rows, each with the same chance.
-Sampler = Callable[[float], DataFrame]
+# A key is split if it fills more parts than this, and into at most so many per shuffle partition.
+_LEAST_PARTS = 4
+_PARTS_PER_PARTITION = 4
 
 
 def spread(lines: DataFrame, partitions: int | None = None, by: Sequence[str] = ()) -> DataFrame:
@@ -59,14 +44,14 @@ def row_salt(rows: DataFrame) -> Column:
     return F.hash(*rows.columns).cast("long") + F.spark_partition_id()
 
 
-def sample_before(work: Callable[[DataFrame], DataFrame], rows: DataFrame) -> Sampler:
-    """Samples `work(rows)` without doing the work, such as parsing, for the rows left out."""
-    return lambda share: work(rows.sample(share, seed=0))
-
+def lookup_join(
+    left: DataFrame, right: DataFrame | Stored, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """A plain join to a side with one row per key, or a few.
 
-def fits_broadcast(stored: Stored) -> bool:
-    """Whether measured rows are within `spark.sql.autoBroadcastJoinThreshold`."""
-    return stored.size <= _broadcast_limit(stored.rows.sparkSession)
+    That side is stored first, because Spark splits no skewed join that is fed by an aggregate.
+    """
+    return left.join(_stored_rows(right), list(on), how)
 
 
 def balanced_join(
@@ -74,175 +59,70 @@ def balanced_join(
     right: DataFrame | Stored,
     on: Sequence[str],
     how: str = "inner",
-    *,
-    store_left: bool = False,
-    sample_left: Sampler | None = None,
-) -> DataFrame:
-    """An inner or left equi-join with the result of `left.join(right, on, how)`.
-
-    The right side is stored and measured first. Then the first of these that applies is done:
-
-    1. A small right side is broadcast.
-    2. If the left side is far smaller, the right side is cut down to the left's keys, so that a
-       small feed or a stream's batch does not shuffle the whole crawl. What is left of it may
-       now be broadcast.
-    3. Both sides are shuffled, with each heavy key split over several tasks. Spark's own skew
-       handling cannot split the right side of a left join, and does not see a key that is heavy
-       only by the product of its two sides.
-
-    The last two steps read the left side again, first of all for a sample. Pass `store_left` if
-    it is more than a scan, or `sample_left` if a sample can be had for less. The sample steers
-    only how the work is divided, never the result.
-    """
-    if how not in ("inner", "left"):
-        raise SettingsError(f"unsupported join type {how!r}")
-    on = list(on)
-    if not isinstance(right, Stored):
-        right = store(right)
-    if not fits_broadcast(right):
-        left = materialize(left) if store_left else left
-        left_sample = store(_key_sample(left, on, sample_left))
-        if _is_worth_narrowing(right, left_sample):
-            right = store(with_keys_of(right.rows, left, on))
-        if not fits_broadcast(right):
-            return _shuffled_join(left, right, on, how, left_sample.rows)
-    return left.join(F.broadcast(right.rows), on, how)
-
-
-def with_keys_of(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in `wanted`, and some others. The rows are not shuffled.
-
-    The wanted keys go into a Bloom filter: a table that stays within the broadcast limit however
-    many keys there are, and only passes more rows as it fills up. Where it cannot be used, all
-    rows are returned.
-    """
-    filter_rows = _filter_rows(rows.sparkSession)
-    if filter_rows < 1 or rows.select(*on).dtypes != wanted.select(*on).dtypes:
-        return rows
-    digest = f"xxhash64({', '.join(f'`{column}`' for column in on)})"
-    place = F.expr(f"pmod({digest}, {filter_rows})")
-    bits = F.expr(" | ".join(f"shiftleft(1L, int(({digest} >> {s}) & 63))" for s in (40, 48, 56)))
-    bloom = wanted.groupBy(place.alias("_place")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (place == F.col("_place")) & (bits.bitwiseAND(F.col("_bits")) == bits)
-    return rows.join(F.broadcast(bloom), passes, "left_semi")
-
-
-def _filter_rows(spark: SparkSession) -> int:
-    return _broadcast_limit(spark) // _BYTES_PER_FILTER_ROW
-
-
-def _broadcast_limit(spark: SparkSession) -> int:
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting.strip().lower()).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
-
-
-def _shuffle_partitions(spark: SparkSession) -> int:
-    adaptive = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(adaptive or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _rows_per_cell(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(ROWS_PER_CELL_SETTING, str(_DEFAULT_ROWS_PER_CELL)))
-
-
-def _sample_share(rows: DataFrame) -> float:
-    return min(1.0, _SAMPLED_ROWS_PER_CELL / _rows_per_cell(rows))
-
-
-def _key_sample(rows: DataFrame, on: list[str], sampler: Sampler | None = None) -> DataFrame:
-    share = _sample_share(rows)
-    return sampler(share).select(*on) if sampler else rows.select(*on).sample(share, seed=0)
-
-
-def _is_worth_narrowing(right: Stored, left_sample: Stored) -> bool:
-    left_rows = left_sample.row_count / _sample_share(left_sample.rows)
-    capacity = _filter_rows(right.rows.sparkSession) * _KEYS_PER_FILTER_ROW
-    return left_rows < min(right.row_count / _NARROWING_RATIO, capacity)
-
-
-def _shuffled_join(
-    left: DataFrame, right: Stored, on: list[str], how: str, left_sample: DataFrame
+    rows_per_part: int = ROWS_PER_PART,
 ) -> DataFrame:
-    spark = left.sparkSession
-    partitions = _shuffle_partitions(spark)
-    most_cells, rows_per_cell = _CELLS_PER_PARTITION * partitions, _rows_per_cell(left)
-    keyed = right.rows.dropna(subset=on)
-    grids, heavy_right_rows = [], 0
-    for *key, left_rows, right_rows in _heavy_keys(left_sample, _key_sample(keyed, on)):
-        cells = min(math.ceil(left_rows * right_rows / rows_per_cell), most_cells)
-        grids.append((*key, *_grid(left_rows, right_rows, cells)))
-        heavy_right_rows += right_rows
-    method = _join_method(right, heavy_right_rows, partitions)
-    if not grids:
-        return left.join(keyed.hint(method), on, how)
-    schema = f"{left_sample.schema.toDDL()}, _left_parts INT, _right_parts INT"
-    return _grid_join(left, keyed, on, how, local_frame(spark, grids, schema), method)
-
-
-def _join_method(right: Stored, heavy_rows: float, partitions: int) -> str:
-    """Hashing spares both sides a sort, but cannot spill. The fullest partition must be small."""
-    fullest_share = 1 / partitions + _CELLS_PER_PARTITION * heavy_rows / max(right.row_count, 1)
-    return "shuffle_hash" if right.size * fullest_share <= _HASHED_BYTES else "merge"
-
-
-def _heavy_keys(left_sample: DataFrame, right_sample: DataFrame) -> list[Row]:
-    """The heaviest keys with their estimated rows on each side. An unseen side counts as one."""
-    share = _sample_share(left_sample)
-
-    def estimate(seen: Column) -> Column:
-        return 1 + F.greatest(F.count_if(seen) - 1, F.lit(0)) / share
-
-    joined_rows = F.col("_left_rows") * F.col("_right_rows")
-    return (
-        left_sample.withColumn("_is_left", F.lit(True))
-        .union(right_sample.withColumn("_is_left", F.lit(False)))
-        .groupBy(*left_sample.columns)
-        .agg(
-            estimate(F.col("_is_left")).alias("_left_rows"),
-            estimate(~F.col("_is_left")).alias("_right_rows"),
-        )
-        .where(joined_rows > _rows_per_cell(left_sample))
-        .orderBy(joined_rows.desc())
-        .take(_MAX_SPLIT_KEYS)
-    )
-
-
-def _grid(left_rows: float, right_rows: float, cells: int) -> tuple[int, int]:
-    """The parts of each side of a key that make about so many cells and copy the fewest rows."""
-    right_parts = min(max(round(math.sqrt(cells * right_rows / left_rows)), 1), cells)
-    right_parts = min(right_parts, math.floor(right_rows))
-    return math.ceil(cells / right_parts), right_parts
-
-
-def _grid_join(
-    left: DataFrame, right: DataFrame, on: list[str], how: str, grids: DataFrame, method: str
+    """The rows of `left.join(right, on, how)`, where a key may have any number of right rows."""
+    return SplitSide.of(right, on, rows_per_part).join_to(left, how)
+
+
+@dataclass(frozen=True)
+class SplitSide:
+    """The stored right side of any number of joins, and the `_parts` of each of its heavy keys."""
+
+    rows: DataFrame
+    on: list[str]
+    heavy_keys: Stored
+
+    @classmethod
+    def of(
+        cls, right: DataFrame | Stored, on: Sequence[str], rows_per_part: int = ROWS_PER_PART
+    ) -> "SplitSide":
+        """Store the rows if they are not stored yet, and count those of every key."""
+        rows = _stored_rows(right).dropna(subset=list(on))
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        parts = F.least(F.ceil(F.col("count") / rows_per_part), F.lit(_PARTS_PER_PARTITION * partitions))
+        heavy = rows.groupBy(*on).count().where(F.col("count") > _LEAST_PARTS * rows_per_part)
+        return cls(rows, list(on), store(heavy.select(*on, parts.alias("_parts"))))
+
+    def narrowed_to(self, left: DataFrame) -> "SplitSide":
+        """Only the keys of a stored left side. If that is small, the rest is never shuffled."""
+        keys = left.select(*self.on).distinct()
+        return replace(self, rows=self.rows.join(keys, self.on, "left_semi"))
+
+    def join_to(self, left: DataFrame, how: str, condition: Column | None = None) -> DataFrame:
+        """An inner or left join, which reads the left side once.
+
+        A heavy key's right rows are dealt over its parts and its left rows are copied to each, so
+        the copies are a small share of the joined rows. A further `condition` must hold for at
+        least one of the right rows that have a left row's key.
+        """
+        if how not in ("inner", "left"):
+            raise SettingsError(f"unsupported join type {how!r}")
+        if not self.heavy_keys.row_count:
+            return _join(left, self.rows, self.on, how, condition)
+
+        def with_parts(side: DataFrame) -> DataFrame:
+            return side.join(self.heavy_keys.rows, self.on, "left").fillna(1, ["_parts"])
+
+        # Stored rows are always read in the same order, so a rerun task deals them the same way.
+        numbered = self.rows.withColumn("_number", F.monotonically_increasing_id())
+        dealt = with_parts(numbered).withColumn("_part", F.pmod(F.xxhash64("_number"), "_parts"))
+        copied = with_parts(left).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
+        # A broadcast would leave all copies of a row in the task that made them.
+        joined = _join(copied, dealt.drop("_parts").hint("merge"), [*self.on, "_part"], how, condition)
+        # A split key has a match in some part, so a part without one is no miss.
+        return joined.where("_number IS NOT NULL OR _parts = 1").drop("_number", "_part", "_parts")
+
+
+def _stored_rows(side: DataFrame | Stored) -> DataFrame:
+    return side.rows if isinstance(side, Stored) else materialize(side)
+
+
+def _join(
+    left: DataFrame, right: DataFrame, on: list[str], how: str, condition: Column | None
 ) -> DataFrame:
-    """Join on the key and a cell of its grid. A key without a grid has the single cell (0, 0).
-
-    A key's left rows are dealt over the grid's rows and its right rows over the columns, so that
-    every pair meets in exactly one cell. Grids are looked up by a struct, in which nulls are
-    equal, so null keys are spread as well.
-    """
-    grids = grids.withColumn("_key", F.struct(*on)).drop(*on)
-
-    def in_cells(side: DataFrame, own: str, other: str) -> DataFrame:
-        """Deal each row to one part of its own side, and copy it to every part of the other."""
-        return (
-            side.withColumn("_key", F.struct(*on))
-            .join(F.broadcast(grids), "_key", "left")
-            .drop("_key")
-            .fillna(1, ["_left_parts", "_right_parts"])
-            .withColumn(f"_{own}_part", F.pmod(row_salt(side), f"_{own}_parts").cast("int"))
-            .withColumn(f"_{other}_part", F.expr(f"explode(sequence(0, _{other}_parts - 1))"))
-        )
-
-    right_cells = in_cells(right, "right", "left").drop("_left_parts", "_right_parts")
-    joined = in_cells(left, "left", "right").join(
-        right_cells.withColumn("_matched", F.lit(True)).hint(method),
-        [*on, "_left_part", "_right_part"],
-        how,
-    )
-    # A key is only cut on the right if it has rows there, so an empty cell of it is no miss.
-    kept = joined.where("_matched OR _right_parts = 1")
-    return kept.drop("_matched", "_left_part", "_right_part", "_left_parts", "_right_parts")
+    if condition is None:
+        return left.join(right, on, how)
+    renamed = {name: f"_right_{name}" for name in on}
+    equal = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), [*equal, condition], how).drop(*renamed.values())

@@ -6,16 +6,13 @@ lane if it has an ad id. All others are in the `fail` lane, which is kept for la
 """
 
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.keys import JOIN_KEY, KEY, lenient_key
-from linkloom.operators.balance import Sampler, balanced_join, sample_before
-from linkloom.operators.parsing import keyed_extractions
+from linkloom.operators.balance import SplitSide, balanced_join, lookup_join
 from linkloom.sources.lanes import FAIL, SUCCESS
-from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.tables import Stored
 
 RECORD_COLUMNS = ("ad_id", "url")
@@ -30,25 +27,17 @@ HAS_AD = "ad_id IS NOT NULL"
 
 def link(
     extractions: DataFrame,
-    records: DataFrame | Stored,
+    records: DataFrame | Stored | SplitSide,
     carry: Sequence[str] = RECORD_COLUMNS,
-    sampler: Sampler | None = None,
 ) -> DataFrame:
     """The joined rows: the extractions' columns, the records' `carry` columns, and `lane`."""
-    slim = records.where(HAS_KEY).select(*KEY, *carry)
-    return with_lane(balanced_join(extractions, slim, JOIN_KEY, "left", sample_left=sampler))
+    side = records if isinstance(records, SplitSide) else crawl_side(records, carry)
+    return with_lane(side.join_to(extractions, "left"))
 
 
-def parse_and_link(
-    lines: DataFrame,
-    registry: SourceRegistry,
-    records: DataFrame | Stored,
-    carry: Sequence[str] = RECORD_COLUMNS,
-    shift: int | Column | None = None,
-) -> DataFrame:
-    """The joined rows of raw extraction lines. Looking for heavy keys parses only a few of them."""
-    parse = partial(keyed_extractions, registry=registry, shift=shift)
-    return link(parse(lines), records, carry, sample_before(parse, lines))
+def crawl_side(records: DataFrame | Stored, carry: Sequence[str] = RECORD_COLUMNS) -> SplitSide:
+    """The records made ready once for any number of links."""
+    return SplitSide.of(records.where(HAS_KEY).select(*KEY, *carry), JOIN_KEY)
 
 
 def with_lane(joined: DataFrame) -> DataFrame:
@@ -94,4 +83,4 @@ def ad_payloads(extractions: DataFrame, ads: DataFrame | Stored) -> DataFrame:
         F.min("extracted_at").alias("first_seen"),
         F.max("extracted_at").alias("last_seen"),
     )
-    return balanced_join(payloads, ads, JOIN_KEY, store_left=True)
+    return balanced_join(payloads, ads, JOIN_KEY)

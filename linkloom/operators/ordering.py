@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linkloom.operators.balance import balanced_join, row_salt
+from linkloom.operators.balance import lookup_join, row_salt
 from linkloom.sources.scratch import materialize
 
 
@@ -42,7 +42,7 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str, weight: str)
     through, total = F.col("_through"), F.col("_total")
     touches_middle = (2 * through >= total) & (2 * (through - F.col(weight)) <= total)
     return (
-        balanced_join(counted, totals, group)
+        lookup_join(counted, totals, group)
         .where(touches_middle)
         .groupBy(*group)
         .agg(((F.min(value) + F.max(value)) / 2).alias("median"))

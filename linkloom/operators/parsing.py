@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from linkloom.functions import json_values
 from linkloom.functions.keys import key_from_json, key_from_line, key_text
 from linkloom.functions.payloads import shift_of_kind
+from linkloom.sources.lanes import REJECT_NOTE
 from linkloom.sources.registry import SourceRegistry
 
 CRAWL_FEED = "crawl"
@@ -67,13 +68,37 @@ def keyed_extractions(
     return registry.resolve(well_formed(parse_extraction_lines(lines, shift)).drop("line"))
 
 
+def keyed_lines(parsed: DataFrame, registry: SourceRegistry) -> DataFrame:
+    """Parsed lines of a `kind`, ready to be linked with the malformed ones still among them.
+
+    Those have a `reject_note` and no crawl key, so each passes through a link as one row, and the
+    write of the joined rows can set it aside without reading the feed again.
+    """
+    sound_key = F.when(F.col("reason").isNull(), F.col("crawl_key"))
+    noted = with_reject_note(parsed.withColumn("crawl_key", sound_key), F.col("kind"))
+    return registry.resolve(noted)
+
+
+def with_reject_note(parsed: DataFrame, feed: Column) -> DataFrame:
+    """Replace each line and its fault by `reject_note`: its quarantine row as JSON, or null."""
+    row = F.to_json(F.struct(*_quarantine_columns(parsed, feed)))
+    note = F.when(F.col("reason").isNotNull(), row)
+    return parsed.withColumn(REJECT_NOTE, note).drop("line", "reason", "line_hash")
+
+
 def rejects(parsed: DataFrame, feed: Column) -> DataFrame:
     """The malformed lines as quarantine rows. They hold a fingerprint instead of the line."""
-    dated = "delivered_on" in parsed.columns
-    day = F.col("delivered_on") if dated else F.lit(None).cast("date")
-    return parsed.where("reason IS NOT NULL").select(
-        feed.alias("feed"), day.alias("delivered_on"), "reason", "line_hash"
-    )
+    return parsed.where("reason IS NOT NULL").select(*_quarantine_columns(parsed, feed))
+
+
+def rejects_of_notes(notes: DataFrame) -> DataFrame:
+    """The quarantine rows that a single column of reject notes stands for."""
+    return notes.select(F.from_json(notes[0], QUARANTINE_SCHEMA).alias("row")).select("row.*")
+
+
+def _quarantine_columns(parsed: DataFrame, feed: Column) -> list[Column]:
+    day = F.col("delivered_on") if "delivered_on" in parsed.columns else F.lit(None).cast("date")
+    return [feed.alias("feed"), day.alias("delivered_on"), F.col("reason"), F.col("line_hash")]
 
 
 def _parse(lines: DataFrame, steps: _Steps) -> DataFrame:

@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.functions.payloads import payload_values
 from linkloom.operators.balance import spread
-from linkloom.operators.linking import link, parse_and_link
-from linkloom.operators.parsing import parse_extraction_lines, rejects
-from linkloom.plans.staging import parse_crawl_once, write_quarantine
+from linkloom.operators.linking import crawl_side, link
+from linkloom.operators.parsing import keyed_lines, parse_extraction_lines
+from linkloom.plans.staging import parse_crawl_once, spread_crawl, write_with_quarantine
 from linkloom.sources.files import require_new_folders
-from linkloom.sources.lanes import FAIL, SUCCESS
+from linkloom.sources.lanes import FAIL, REJECT_NOTE, SUCCESS
 from linkloom.sources.lines import Paths, read_lines
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import scratch_scope
-from linkloom.sources.tables import measure, save_table
+from linkloom.sources.tables import counted
 from linkloom.sources.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -49,8 +49,8 @@ class KindReport:
     fail_rows: int
 
 
-def typed_rows(joined: DataFrame) -> DataFrame:
-    """The columns of the linked table."""
+def typed_rows(joined: DataFrame, *further: str) -> DataFrame:
+    """The columns of the linked table, and any further ones."""
     return joined.select(
         "kind",
         "source_name",
@@ -61,6 +61,7 @@ def typed_rows(joined: DataFrame) -> DataFrame:
         "ad_id",
         "url",
         "lane",
+        *further,
     )
 
 
@@ -84,14 +85,14 @@ def link_feeds(
     per_kind = (F.count_if(F.col("kind") == kind).alias(kind) for kind in feeds)
     parsed = parse_extraction_lines(lines.observe(lines_read, *per_kind), shift)
     with scratch_scope(spark):
-        parsed_crawl = parse_crawl_once(spread(read_lines(spark, crawl, crawl_format)))
-        rejected = rejects(parsed, F.col("kind")).union(parsed_crawl.rejects)
-        malformed = write_quarantine(rejected, quarantine)
-        joined = parse_and_link(lines, sources, parsed_crawl.records, shift=shift)
-        table = save_table(typed_rows(joined), output, _DIVIDED_BY)
+        parsed_crawl = parse_crawl_once(spread_crawl(read_lines(spark, crawl, crawl_format)))
+        joined = link(keyed_lines(parsed, sources), parsed_crawl.records)
+        table, malformed = write_with_quarantine(
+            typed_rows(joined, REJECT_NOTE), output, quarantine, _DIVIDED_BY, parsed_crawl.rejects
+        )
     # This reads no column: folder names and file footers hold all that it needs.
-    counted = table.groupBy(*_DIVIDED_BY).count().collect()
-    row_counts = {(lane, kind): rows for lane, kind, rows in counted}
+    sizes = table.rows.groupBy(*_DIVIDED_BY).count().collect()
+    row_counts = {(lane, kind): rows for lane, kind, rows in sizes}
     report = {
         kind: KindReport(
             lines=line_count,
@@ -102,7 +103,7 @@ def link_feeds(
         for kind, line_count in sorted(lines_read.get.items())
     }
     log.info("linked into %s: %s", output, report)
-    return table, report
+    return table.rows, report
 
 
 def _read_feeds(spark: SparkSession, feeds: Mapping[str, Feed]) -> DataFrame:
@@ -143,17 +144,17 @@ class ResumableLink:
             return []
         if not self._index.version:
             self._index.replace(records.select("source_key", "crawl_key", "ad_id", "url"))
-        index = measure(self._index.read())
         published = []
-        for kind in unfinished:
-            with scratch_scope(extractions.sparkSession):
+        with scratch_scope(extractions.sparkSession):
+            index = crawl_side(counted(self._index.read()))
+            for kind in unfinished:
                 joined = link(extractions.where(F.col("kind") == kind), index)
                 draft = self._linked.draft(typed_rows(joined))
-            if not may_publish(kind):
-                log.info("stopped before publishing %s", kind)
-                break
-            self._linked.publish(draft, load=kind)
-            published.append(kind)
+                if not may_publish(kind):
+                    log.info("stopped before publishing %s", kind)
+                    break
+                self._linked.publish(draft, load=kind)
+                published.append(kind)
         return published
 
     def published(self) -> DataFrame:

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.keys import KEY, PAGE
-from linkloom.operators.balance import balanced_join
-from linkloom.operators.linking import RECORD_COLUMNS, parse_and_link
+from linkloom.operators.balance import lookup_join
+from linkloom.operators.linking import RECORD_COLUMNS, link
 from linkloom.operators.parsing import CRAWL_FEED, parse_crawl_lines, parse_extraction_lines
 from linkloom.sources.files import require_new_folders
 from linkloom.sources.lanes import LANES, lane_counts
@@ -33,17 +33,16 @@ def link_clean_deliveries(
     """
     spark = extraction_lines.sparkSession
     require_new_folders(spark, folder)
-    lines = extraction_lines.withColumn("feed", F.col("kind"))
     with scratch_scope(spark):
-        parsed = parse_crawl_lines(crawl_lines)
-        slim = parsed.select("delivered_on", "reason", *KEY, *RECORD_COLUMNS)
+        parsed = parse_extraction_lines(extraction_lines).withColumnRenamed("kind", "feed")
+        lines = materialize(parsed.select(*DELIVERY, "reason", *PAGE, "crawl_key", "payload"))
+        slim = parse_crawl_lines(crawl_lines).select("delivered_on", "reason", *KEY, *RECORD_COLUMNS)
         crawl = materialize(slim).withColumn("feed", F.lit(CRAWL_FEED))
-        checked = _verdicts(parse_extraction_lines(lines), crawl)
-        verdicts = write_table(checked, f"{folder}/deliveries", measured=True, **_refusal_metrics())
+        verdicts = write_table(_verdicts(lines, crawl), f"{folder}/deliveries", **_refusal_metrics())
         log.info("refused deliveries and their faults: %s", verdicts.metrics["refused"])
         accepted = verdicts.where("accepted").select(*DELIVERY)
-        clean_lines, records = (balanced_join(rows, accepted, DELIVERY) for rows in (lines, crawl))
-        joined = parse_and_link(clean_lines, registry, records)
+        clean_lines, records = (lookup_join(rows, accepted, DELIVERY) for rows in (lines, crawl))
+        joined = link(registry.resolve(clean_lines), records)
         rows = joined.select(*DELIVERY, *PAGE, "payload", *RECORD_COLUMNS, "lane")
         linked = write_table(rows, f"{folder}/linked", ["lane"])
     return _with_lane_counts(verdicts.rows, linked.rows)

@@ -50,6 +50,8 @@ class DailyLinks(VersionedTable):
             day = date.fromisoformat(part["delivered_on"])
             return (first or date.min) <= day <= (last or date.max)
 
+        if last is not None:
+            periods = periods.where(f"known_from IS NULL OR known_from <= DATE '{last.isoformat()}'")
         with scratch_scope(extractions.sparkSession):
             joined = link_as_delivered(delivered_between(extractions, first, last), periods)
             # Gather each day into few files. Unlike a repartition, this splits a very large day.
@@ -60,7 +62,7 @@ class CurrentRecords:
     """The newest record of each key."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergedTable(spark, folder, self._keep_newest)
+        self._table = MergedTable(spark, folder, KEY, self._keep_newest)
 
     def merge(self, records: DataFrame) -> None:
         """Merge a crawl in. A record that is older than the stored one changes nothing."""
@@ -95,7 +97,7 @@ class AdValues:
     """Every distinct payload seen for each ad, with how often and when it was seen."""
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._table = MergedTable(spark, folder, self._add_up)
+        self._table = MergedTable(spark, folder, ["ad_id", "kind", "payload"], self._add_up)
 
     def merge(self, load: str, extractions: DataFrame, ads: DataFrame | Stored) -> bool:
         """Merge a named load in, given the crawl's `key_ads`. False if it was merged before."""

@@ -3,16 +3,14 @@
 import logging
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from linkloom.operators.linking import RECORD_COLUMNS, link
-from linkloom.operators.parsing import parse_marker_lines, rejects, well_formed
-from linkloom.plans.staging import parse_crawl_once, write_quarantine
+from linkloom.operators.parsing import keyed_lines, parse_marker_lines
+from linkloom.plans.staging import parse_crawl_once, write_with_quarantine
 from linkloom.sources.files import require_new_folders
-from linkloom.sources.lanes import lane_counts
+from linkloom.sources.lanes import REJECT_NOTE, count_lanes
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import scratch_scope
-from linkloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
@@ -30,9 +28,8 @@ def link_marker_lines(
     parsed = parse_marker_lines(marker_lines)
     with scratch_scope(spark):
         crawl = parse_crawl_once(crawl_lines)
-        write_quarantine(rejects(parsed, F.col("kind")).union(crawl.rejects), quarantine_folder)
-        joined = link(registry.resolve(well_formed(parsed)), crawl.records)
-        rows = joined.select("kind", "source_name", "crawl_id", *RECORD_COLUMNS, "lane")
-        table = write_table(rows, folder, ["lane"], **lane_counts())
-    log.info("marker rows per lane: %s", table.metrics)
+        joined = link(keyed_lines(parsed, registry), crawl.records)
+        rows = joined.select("kind", "source_name", "crawl_id", *RECORD_COLUMNS, "lane", REJECT_NOTE)
+        table, _ = write_with_quarantine(rows, folder, quarantine_folder, ["lane"], crawl.rejects)
+    log.info("marker rows per lane: %s", count_lanes(table.rows))
     return table.rows

@@ -1,6 +1,7 @@
 """Parse raw lines once into typed tables, and set malformed lines aside in a quarantine table."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation
@@ -9,20 +10,24 @@ from pyspark.sql import functions as F
 from linkloom.errors import ReconciliationError
 from linkloom.functions.keys import KEY, integer_key, is_integer_key, text_key
 from linkloom.functions.payloads import payload_values
+from linkloom.operators.balance import spread
 from linkloom.operators.parsing import (
     CRAWL_FEED,
     QUARANTINE_SCHEMA,
-    keyed_extractions,
+    keyed_lines,
     parse_crawl_lines,
     parse_extraction_lines,
     rejects,
+    rejects_of_notes,
     well_formed,
+    with_reject_note,
 )
-from linkloom.sources.files import require_new_folders
+from linkloom.sources.files import Location, require_new_folders
+from linkloom.sources.lanes import REJECT_NOTE
 from linkloom.sources.local import local_frame
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import scratch_scope, store
-from linkloom.sources.tables import Stored, measure, write_table
+from linkloom.sources.scratch import store
+from linkloom.sources.tables import Stored, counted, write_table
 
 log = logging.getLogger(__name__)
 
@@ -57,13 +62,18 @@ def crawl_records(crawl: DataFrame) -> DataFrame:
     return crawl if _is_index(crawl) else well_formed(parse_crawl_lines(crawl))
 
 
+def spread_crawl(crawl: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Raw crawl lines in enough partitions to parse them on all cores. An index stays as it is."""
+    return crawl if _is_index(crawl) else spread(crawl, partitions)
+
+
 def parse_crawl_once(crawl: DataFrame) -> ParsedCrawl:
     """Read the bulky crawl a single time and keep the little that the jobs need of it.
 
-    A table from `build_crawl_index` has had that pass already, and is only measured.
+    A table from `build_crawl_index` has had that pass already, and is only counted.
     """
     if _is_index(crawl):
-        return ParsedCrawl(measure(crawl), local_frame(crawl.sparkSession, [], QUARANTINE_SCHEMA))
+        return ParsedCrawl(counted(crawl), local_frame(crawl.sparkSession, [], QUARANTINE_SCHEMA))
     parsed = store(parse_crawl_lines(crawl).drop("line"))
     return ParsedCrawl(
         records=parsed.where("reason IS NULL").select(*well_formed(parsed.rows).columns),
@@ -82,13 +92,41 @@ def write_quarantine(rejected: DataFrame, folder: str) -> Quarantine:
     return Quarantine(table.rows, counts)
 
 
+def write_with_quarantine(
+    noted: DataFrame,
+    folder: str,
+    quarantine_folder: str,
+    divided_by: Sequence[str] = (),
+    other_rejects: DataFrame | None = None,
+) -> tuple[Stored, Quarantine]:
+    """In one pass, write the rows without a `reject_note` as a table and the notes as a quarantine."""
+    spark, target = noted.sparkSession, Location(noted.sparkSession, folder)
+    schema = noted.drop(REJECT_NOTE).schema
+    # The notes travel in a text column of the table, so that its files have no column too many.
+    carrier = next(n for n, kind in noted.dtypes if kind == "string" and n not in divided_by)
+    is_sound, observation = F.col(REJECT_NOTE).isNull(), Observation()
+    rows = noted.observe(observation, F.count_if(is_sound).alias("rows")).withColumns(
+        {"sound": is_sound, carrier: F.coalesce(REJECT_NOTE, carrier)}
+    )
+    with target.staging_folder() as staging:
+        rows.drop(REJECT_NOTE).write.partitionBy("sound", *divided_by).parquet(f"{staging}/rows")
+        unsound = (f"{staging}/{found}" for found in staging.find("rows/sound=false"))
+        rejected = rejects_of_notes(spark.read.schema(schema).parquet(*unsound).select(carrier))
+        if other_rejects is not None:
+            rejected = rejected.union(other_rejects)
+        quarantine = write_quarantine(rejected, quarantine_folder)
+        (staging / "rows/sound=true").publish_as(target)
+    table = spark.read.schema(schema).parquet(folder).select(*schema.names)
+    return Stored(table, observation.get["rows"], {}), quarantine
+
+
 def stage_extractions(
     lines: DataFrame, registry: SourceRegistry, folder: str, quarantine_folder: str
 ) -> Stored:
     """Write the extractions of all kinds as a typed table that is divided by kind."""
     require_new_folders(lines.sparkSession, folder, quarantine_folder)
-    counted, observation = _counting(lines)
-    typed = keyed_extractions(counted, registry).select(
+    observed, observation = _counting(lines)
+    typed = keyed_lines(parse_extraction_lines(observed), registry).select(
         "kind",
         "source_name",
         "source_id",
@@ -96,10 +134,10 @@ def stage_extractions(
         is_integer_key(F.col("crawl_key")).alias("id_is_integer"),
         payload_values(F.col("payload")).alias("payload_values"),
         *(column for column in lines.columns if column not in ("kind", "line")),
+        REJECT_NOTE,
     )
-    table = write_table(typed, folder, ["kind"])
-    rejected = rejects(parse_extraction_lines(lines), F.col("kind"))
-    _reconcile(observation, table, write_quarantine(rejected, quarantine_folder))
+    table, quarantine = write_with_quarantine(typed, folder, quarantine_folder, ["kind"])
+    _reconcile(observation, table, quarantine)
     return table
 
 
@@ -115,13 +153,11 @@ def staged_extractions(table: DataFrame, registry: SourceRegistry) -> DataFrame:
 def build_crawl_index(lines: DataFrame, folder: str, quarantine_folder: str) -> Stored:
     """Write the keys, ad ids and urls of a crawl as a slim table that every link can share."""
     require_new_folders(lines.sparkSession, folder, quarantine_folder)
-    counted, observation = _counting(lines)
-    with scratch_scope(lines.sparkSession):
-        crawl = parse_crawl_once(counted)
-        records = crawl.records.rows
-        records = records.select(*KEY, *(name for name in records.columns if name not in KEY))
-        index = write_table(records, folder, measured=True)
-        _reconcile(observation, index, write_quarantine(crawl.rejects, quarantine_folder))
+    observed, observation = _counting(lines)
+    noted = with_reject_note(parse_crawl_lines(observed), F.lit(CRAWL_FEED))
+    keys_first = noted.select(*KEY, *(name for name in noted.columns if name not in KEY))
+    index, quarantine = write_with_quarantine(keys_first, folder, quarantine_folder)
+    _reconcile(observation, index, quarantine)
     return index
 
 

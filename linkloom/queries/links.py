@@ -1,15 +1,11 @@
 """The link and its variants as plain frames."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from linkloom.archive import Archive
 from linkloom.functions.documents import document, row_key
 from linkloom.operators import linking
 from linkloom.operators.as_of import link_as_of
-from linkloom.operators.balance import sample_before
-from linkloom.operators.parsing import keyed_extractions
 from linkloom.operators.sampling import sample_keys
 from linkloom.operators.values import positioned_values
 
@@ -19,14 +15,14 @@ _EXTRACTION = ("kind", "source_name", "crawl_id", "payload")
 def link_left_outer(spark: SparkSession, archive_dir: str) -> DataFrame:
     """Every joined row of every extraction, with its lane."""
     archive = Archive(spark, archive_dir)
-    joined = _link(archive, archive.records())
+    joined = linking.link(archive.extractions(), archive.records())
     return joined.select(*_EXTRACTION, "ad_id", "url", "lane")
 
 
 def keyed_documents(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The row key and JSON document of every joined row, for consumers that need no files."""
     archive = Archive(spark, archive_dir)
-    joined = _link(archive, archive.records(), linking.TYPED_RECORD_COLUMNS)
+    joined = linking.link(archive.extractions(), archive.records(), linking.TYPED_RECORD_COLUMNS)
     return joined.select("kind", "lane", row_key(), document())
 
 
@@ -34,19 +30,16 @@ def link_coerced_keys(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The joined rows when quoted numbers match too. `coerced` marks the links gained."""
     archive = Archive(spark, archive_dir)
     records = linking.with_lenient_keys(archive.records())
-    joined = _link(archive, records, ["ad_id", "url", "coerced"])
+    joined = linking.link(archive.extractions(), records, ["ad_id", "url", "coerced"])
     return joined.fillna(False, ["coerced"]).select(*_EXTRACTION, "ad_id", "url", "lane", "coerced")
 
 
 def link_key_sample(spark: SparkSession, archive_dir: str, ratio: float = 0.1) -> DataFrame:
     """The joined rows of a repeatable share of the keys, by default a tenth."""
     archive = Archive(spark, archive_dir)
-    lines, records = archive.lines("extraction_lines"), sample_keys(archive.records(), ratio)
-
-    def kept(raw: DataFrame) -> DataFrame:
-        return sample_keys(keyed_extractions(raw, archive.registry), ratio)
-
-    joined = linking.link(kept(lines), records, sampler=sample_before(kept, lines))
+    joined = linking.link(
+        sample_keys(archive.extractions(), ratio), sample_keys(archive.records(), ratio)
+    )
     return joined.select("kind", "source_key", "crawl_key", "payload", "ad_id", "url", "lane")
 
 
@@ -68,13 +61,6 @@ def link_as_of_extraction(spark: SparkSession, archive_dir: str) -> DataFrame:
 def extraction_positions(spark: SparkSession, archive_dir: str) -> DataFrame:
     """One row per value in the success lane, with its position in the payload."""
     archive = Archive(spark, archive_dir)
-    joined = _link(archive, archive.records().where(linking.HAS_AD))
+    joined = linking.link(archive.extractions(), archive.records().where(linking.HAS_AD))
     values = positioned_values(joined.where(linking.HAS_AD))
     return values.select("kind", "ad_id", "url", "pos", "value")
-
-
-def _link(
-    archive: Archive, records: DataFrame, carry: Sequence[str] = linking.RECORD_COLUMNS
-) -> DataFrame:
-    lines = archive.lines("extraction_lines")
-    return linking.parse_and_link(lines, archive.registry, records, carry)

@@ -58,7 +58,6 @@ def stream_link_both_feeds(spark: SparkSession, archive_dir: str) -> DataFrame:
     job = PairingStream(spark, run_folder(spark, "pairing-stream"))
     with scratch_scope(spark):
         _play(archive, _BOTH_FEEDS, lambda *feeds: job.start(*feeds, archive.registry))
-    job.publish_unpaired()
     return job.joined()
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import payloads
 from linkloom.functions.keys import KEY
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import lookup_join
 from linkloom.operators.linking import HAS_AD, HAS_KEY, ad_payloads, key_ads
 from linkloom.operators.values import prices
 
@@ -55,7 +55,7 @@ def hourly_rates(extractions: DataFrame, records: DataFrame) -> DataFrame:
     linked_keys = records.where(f"{HAS_KEY} AND {HAS_AD}").select(*KEY).distinct()
     offered = prices(extractions).select(*KEY, "source_name", "amount", "minutes")
     amounts = (
-        balanced_join(offered, linked_keys, KEY)
+        lookup_join(offered, linked_keys, KEY)
         .distinct()
         .groupBy("source_name", "minutes", "amount")
         .agg(F.count("*").alias("offers"))

@@ -13,7 +13,7 @@ from linkloom.sources.scratch import materialize
 def contact_postings(extractions: DataFrame, records: DataFrame) -> DataFrame:
     """One row per contact, source and ad. It has no lists, so it suits contacts of any reach."""
     pages = contact_mentions(extractions).select("contact", "source_name", *KEY).distinct()
-    return balanced_join(pages, key_ads(records), KEY, store_left=True).drop(*KEY).distinct()
+    return balanced_join(pages, key_ads(records), KEY).drop(*KEY).distinct()
 
 
 def contact_lookup(extractions: DataFrame, records: DataFrame) -> DataFrame:

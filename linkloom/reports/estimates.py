@@ -8,14 +8,13 @@ from pyspark.sql import functions as F
 
 from linkloom.functions import payloads
 from linkloom.functions.keys import KEY
-from linkloom.operators.balance import balanced_join
-from linkloom.operators.linking import HAS_AD
-from linkloom.operators.parsing import parse_extraction_lines, well_formed
+from linkloom.operators.balance import spread
+from linkloom.operators.linking import HAS_AD, HAS_KEY
+from linkloom.operators.parsing import keyed_extractions
 from linkloom.operators.sampling import DEFAULT_SEED
 from linkloom.operators.values import contact_mentions, prices
-from linkloom.sources.local import local_frame
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize
 
 # A theta sketch keeps 2**14 hashes: 128 KiB at most, with a standard error of 0.8%.
 _SKETCH_SIZE_LOG2 = 14
@@ -34,27 +33,30 @@ def sampled_yields(
 ) -> DataFrame:
     """Each kind's link yield, from a sample whose size does not depend on that of the feed.
 
-    By Hoeffding's inequality, a yield is off by more than `tolerance` with a chance below `risk`.
-    Lines are drawn rather than keys, so a page that holds many of the lines gets its due weight.
-    A small kind is taken whole.
+    One pass deals the `lines`, as they are scanned from files, into slots at random. Each slot
+    counts its lines and draws two, which stand for the others. By Hoeffding's inequality, a yield is
+    off by more than `tolerance` with a chance of about `risk`. Lines are drawn rather than keys, so
+    a page that holds many of the lines gets its due weight, and a small kind is drawn nearly whole.
     """
-    sample_size = math.log(2 / risk) / (2 * tolerance**2)
-    totals = well_formed(parse_extraction_lines(lines)).groupBy("kind").count().collect()
-    fractions = {kind: min(1.0, sample_size / total) for kind, total in totals}
-    drawn = well_formed(parse_extraction_lines(lines.sampleBy("kind", fractions, seed)))
-    sample = store(registry.resolve(drawn).groupBy(*KEY, "kind").agg(F.count("*").alias("drawn")))
-    linked_keys = records.where(HAS_AD).select(*KEY)
-    hits = balanced_join(linked_keys, sample, KEY, store_left=True).distinct()
-    counts = (
-        local_frame(lines.sparkSession, totals, "kind STRING, extractions BIGINT")
-        .unionByName(sample.rows.select("kind", "drawn"), allowMissingColumns=True)
-        .unionByName(hits.selectExpr("kind", "drawn AS linked"), allowMissingColumns=True)
+    slots = math.ceil(math.log(2 / risk) / (2 * tolerance**2))
+    numbered = lines.withColumn("draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))
+    extractions = keyed_extractions(spread(numbered, by=["draw"]), registry)
+    page = F.xxhash64(*KEY)
+    drawn = F.array(F.min_by(page, "draw"), F.max_by(page, "draw"))
+    sample = materialize(
+        extractions.groupBy("kind", F.pmod("draw", F.lit(slots)))
+        .agg(F.count("*").alias("lines"), drawn.alias("pages"))
+        .select("kind", "lines", F.explode("pages").alias("page"))
     )
+    # Both broadcasts hold at most two pages per slot and kind.
+    crawled = records.where(f"{HAS_KEY} AND {HAS_AD}").select(page.alias("page"))
+    hits = crawled.join(F.broadcast(sample), "page", "left_semi").distinct()
     return (
-        counts.groupBy("kind")
+        sample.join(F.broadcast(hits.withColumn("hit", F.lit(1))), "page", "left")
+        .groupBy("kind")
         .agg(
-            F.sum("extractions").alias("extractions"),
-            (F.zeroifnull(F.sum("linked")) / F.sum("drawn")).alias("est_yield"),
+            F.expr("sum(lines) DIV 2").alias("extractions"),
+            F.expr("zeroifnull(sum(lines * hit)) / sum(lines)").alias("est_yield"),
         )
         .withColumn("est_linked", F.expr("bigint(round(est_yield * extractions))"))
     )

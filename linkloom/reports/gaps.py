@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkloom.functions.keys import KEY, is_integer_key, key_order, key_text
 from linkloom.functions.payloads import KINDS
-from linkloom.operators.balance import balanced_join
+from linkloom.operators.balance import lookup_join
 from linkloom.operators.linking import HAS_AD, HAS_KEY, with_lenient_keys
 from linkloom.operators.ordering import running_sum
 from linkloom.operators.tallies import tally
@@ -98,7 +98,7 @@ def incomplete_ads(
     found = F.array_compact(F.array(*(F.when(F.max(kind), kind) for kind in sorted(KINDS))))
     ads = records.where(HAS_AD).select(*KEY, "ad_id", "url")
     return (
-        balanced_join(ads, extractions.groupBy(*KEY).agg(*has_kind), KEY, "left", store_left=True)
+        lookup_join(ads, extractions.groupBy(*KEY).agg(*has_kind), KEY, "left")
         .groupBy("ad_id")
         .agg(F.min("url").alias("url"), found.alias("kinds_found"))
         .where(F.size(F.array_except(F.lit(list(expected)), "kinds_found")) > 0)

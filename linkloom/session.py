@@ -1,6 +1,7 @@
 """A Spark session with the settings that the jobs run best with."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -9,6 +10,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a skewed join even where the step after it then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams and graph passes run the same plans again and again; keep their compiled code.
     "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording a call site for every column expression doubles the time to build a plan.
@@ -23,3 +26,16 @@ def build_session(name: str = "", settings: Mapping[str, str] | None = None) ->
         .config(map={**DEFAULT_SETTINGS, **(settings or {})})
         .getOrCreate()
     )
+
+
+@contextmanager
+def filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a block, give these values to the settings that the session leaves unset."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,9 +1,14 @@
 """Folder and small-file operations on whichever file system a path names (local, HDFS, ...)."""
 
+from uuid import uuid4
+
 from pyspark.sql import SparkSession
 
 from linkloom.errors import MissingInputError, SettingsError
 
+# The empty file by which schedulers recognise a finished Hadoop output folder.
+_FINISHED_MARK = "_SUCCESS"
+
 
 class Location:
     """A path, resolved with the session's Hadoop settings just as Spark resolves it."""
@@ -67,6 +72,15 @@ class Location:
             error = FileExistsError if target.exists() else OSError
             raise error(f"cannot move {self} to {target}")
 
+    def publish_as(self, target: "Location") -> None:
+        """Mark this folder as finished, making it if need be, and rename it."""
+        (self / _FINISHED_MARK).write_text("")
+        self.move_to(target)
+
+    def staging_folder(self) -> "OwnFolder":
+        """A new hidden folder beside this location, from which a rename leads to it."""
+        return OwnFolder(self._spark, str(self.sibling(f"_staging-{uuid4().hex}")))
+
 
 class OwnFolder(Location):
     """A folder that is created here and now. No other kind of location can be removed."""

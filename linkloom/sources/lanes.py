@@ -11,14 +11,13 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
 from linkloom.functions.documents import VALUE_PREFIX, document, row_key
-from linkloom.sources.files import Location, OwnFolder
+from linkloom.sources.files import Location
 from linkloom.sources.lines import read_lines, read_pairs, write_lines, write_pairs
 from linkloom.sources.local import local_frame
 from linkloom.sources.scratch import scratch_path
@@ -32,8 +31,9 @@ _DOCUMENT_COLUMNS = ("row_key", "doc")
 _TSV_COLUMNS = ("row_key", "ad_id", "source_name", "crawl_id", "payload")
 _PARQUET_COLUMNS = ("row_key", "kind", "source_name", "crawl_id", "payload", "ad_id", "url")
 
-# The empty file by which schedulers recognise a finished Hadoop output folder.
-_FINISHED_MARK = "_SUCCESS"
+# The column that is not null in the rows of malformed lines, and the lane that these are put in.
+REJECT_NOTE = "reject_note"
+_REJECTED = "rejected"
 
 # Characters that would break a tab-separated line, and how they are written.
 _TSV_ESCAPES = {"\t": r"\t", "\n": r"\n", "\r": r"\r"}
@@ -71,17 +71,26 @@ def count_lanes(joined: DataFrame) -> dict[str, int]:
 
 
 def write_lanes(
-    joined: DataFrame, success: str, fail: str, output_format: str, value_prefix: str = VALUE_PREFIX
+    joined: DataFrame,
+    success: str,
+    fail: str,
+    output_format: str,
+    value_prefix: str = VALUE_PREFIX,
+    take_notes: Callable[[DataFrame], object] = lambda notes: None,
 ) -> dict[str, int]:
-    """Run the join once and write each lane that has rows. Returns the rows per lane."""
+    """Run the join once and write each lane that has rows. Returns the rows per lane.
+
+    Rows with a `reject_note` are in neither lane. `take_notes` is given these notes before a lane
+    appears in its folder, and may stop the run by raising an error.
+    """
     spark = joined.sparkSession
     chosen = lane_format(output_format)
-    encoded = joined.select("lane", *chosen.encode(value_prefix))
+    encoded = _encode(joined, chosen.encode(value_prefix))
     folders = {SUCCESS: Location(spark, success), FAIL: Location(spark, fail)}
     if chosen.spark_format and folders[SUCCESS].shares_file_system(folders[FAIL]):
-        counts = _write_and_move(encoded, folders, chosen.spark_format)
+        counts = _write_and_move(encoded, folders, chosen.spark_format, take_notes)
     else:
-        counts = _store_and_copy(encoded, folders, chosen.write)
+        counts = _store_and_copy(encoded, folders, chosen.write, take_notes)
     for lane, count in counts.items():
         if count:
             log.info("%s lane: %d rows in %s", lane, count, folders[lane])
@@ -103,30 +112,47 @@ def read_lanes(spark: SparkSession, success: str, fail: str, output_format: str)
     return reduce(DataFrame.union, lanes)
 
 
+def _encode(joined: DataFrame, columns: list[Column | str]) -> DataFrame:
+    """`lane` and a format's columns. A reject note travels in the first of these."""
+    if REJECT_NOTE not in joined.columns:
+        return joined.select("lane", *columns)
+    lane = F.when(F.col(REJECT_NOTE).isNull(), F.col("lane")).otherwise(_REJECTED)
+    encoded = joined.select(lane.alias("lane"), *columns, REJECT_NOTE)
+    first = encoded.columns[1]
+    return encoded.withColumn(first, F.coalesce(REJECT_NOTE, first)).drop(REJECT_NOTE)
+
+
 def _write_and_move(
-    encoded: DataFrame, folders: dict[str, Location], spark_format: str
+    encoded: DataFrame,
+    folders: dict[str, Location],
+    spark_format: str,
+    take_notes: Callable[[DataFrame], object],
 ) -> dict[str, int]:
     """One write that is divided by lane, beside the target, and then a rename for each lane."""
     observation = Observation()
     counted = encoded.observe(observation, *(n.alias(lane) for lane, n in lane_counts().items()))
-    beside = folders[SUCCESS].sibling(f"_lanes-{uuid4().hex}")
-    with OwnFolder(encoded.sparkSession, str(beside)) as staging:
+    with folders[SUCCESS].staging_folder() as staging:
         counted.write.partitionBy("lane").format(spark_format).save(f"{staging}/rows")
         counts = observation.get
+        rejected = [f"{staging}/{found}" for found in staging.find(f"rows/lane={_REJECTED}")]
+        reader = encoded.sparkSession.read
+        take_notes(reader.load(rejected, spark_format, _text_schema(encoded.columns[1])))
         for lane in LANES:
             if counts[lane]:
-                written = staging / f"rows/lane={lane}"
-                (written / _FINISHED_MARK).write_text("")
-                written.move_to(folders[lane])
+                (staging / f"rows/lane={lane}").publish_as(folders[lane])
     return counts
 
 
 def _store_and_copy(
-    encoded: DataFrame, folders: dict[str, Location], write: Callable[[DataFrame, str], object]
+    encoded: DataFrame,
+    folders: dict[str, Location],
+    write: Callable[[DataFrame, str], object],
+    take_notes: Callable[[DataFrame], object],
 ) -> dict[str, int]:
     """One write to scratch space, from which each lane is copied into its format."""
     scratch = scratch_path(encoded.sparkSession, "lanes")
     stored = write_table(encoded, scratch, ["lane"], **lane_counts())
+    take_notes(stored.rows.where(F.col("lane") == _REJECTED).select(encoded.columns[1]))
     for lane in LANES:
         if stored.metrics[lane]:
             write(stored.rows.where(F.col("lane") == lane).drop("lane"), str(folders[lane]))

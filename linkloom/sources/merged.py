@@ -1,79 +1,43 @@
-"""A table of one row per key, into which changes are merged at a cost that follows their size.
+"""A table of one row per key, into which changes are merged."""
 
-Rewriting a large table for each small change would make a stream's batches ever slower. Small
-changes are therefore kept beside the settled rows, and readers combine the two. Once the changes
-have grown to a tenth of the table, they are combined for good.
-"""
-
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.sources.scratch import scratch_scope, store
+from linkloom.sources.scratch import materialize, scratch_scope
 from linkloom.sources.versioned import VersionedTable
 
-# Session setting: a table of no more rows than this is rewritten by every merge.
-SMALL_TABLE_SETTING = "spark.linkloom.merge.smallTableRows"
-_DEFAULT_SMALL_TABLE = 5_000_000
-
-_RECENT_SHARE = 0.1
-
-_SETTLED, _RECENT = "settled", "recent"
 
-
-class MergedTable:
-    """A `VersionedTable` that is changed by merges, each of which readers see whole or not at all.
+class MergedTable(VersionedTable):
+    """A table that is changed by merges, each of which readers see whole or not at all.
 
     `combine` reduces the stored rows and any number of changes, all with the same columns, to
-    one such row per key. It deletes a key by leaving it out.
+    one such row per `key`. It deletes a key by leaving it out.
     """
 
     def __init__(
         self,
         spark: SparkSession,
         folder: str,
+        key: Sequence[str],
         combine: Callable[[DataFrame], DataFrame],
         loads_kept: int | None = None,
     ):
-        self._spark = spark
-        self._layers = VersionedTable(spark, folder, ["layer"], loads_kept)
+        super().__init__(spark, folder, loads_kept=loads_kept)
+        self._key = F.struct(*key)
         self._combine = combine
 
-    @property
-    def version(self) -> int:
-        """How many changes have been published."""
-        return self._layers.version
-
-    def has_load(self, load: str) -> bool:
-        """Whether a merge was published under this name."""
-        return self._layers.has_load(load)
-
-    def read(self) -> DataFrame:
-        """One row per key. Filters on the key reach the files."""
-        rows = self._layers.read().drop("layer")
-        has_changes = self._layers.has_part(lambda part: part["layer"] == _RECENT)
-        return self._combine(rows) if has_changes else rows
-
     def merge(self, changes: DataFrame, load: str | None = None) -> None:
-        """Insert, update and delete rows in one step. The changes are computed a single time."""
-        sizes = self._layer_sizes()
-        small = int(self._spark.conf.get(SMALL_TABLE_SETTING, str(_DEFAULT_SMALL_TABLE)))
-        if sizes[_SETTLED] <= small:
-            self._settle(changes, load)
+        """Write the next version. Only changed keys are combined, and the other rows are copied."""
+        if not self.version:
+            self.replace(self._combine(changes), load=load)
             return
         with scratch_scope(self._spark):
-            counted = store(changes)
-            if sizes[_RECENT] + counted.row_count <= _RECENT_SHARE * sizes[_SETTLED]:
-                self._layers.append(counted.rows.withColumn("layer", F.lit(_RECENT)), load)
-            else:
-                self._settle(counted.rows, load)
-
-    def _settle(self, changes: DataFrame, load: str | None) -> None:
-        if self.version:
-            changes = changes.unionByName(self._layers.read().drop("layer"))
-        self._layers.replace(self._combine(changes).withColumn("layer", F.lit(_SETTLED)), load=load)
-
-    def _layer_sizes(self) -> dict[str, int]:
-        counted = self._layers.read().groupBy("layer").count().collect() if self.version else []
-        return {_SETTLED: 0, _RECENT: 0} | dict(counted)
+            changes = materialize(changes)
+            keys = changes.select(self._key.alias("_changed")).distinct()
+            touched, untouched = (
+                self.read().join(keys, self._key == F.col("_changed"), how)
+                for how in ("left_semi", "left_anti")
+            )
+            self.replace(self._combine(changes.unionByName(touched)).unionByName(untouched), load=load)

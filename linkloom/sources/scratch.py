@@ -1,12 +1,10 @@
 """Intermediate tables in the cluster's shared folder.
 
 Rows that a job needs more than once are written as Parquet below `spark.checkpoint.dir`. That
-cuts their lineage, outlives any executor, and measures them on the way, so that a join can
-decide from their true size whether to broadcast them.
+cuts their lineage, outlives any executor, and lets Spark plan the next join by their true size.
 """
 
 import logging
-import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -15,7 +13,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from linkloom.errors import SettingsError
-from linkloom.sources.files import OwnFolder
+from linkloom.sources.files import Location, OwnFolder
 from linkloom.sources.tables import Stored, save_table, write_table
 
 log = logging.getLogger(__name__)
@@ -30,20 +28,23 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def store(rows: DataFrame, **metrics: Column) -> Stored:
-    """Write rows to scratch space, measuring them and any further aggregates in the same pass."""
-    return write_table(rows, scratch_path(rows.sparkSession, "rows"), measured=True, **metrics)
+    """Write rows to scratch space, counting them and taking any aggregates in the same pass."""
+    return write_table(rows, scratch_path(rows.sparkSession, "rows"), **metrics)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that all executors can reach. Only a local session may leave it unset."""
+    """The folder that all executors can reach. Only a local session may leave it unset.
+
+    It then lies in Hadoop's working folder on the session's default file system.
+    """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder
     if not context.master.startswith("local"):
         raise SettingsError("set spark.checkpoint.dir to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="linkloom-"))
-    return context.getCheckpointDir()
+    hadoop_folder = spark._jsc.hadoopConfiguration().get("hadoop.tmp.dir")
+    return str(Location(spark, hadoop_folder) / "linkloom")
 
 
 def run_folder(spark: SparkSession, name: str) -> str:

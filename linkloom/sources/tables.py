@@ -1,35 +1,24 @@
-"""Parquet tables that are counted, and if need be measured, in the pass that writes them."""
+"""Parquet tables that are counted in the pass that writes them."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DateType, NumericType, StructField, TimestampType
-
-_FIXED_WIDTH_TYPES = (BooleanType, DateType, NumericType, TimestampType)
-_BYTES_PER_FIELD = 8
 
 
 @dataclass(frozen=True)
 class Stored:
-    """Rows that are cheap to read again, with upper bounds on their number and their bytes.
+    """Rows that are read straight from files, with their number and any aggregates of them.
 
-    The bounds are exact until rows are filtered out.
+    These describe the rows as they were written, before any were filtered out.
     """
 
     rows: DataFrame
     row_count: int
-    column_bytes: dict[str, int]
     metrics: dict[str, Any]
 
-    @property
-    def size(self) -> float:
-        """The uncompressed bytes, which can be far above the files' size. Infinite if unknown."""
-        return sum(self.column_bytes.get(column, math.inf) for column in self.rows.columns)
-
     def where(self, condition: Column | str) -> "Stored":
         """Some of the rows."""
         return replace(self, rows=self.rows.where(condition))
@@ -40,8 +29,7 @@ class Stored:
 
     def rename(self, **new_names: str) -> "Stored":
         """The same rows under other column names."""
-        sizes = {new_names.get(name, name): size for name, size in self.column_bytes.items()}
-        return replace(self, rows=self.rows.withColumnsRenamed(new_names), column_bytes=sizes)
+        return replace(self, rows=self.rows.withColumnsRenamed(new_names))
 
 
 def save_table(rows: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> DataFrame:
@@ -52,40 +40,16 @@ def save_table(rows: DataFrame, folder: str, divided_by: Sequence[str] = ()) ->
 
 
 def write_table(
-    rows: DataFrame,
-    folder: str,
-    divided_by: Sequence[str] = (),
-    *,
-    measured: bool = False,
-    **metrics: Column,
+    rows: DataFrame, folder: str, divided_by: Sequence[str] = (), **metrics: Column
 ) -> Stored:
     """Write a new table, counting its rows and taking the aggregates named in `metrics`."""
     observation = Observation()
-    observed = rows.observe(observation, *_aggregates(rows, measured, metrics))
-    return _stored(save_table(observed, folder, divided_by), observation.get)
-
-
-def measure(table: DataFrame) -> Stored:
-    """Measure a table that was written earlier."""
-    return _stored(table, table.agg(*_aggregates(table, True, {})).first().asDict())
-
-
-def _aggregates(rows: DataFrame, measured: bool, metrics: dict[str, Column]) -> list[Column]:
-    sizes = ", ".join(map(_bytes_of, rows.schema if measured else []))
-    return [
-        F.expr("count(*) AS row_count"),
-        F.expr(f"array({sizes}) AS column_bytes"),
-        *(metric.alias(name) for name, metric in metrics.items()),
-    ]
-
-
-def _bytes_of(field: StructField) -> str:
-    fixed = f"{_BYTES_PER_FIELD} * count(*)"
-    if isinstance(field.dataType, _FIXED_WIDTH_TYPES):
-        return fixed
-    return f"{fixed} + coalesce(sum(octet_length(string(`{field.name}`))), 0)"
+    named = (metric.alias(name) for name, metric in metrics.items())
+    observed = rows.observe(observation, F.expr("count(*) AS row_count"), *named)
+    written, taken = save_table(observed, folder, divided_by), observation.get
+    return Stored(written, taken.pop("row_count"), taken)
 
 
-def _stored(rows: DataFrame, observed: dict[str, Any]) -> Stored:
-    column_bytes = dict(zip(rows.columns, observed.pop("column_bytes")))
-    return Stored(rows, observed.pop("row_count"), column_bytes, observed)
+def counted(table: DataFrame) -> Stored:
+    """A table that was written earlier."""
+    return Stored(table, table.count(), {})

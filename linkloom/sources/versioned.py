@@ -80,12 +80,13 @@ class VersionedTable:
         """Whether the test picks any of the published folders."""
         return any(test(_values_of(part)) for part in self._manifest["parts"])
 
-    def read(self) -> DataFrame:
-        """The published rows. Later changes do not show in this frame."""
+    def read(self, parts: PartTest = all_parts) -> DataFrame:
+        """The published rows, or those of some folders. Later changes do not show in this frame."""
         if not self.version:
             raise MissingInputError(f"nothing is published in {self._versions}")
         schema = StructType.fromJson(self._manifest["schema"])
-        folders = [f"{self._data}/{part}" for part in self._manifest["parts"]]
+        picked = (part for part in self._manifest["parts"] if parts(_values_of(part)))
+        folders = [f"{self._data}/{part}" for part in picked]
         reader = self._spark.read.schema(schema).option("basePath", str(self._data))
         return reader.parquet(*folders).select(*schema.names)
 

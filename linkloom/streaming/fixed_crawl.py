@@ -6,33 +6,37 @@ from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.documents import row_key
 from linkloom.functions.keys import JOIN_KEY, KEY
-from linkloom.operators.balance import balanced_join, sample_before
-from linkloom.operators.linking import HAS_AD, HAS_KEY, parse_and_link
-from linkloom.operators.parsing import parse_extraction_lines, rejects
+from linkloom.operators.balance import lookup_join
+from linkloom.operators.linking import HAS_AD, HAS_KEY, crawl_side, link
+from linkloom.operators.parsing import parse_extraction_lines, rejects, well_formed
 from linkloom.sources.merged import MergedTable
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import store
+from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 from linkloom.sources.versioned import VersionedTable
 from linkloom.streaming.runtime import StreamJob, each_batch
 
 _MICROS_PER_HOUR = 3_600_000_000
 
+_EXTRACTION = ("kind", "source_name", "crawl_id", "payload", "delivered_on")
+
 
 class LinkStream(StreamJob):
     """Link extraction lines as they land, appending to both lanes and to the quarantine."""
 
     def start(self, lines: DataFrame, records: Stored, registry: SourceRegistry) -> StreamingQuery:
         """Start or resume. The records are a stored index, so that no batch parses the crawl."""
-        lanes, quarantine = self.lanes(), self.quarantine()
+        lanes, quarantine, index = self.lanes(), self.quarantine(), crawl_side(records)
 
         def handle(batch: DataFrame, load: str) -> None:
+            if lanes.has_load(load):
+                return
+            parsed = registry.resolve(parse_extraction_lines(batch))
+            parsed = materialize(parsed.select(*_EXTRACTION, *KEY, "reason", "line_hash"))
             if not quarantine.has_load(load):
-                quarantine.append(rejects(parse_extraction_lines(batch), F.col("kind")), load)
-            if not lanes.has_load(load):
-                joined = parse_and_link(batch, registry, records)
-                extraction = ("kind", "source_name", "crawl_id", "payload", "delivered_on")
-                lanes.append(joined.select(*extraction, "ad_id", row_key(), "lane"), load)
+                quarantine.append(rejects(parsed, F.col("kind")), load)
+            joined = link(well_formed(parsed), index.narrowed_to(parsed))
+            lanes.append(joined.select(*_EXTRACTION, "ad_id", row_key(), "lane"), load)
 
         return self._start(each_batch(lines, handle))
 
@@ -56,22 +60,18 @@ class HourlyYieldStream(StreamJob):
         linked_keys = store(usable.select(*KEY, F.lit(True).alias("is_linked")).distinct())
         table = self.hours()
 
-        def parse(raw: DataFrame) -> DataFrame:
-            parsed = parse_extraction_lines(raw.where("extracted_at IS NOT NULL"))
-            return registry.resolve(parsed).select(*KEY, "kind", "extracted_at", "reason")
-
         def handle(batch: DataFrame, load: str) -> None:
             if table.has_load(load):
                 return
-            sampler = sample_before(parse, batch)
-            judged = balanced_join(parse(batch), linked_keys, JOIN_KEY, "left", sample_left=sampler)
+            parsed = parse_extraction_lines(batch.where("extracted_at IS NOT NULL"))
+            judged = lookup_join(registry.resolve(parsed), linked_keys, JOIN_KEY, "left")
             table.merge(self._add_up(self._count(judged)), load)
 
         return self._start(each_batch(lines, handle))
 
     def hours(self) -> MergedTable:
         """The hourly table as of the last batch."""
-        return self._merged_table("hours", self._add_up)
+        return self._merged_table("hours", ["kind", "hour_start"], self._add_up)
 
     @staticmethod
     def _count(lines: DataFrame) -> DataFrame:

@@ -1,11 +1,11 @@
 """How the streams read their inboxes, keep their progress and handle a batch exactly once."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from linkloom.session import filled_in
 from linkloom.sources.merged import MergedTable
 from linkloom.sources.scratch import scratch_scope
 from linkloom.sources.versioned import VersionedTable
@@ -61,23 +61,13 @@ class StreamJob:
     def _table(self, name: str, *divided_by: str) -> VersionedTable:
         return VersionedTable(self.spark, f"{self.folder}/{name}", divided_by, _LOADS_KEPT)
 
-    def _merged_table(self, name: str, combine: Callable[[DataFrame], DataFrame]) -> MergedTable:
-        return MergedTable(self.spark, f"{self.folder}/{name}", combine, _LOADS_KEPT)
+    def _merged_table(
+        self, name: str, key: Sequence[str], combine: Callable[[DataFrame], DataFrame]
+    ) -> MergedTable:
+        return MergedTable(self.spark, f"{self.folder}/{name}", key, combine, _LOADS_KEPT)
 
     def _start(self, writer: DataStreamWriter) -> StreamingQuery:
         writer = writer.option("checkpointLocation", f"{self.folder}/progress")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        # A stream keeps the settings that it starts with.
+        with filled_in(self.spark, _STATE_SETTINGS):
             return writer.trigger(**self._trigger).start()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset. A stream keeps those it starts with."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)

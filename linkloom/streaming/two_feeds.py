@@ -1,5 +1,7 @@
 """Follow the extraction feed and the crawl feed together, whichever of them is ahead."""
 
+import math
+from collections.abc import Mapping
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -7,19 +9,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkloom.functions.keys import KEY, key_text
-from linkloom.operators.balance import balanced_join, with_keys_of
+from linkloom.operators.balance import balanced_join, lookup_join
 from linkloom.operators.linking import HAS_AD, HAS_KEY, with_lane
 from linkloom.operators.parsing import parse_crawl_lines, parse_extraction_lines, well_formed
 from linkloom.sources.merged import MergedTable
 from linkloom.sources.registry import SourceRegistry
-from linkloom.sources.scratch import scratch_scope
+from linkloom.sources.scratch import materialize
 from linkloom.sources.tables import Stored
-from linkloom.sources.versioned import VersionedTable
+from linkloom.sources.versioned import PartTest, VersionedTable
 from linkloom.streaming.runtime import StreamJob, each_batch
 
 _EXTRACTION = ("kind", "source_name", "crawl_id", "payload", "extracted_at")
 _RECORD = ("ad_id", "url", "crawled_at")
 
+# The history and the unpaired rows lie in one folder per period of this length.
+_PERIOD = timedelta(days=3)
+_MICROSECOND = timedelta(microseconds=1)
+
 
 class PendingPagesStream(StreamJob):
     """Keep the list of extracted pages that no record with an ad id has matched yet."""
@@ -51,7 +57,7 @@ class PendingPagesStream(StreamJob):
         return self._list().read().select("source_name", crawl_id, "extractions", "waiting_since")
 
     def _list(self) -> MergedTable:
-        return self._merged_table("pending", self._latest_totals)
+        return self._merged_table("pending", KEY, self._latest_totals)
 
     @staticmethod
     def _latest_totals(totals: DataFrame) -> DataFrame:
@@ -68,8 +74,9 @@ class PairingStream(StreamJob):
     """Pair each extraction with the records of its page that were fetched around the same time.
 
     Spark's stream-to-stream join drops late rows and keeps all rows of a key in one task. Here
-    the rows seen so far lie in a table instead. Each batch adds the pairs that have a new row on
-    at least one side. Only the history of its own keys and times takes part in that join.
+    the rows seen so far lie in a table instead, divided by time. Each batch adds the pairs that have
+    a new row on at least one side, and reads only the periods within reach of its own rows. An
+    extraction without a pair is in the fail lane until a batch brings its first record.
     """
 
     def start(
@@ -80,7 +87,6 @@ class PairingStream(StreamJob):
         within: timedelta = timedelta(hours=72),
     ) -> StreamingQuery:
         """Start or resume."""
-        reach = within // timedelta(microseconds=1)
         extractions, records = _parse_feeds(extraction_lines, crawl_lines, registry)
         arrivals = _side(extractions, "extraction", _EXTRACTION).unionByName(
             _side(records, "record", _RECORD), allowMissingColumns=True
@@ -91,37 +97,23 @@ class PairingStream(StreamJob):
             # The history is published last, so a repeated batch never finds itself in it.
             if seen.has_load(load):
                 return
-            new = seen.draft(batch, first=F.min("micros"), last=F.max("micros"))
+            periods = F.collect_set(F.struct("side", "period"))
+            new = seen.draft(batch.hint("rebalance", "side", "period"), periods=periods)
             if not lanes.has_load(load):
-                pairs = _new_pairs(_with_history(new.written, seen, reach), reach)
-                lanes.replace(_lane_rows(pairs, "paired"), _is_unpaired, load)
+                _update_lanes(lanes, new.written, seen, within, load)
             seen.publish(new, load=load)
 
         return self._start(each_batch(arrivals, handle))
 
-    def publish_unpaired(self) -> None:
-        """While the stream is stopped, add the extractions without a pair to the fail lane.
-
-        The next batch withdraws them again, as it may bring their records.
-        """
-        seen, lanes, moment = self._seen(), self._lanes(), [*KEY, "extracted_at"]
-        if not seen.version:
-            return
-        extractions = seen.read().where("side = 'extraction'")
-        paired = lanes.read().where("status = 'paired'").select(*moment, "status").distinct()
-        with scratch_scope(self.spark):
-            unpaired = balanced_join(extractions, paired, moment, "left").where("status IS NULL")
-            lanes.replace(_lane_rows(unpaired, "unpaired"), _is_unpaired)
-
     def joined(self) -> DataFrame:
-        """Both lanes as they stand."""
-        return self._lanes().read().drop(*KEY, "status")
+        """Both lanes as of the last batch."""
+        return self._lanes().read().drop(*KEY, "status", "period")
 
     def _seen(self) -> VersionedTable:
-        return self._table("seen", "side")
+        return self._table("seen", "side", "period")
 
     def _lanes(self) -> VersionedTable:
-        return self._table("lanes", "lane", "status")
+        return self._table("lanes", "lane", "status", "period")
 
 
 def _parse_feeds(
@@ -134,19 +126,53 @@ def _parse_feeds(
 
 
 def _side(rows: DataFrame, side: str, columns: tuple[str, ...]) -> DataFrame:
-    """A feed's rows for the history. Their time is repeated as a number that scans can skip by."""
+    """A feed's rows for the history, with their time as a number and as a period."""
     micros = F.unix_micros(columns[-1]).alias("micros")
-    return rows.select(*KEY, *columns, micros, F.lit(side).alias("side"))
+    return rows.select(*KEY, *columns, micros, F.lit(side).alias("side"), _period(columns[-1]))
+
+
+def _period(time: str) -> Column:
+    return F.floor(F.unix_seconds(time) / _PERIOD.total_seconds()).alias("period")
+
+
+def _update_lanes(
+    lanes: VersionedTable, new: Stored, seen: VersionedTable, within: timedelta, load: str
+) -> None:
+    """In one step, add a batch's pairs and unpaired rows, and withdraw those that it has paired."""
+    in_reach = _within_reach(new.metrics["periods"], within)
 
+    def may_pair(part: Mapping[str, str]) -> bool:
+        return part["status"] == "unpaired" and in_reach({**part, "side": "extraction"})
 
-def _with_history(new: Stored, seen: VersionedTable, reach: int) -> DataFrame:
+    pairs = materialize(_new_pairs(_with_history(new, seen, in_reach), within // _MICROSECOND))
+    waiting = _lane_rows(new.rows.where("side = 'extraction'"), "unpaired")
+    if lanes.version:
+        waiting = waiting.unionByName(lanes.read(may_pair))
+    moment = [*KEY, "extracted_at"]
+    unpaired = lookup_join(waiting, pairs.select(*moment).distinct(), moment, "left_anti")
+    rows = _lane_rows(pairs, "paired").unionByName(unpaired.hint("rebalance", "period"))
+    lanes.replace(rows, may_pair, load)
+
+
+def _within_reach(arrived: list[tuple[str, int | None]], within: timedelta) -> PartTest:
+    """Picks the history that rows of these sides and periods may pair with."""
+    steps = math.ceil(within / _PERIOD)
+    wanted = {
+        ("record" if side == "extraction" else "extraction", str(period + step))
+        for side, period in arrived
+        if period is not None
+        for step in range(-steps, steps + 1)
+    }
+    return lambda part: (part["side"], part["period"]) in wanted
+
+
+def _with_history(new: Stored, seen: VersionedTable, in_reach: PartTest) -> DataFrame:
     """A batch's rows and the earlier ones that they may pair with, told apart by `is_new`."""
     rows = new.rows.withColumn("is_new", F.lit(True))
-    first, last = new.metrics["first"], new.metrics["last"]
-    if not seen.version or first is None:
+    if not seen.has_part(in_reach):
         return rows
-    near = seen.read().where(F.col("micros").between(first - reach, last + reach))
-    return rows.unionByName(with_keys_of(near, new.rows, KEY).withColumn("is_new", F.lit(False)))
+    near = lookup_join(seen.read(in_reach), new.rows.select(*KEY).distinct(), KEY, "left_semi")
+    return rows.unionByName(near.withColumn("is_new", F.lit(False)))
 
 
 def _new_pairs(rows: DataFrame, reach: int) -> DataFrame:
@@ -178,8 +204,7 @@ def _new_pairs(rows: DataFrame, reach: int) -> DataFrame:
 
 
 def _lane_rows(rows: DataFrame, status: str) -> DataFrame:
-    return with_lane(rows.select(*KEY, *_EXTRACTION, *_RECORD)).withColumn("status", F.lit(status))
-
-
-def _is_unpaired(part: dict[str, str]) -> bool:
-    return part["status"] == "unpaired"
+    """Pairs are final, so only unpaired rows are divided by period."""
+    period = F.when(F.lit(status == "unpaired"), _period("extracted_at"))
+    lanes = with_lane(rows.select(*KEY, *_EXTRACTION, *_RECORD))
+    return lanes.withColumns({"status": F.lit(status), "period": period})
