@@ -114,6 +114,15 @@ def score_quality(
     )
 
 
+def keep_predicted_good(
+    documents: DataFrame, model: RuleEnsemble, threshold: float = KEEP_THRESHOLD
+) -> DataFrame:
+    """The rows for which `score_quality` predicts 1, with their columns as they were."""
+    counts = unused_name(documents, "counts")
+    counted = documents.withColumn(counts, text_counts(text_or_empty()))
+    return counted.where(model.score(F.col(counts)) >= threshold).drop(counts)
+
+
 def _holds(rule: Rule, measures: Mapping[str, Column | np.ndarray]) -> Column | np.ndarray:
     tests = (measures[name] > cut if above else measures[name] <= cut for name, above, cut in rule)
     return reduce(and_, tests)

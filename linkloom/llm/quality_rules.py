@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkloom.llm.columns import logistic, text_or_empty, total
+from linkloom.llm.columns import logistic, text_or_empty, total, unused_name
 from linkloom.llm.text_statistics import text_counts, text_measures
 from linkloom.llm.training import probability
 from linkloom.sources.scratch import materialize
@@ -114,14 +114,16 @@ def judge_by_votes(
     through, except earlier ones of these three names. An empty table gives an empty result.
     """
     counted = materialize(counted)
-    counts = F.col("counts")
-    words, repeated = counts["n_words"], counts["n_repeat_words"]
-    failed = (words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * words)
-    return (
-        counted.withColumn("quality_probability", fit_vote_model(counted, rules).posterior(counts))
-        .withColumn("base_failed", failed)
-        .withColumn("kept", ~failed & (F.col("quality_probability") >= threshold))
-    )
+    return counted.withColumns(_verdicts(counted, "counts", rules, threshold))
+
+
+def keep_voted_good(
+    documents: DataFrame, rules: Sequence[VotingRule] = RULES, threshold: float = 0.5
+) -> DataFrame:
+    """The documents that `judge_by_votes` keeps, with their columns as they were."""
+    counts = unused_name(documents, "counts")
+    counted = materialize(documents.withColumn(counts, text_counts(text_or_empty())))
+    return counted.where(_verdicts(counted, counts, rules, threshold)["kept"]).drop(counts)
 
 
 def fit_vote_model(counted: DataFrame, rules: Sequence[VotingRule] = RULES) -> VoteModel:
@@ -153,3 +155,14 @@ def fit_vote_model(counted: DataFrame, rules: Sequence[VotingRule] = RULES) -> V
         good, before = probability(prior + good_votes @ for_good + bad_votes @ for_bad), good
         if np.all(abs(good - before) < _TOLERANCE):
             return model
+
+
+def _verdicts(
+    counted: DataFrame, column: str, rules: Sequence[VotingRule], threshold: float
+) -> dict[str, Column]:
+    counts = F.col(column)
+    chance = fit_vote_model(counted.select(counts.alias("counts")), rules).posterior(counts)
+    words, repeated = counts["n_words"], counts["n_repeat_words"]
+    failed = (words < LEAST_WORDS) | (100 * repeated > MOST_REPEATED_PERCENT * words)
+    kept = ~failed & (chance >= threshold)
+    return {"quality_probability": chance, "base_failed": failed, "kept": kept}

@@ -8,11 +8,16 @@ from pyspark.sql import functions as F
 
 from linkloom.llm.columns import text_or_empty
 from linkloom.llm.corpus import PACKING_TOKENIZER, PIECE_MODEL, read_table, tokenizer_file
+from linkloom.llm.jaccard_join import duplicate_classes
+from linkloom.llm.licenses import scan_licenses
+from linkloom.llm.main_text import extract_main_text, label_pages, train_extractor
+from linkloom.llm.neighbours import build_index, nearest_neighbours
 from linkloom.llm.packing import assign_sequences, split_documents
 from linkloom.llm.personal_data import BASE_KINDS, find_personal_data
 from linkloom.llm.quality_classifier import fit_rule_ensemble, score_quality
 from linkloom.llm.quality_rules import judge_by_votes, with_counts
 from linkloom.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
+from linkloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from linkloom.llm.training import is_held_out, training_labels
 
 
@@ -71,3 +76,35 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return judge_by_votes(counted).select(
         "doc_id", *(f"counts.{name}" for name in shown), "base_failed", "kept", "quality_probability"
     )
+
+
+def license_findings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the digest of its canonical form and the licences that it is or carries."""
+    found = scan_licenses(read_table(spark, folder, "documents"))
+    return found.withColumn("licenses", F.array_join("licenses", ","))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, the toxicity score of a classifier that has seen no held-out label."""
+    documents = read_table(spark, folder, "documents")
+    labels = training_labels(read_table(spark, folder, "labels"), "toxic")
+    scored = score_toxicity(documents, fit_toxicity_model(documents, labels))
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five nearest of all others by cosine."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return nearest_neighbours(build_index(embeddings), embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page, its article without what surrounds it."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extract_main_text(pages, train_extractor(label_pages(pages)))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, its class of texts that share nine tenths of their three-word shingles."""
+    return duplicate_classes(read_table(spark, folder, "documents"), width=3, threshold=0.9)
