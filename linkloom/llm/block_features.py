@@ -69,10 +69,17 @@ class Outline:
         free = [block for block in self._blocks if not self._parts[block.element.number]]
         mass: Counter[tuple[Element, str]] = Counter()
         for block in free:
-            mass[_container(block.element), block.element.tag] += len(block.text) * (1 - block.link_share)
-        self._bulk, self._bulk_tag = max(mass, key=mass.get, default=(None, None))
+            mass[_kind(block.element)] += len(block.text) * (1 - block.link_share)
+        self._bulk, self._bulk_tag = heaviest = max(mass, key=mass.get, default=(None, None))
+        self._bulk_end = max((b.element.number for b in free if _kind(b.element) == heaviest), default=0)
         self._story = self._around_headline(free)
 
+        # The child of the story, or of the bulk, that each element lies in.
+        self._branches: list[Element | None] = [None]
+        for element in page.elements[1:]:
+            is_branch = element.parent in (self._story, self._bulk)
+            self._branches.append(element if is_branch else self._branches[element.parent.number])
+
     def features(self) -> list[list[str]]:
         """The names of the features that hold for each block."""
         return [[*self._of_markup(block), *_of_text(block)] for block in self._blocks]
@@ -143,6 +150,10 @@ class Outline:
         element = block.element
         story, bulk = self._place(element, self._story), self._place(element, self._bulk)
         zone = "aside" if self._parts[element.number] else "free"
+        shape = "none"
+        if branch := self._branches[element.number]:
+            is_usual = branch is element and branch.tag == self._bulk_tag
+            shape = "usual" if is_usual else f"{branch.tag}, named {bool(branch.names)}"
         return [
             *sorted(self._ancestry[element.number]),
             zone,
@@ -153,6 +164,8 @@ class Outline:
             f"{zone}, story {story}, bulk {bulk}",
             f"tag {element.tag}, like bulk {element.tag == self._bulk_tag}",
             f"story {story}, named {bool(element.names)}, under {_container(element).tag}",
+            f"story {story}, bulk {bulk}, branch {shape}",
+            f"branch {shape}, past the bulk {element.number > self._bulk_end}",
         ]
 
 
@@ -160,6 +173,10 @@ def _container(element: Element) -> Element:
     return element.parent.block if element.parent else element
 
 
+def _kind(element: Element) -> tuple[Element, str]:
+    return _container(element), element.tag
+
+
 def _headline(page: Page) -> Block | None:
     """The heading that the title repeats, or else the longest of the first rank."""
 

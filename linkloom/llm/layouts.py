@@ -6,7 +6,9 @@ semantic, class-named and anonymous markup. Their labels are known by constructi
 are written with the page's own words, so that the model cannot tell them apart by vocabulary.
 """
 
+import re
 from html import escape
+from itertools import chain
 from random import Random
 
 from linkloom.llm.block_features import ARTICLE_NAMES, PART_NAMES
@@ -19,6 +21,7 @@ _Fragment = tuple[str, bool]
 _LONGEST_PARAGRAPH = 1_500
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+_ANONYMOUS_BOX = re.compile('<div class="x[0-9]+">(.*)</div>')
 
 
 def set_in_layout(paragraphs: list[str], random: Random) -> tuple[str, list[bool]]:
@@ -28,6 +31,18 @@ def set_in_layout(paragraphs: list[str], random: Random) -> tuple[str, list[bool
     return "".join(markup for markup, _ in fragments), labels
 
 
+def _table(rows: list[list[list[_Fragment]]]) -> list[_Fragment]:
+    """A page that is laid out by a table, whose cells take the place of anonymous boxes."""
+    fragments = [("<table>", False)]
+    for row in rows:
+        fragments.append(("<tr>", False))
+        for cell in row:
+            if len(cell) == 1 and (box := _ANONYMOUS_BOX.fullmatch(cell[0][0])):
+                cell = [(box[1], False)]
+            fragments += [("<td>", False), *cell, ("</td>", False)]
+    return [*fragments, ("</table>", False)]
+
+
 class _Layout:
     def __init__(self, paragraphs: list[str], random: Random):
         self._random = random
@@ -35,24 +50,23 @@ class _Layout:
         self._paragraphs = [text[-_LONGEST_PARAGRAPH:] for text in chosen]
         self._vocabulary = [word for text in self._paragraphs for word in text.split()]
         self._style = random.choice(["semantic", "named", "anonymous"])
+        self._clutter = random.choice([0, 0.5, 1, 1, 1, 1, 1.5])
 
     def page(self) -> list[_Fragment]:
         headline, site = self._words(3, 10), self._words(1, 2)
         title = self._random.choice([headline, f"{headline} | {site}", self._words(2, 6)])
-        columns = [self._wrapped(self._article(headline) + self._some(0.4, "links", "form", "comments"), "main")]
+        main = self._article(headline) + self._some(0.4, "links", "form", "comments")
+        columns = [self._wrapped(main, "main")]
         for _ in range(self._random.choice([0, 1, 1, 2])):
             columns.insert(self._random.randint(0, len(columns)), self._some(1, "sidebar"))
+        above = self._some(0.6, "notice", "header", "menu", "advert")
+        below = self._some(0.3, "comments", "advert", "form") + self._some(0.9, "footer")
+        below += self._some(0.2, "notice")
         if self._chance(0.15):
-            cells = [[("<td>", False), *column, ("</td>", False)] for column in columns]
-            columns = [[("<table><tr>", False)], *cells, [("</tr></table>", False)]]
-        return [
-            (f"<title>{title}</title>", False),
-            *self._some(0.6, "notice", "header", "menu", "advert"),
-            *self._wrapped([fragment for column in columns for fragment in column], "div"),
-            *self._some(0.2, "comments", "advert", "form"),
-            *self._some(0.9, "footer"),
-            *self._some(0.2, "notice"),
-        ]
+            body = _table([*([[part]] for part in above), columns, *([[part]] for part in below)])
+        else:
+            body = above + self._wrapped(list(chain(*columns)), "div") + below
+        return [(f"<title>{title}</title>", False), *body]
 
     def _article(self, headline: str) -> list[_Fragment]:
         tag = self._random.choice(["p", "p", "p", "div"])
@@ -63,12 +77,15 @@ class _Layout:
             if self._chance(0.25):
                 section.insert(self._random.randint(0, 1), (self._insert(), True))
             body += self._wrapped(section, "section", 1) if has_sections else section
-            body += self._some(0.04, "advert", "links", "form", "sidebar", told_apart=True)
+            # Among paragraphs that are plain boxes too, nothing could reveal an anonymous one.
+            told_apart = tag == "div" or has_sections
+            body += self._some(0.1, "advert", told_apart=told_apart)
+            body += self._some(0.03, "links", "form", "sidebar", told_apart=told_apart)
         rank = self._random.choice(["h1"] * 8 + ["h2", None])
         head = [(f"<{rank}>{headline}</{rank}>", True)] if rank else []
         head = self._wrapped(head + self._some(0.2, "byline", told_apart=True), "header", 0.2)
-        tail = self._some(0.12, "links", "footer", "comments")
-        return self._wrapped(head + self._wrapped(body, "div", 0.35) + tail, "article", 0.9)
+        tail = self._some(0.2, "links", "footer", "comments")
+        return self._wrapped(head + self._wrapped(body, "div", 0.35) + tail, "article", 0.8)
 
     def _insert(self) -> str:
         """Main text that is no paragraph."""
@@ -90,7 +107,8 @@ class _Layout:
 
     def _some(self, chance: float, *parts: str, told_apart: bool = False) -> list[_Fragment]:
         """Each of these parts with this chance. Those `told_apart` always carry a telling name."""
-        return [(self._part(part, told_apart), False) for part in parts if self._chance(chance)]
+        chosen = [part for part in parts if self._chance(chance * self._clutter)]
+        return [(self._part(part, told_apart), False) for part in chosen]
 
     def _part(self, part: str, told_apart: bool) -> str:
         is_anonymous = not told_apart and (self._style == "anonymous" or self._chance(0.1))
@@ -104,18 +122,18 @@ class _Layout:
     def _content(self, part: str) -> str:
         rank = self._random.choice(["h2", "h3", "h4"])
         heading = f"<{rank}>{self._words(1, 3)}</{rank}>" if self._chance(0.6) else ""
-        prose = f"<p>{self._sentence(6, 45)}</p>"
+        line, prose = self._sentence(2, 40), f"<p>{self._sentence(6, 70)}</p>"
         if part == "comments":
             return heading + self._comments()
         choices = {
             "menu": [self._links()],
             "links": [heading + self._links()],
-            "sidebar": [heading + self._links(), heading + prose, heading + prose + self._links()],
-            "header": [self._link(), f"<h1>{self._link()}</h1><p>{self._words(3, 8)}</p>"],
-            "advert": [self._sentence(4, 25), prose, self._link(), f"<p>Advertisement</p>{prose}"],
-            "notice": [f"We use cookies. {self._sentence(4, 25)} {self._link()}", prose],
+            "sidebar": [heading + self._links(), heading + prose + self._links(), prose, line],
+            "header": [line, self._link(), f"<h1>{self._link()}</h1><p>{self._words(3, 8)}</p>"],
+            "advert": [line, prose, self._link(20), f"<p>Advertisement</p>{prose}"],
+            "notice": [f"We use cookies. {line} {self._link()}", prose, line],
             "form": [f"<form>{heading}{prose}<label>{self._words(1, 3)}</label><input></form>"],
-            "footer": [f"&copy; {self._sentence(2, 20)}", prose, self._links() + prose],
+            "footer": [f"&copy; {line}", line, prose, self._links() + prose],
             "byline": [f"{self._words(1, 4)} {self._link()}", self._words(2, 6)],
         }
         return self._random.choice(choices[part])

@@ -3,7 +3,8 @@
 Copies of a licence differ in case, layout, punctuation, list numbers, copyright lines and a few
 spellings. The canonical form drops all of that, so that a copy is found by an equi-join on its
 digest and a changed word is never overlooked. The entire text is looked up, and so is each
-paragraph and each line, which finds the notices within other documents.
+paragraph and each line, which finds the notices within other documents. A licence of several
+paragraphs is recognised only as an entire text.
 """
 
 from functools import reduce

@@ -5,6 +5,7 @@ it is main text. Such rows may be made by hand, or by `label_pages` from raw pag
 """
 
 from collections.abc import Iterator
+from itertools import compress
 from random import Random
 
 import pyarrow as pa
@@ -48,11 +49,8 @@ def label_pages(pages: DataFrame, max_pages: int = 400, layouts: int = 1_600) ->
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for html, seed in zip(batch["html"], batch["seed"]):
-                page, random = read_page(html.as_py()), Random(seed.as_py())
-                made = [(html.as_py(), Outline(page).marked_labels())]
-                if prose := [block.text for block in page.blocks if block.link_share < 0.5]:
-                    made += (set_in_layout(prose, random) for _ in range(per_page))
-                rows = [{"html": markup, "labels": labels} for markup, labels in made if labels]
+                made = _labelled_versions(html.as_py(), per_page, Random(seed.as_py()))
+                rows = [{"html": markup, "labels": labels} for markup, labels in made]
                 yield pa.RecordBatch.from_pylist(rows, _LABELLED)
 
     tasks = min(pages.sparkSession.sparkContext.defaultParallelism, max(sample.row_count, 1))
@@ -98,6 +96,15 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
     return pages.withColumn("text", extract(text_or_empty("html")))
 
 
+def _labelled_versions(html: str, layouts: int, random: Random) -> Iterator[tuple[str, list[bool]]]:
+    page = read_page(html)
+    if labels := Outline(page).marked_labels():
+        yield html, labels
+    is_prose = labels or [block.link_share < 0.5 for block in page.blocks]
+    if prose := [block.text for block in compress(page.blocks, is_prose)]:
+        yield from (set_in_layout(prose, random) for _ in range(layouts))
+
+
 def _chains(html: str, labels: list[bool]) -> Iterator[dict]:
     outline = Outline(read_page(html))
     columns = {"features": outline.features(), "steps": outline.steps(), "labels": labels}

@@ -77,10 +77,10 @@ def assign_sequences(pieces: DataFrame) -> DataFrame:
     sizes = drawn.groupBy("length", shard).count()
     firsts = sizes.select("length", shard, (F.sum("count").over(in_order) - F.col("count")).alias(first))
     place = F.row_number().over(Window.partitionBy("length", shard).orderBy(draw, "doc_id", "start"))
-    return (
-        drawn.join(firsts, ["length", shard])
-        .withColumns({"sequence_id": F.col(first) + place - 1, "offset": F.lit(0).cast("long")})
-        .drop(draw, shard, first)
+    return drawn.join(firsts, ["length", shard]).select(
+        *(f"`{name}`" for name in pieces.columns),
+        (F.col(first) + place - 1).alias("sequence_id"),
+        F.lit(0).cast("long").alias("offset"),
     )
 
 

@@ -64,7 +64,7 @@ RULES = (
     VotingRule("bare_word_share", usual=(0, 0.1), tolerable=(0, 0.3), least_words=25),
     VotingRule("word_length", usual=(3, 8), tolerable=(2, 12), least_words=25),
     VotingRule("echo_word_share", usual=(0, 0.1), tolerable=(0, 0.3)),
-    VotingRule("word_variety", usual=(0.9, 1), tolerable=(0.4, 1), least_words=25),
+    VotingRule("word_variety", usual=(0.7, 1), tolerable=(0.55, 1), least_words=10),
     VotingRule("repeat_word_share", usual=(0, 0.1), tolerable=(0, 0.2), least_words=10),
     VotingRule("duplicate_line_share", usual=(0, 0.2), tolerable=(0, 0.5)),
 )

@@ -20,6 +20,36 @@ from linkloom.llm.sentence_pieces import PieceCodec, decode_pieces, encode_piece
 from linkloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from linkloom.llm.training import is_held_out, training_labels
 
+# What `near_duplicate_classes` returns, stated for DuckDB without any of its filters.
+NEAR_DUPLICATE_CLASSES_SQL = r"""
+WITH RECURSIVE worded AS (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), shingles AS (
+    SELECT DISTINCT doc_id, unnest(list_transform(
+        range(1, greatest(len(words) - 1, 2)),
+        lambda place: concat_ws(' ', words[place], words[place + 1], words[place + 2]))) AS shingle
+    FROM worded WHERE len(words) > 0
+), sizes AS (
+    SELECT doc_id, count(shingle) AS n_shingles
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), shared AS (
+    SELECT a.doc_id AS one, b.doc_id AS other, count(*) AS common
+    FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS (
+    SELECT one, other
+    FROM shared JOIN sizes a ON a.doc_id = one JOIN sizes b ON b.doc_id = other
+    WHERE 100 * common >= 90 * (a.n_shingles + b.n_shingles - common)
+), reach(doc_id, reached) AS (
+    SELECT doc_id, doc_id FROM documents
+    UNION SELECT doc_id, other FROM reach JOIN links ON one = reached
+)
+SELECT doc_id, n_shingles, min(reached) AS component_id
+FROM sizes JOIN reach USING (doc_id) GROUP BY ALL
+"""
+
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, where personal data lies, with counts and a digest of the four base kinds."""

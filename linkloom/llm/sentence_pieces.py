@@ -47,7 +47,7 @@ class PieceCodec:
         self._normalizer = model.normalizer()
         self._by_word = model.keeps_words_apart()
         self._prefix = " " if model.adds_prefix else ""
-        self._dropped_prefix = MARKER if model.adds_prefix or model.squeezes_spaces else ""
+        self._squeezes_spaces = model.squeezes_spaces
         self._is_visible = np.array([piece.kind != CONTROL for piece in model.pieces])
         self._require_parity()
 
@@ -76,7 +76,7 @@ class PieceCodec:
             for run in bounded_runs(sizes, _DECODED_IDS_PER_CALL):
                 rows = [self._visible_ids(row.values) for row in lists[run]]
                 marked = tokenizer.decode_batch([ids or [] for ids in rows], False)
-                texts = [t.removeprefix(self._dropped_prefix).replace(MARKER, " ") for t in marked]
+                texts = list(map(self._unmarked, marked))
                 parts.append(pa.array(texts, pa.string(), mask=[ids is None for ids in rows]))
             return pa.chunked_array(parts, pa.string()).combine_chunks()
 
@@ -88,6 +88,13 @@ class PieceCodec:
         prefixed = pc.utf8_replace_slice(texts, 0, 0, self._prefix)
         return pc.if_else(pc.equal(texts, ""), texts, prefixed)
 
+    def _unmarked(self, text: str) -> str:
+        if self._squeezes_spaces:
+            text = text.lstrip(MARKER)
+        elif self._prefix:
+            text = text.removeprefix(MARKER)
+        return text.replace(MARKER, " ")
+
     def _visible_ids(self, row: pa.Array | None) -> list[int] | None:
         if row is None or row.null_count:
             return None

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from linkloom.llm.columns import bind, computed_once
 
 REPEAT_WINDOW = 5
+VARIETY_RUN = 25
 
 _BLANK = r"\x20\x09-\x0D"
 
@@ -16,7 +17,8 @@ _BLANK = r"\x20\x09-\x0D"
 def text_counts(text: Column) -> Column:
     """A struct of counts over a whole text, which must not be null. For `withColumn` or `select`.
 
-    - `n_words`, `n_distinct_words`, and `word_chars`, the code points in words.
+    - `n_words`, and `word_chars`, the code points in words.
+    - `n_fresh_words` are new within their run of 25 words, a variety that does not fall with length.
     - `n_echo_words` equal the word before them, and `n_bare_words` hold no letter.
     - `n_repeat_words` lie in a five-word window that occurs twice or more, its first time included.
     - `n_lines` hold a word, and `n_dup_lines` of them equal an earlier line.
@@ -39,7 +41,7 @@ def text_counts(text: Column) -> Column:
         bare_word = rf"(?<![^{_BLANK}])[^\p{{L}}{_BLANK}]++(?![^{_BLANK}])"
         figures = {
             "n_words": F.size(words),
-            "n_distinct_words": F.size(F.array_distinct(words)),
+            "n_fresh_words": _fresh_words(words),
             "word_chars": F.length(F.array_join(words, "")),
             "n_echo_words": F.size(F.filter(words, lambda word, i: word == F.get(words, i - 1))),
             "n_bare_words": F.regexp_count(text, F.lit(bare_word)),
@@ -64,13 +66,11 @@ def text_measures(counts: Column) -> dict[str, Column]:
     def ratio(part: str, whole: str) -> Column:
         return counts[part] / F.greatest(counts[whole], F.lit(1))
 
-    # The share of distinct words falls as prose gets longer, but their number stays above this.
-    least_vocabulary = F.pow(F.greatest(counts["n_words"], F.lit(1)), 0.7)
     return {
         "words": counts["n_words"].cast("double"),
         "word_length": ratio("word_chars", "n_words"),
         "words_per_line": ratio("n_words", "n_lines"),
-        "word_variety": F.least(counts["n_distinct_words"] / least_vocabulary, F.lit(1.0)),
+        "word_variety": ratio("n_fresh_words", "n_words"),
         "echo_word_share": ratio("n_echo_words", "n_words"),
         "bare_word_share": ratio("n_bare_words", "n_words"),
         "repeat_word_share": ratio("n_repeat_words", "n_words"),
@@ -84,6 +84,13 @@ def text_measures(counts: Column) -> dict[str, Column]:
     }
 
 
+def _fresh_words(words: Column) -> Column:
+    def add_run(so_far: Column, start: Column) -> Column:
+        return so_far + F.size(F.array_distinct(F.slice(words, start, VARIETY_RUN)))
+
+    return F.aggregate(F.sequence(F.lit(1), F.size(words) + 1, F.lit(VARIETY_RUN)), F.lit(0), add_run)
+
+
 def _windows(words: Column) -> Column:
     firsts = F.slice(words, 1, F.greatest(F.size(words) - (REPEAT_WINDOW - 1), F.lit(0)))
     return F.transform(firsts, lambda _, i: F.array_join(F.slice(words, i + 1, REPEAT_WINDOW), " "))
