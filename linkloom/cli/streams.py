@@ -8,11 +8,17 @@ from linkloom.cli.call import Call
 from linkloom.cli.options import CRAWL, REGISTRY, command, optional, required
 from linkloom.streaming.fixed_crawl import HourlyYieldStream, LinkStream
 from linkloom.streaming.resent_lines import FirstCopyStream
-from linkloom.streaming.runtime import read_inbox
+from linkloom.streaming.runtime import read_inbox, read_text_inbox
 from linkloom.streaming.two_feeds import PairingStream, PendingPagesStream
 
 _STREAM = [
-    *required("-s", "--inbox", help="folder in which Parquet files of extraction lines land"),
+    *required("-s", "--inbox", help="folder in which files of extraction lines land"),
+    *optional(
+        "--inbox-format",
+        choices=("parquet", "text"),
+        default="parquet",
+        help="text lies in folders such as kind=phone/delivered_on=2024-04-27/",
+    ),
     *required("-o", "--output", help="folder for the stream's tables and its saved progress"),
     *optional("--every", help='such as "5 minutes"; by default, work off what is there and end'),
 ]
@@ -23,43 +29,50 @@ _CRAWL_INBOX = required("-c", "--crawl-inbox", help="folder in which those of cr
 def follow_link(call: Call) -> dict:
     """Link extraction files against a fixed crawl as they land."""
     job = LinkStream(call.spark, call.options.output, call.options.every)
-    return _finish(job.start(_extraction_feed(call), call.records(), call.registry))
+    return _finish(job.start(_extraction_feed(call), call.records(), call.registry.snapshot()))
 
 
 @command(_STREAM, CRAWL, REGISTRY)
 def follow_yield(call: Call) -> dict:
     """Keep a live table of volume, malformed lines and link yield per kind and hour."""
     job = HourlyYieldStream(call.spark, call.options.output, call.options.every)
-    return _finish(job.start(_extraction_feed(call), call.records(), call.registry))
+    return _finish(job.start(_extraction_feed(call), call.records(), call.registry.snapshot()))
 
 
 @command(_STREAM)
 def follow_first_copies(call: Call) -> dict:
     """Pass on each extraction once, however often its line is delivered."""
     job = FirstCopyStream(call.spark, call.options.output, call.options.every)
-    return _finish(job.start(_extraction_feed(call)))
+    # A line that is sent again comes in a later file, whose time must not tell it apart.
+    return _finish(job.start(_extraction_feed(call, file_times=False)))
 
 
 @command(_STREAM, _CRAWL_INBOX, REGISTRY)
 def follow_pairs(call: Call) -> dict:
     """Pair extractions with the records fetched within three days of them, as both arrive."""
     job = PairingStream(call.spark, call.options.output, call.options.every)
-    return _finish(job.start(_extraction_feed(call), _crawl_feed(call), call.registry))
+    return _finish(job.start(_extraction_feed(call), _crawl_feed(call), call.registry.snapshot()))
 
 
 @command(_STREAM, _CRAWL_INBOX, REGISTRY)
 def follow_pending(call: Call) -> dict:
     """Keep a live list of the extracted pages that still wait for a usable record."""
     job = PendingPagesStream(call.spark, call.options.output, call.options.every)
-    return _finish(job.start(_extraction_feed(call), _crawl_feed(call), call.registry))
+    return _finish(job.start(_extraction_feed(call), _crawl_feed(call), call.registry.snapshot()))
 
 
-def _extraction_feed(call: Call) -> DataFrame:
-    return read_inbox(call.spark, call.options.inbox, EXTRACTION_LINES_SCHEMA)
+def _extraction_feed(call: Call, file_times: bool = True) -> DataFrame:
+    return _feed(call, call.options.inbox, EXTRACTION_LINES_SCHEMA, file_times)
 
 
 def _crawl_feed(call: Call) -> DataFrame:
-    return read_inbox(call.spark, call.options.crawl_inbox, CRAWL_LINES_SCHEMA)
+    return _feed(call, call.options.crawl_inbox, CRAWL_LINES_SCHEMA, file_times=True)
+
+
+def _feed(call: Call, folder: str, schema: str, file_times: bool) -> DataFrame:
+    if call.options.inbox_format == "text":
+        return read_text_inbox(call.spark, folder, schema, file_times=file_times)
+    return read_inbox(call.spark, folder, schema)
 
 
 def _finish(stream: StreamingQuery) -> dict:

@@ -14,7 +14,7 @@ class MissingInputError(LinkloomError, FileNotFoundError):
 
 
 class RegistryError(LinkloomError):
-    """The source registry is incomplete, too large or not one to one."""
+    """The source registry is incomplete or not one to one."""
 
 
 class MalformedInputError(LinkloomError):

@@ -1,5 +1,6 @@
 """JSON values of any type, held as a pair of plain strings: a type name and a text."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import Column
@@ -19,6 +20,25 @@ _FALSY_TEXTS = ("0", "false", "[]", "{}")
 
 _END_MARK = uuid4().hex
 
+# The variant parser refuses long numbers, names and strings, and deep nesting. No text of up to
+# this length has any of these.
+_SAFE_LENGTH = 1_000
+
+# Makes the other JSON reader as strict as the standard, and lifts all limits that it lets us.
+_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "fault",
+    **dict.fromkeys(("maxNestingDepth", "maxNumLen", "maxStringLen"), str(2**31 - 1)),
+}
+
+# These go through a text from match to match, so they always know whether they are in a string.
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_CHARACTER = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})'
+_LONG_NAME = rf'"{_CHARACTER}{{{_SAFE_LENGTH},}}+"(?=\s*:)'
+_UP_TO_LONG_NAME = rf'\G((?:[^"]++|(?!{_LONG_NAME}){_STRING})*+){_LONG_NAME}'
+_UP_TO_NUMBER = rf'\G((?:[^"0-9-]++|{_STRING})*+)([0-9-][0-9.eE+-]*+)'
+
 
 def parse_envelope(text: Column) -> Column:
     """Parse JSON text into a variant for `holds_valid_json` and the `member_` functions to read.
@@ -29,6 +49,37 @@ def parse_envelope(text: Column) -> Column:
     return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
 
 
+def reread_refused(envelope: Column, text: Column, parent: str, members: Sequence[str]) -> Column:
+    """Read a long text that gave no envelope again, as it may only be beyond the parser's limits.
+
+    This reading has none. It keeps just these `members` of the object named `parent`.
+    """
+    fields = ", ".join(f"`{name}`: VARIANT" for name in members)
+    schema = f"items ARRAY<STRUCT<`{parent}`: STRUCT<{fields}>, `{_END_MARK}`: INT>>, fault STRING"
+    ending = F.lit(f',{{"{_END_MARK}":1}}]}}')
+    wrapped = F.concat(F.lit('{"items":['), _with_short_names(text), ending)
+    is_doubtful = envelope.isNull() & (F.octet_length(text) > _SAFE_LENGTH)
+    return F.when(is_doubtful, F.from_json(wrapped, schema, _UNLIMITED))
+
+
+def envelope_of_reread(reread: Column, parent: str, members: Sequence[str]) -> Column:
+    """The envelope of what `reread_refused` found, or null if the text is indeed invalid."""
+    is_valid = reread["fault"].isNull() & F.get(reread["items"], 1)[_END_MARK].isNotNull()
+    found = F.get(reread["items"], 0)[parent]
+    # An absent member gets another name, as it would otherwise look like a JSON null.
+    names = (F.when(found[name].isNull(), f"no {name}").otherwise(name) for name in members)
+    by_name = F.map_from_arrays(F.array(*names), F.array(*(found[name] for name in members)))
+    document = F.to_variant_object(F.create_map(F.lit(parent), by_name))
+    return F.when(is_valid, F.to_variant_object(F.array(document, F.lit(_END_MARK).cast("variant"))))
+
+
+def written_numbers(text: Column, parent: str, members: Sequence[str]) -> Column:
+    """A struct of these members of `parent` in valid JSON, with each number as it is written."""
+    quoted = F.regexp_replace(_with_short_names(text), _UP_TO_NUMBER, '$1"$2"')
+    fields = ", ".join(f"`{name}`: STRING" for name in members)
+    return F.from_json(quoted, f"`{parent}` STRUCT<{fields}>", _UNLIMITED)[parent]
+
+
 def holds_valid_json(envelope: Column) -> Column:
     """Whether the parsed text was exactly one valid JSON value. Never null."""
     return F.try_variant_get(envelope, "$[1]", "string").eqNullSafe(_END_MARK)
@@ -52,11 +103,25 @@ def json_type(schema: Column) -> Column:
     return named.otherwise("number")
 
 
-def json_text(schema: Column, string: Column) -> Column:
-    """A `member_string` in which a whole number with an exponent is spelled out."""
-    spelled_out = (schema == "DOUBLE") & (string.try_cast("double") % 1 == 0)
-    plain = F.when(spelled_out, string.try_cast("decimal(38,0)").cast("string"))
-    return F.coalesce(plain, string)
+def is_rounded(schema: Column) -> Column:
+    """Whether a member was read as a double, as a number with an exponent or many digits is."""
+    return schema == "DOUBLE"
+
+
+def json_text(schema: Column, string: Column, written: Column) -> Column:
+    """A `member_string` in which a rounded whole number is spelled out from how it is `written`."""
+
+    def part(pattern: str) -> Column:
+        return F.regexp_extract(written, pattern, 1)
+
+    digits = F.regexp_replace(written, r"[eE].*|[-.]", "")
+    last_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.zeroifnull(part("[eE](.*)").try_cast("double"))
+    is_whole = exponent + last_zeros >= F.length(part(r"\.([0-9]*)"))
+    plain = F.when(last_zeros == F.length(digits), "0").when(
+        is_whole, written.try_cast("decimal(38,0)").cast("string")
+    )
+    return F.coalesce(F.when(is_rounded(schema), plain), string)
 
 
 def is_truthy(value_type: Column, text: Column) -> Column:
@@ -67,3 +132,8 @@ def is_truthy(value_type: Column, text: Column) -> Column:
 def json_string(text: Column) -> Column:
     """A text as a quoted and escaped JSON string."""
     return F.btrim(F.to_json(F.array(text)), F.lit("[]"))
+
+
+def _with_short_names(text: Column) -> Column:
+    """The limit on names cannot be lifted, so long ones are emptied. No wanted member has one."""
+    return F.regexp_replace(text, _UP_TO_LONG_NAME, '$1""')

@@ -34,10 +34,10 @@ def train_and_score(extractions: DataFrame, records: DataFrame, folder: str) ->
     examples = lookup_join(described, ads.where(trainable), ["ad_id"]).select(
         "tokens", "label", (1 / F.col("record_count")).alias("weight")
     )
-    _train(examples, ads.metrics["trainable"], folder)
+    fit = _train(examples, ads.metrics["trainable"], folder)
     scored = materialize(ads.rows.join(score(described, folder), "ad_id").drop("record_count"))
     quality = training.ranking_quality(scored, "label")
-    training.report_quality(scored.sparkSession, folder, quality)
+    training.report_quality(scored.sparkSession, folder, fit | quality)
     return scored
 
 
@@ -76,7 +76,7 @@ def ad_labels(extractions: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame, ad_count: int, folder: str) -> None:
+def _train(examples: DataFrame, ad_count: int, folder: str) -> dict:
     # One blank example per class keeps the model finite when a class, or all data, is missing.
     prior = local_frame(
         examples.sparkSession,
@@ -87,4 +87,4 @@ def _train(examples: DataFrame, ad_count: int, folder: str) -> None:
     classifier = LogisticRegression(
         weightCol="weight", regParam=_SHRINKAGE / (ad_count + 2), **training.SOLVER
     )
-    training.fit_and_save(Pipeline(stages=[hashing, classifier]), examples.union(prior), folder)
+    return training.fit_and_save(Pipeline(stages=[hashing, classifier]), examples.union(prior), folder)

@@ -38,10 +38,10 @@ def train_and_predict(extractions: DataFrame, records: DataFrame, folder: str) -
     examples = lookup_join(described, ads.where(trainable), ["ad_id"]).select(
         "tokens", F.log("hourly").alias("label"), (1 / F.col("record_count")).alias("weight")
     )
-    _train(examples, ads.metrics["trainable"], folder)
+    fit = _train(examples, ads.metrics["trainable"], folder)
     predictions = predict(described, folder)
     predicted = materialize(ads.rows.join(predictions, "ad_id").drop("record_count"))
-    training.report_quality(predicted.sparkSession, folder, _quality(predicted))
+    training.report_quality(predicted.sparkSession, folder, fit | _quality(predicted))
     return predicted
 
 
@@ -89,7 +89,7 @@ def ad_rates(extractions: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame, ad_count: int, folder: str) -> None:
+def _train(examples: DataFrame, ad_count: int, folder: str) -> dict:
     if not ad_count:
         # With nothing to learn from, the model predicts a rate of 1 for every ad.
         schema = "tokens ARRAY<STRING>, label DOUBLE, weight DOUBLE"
@@ -98,7 +98,7 @@ def _train(examples: DataFrame, ad_count: int, folder: str) -> None:
     regression = LinearRegression(
         weightCol="weight", regParam=_SHRINKAGE / (ad_count + 1), **training.SOLVER
     )
-    training.fit_and_save(Pipeline(stages=[hashing, regression]), examples, folder)
+    return training.fit_and_save(Pipeline(stages=[hashing, regression]), examples, folder)
 
 
 def _quality(predicted: DataFrame) -> dict:

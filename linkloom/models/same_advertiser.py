@@ -54,10 +54,10 @@ def train_and_score(
     )
     label = F.col("same_advertiser").cast("double").alias("label")
     examples = described.rows.where(trainable).select(label, *FEATURES)
-    _train(examples, described.metrics["trainable"], folder)
+    fit = _train(examples, described.metrics["trainable"], folder)
     scored = score(described.rows, folder)["review_id", "same_advertiser", "held_out", "score"]
     quality = training.ranking_quality(scored, "same_advertiser")
-    training.report_quality(scored.sparkSession, folder, quality)
+    training.report_quality(scored.sparkSession, folder, fit | quality)
     return scored
 
 
@@ -152,10 +152,10 @@ def _feature_expressions() -> list[str]:
     return [f"zeroifnull(double({value})) AS {name}" for name, value in zip(FEATURES, measures)]
 
 
-def _train(examples: DataFrame, pair_count: int, folder: str) -> None:
+def _train(examples: DataFrame, pair_count: int, folder: str) -> dict:
     # One blank example per class keeps the model finite when a class, or all data, is missing.
     blanks = [(label, *[0.0] * len(FEATURES)) for label in (0.0, 1.0)]
     prior = local_frame(examples.sparkSession, blanks, examples.schema.toDDL())
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     classifier = LogisticRegression(regParam=_SHRINKAGE / (pair_count + 2), **training.SOLVER)
-    training.fit_and_save(Pipeline(stages=[assembler, classifier]), examples.union(prior), folder)
+    return training.fit_and_save(Pipeline(stages=[assembler, classifier]), examples.union(prior), folder)

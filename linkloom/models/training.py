@@ -13,8 +13,8 @@ from linkloom.sources.files import Location
 
 log = logging.getLogger(__name__)
 
-# Each step of the solver is a pass over all examples, and held-out quality has settled by then.
-SOLVER = {"maxIter": 20, "tol": 1e-4, "standardization": False}
+# The tolerance ends a fit. The number of steps only guards against one that never settles.
+SOLVER = {"maxIter": 10_000, "tol": 1e-4, "standardization": False}
 
 
 def is_held_out_ad() -> Column:
@@ -39,9 +39,12 @@ def chance() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def fit_and_save(pipeline: Pipeline, examples: DataFrame, folder: str) -> None:
-    """Train a pipeline and save it in a new model folder."""
-    pipeline.fit(examples).save(f"{folder}/pipeline")
+def fit_and_save(pipeline: Pipeline, examples: DataFrame, folder: str) -> dict:
+    """Train a pipeline and save it in a new model folder. Returns how the solver ended."""
+    model = pipeline.fit(examples)
+    model.save(f"{folder}/pipeline")
+    steps = model.stages[-1].summary.totalIterations
+    return {"solver_steps": steps, "converged": steps < SOLVER["maxIter"]}
 
 
 def load_model(folder: str) -> PipelineModel:

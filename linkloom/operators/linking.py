@@ -7,7 +7,7 @@ lane if it has an ad id. All others are in the `fail` lane, which is kept for la
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.functions.keys import JOIN_KEY, KEY, lenient_key
@@ -65,7 +65,7 @@ def newest_records(records: DataFrame) -> DataFrame:
 def link_newest(extractions: DataFrame, records: DataFrame) -> DataFrame:
     """One row per extraction, with the newest matching record that has an ad id."""
     newest = newest_records(records.where(HAS_AD))
-    return balanced_join(extractions, newest, JOIN_KEY, "left").fillna(0, ["candidates"])
+    return lookup_join(extractions, newest, JOIN_KEY, "left").fillna(0, ["candidates"])
 
 
 def key_ads(records: DataFrame) -> DataFrame:

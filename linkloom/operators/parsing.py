@@ -7,6 +7,7 @@ the first fault found. `well_formed` and `rejects` then pick either side.
 
 from collections.abc import Sequence
 from functools import cache, reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -158,7 +159,8 @@ def _crawl_steps(page_members: tuple[str, ...]) -> _Steps:
         read[schema] = json_values.member_schema(envelope, f"_source.{name}")
         read[string] = json_values.member_string(envelope, f"_source.{name}")
         decoded[f"_{name}_type"] = json_values.json_type(F.col(schema))
-        decoded[f"_{name}_text"] = json_values.json_text(F.col(schema), F.col(string))
+        written = F.col("_written")[name]
+        decoded[f"_{name}_text"] = json_values.json_text(F.col(schema), F.col(string), written)
         types[name], texts[name] = F.col(f"_{name}_type"), F.col(f"_{name}_text")
 
     parsed = {
@@ -172,10 +174,18 @@ def _crawl_steps(page_members: tuple[str, ...]) -> _Steps:
         parsed[f"{column}_type"] = F.when(truthy, types[name])
     for name in page_members:
         parsed[name] = json_values.member_string(envelope, f"_source.{name}")
+
+    # The two further readings are done only for the rare lines that need them.
+    text, wanted = F.get("_fields", 1), ("_source", (*_LINK_MEMBERS, *page_members))
+    recovered = json_values.envelope_of_reread(F.col("_reread"), *wanted)
+    rounded = reduce(or_, (json_values.is_rounded(F.col(f"_{m}_schema")) for m in _LINK_MEMBERS))
     return [
         {"_fields": F.split(_line(), "\t")},
-        {"_envelope": json_values.parse_envelope(F.get("_fields", 1))},
+        {"_envelope": json_values.parse_envelope(text)},
+        {"_reread": json_values.reread_refused(envelope, text, *wanted)},
+        {"_envelope": F.coalesce(envelope, recovered)},
         read,
+        {"_written": F.when(rounded, json_values.written_numbers(text, "_source", _LINK_MEMBERS))},
         decoded,
         parsed,
     ]

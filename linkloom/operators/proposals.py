@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.sources.registry import SourceRegistry
+from linkloom.sources.scratch import materialize
 
 _COMPLETE = "source_id IS NOT NULL AND coalesce(source_name, '') != ''"
 
@@ -31,8 +32,8 @@ def judge_proposals(proposals: DataFrame, registry: SourceRegistry) -> DataFrame
     return (
         distinct.join(id_claims, "source_id", "left")
         .join(name_claims, "source_name", "left")
-        .join(F.broadcast(name_of_id), "source_id", "left")
-        .join(F.broadcast(id_of_name), "source_name", "left")
+        .join(name_of_id, "source_id", "left")
+        .join(id_of_name, "source_name", "left")
         .select("source_id", "source_name", "times", verdict.alias("verdict"))
     )
 
@@ -40,4 +41,5 @@ def judge_proposals(proposals: DataFrame, registry: SourceRegistry) -> DataFrame
 def extend_registry(registry: SourceRegistry, proposals: DataFrame) -> SourceRegistry:
     """The registry plus the accepted proposals."""
     accepted = judge_proposals(proposals, registry).where("verdict = 'accepted'")
-    return SourceRegistry(registry.entries.union(accepted.select("source_id", "source_name")))
+    entries = registry.entries.union(accepted.select("source_id", "source_name"))
+    return SourceRegistry(materialize(entries))

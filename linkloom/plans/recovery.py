@@ -71,13 +71,11 @@ class BackfillableLinks(VersionedTable):
         """
         unknown = self.read().where("source_status = 'unknown'")
         with scratch_scope(unknown.sparkSession):
-            registered = unknown.join(F.broadcast(registry.entries), "source_name", "left_semi")
+            registered = unknown.join(registry.entries, "source_name", "left_semi")
             newly_known = store(registered.select("source_name").distinct())
             if newly_known.row_count:
-                # These names are part of the registry, so they are no more than it.
-                names = F.broadcast(newly_known.rows)
-                theirs = extractions.join(names, "source_name", "left_semi")
-                others = unknown.join(names, "source_name", "left_anti")
+                theirs = extractions.join(newly_known.rows, "source_name", "left_semi")
+                others = unknown.join(newly_known.rows, "source_name", "left_anti")
                 rows = self._linked(theirs, records, registry).unionByName(others)
                 self.replace(rows, lambda part: part["source_status"] == "unknown")
         log.info("backfilled %d newly known sources", newly_known.row_count)

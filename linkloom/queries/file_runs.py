@@ -10,8 +10,9 @@ from linkloom.operators.values import with_document_columns
 from linkloom.plans.all_kinds import Feed, link_feeds
 from linkloom.plans.link_job import LinkOutputs, link_files
 from linkloom.sources.files import Location
-from linkloom.sources.lines import write_lines, write_pairs
+from linkloom.sources.lines import write_lines
 from linkloom.sources.scratch import run_folder, scratch_path, scratch_scope
+from linkloom.sources.sequence_files import write_pairs
 
 
 def link_phones_to_sequence_files(spark: SparkSession, archive_dir: str) -> DataFrame:

@@ -33,7 +33,7 @@ def unlinked_pages(
     quoted = with_lenient_keys(keyed).where("coerced").select(*KEY, "coerced").distinct()
     # Narrowed to the registry, so that it is no larger than the registry.
     crawled_sources = (
-        keyed.join(F.broadcast(registry.keys()), "source_key", "left_semi")
+        keyed.join(registry.keys(), "source_key", "left_semi")
         .select("source_key", F.lit(True).alias("source_crawled"))
         .distinct()
     )
@@ -49,7 +49,7 @@ def unlinked_pages(
         .where("linked = 0")
         .join(quoted, KEY, "left")
         .transform(registry.with_names)
-        .join(F.broadcast(crawled_sources), "source_key", "left")
+        .join(crawled_sources, "source_key", "left")
         .select(
             "source_name",
             key_text(F.col("crawl_key")).alias("crawl_id"),

@@ -35,7 +35,7 @@ def unknown_names(
     )
     match = F.when(F.col("distance") >= 0, F.struct("distance", "source_id", "suggestion"))
     return (
-        names.join(F.broadcast(candidates), "length", "left")
+        names.join(candidates, "length", "left")
         .withColumn("distance", F.levenshtein("folded", "folded_suggestion", max_distance))
         .groupBy("source_name", "extractions", "page_count")
         .agg(F.min(match).alias("best"))

@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.functions.documents import VALUE_PREFIX, document, row_key
 from linkloom.sources.files import Location
-from linkloom.sources.lines import read_lines, read_pairs, write_lines, write_pairs
+from linkloom.sources.lines import read_lines, write_lines
 from linkloom.sources.local import local_frame
 from linkloom.sources.scratch import scratch_path
+from linkloom.sources.sequence_files import read_pairs, write_pairs
 from linkloom.sources.tables import write_table
 
 log = logging.getLogger(__name__)

@@ -1,7 +1,4 @@
-"""Raw lines in text files or Parquet tables, and text pairs in Hadoop sequence files.
-
-Spark has no DataFrame source for sequence files, so these alone pass through an RDD.
-"""
+"""Raw lines in text files, sequence files or Parquet tables."""
 
 from collections.abc import Sequence
 
@@ -10,23 +7,13 @@ from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
 from linkloom.sources.files import require_inputs
+from linkloom.sources.sequence_files import read_pairs
 
 INPUT_FORMATS = ("text", "sequence", "parquet")
 
 # What the folders of text files may say about their lines, as in `kind=phone/`.
 _FOLDER_COLUMNS = ("kind", "delivered_on")
 
-_TEXT = "org.apache.hadoop.io.Text"
-_SEQUENCE_OUTPUT = "org.apache.hadoop.mapreduce.lib.output.SequenceFileOutputFormat"
-
-# Hadoop's default codec, zlib, over blocks of pairs: a single short document hardly compresses.
-_COMPRESSION = {
-    "mapreduce.output.fileoutputformat.compress": "true",
-    "mapreduce.output.fileoutputformat.compress.type": "BLOCK",
-}
-
-_PAIRS_PER_BATCH = 256
-
 Paths = str | Sequence[str]
 
 
@@ -61,18 +48,5 @@ def pairs_as_lines(pairs: DataFrame, key: str, value: str) -> DataFrame:
     return filled.withColumn("line", F.concat_ws("\t", key, value)).drop(key, value)
 
 
-def read_pairs(spark: SparkSession, paths: Paths) -> DataFrame:
-    """Read sequence files of text pairs into `key` and `value`."""
-    pairs = spark.sparkContext.sequenceFile(",".join(_as_list(paths)), batchSize=_PAIRS_PER_BATCH)
-    return spark.createDataFrame(pairs, "key STRING, value STRING", verifySchema=False)
-
-
-def write_pairs(pairs: DataFrame, folder: str, compressed: bool = False) -> None:
-    """Write a frame of two text columns as sequence files. Null is written as empty."""
-    pairs.fillna("").rdd.map(tuple).saveAsNewAPIHadoopFile(
-        folder, _SEQUENCE_OUTPUT, _TEXT, _TEXT, conf=_COMPRESSION if compressed else None
-    )
-
-
 def _as_list(paths: Paths) -> list[str]:
     return [paths] if isinstance(paths, str) else list(paths)

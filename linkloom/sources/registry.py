@@ -6,14 +6,10 @@ from pyspark.sql import functions as F
 from linkloom.errors import RegistryError
 from linkloom.functions.keys import UNKNOWN_NAME_PREFIX, integer_key, key_text, text_key
 from linkloom.sources.files import require_inputs
-from linkloom.sources.local import local_frame
+from linkloom.sources.scratch import materialize
 
 REGISTRY_SCHEMA = "source_id BIGINT, source_name STRING"
 
-# The registry is a hand-kept list. These bounds are what makes it safe to broadcast.
-MAX_SOURCES = 20_000
-MAX_NAME_BYTES = 1_000
-
 
 def read_registry_entries(spark: SparkSession, path: str) -> DataFrame:
     """Read id and name pairs from Parquet, or from a `.csv` file with a header line."""
@@ -25,15 +21,14 @@ def read_registry_entries(spark: SparkSession, path: str) -> DataFrame:
 
 
 class SourceRegistry:
-    """Id and name pairs that are checked to be complete, one to one and few."""
+    """Id and name pairs that are checked to be complete and one to one.
+
+    They may be any number. Spark broadcasts them as long as they are small enough.
+    """
 
     def __init__(self, entries: DataFrame):
-        pairs = entries.select("source_id", "source_name").take(MAX_SOURCES + 1)
-        if len(pairs) > MAX_SOURCES:
-            raise RegistryError(f"the registry has more than {MAX_SOURCES} entries")
-        pairs = set(map(tuple, pairs))
-        _require_sound(pairs)
-        self.entries = local_frame(entries.sparkSession, sorted(pairs), REGISTRY_SCHEMA)
+        pairs = entries.selectExpr("bigint(source_id) AS source_id", "source_name")
+        self.entries = pairs.distinct() if _check_for_repeats(pairs) else pairs
         source_key = integer_key(F.col("source_id").cast("string"))
         self._keyed = self.entries.withColumn("source_key", source_key)
 
@@ -42,10 +37,14 @@ class SourceRegistry:
         """Read and check a registry file."""
         return cls(read_registry_entries(spark, path))
 
+    def snapshot(self) -> "SourceRegistry":
+        """A stored copy, which a long job can rely on whatever happens to the registry's file."""
+        return SourceRegistry(materialize(self.entries))
+
     def resolve(self, rows: DataFrame) -> DataFrame:
         """Add `source_id`, null for an unknown `source_name`, and `source_key`, never null."""
         unknown = text_key(F.concat(F.lit(UNKNOWN_NAME_PREFIX), "source_name"))
-        with_ids = rows.join(F.broadcast(self._keyed), "source_name", "left")
+        with_ids = rows.join(self._keyed, "source_name", "left")
         return with_ids.withColumn("source_key", F.coalesce("source_key", unknown))
 
     def keys(self) -> DataFrame:
@@ -55,19 +54,23 @@ class SourceRegistry:
     def with_names(self, rows: DataFrame) -> DataFrame:
         """Add the `source_name` that `resolve` made a row's `source_key` from."""
         unknown = F.substr(key_text(F.col("source_key")), F.lit(len(UNKNOWN_NAME_PREFIX) + 1))
-        named = rows.join(F.broadcast(self.keys()), "source_key", "left")
+        named = rows.join(self.keys(), "source_key", "left")
         return named.withColumn("source_name", F.coalesce("source_name", unknown))
 
 
-def _require_sound(pairs: set[tuple]) -> None:
-    if any(source_id is None or not name for source_id, name in pairs):
+def _check_for_repeats(entries: DataFrame) -> bool:
+    """Whether an entry stands twice, which is harmless. Any other fault is refused."""
+    rows, incomplete, pairs, ids, names = entries.selectExpr(
+        "count(*)",
+        "count_if(source_id IS NULL OR coalesce(source_name, '') = '')",
+        "count(DISTINCT source_id, source_name)",
+        "count(DISTINCT source_id)",
+        "count(DISTINCT source_name)",
+    ).first()
+    if incomplete:
         raise RegistryError("the registry has an entry without an id or a name")
-    if any(len(name.encode()) > MAX_NAME_BYTES for _, name in pairs):
-        raise RegistryError(f"the registry has a name of more than {MAX_NAME_BYTES} bytes")
-    ids = {source_id for source_id, _ in pairs}
-    names = {name for _, name in pairs}
-    if not len(pairs) == len(ids) == len(names):
+    if not pairs == ids == names:
         raise RegistryError(
-            f"the registry is not one to one: {len(pairs)} pairs"
-            f" of {len(ids)} ids and {len(names)} names"
+            f"the registry is not one to one: {pairs} pairs of {ids} ids and {names} names"
         )
+    return rows > pairs

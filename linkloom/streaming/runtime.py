@@ -2,8 +2,10 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructField, StructType, TimestampType
 
 from linkloom.session import filled_in
 from linkloom.sources.merged import MergedTable
@@ -32,6 +34,33 @@ def read_inbox(
     return reader.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes).parquet(folder)
 
 
+def read_text_inbox(
+    spark: SparkSession,
+    folder: str,
+    schema: str,
+    batch_bytes: int = _BATCH_BYTES,
+    file_times: bool = True,
+) -> DataFrame:
+    """As `read_inbox`, for the text files that suppliers deliver.
+
+    Folders such as `kind=phone/delivered_on=2024-04-27/` give the columns of these names. A line
+    holds no time, so it takes that at which its file was written, or none without `file_times`.
+    """
+
+    def column(field: StructField) -> Column:
+        if field.name == "line":
+            value = F.col("value")
+        elif isinstance(field.dataType, TimestampType):
+            value = F.col("_metadata.file_modification_time") if file_times else F.lit(None)
+        else:
+            named = F.regexp_extract("_metadata.file_path", f".*/{field.name}=([^/]*)/", 1)
+            value = F.nullif(named, F.lit(""))
+        return value.try_cast(field.dataType).alias(field.name)
+
+    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=batch_bytes)
+    return reader.text(folder).select(*map(column, StructType.fromDDL(schema)))
+
+
 def each_batch(stream: DataFrame, handle: Callable[[DataFrame, str], None]) -> DataStreamWriter:
     """A writer that calls `handle` with each batch and a load name.
 

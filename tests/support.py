@@ -6,25 +6,20 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 
 from linkloom.archive import CRAWL_LINES_SCHEMA, EXTRACTION_LINES_SCHEMA, TABLE_SCHEMAS
-from linkloom.graph.components import REMAINDER_SETTING
-from linkloom.operators.balance import ROWS_PER_CELL_SETTING
 from linkloom.operators.parsing import parse_crawl_lines, parse_extraction_lines, well_formed
 from linkloom.sources.local import local_frame
-from linkloom.sources.merged import SMALL_TABLE_SETTING
 
-# Makes small inputs take the paths of large ones: shuffled joins, split keys, contraction.
+# Makes small inputs take the paths of large ones: shuffled joins over many partitions.
 LARGE_DATA_PATHS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    ROWS_PER_CELL_SETTING: "20",
-    REMAINDER_SETTING: "10",
-    SMALL_TABLE_SETTING: "0",
 }
 
 _ARROW_TYPES = {
@@ -155,3 +150,18 @@ def session_settings(spark, settings):
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def finished_stages(spark):
+    """Gives a list that, after the block, holds Spark's record of each stage that the block ran."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setJobGroup(group, "watched by a test")
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})

@@ -9,20 +9,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from linkloom.errors import SettingsError
-from linkloom.operators.balance import (
-    ROWS_PER_CELL_SETTING,
-    balanced_join,
-    fits_broadcast,
-    sample_before,
-    spread,
-    with_keys_of,
-)
+from linkloom.operators.balance import SplitSide, balanced_join, lookup_join, spread
 from linkloom.operators.ordering import exact_median, running_max, running_sum
 from linkloom.sources.scratch import store
 from tests.brute_force import grouped
 from tests.support import bag, frame, plan_of, session_settings
 
-THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
+# Spark's own limits for skew, scaled down to the size of the rows here.
+SMALL_SKEW = {
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
 
 
 def largest_share(rows):
@@ -38,7 +35,7 @@ def keyed(spark, name, rows, hot_rows):
 
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_split_join_equals_a_nested_loop(spark, large_data_paths, how):
-    sizes = {"left": (90, 2), "right": (2, 90), "both": (30, 30), "miss": (70, 0), None: (50, 50)}
+    sizes = {"left": (90, 2), "right": (2, 90), "both": (40, 40), "miss": (70, 0), None: (50, 50)}
     sizes |= {"unused": (0, 60), "plain": (1, 1), "plain miss": (1, 0)}
     left = [(key, n % 7) for key, (count, _) in sizes.items() for n in range(count)]
     right = [(key, n % 5) for key, (_, count) in sizes.items() for n in range(count)]
@@ -50,81 +47,47 @@ def test_a_split_join_equals_a_nested_loop(spark, large_data_paths, how):
     assert bag(balanced_join(*sides, ["key"], how), "key", "a", "b") == expected
 
 
-@pytest.mark.parametrize("hot_left, hot_right", [(20_000, 1), (1, 30_000), (400, 400)])
+@pytest.mark.parametrize("hot_left, hot_right", [(1, 30_000), (400, 400)])
 def test_a_heavy_key_is_spread_over_the_tasks(spark, large_data_paths, hot_left, hot_right):
     left = keyed(spark, "a", 40_000, hot_left).repartition(16)
     right = keyed(spark, "b", 40_000, hot_right).repartition(16)
     assert largest_share(left.join(right, "key", "left")) > 0.5
-    with session_settings(spark, {ROWS_PER_CELL_SETTING: "500"}):
-        assert largest_share(balanced_join(left, right, ["key"], "left")) < 0.3
+    assert largest_share(balanced_join(left, right, ["key"], "left")) < 0.3
 
 
-def test_a_sample_drawn_before_the_work_finds_the_heavy_key(spark, large_data_paths):
-    def parse(lines):
-        return lines.selectExpr("bigint(line) AS key")
+@pytest.mark.parametrize("join", [balanced_join, lookup_join])
+def test_a_key_that_is_heavy_on_the_left_is_spread_by_spark(spark, large_data_paths, join):
+    left = keyed(spark, "a", 40_000, 20_000).withColumn("a", F.uuid())
+    right = keyed(spark, "b", 40_000, 1).groupBy("key").count()
+    with session_settings(spark, SMALL_SKEW):
+        joined = join(left, right, ["key"], "left").withColumn("task", F.spark_partition_id())
+        sizes = Counter(joined.toArrow()["task"].to_pylist())
+    assert max(sizes.values()) / sizes.total() < 0.3
 
-    lines = keyed(spark, "a", 40_000, 20_000).selectExpr("string(key) AS line").repartition(16)
-    right, sampler = keyed(spark, "b", 40_000, 1), sample_before(parse, lines)
-    with session_settings(spark, {ROWS_PER_CELL_SETTING: "500"}):
-        assert largest_share(balanced_join(parse(lines), right, ["key"], sample_left=sampler)) < 0.3
 
+def test_a_key_that_is_heavy_only_by_its_product_is_spread_at_default_settings(spark):
+    left, right = keyed(spark, "a", 240_000, 40_000), keyed(spark, "b", 200_000, 150)
+    joined = balanced_join(left.withColumn("a", F.uuid()), right, ["key"], "left")
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.sum(F.length("a")).alias("size"))
+    sizes = [row.size for row in tasks.collect()]
+    assert max(sizes) / sum(sizes) < 0.3
 
-@pytest.mark.parametrize("pretended_rows", [0, 5_000])
-def test_a_misleading_sample_changes_no_row(spark, pretended_rows):
-    def sampler(_share):
-        return spark.range(pretended_rows).selectExpr("id % 3 * 750 AS key")
 
-    left, right = keyed(spark, "a", 2_000, 30), keyed(spark, "b", 1_000, 100)
-    with session_settings(spark, {THRESHOLD: "1k", ROWS_PER_CELL_SETTING: "20"}):
-        joined = balanced_join(left, right, ["key"], "left", sample_left=sampler)
-        assert bag(joined) == bag(left.join(right, "key", "left"))
-
-
-@pytest.mark.parametrize("hot_right, method", [(1, "ShuffledHashJoin"), (4_000, "SortMergeJoin")])
-def test_a_side_is_hashed_only_if_its_fullest_partition_is_small(spark, hot_right, method):
-    right = keyed(spark, "b", 12_000, hot_right).withColumn("text", F.lit("x" * 4_000))
-    with session_settings(spark, {THRESHOLD: "-1", ROWS_PER_CELL_SETTING: "500"}):
-        assert method in plan_of(balanced_join(keyed(spark, "a", 12_000, 1), right, ["key"]))
-
-
-def test_size_is_measured_before_compression(spark):
-    copies = store(spark.range(1000).select(F.lit("x" * 2000).alias("text")))
-    assert copies.row_count == 1000
-    for threshold, fits in {"1m": False, "2MB": True, "2008000": True, "-1": False}.items():
-        with session_settings(spark, {THRESHOLD: threshold}):
-            assert fits_broadcast(copies) == fits
-
-
-def test_leaving_out_a_column_lowers_the_size(spark):
-    stored = store(spark.range(100).withColumn("text", F.lit("x" * 92)))
-    assert (stored.size, stored.select("id").size) == (10_800, 800)
-    assert stored.rename(text="body").select("body").size == 10_000
-
-
-@pytest.mark.parametrize("threshold, most_rows", [("1m", 120), ("160", 10_000)])
-def test_a_key_filter_loses_no_wanted_row_even_when_it_is_full(spark, threshold, most_rows):
-    rows = spark.range(10_000).selectExpr("string(id) AS key", "id % 2 AS half")
-    wanted = rows.where("key % 100 = 0")
-    with session_settings(spark, {THRESHOLD: threshold}):
-        passed = bag(with_keys_of(rows, wanted, ["key", "half"]))
-    assert bag(wanted) <= passed
-    assert passed.total() <= most_rows
-
-
-def test_keys_of_different_types_are_not_filtered(spark):
-    rows = spark.range(3)
-    assert with_keys_of(rows, rows.selectExpr("int(id) AS id"), ["id"]).count() == 3
-
-
-@pytest.mark.parametrize("hot_right", [0, 3_000])
-def test_a_small_left_side_spares_the_right_its_shuffle(spark, hot_right):
+@pytest.mark.parametrize("hot_right", [1, 3_000])
+def test_narrowing_to_a_small_left_side_loses_no_row(spark, hot_right):
     left = frame(spark, "key BIGINT, a INT", (0, 1), (9_999, 2), (9_999, 3), (-1, 4), (None, 5))
-    right = keyed(spark, "b", 10_000, hot_right)
-    with session_settings(spark, {THRESHOLD: "10k"}):
-        joined = balanced_join(left, right, ["key"], "left")
-        assert bag(joined) == bag(left.join(right, "key", "left"))
-        joined_with = spark.read.parquet(*joined.inputFiles())
-    assert joined_with.count() < hot_right + 20
+    left, right = store(left).rows, keyed(spark, "b", 10_000, hot_right)
+    narrowed = SplitSide.of(right, ["key"]).narrowed_to(left)
+    assert bag(narrowed.join_to(left, "left")) == bag(left.join(right, "key", "left"))
+    assert "BroadcastHashJoin LeftSemi" in plan_of(narrowed.rows)
+    assert narrowed.rows.count() == hot_right + 1
+
+
+def test_a_further_condition_is_tested_in_the_join(spark):
+    left = frame(spark, "key BIGINT, a INT", (0, 2), (1, 99), (2, 5))
+    right = spark.range(101).selectExpr("id DIV 100 AS key", "id % 100 AS b")
+    joined = SplitSide.of(right, ["key"]).join_to(left, "left", F.expr("b < a"))
+    assert bag(joined) == Counter([(0, 2, 0), (0, 2, 1), (1, 99, 0), (2, 5, None)])
 
 
 def test_other_join_types_are_refused(spark):

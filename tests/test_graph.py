@@ -6,11 +6,12 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from linkloom.graph.components import REMAINDER_SETTING, components, named_groups
+from linkloom.graph.components import components, named_groups
 from linkloom.graph.reach import nearest_starts
 from linkloom.queries.groups import advertiser_communities
 from tests import brute_force
 from tests.support import (
+    LARGE_DATA_PATHS,
     bag,
     crawl_line,
     crawl_row,
@@ -33,10 +34,10 @@ def mixed_graph():
     return chain + star + clumps + alone
 
 
-@pytest.mark.parametrize("remainder", [0, 150, 100_000])
-def test_components_equal_those_by_brute_force(spark, remainder):
+@pytest.mark.parametrize("settings", [{}, LARGE_DATA_PATHS])
+def test_components_equal_those_by_brute_force(spark, settings):
     memberships = mixed_graph()
-    with session_settings(spark, {REMAINDER_SETTING: str(remainder)}):
+    with session_settings(spark, settings):
         labelled = components(frame(spark, MEMBERSHIPS, *memberships))
     groups = named_groups(labelled, group_size=F.count("*"))
     assert bag(groups, "node", "group_id", "group_size") == Counter(

@@ -12,7 +12,7 @@ from linkloom.errors import MalformedInputError, RegistryError, SettingsError
 from linkloom.plans.all_kinds import Feed, KindReport, link_feeds
 from linkloom.plans.link_job import link_files
 from linkloom.sources.lanes import LANE_FORMATS, read_lanes
-from linkloom.sources.lines import write_pairs
+from linkloom.sources.sequence_files import write_pairs
 from tests.support import bag, crawl_line, frame
 
 AWKWARD_URL = 'a\tb\r\nc\\t\\\\"é" '

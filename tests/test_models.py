@@ -5,6 +5,7 @@ import json
 import math
 import statistics
 from pathlib import Path
+from unittest.mock import ANY
 
 import pytest
 
@@ -66,6 +67,7 @@ def test_the_flag_model_ranks_held_out_ads_and_reports_how_well(spark, run, medi
     assert area >= 0.78
     reports = Path(spark.conf.get("spark.checkpoint.dir")).glob("flag-model-*/quality.json")
     expected = {"held_out_rows": len(rated), "area_under_roc": pytest.approx(area, abs=0.005)}
+    expected |= {"converged": True, "solver_steps": ANY}
     assert expected in [json.loads(report.read_text()) for report in reports]
 
 

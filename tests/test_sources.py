@@ -1,5 +1,6 @@
 """The registry, scratch space and versioned tables."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -7,26 +8,28 @@ from urllib.parse import urlparse
 import pytest
 
 from linkloom.errors import PublishConflictError, RegistryError, SettingsError
-from linkloom.sources import registry as registry_module
 from linkloom.sources.files import OwnFolder
 from linkloom.sources.registry import REGISTRY_SCHEMA, SourceRegistry
 from linkloom.sources.scratch import scratch_scope, shared_folder, store
+from linkloom.sources.sequence_files import read_pairs, write_pairs
 from linkloom.sources.versioned import VersionedTable
-from tests.support import bag, frame
+from tests.support import bag, finished_stages, frame
 
 
 @pytest.mark.parametrize(
-    "second", [(1, "beta"), (2, "alpha"), (None, "beta"), (2, None), (2, ""), (2, "x" * 1001)]
+    "second", [(1, "beta"), (2, "alpha"), (None, "beta"), (2, None), (2, "")]
 )
 def test_an_unsound_registry_is_refused(spark, second):
     with pytest.raises(RegistryError):
         SourceRegistry(frame(spark, REGISTRY_SCHEMA, (1, "alpha"), second))
 
 
-def test_a_registry_too_large_to_broadcast_is_refused(spark):
-    numbers = spark.range(registry_module.MAX_SOURCES + 1)
-    with pytest.raises(RegistryError, match="more than"):
-        SourceRegistry(numbers.selectExpr("id AS source_id", "string(id) AS source_name"))
+def test_a_registry_may_have_any_size_and_repeat_its_entries(spark):
+    numbers = spark.range(60_000).selectExpr("id DIV 2 AS source_id")
+    name = "if(source_id = 7, repeat('x', 5000), string(source_id)) AS source_name"
+    registry = SourceRegistry(numbers.selectExpr("source_id", name))
+    names = frame(spark, "source_name STRING", ("29999",), ("x" * 5000,))
+    assert bag(registry.resolve(names), "source_id") == {(29_999,): 1, (7,): 1}
 
 
 def test_names_become_keys_and_keys_names_again(spark, registry):
@@ -43,6 +46,26 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_local_session_may_leave_it_unset(spark):
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: None)
+    unset = SimpleNamespace(sparkContext=context, conf={}, _jvm=spark._jvm, _jsc=spark._jsc)
+    assert shared_folder(unset).startswith("file:/")
+
+
+@pytest.mark.parametrize("compressed", [False, True])
+def test_sequence_files_are_written_and_read_without_python_workers(spark, tmp_path, compressed):
+    pairs = [("a\tb", "é\n"), ("", "x" * 100_000), ("a\tb", "é\n")]
+    folder = str(tmp_path / "pairs")
+    with finished_stages(spark) as stages:
+        write_pairs(frame(spark, "key STRING, value STRING", *pairs), folder, compressed)
+        assert bag(read_pairs(spark, folder)) == Counter(pairs)
+    status = spark.sparkContext._jsc.sc().statusStore()
+    drawn = spark._jvm.org.apache.spark.ui.scope.RDDOperationGraph.makeDotFile
+    lineage = "".join(drawn(status.operationGraphForStage(stage.stageId())) for stage in stages)
+    assert "sequenceFile" in lineage and "PythonRDD [" not in lineage
+    assert Counter(spark.sparkContext.sequenceFile(folder).collect()) == Counter(pairs)
+
+
 def test_a_scope_removes_only_its_own_tables(spark):
     def file_of(stored):
         return Path(urlparse(stored.rows.inputFiles()[0]).path)

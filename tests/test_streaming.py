@@ -2,10 +2,12 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from linkloom import cli
 from linkloom.archive import CRAWL_LINES_SCHEMA, EXTRACTION_LINES_SCHEMA
 from linkloom.sources.scratch import store
 from linkloom.sources.versioned import VersionedTable
@@ -134,7 +136,6 @@ def test_a_late_record_takes_an_extraction_out_of_the_fail_lane(
     feed.land(extraction_row("alpha:1\tearly", at=hour(0)))
     crawl.land(crawl_row(crawl_line(1, 1, "far"), at=hour(73)))
     job.start(feed.stream, crawl.stream, registry).awaitTermination()
-    job.publish_unpaired()
     assert bag(job.joined(), "payload", "lane") == {("early", "fail"): 1}
 
     feed.land(extraction_row("alpha:1\tlate", at=hour(1)))
@@ -144,3 +145,50 @@ def test_a_late_record_takes_an_extraction_out_of_the_fail_lane(
     job.start(feed.stream, crawl.stream, registry).awaitTermination()
     pairs = [("early", "near"), ("late", "near"), ("late", "far")]
     assert bag(job.joined(), "payload", "ad_id") == Counter(pairs)
+
+
+def test_a_live_stream_shows_its_unpaired_rows_and_leaves_distant_history_alone(
+    spark, registry, feed, crawl, folder
+):
+    job = PairingStream(spark, folder, every="100 milliseconds")
+    feed.land(*(extraction_row(f"alpha:1\t{at}", at=at and hour(at)) for at in (1, 2_000, None)))
+    stream = job.start(feed.stream, crawl.stream, registry)
+    try:
+        stream.processAllAvailable()
+        assert bag(job.joined(), "lane") == {("fail",): 3}
+        # Reading the earliest period of the history would fail from here on.
+        for file in min(Path(folder).glob("seen/data/*/*/period=[0-9]*")).glob("part-*"):
+            file.write_text("damaged for the test")
+        crawl.land(crawl_row(crawl_line(1, 1, "near"), at=hour(2_072)))
+        stream.processAllAvailable()
+        expected = [("1", None), ("2000", "near"), ("None", None)]
+        assert bag(job.joined(), "payload", "ad_id") == Counter(expected)
+    finally:
+        stream.stop()
+
+
+def test_streams_follow_text_deliveries(spark, tmp_path, folder):
+    files = {
+        "feed/kind=rate/delivered_on=2024-04-02/a.tsv": "aux\talpha:01\t90,1 HOUR\nbroken\n",
+        "feed/kind=phone/delivered_on=2024-04-03/a.tsv": "alpha:2\t555\n",
+        "feed/kind=phone/delivered_on=2024-04-04/a.tsv": "alpha:2\t555\n",
+        "crawl/delivered_on=2024-04-01/a.tsv": crawl_line(1, 1, 900),
+        "sources.csv": "source_id,source_name\n1,alpha\n",
+    }
+    for name, content in files.items():
+        (tmp_path / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / name).write_text(content)
+    inbox = ["-s", f"{tmp_path}/feed", "--inbox-format", "text"]
+    others = ["-c", f"{tmp_path}/crawl", "-r", f"{tmp_path}/sources.csv"]
+
+    cli.run(["follow-link", *inbox, *others, "-o", f"{folder}/link"], spark)
+    lanes = LinkStream(spark, f"{folder}/link").lanes().read()
+    expected = [("rate", day(2), "900"), ("phone", day(3), None), ("phone", day(4), None)]
+    assert bag(lanes, "kind", "delivered_on", "ad_id") == Counter(expected)
+
+    cli.run(["follow-pairs", *inbox, *others, "-o", f"{folder}/pairs"], spark)
+    pairs = PairingStream(spark, f"{folder}/pairs").joined()
+    assert bag(pairs, "kind", "ad_id") == {("rate", "900"): 1, ("phone", None): 2}
+
+    cli.run(["follow-first-copies", *inbox, "-o", f"{folder}/copies"], spark)
+    assert FirstCopyStream(spark, f"{folder}/copies").extractions().count() == 2

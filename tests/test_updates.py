@@ -109,6 +109,17 @@ def test_a_backfill_touches_only_new_sources_and_only_once(spark, registry, tmp_
     )
 
 
+def test_a_source_with_a_long_name_is_backfilled(spark, registry, tmp_path):
+    name = "x" * 1_001
+    extractions = well_formed(parse_extraction_lines(extraction_lines(spark, f"{name}:1\tx")))
+    records = store(records_of(spark, crawl_line(20, 1, 11)))
+    table = recovery.BackfillableLinks(spark, str(tmp_path))
+    table.link_all(extractions, records, registry)
+    extended = extend_registry(registry, frame(spark, REGISTRY_SCHEMA, (20, name)))
+    assert table.backfill(extractions, records, extended) == 1
+    assert bag(table.read(), "ad_id") == {("11",): 1}
+
+
 def test_lines_beyond_repair_stay_in_quarantine(spark, registry, tmp_path):
     lines = extraction_lines(spark, "aux\talpha:1\tx", "alpha:1\tfine", "alpha:1")
     folders = str(tmp_path / "linked"), str(tmp_path / "quarantine")
