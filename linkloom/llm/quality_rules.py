@@ -120,10 +120,14 @@ def judge_by_votes(
 def keep_voted_good(
     documents: DataFrame, rules: Sequence[VotingRule] = RULES, threshold: float = 0.5
 ) -> DataFrame:
-    """The documents that `judge_by_votes` keeps, with their columns as they were."""
-    counts = unused_name(documents, "counts")
-    counted = materialize(documents.withColumn(counts, text_counts(text_or_empty())))
-    return counted.where(_verdicts(counted, counts, rules, threshold)["kept"]).drop(counts)
+    """The documents that `judge_by_votes` keeps, with their columns as they were.
+
+    Only counts and digests are stored. The rejected texts are then taken out by their digests.
+    """
+    digest, rejected = F.unhex(F.md5(text_or_empty())), unused_name(documents, "rejected")
+    judged = judge_by_votes(with_counts(documents).select(digest.alias(rejected), "counts"), rules, threshold)
+    digests = materialize(judged.where("NOT kept").select(rejected).distinct())
+    return documents.join(digests, digest == F.col(rejected), "left_anti")
 
 
 def fit_vote_model(counted: DataFrame, rules: Sequence[VotingRule] = RULES) -> VoteModel:
