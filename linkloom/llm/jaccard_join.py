@@ -2,8 +2,9 @@
 
 Similar sets share one of their rarest shingles, their prefix. Sets with the same prefix and size
 pass or fail every filter together, so they are collapsed into a group. Pairs of groups are filtered
-by prefix, size and position, and only then expanded into their members, whose texts are compared
-(Bouros, Ge and Mamoulis, "Spatio-textual similarity joins", 2012).
+by prefix, size and position, and only then expanded into their members (Bouros, Ge and Mamoulis,
+"Spatio-textual similarity joins", 2012). Small bitmaps rule out most of these pairs, and the rest
+are verified on their texts.
 
 Classes need far fewer links than there are. The groups that share a shingle are first compared with
 one hub among them, which joins up a crowd of near copies at the cost of one comparison each. After
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.graph.components import edge_components
 from linkloom.llm.columns import text_or_empty, unused_name
-from linkloom.llm.shingles import count_rarity, overlap, signatures
+from linkloom.llm.shingles import count_rarity, least_difference, overlap, signatures
 from linkloom.operators.balance import balanced_join, lookup_join
 from linkloom.session import filled_in
 from linkloom.sources.scratch import materialize, scratch_path, scratch_scope
@@ -76,7 +77,7 @@ def similar_pairs(
     with scratch_scope(spark), filled_in(spark, _PROMPT_CLEANUP):
         join = _GroupedJoin(documents, width, threshold, sketch_bits)
         links = join.links_across(join.members.withColumn("label", F.col("node")))
-        ends = ("left.doc_id", "right.doc_id")
+        ends = ("left.row.doc_id", "right.row.doc_id")
         ordered = (F.least(*ends).alias("left_id"), F.greatest(*ends).alias("right_id"))
         return save_table(links.select(*ordered, "jaccard"), result)
 
@@ -117,7 +118,7 @@ class _GroupedJoin:
     - `signed` has the signature of every row.
     - `postings` has a row per group and prefix `token` that may lead to a link. `rest` counts the
       set's shingles from that one on, which bounds the overlap if it is the first one shared.
-    - `members` has one text for each distinct set of the groups in `postings`.
+    - `members` has one row for each distinct set of the groups in `postings`.
     """
 
     def __init__(self, documents: DataFrame, width: int, threshold: float, sketch_bits: int):
@@ -126,6 +127,7 @@ class _GroupedJoin:
         self._width = width
         self._threshold = Fraction(threshold).limit_denominator(1_000_000)
         texts = documents.select(_row_key().alias("row"), text_or_empty().alias("text"))
+        self._texts = texts
         signed = signatures(texts, width, self._threshold, count_rarity(texts, width, sketch_bits))
         # Empty sets are equal, but link with nothing.
         own_node = F.when(F.col("size") == 0, F.unhex(F.md5(F.col("row").cast("string"))))
@@ -139,13 +141,10 @@ class _GroupedJoin:
         self.postings = materialize(self._live_postings(groups))
 
         live = groups.join(self.postings.select("group").distinct(), "group")
-        sets = self.signed.groupBy("group", "node").agg(F.min("row").alias("row"))
-        wanted = sets.join(live.select("group", "leader"), "group")
-        self.members = materialize(
-            texts.join(wanted, "row")
-            .selectExpr("group", "node", "node = leader AS leads", "row.doc_id AS doc_id", "text")
-            .dropDuplicates(["node"])
-        )
+        first = F.min(F.struct("row", "size", "bitmap")).alias("first")
+        sets = self.signed.groupBy("group", "node").agg(first)
+        members = sets.join(live.select("group", "leader"), "group")
+        self.members = materialize(members.selectExpr("group", "node", "node = leader AS leads", "first.*"))
 
     def hub_links(self) -> DataFrame:
         """The links from the leader of each token's hub to the members of the token's groups."""
@@ -210,13 +209,24 @@ class _GroupedJoin:
         """Expand pairs of keys, `one` and `other`, into the `left` and `right` members that link."""
         lefts = ones.select(F.struct(*key).alias("one"), F.struct("*").alias("left"))
         rights = others.select(F.struct(*key).alias("other"), F.struct("*").alias("right"))
-        common, union = F.col("overlap.common"), F.col("overlap.union")
-        return (
+        sizes = F.col("left.size") + F.col("right.size")
+        most_common = (sizes - least_difference(F.col("left.bitmap"), F.col("right.bitmap"))) / 2
+        close = materialize(
             pairs.distinct()
             .join(lefts, "one")
             .join(rights, "other")
-            .where(F.col("left.node") != F.col("right.node"))
-            .withColumn("overlap", overlap(F.col("left.text"), F.col("right.text"), self._width))
+            .where((F.col("left.node") != F.col("right.node")) & self._suffices(most_common, sizes))
+            .select(*(F.col(side).dropFields("bitmap").alias(side) for side in ("left", "right")))
+        )
+
+        wanted = close.select(F.explode(F.array("left.row", "right.row")).alias("row")).distinct()
+        texts = materialize(lookup_join(self._texts, wanted, ["row"], "left_semi").distinct())
+        for side in ("left", "right"):
+            of_side = texts.toDF(f"{side}_row", f"{side}_text")
+            close = close.join(of_side, F.col(f"{side}.row") == F.col(f"{side}_row"))
+        common, union = F.col("overlap.common"), F.col("overlap.union")
+        return (
+            close.withColumn("overlap", overlap(F.col("left_text"), F.col("right_text"), self._width))
             .where(self._suffices(common, common + union))
             .select("left", "right", (common / union).alias("jaccard"))
         )

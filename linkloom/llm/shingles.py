@@ -7,7 +7,9 @@ Words are separated by ASCII white space, with A-Z lowered. A text's set holds i
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import reduce
 from itertools import pairwise
+from operator import xor
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +28,13 @@ _RUN_BYTES = 1 << 20
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 _SIGNATURE = pa.schema(
-    {"size": pa.int64(), "node": pa.binary(), "group": pa.int64(), "prefix": pa.list_(pa.int64())}
+    {
+        "size": pa.int64(),
+        "node": pa.binary(),
+        "bitmap": pa.binary(),
+        "group": pa.int64(),
+        "prefix": pa.list_(pa.int64()),
+    }
 )
 
 
@@ -115,8 +123,9 @@ def count_rarity(texts: DataFrame, width: int, sketch_bits: int) -> RarityOrder:
 def signatures(texts: DataFrame, width: int, threshold: Fraction, order: RarityOrder) -> DataFrame:
     """Replace each `text` by what a prefix join needs of its set.
 
-    That is its `size`, its digest `node`, its `prefix` of so many rarest shingles that any set
-    similar to it holds one of them, and `group`, a digest of the prefix and the size.
+    That is its `size`, its digest `node`, a `bitmap` for `least_difference`, its `prefix` of so
+    many rarest shingles that any similar set holds one of them, and `group`, a digest of the prefix
+    and the size.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -132,10 +141,29 @@ def signatures(texts: DataFrame, width: int, threshold: Fraction, order: RarityO
                     signed = signed.append_column(field, pa.array(values, field.type))
                 yield signed
 
-    added = "size BIGINT, node BINARY, group BIGINT, prefix ARRAY<BIGINT>"
+    added = "size BIGINT, node BINARY, bitmap BINARY, group BIGINT, prefix ARRAY<BIGINT>"
     return texts.mapInArrow(sign, f"{texts.drop('text').schema.toDDL()}, {added}")
 
 
+def least_difference(left: Column, right: Column) -> Column:
+    """From the bitmaps of two sets, a lower bound on the shingles that only one of them has.
+
+    Each shingle flips one bit, so the shared ones cancel out (Sandes et al., "Bitmap filter", 2020).
+    """
+
+    def differing_bits(one: bytes, other: bytes) -> int:
+        # Folding a bitmap gives what it would have been with fewer bits.
+        both, size = one + other, min(len(one), len(other))
+        folds = (int.from_bytes(both[at : at + size], "big") for at in range(0, len(both), size))
+        return reduce(xor, folds).bit_count()
+
+    @F.arrow_udf("BIGINT")
+    def compare(lefts: pa.Array, rights: pa.Array) -> pa.Array:
+        return pa.array(map(differing_bits, lefts.to_pylist(), rights.to_pylist()), pa.int64())
+
+    return compare(left, right)
+
+
 def overlap(left: Column, right: Column, width: int) -> Column:
     """How many shingles two texts have in `common` and in their `union`, by their very words."""
 
@@ -168,7 +196,9 @@ def _signature(hashes: np.ndarray, ranks: np.ndarray, threshold: Fraction) -> tu
     least_common = -(-size * threshold.numerator // threshold.denominator)
     prefix = members[np.argsort(ranks[by_hash[is_first]], kind="stable")[: size - least_common + 1]]
     group = xxhash.xxh3_64_intdigest(prefix.tobytes(), seed=size) - (1 << 63)
-    return size, xxhash.xxh3_128_digest(members.tobytes()), group, prefix.view(np.int64)
+    bits = max(1 << size.bit_length(), 64)
+    bitmap = np.packbits(np.bincount(_cells(members, bits), minlength=bits) % 2).tobytes()
+    return size, xxhash.xxh3_128_digest(members.tobytes()), bitmap, group, prefix.view(np.int64)
 
 
 def _cells(hashes: np.ndarray, cells: int) -> np.ndarray:
