@@ -70,7 +70,8 @@ def envelope_of_reread(reread: Column, parent: str, members: Sequence[str]) -> C
     names = (F.when(found[name].isNull(), f"no {name}").otherwise(name) for name in members)
     by_name = F.map_from_arrays(F.array(*names), F.array(*(found[name] for name in members)))
     document = F.to_variant_object(F.create_map(F.lit(parent), by_name))
-    return F.when(is_valid, F.to_variant_object(F.array(document, F.lit(_END_MARK).cast("variant"))))
+    envelope = F.array(document, F.lit(_END_MARK).cast("variant"))
+    return F.when(is_valid, F.to_variant_object(envelope))
 
 
 def written_numbers(text: Column, parent: str, members: Sequence[str]) -> Column:

@@ -87,4 +87,5 @@ def _train(examples: DataFrame, ad_count: int, folder: str) -> dict:
     classifier = LogisticRegression(
         weightCol="weight", regParam=_SHRINKAGE / (ad_count + 2), **training.SOLVER
     )
-    return training.fit_and_save(Pipeline(stages=[hashing, classifier]), examples.union(prior), folder)
+    pipeline = Pipeline(stages=[hashing, classifier])
+    return training.fit_and_save(pipeline, examples.union(prior), folder)

@@ -158,4 +158,5 @@ def _train(examples: DataFrame, pair_count: int, folder: str) -> dict:
     prior = local_frame(examples.sparkSession, blanks, examples.schema.toDDL())
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
     classifier = LogisticRegression(regParam=_SHRINKAGE / (pair_count + 2), **training.SOLVER)
-    return training.fit_and_save(Pipeline(stages=[assembler, classifier]), examples.union(prior), folder)
+    pipeline = Pipeline(stages=[assembler, classifier])
+    return training.fit_and_save(pipeline, examples.union(prior), folder)

@@ -16,10 +16,10 @@ from linkloom.sources.scratch import materialize, store
 from linkloom.sources.tables import Stored
 
 # A left row gives about this many joined rows in each part of a split key.
-ROWS_PER_PART = 8
+ROWS_PER_PART = 4
 
 # A key is split if it fills more parts than this, and into at most so many per shuffle partition.
-_LEAST_PARTS = 4
+_LEAST_PARTS = 8
 _PARTS_PER_PARTITION = 4
 
 
@@ -80,7 +80,8 @@ class SplitSide:
         """Store the rows if they are not stored yet, and count those of every key."""
         rows = _stored_rows(right).dropna(subset=list(on))
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        parts = F.least(F.ceil(F.col("count") / rows_per_part), F.lit(_PARTS_PER_PARTITION * partitions))
+        most_parts = F.lit(_PARTS_PER_PARTITION * partitions)
+        parts = F.least(F.ceil(F.col("count") / rows_per_part), most_parts)
         heavy = rows.groupBy(*on).count().where(F.col("count") > _LEAST_PARTS * rows_per_part)
         return cls(rows, list(on), store(heavy.select(*on, parts.alias("_parts"))))
 
@@ -109,7 +110,8 @@ class SplitSide:
         dealt = with_parts(numbered).withColumn("_part", F.pmod(F.xxhash64("_number"), "_parts"))
         copied = with_parts(left).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
         # A broadcast would leave all copies of a row in the task that made them.
-        joined = _join(copied, dealt.drop("_parts").hint("merge"), [*self.on, "_part"], how, condition)
+        shuffled = dealt.drop("_parts").hint("merge")
+        joined = _join(copied, shuffled, [*self.on, "_part"], how, condition)
         # A split key has a match in some part, so a part without one is no miss.
         return joined.where("_number IS NOT NULL OR _parts = 1").drop("_number", "_part", "_parts")
 
@@ -125,4 +127,5 @@ def _join(
         return left.join(right, on, how)
     renamed = {name: f"_right_{name}" for name in on}
     equal = [F.col(name) == F.col(other) for name, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), [*equal, condition], how).drop(*renamed.values())
+    joined = left.join(right.withColumnsRenamed(renamed), [*equal, condition], how)
+    return joined.drop(*renamed.values())

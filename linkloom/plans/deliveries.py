@@ -36,9 +36,10 @@ def link_clean_deliveries(
     with scratch_scope(spark):
         parsed = parse_extraction_lines(extraction_lines).withColumnRenamed("kind", "feed")
         lines = materialize(parsed.select(*DELIVERY, "reason", *PAGE, "crawl_key", "payload"))
-        slim = parse_crawl_lines(crawl_lines).select("delivered_on", "reason", *KEY, *RECORD_COLUMNS)
-        crawl = materialize(slim).withColumn("feed", F.lit(CRAWL_FEED))
-        verdicts = write_table(_verdicts(lines, crawl), f"{folder}/deliveries", **_refusal_metrics())
+        crawl = parse_crawl_lines(crawl_lines).withColumn("feed", F.lit(CRAWL_FEED))
+        crawl = materialize(crawl.select(*DELIVERY, "reason", *KEY, *RECORD_COLUMNS))
+        checked = _verdicts(lines, crawl)
+        verdicts = write_table(checked, f"{folder}/deliveries", **_refusal_metrics())
         log.info("refused deliveries and their faults: %s", verdicts.metrics["refused"])
         accepted = verdicts.where("accepted").select(*DELIVERY)
         clean_lines, records = (lookup_join(rows, accepted, DELIVERY) for rows in (lines, crawl))

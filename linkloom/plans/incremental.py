@@ -51,7 +51,7 @@ class DailyLinks(VersionedTable):
             return (first or date.min) <= day <= (last or date.max)
 
         if last is not None:
-            periods = periods.where(f"known_from IS NULL OR known_from <= DATE '{last.isoformat()}'")
+            periods = periods.where(f"known_from IS NULL OR known_from <= DATE '{last}'")
         with scratch_scope(extractions.sparkSession):
             joined = link_as_delivered(delivered_between(extractions, first, last), periods)
             # Gather each day into few files. Unlike a repartition, this splits a very large day.

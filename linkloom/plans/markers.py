@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame
 
+from linkloom.functions.keys import PAGE
 from linkloom.operators.linking import RECORD_COLUMNS, link
 from linkloom.operators.parsing import keyed_lines, parse_marker_lines
 from linkloom.plans.staging import parse_crawl_once, write_with_quarantine
@@ -29,7 +30,7 @@ def link_marker_lines(
     with scratch_scope(spark):
         crawl = parse_crawl_once(crawl_lines)
         joined = link(keyed_lines(parsed, registry), crawl.records)
-        rows = joined.select("kind", "source_name", "crawl_id", *RECORD_COLUMNS, "lane", REJECT_NOTE)
+        rows = joined.select("kind", *PAGE, *RECORD_COLUMNS, "lane", REJECT_NOTE)
         table, _ = write_with_quarantine(rows, folder, quarantine_folder, ["lane"], crawl.rejects)
     log.info("marker rows per lane: %s", count_lanes(table.rows))
     return table.rows

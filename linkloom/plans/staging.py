@@ -99,7 +99,7 @@ def write_with_quarantine(
     divided_by: Sequence[str] = (),
     other_rejects: DataFrame | None = None,
 ) -> tuple[Stored, Quarantine]:
-    """In one pass, write the rows without a `reject_note` as a table and the notes as a quarantine."""
+    """In one pass, write rows without a `reject_note` as a table, and the notes as quarantine."""
     spark, target = noted.sparkSession, Location(noted.sparkSession, folder)
     schema = noted.drop(REJECT_NOTE).schema
     # The notes travel in a text column of the table, so that its files have no column too many.

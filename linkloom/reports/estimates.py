@@ -34,9 +34,9 @@ def sampled_yields(
     """Each kind's link yield, from a sample whose size does not depend on that of the feed.
 
     One pass deals the `lines`, as they are scanned from files, into slots at random. Each slot
-    counts its lines and draws two, which stand for the others. By Hoeffding's inequality, a yield is
-    off by more than `tolerance` with a chance of about `risk`. Lines are drawn rather than keys, so
-    a page that holds many of the lines gets its due weight, and a small kind is drawn nearly whole.
+    counts its lines and draws two, which stand for the others. By Hoeffding's inequality, a yield
+    is off by more than `tolerance` with a chance of about `risk`. Lines are drawn rather than keys,
+    so a page with many of the lines gets its due weight, and a small kind is drawn nearly whole.
     """
     slots = math.ceil(math.log(2 / risk) / (2 * tolerance**2))
     numbered = lines.withColumn("draw", F.xxhash64(F.lit(seed), F.monotonically_increasing_id()))

@@ -30,7 +30,7 @@ def build_session(name: str = "", settings: Mapping[str, str] | None = None) ->
 
 @contextmanager
 def filled_in(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a block, give these values to the settings that the session leaves unset."""
+    """Within a block, give these values to the settings that the session leaves unset."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])

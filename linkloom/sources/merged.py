@@ -40,4 +40,5 @@ class MergedTable(VersionedTable):
                 self.read().join(keys, self._key == F.col("_changed"), how)
                 for how in ("left_semi", "left_anti")
             )
-            self.replace(self._combine(changes.unionByName(touched)).unionByName(untouched), load=load)
+            combined = self._combine(changes.unionByName(touched))
+            self.replace(combined.unionByName(untouched), load=load)

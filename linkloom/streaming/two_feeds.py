@@ -74,7 +74,7 @@ class PairingStream(StreamJob):
     """Pair each extraction with the records of its page that were fetched around the same time.
 
     Spark's stream-to-stream join drops late rows and keeps all rows of a key in one task. Here
-    the rows seen so far lie in a table instead, divided by time. Each batch adds the pairs that have
+    the rows seen so far lie in a table instead, divided by time. Each batch adds the pairs with
     a new row on at least one side, and reads only the periods within reach of its own rows. An
     extraction without a pair is in the fail lane until a batch brings its first record.
     """

@@ -6,6 +6,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta, timezone
+from pathlib import Path
 from uuid import uuid4
 
 import duckdb
@@ -101,8 +102,8 @@ def read_archive(folder):
 def run_sql(archive, statement):
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for name in TABLE_SCHEMAS:
-            connection.read_parquet(f"{archive}/{name}.parquet").create_view(name)
+        for table in Path(archive).glob("*.parquet"):
+            connection.read_parquet(str(table)).create_view(table.stem)
         return connection.sql(statement).to_arrow_table()
 
 
