@@ -71,7 +71,8 @@ class Outline:
         for block in free:
             mass[_kind(block.element)] += len(block.text) * (1 - block.link_share)
         self._bulk, self._bulk_tag = heaviest = max(mass, key=mass.get, default=(None, None))
-        self._bulk_end = max((b.element.number for b in free if _kind(b.element) == heaviest), default=0)
+        in_bulk = (block.element.number for block in free if _kind(block.element) == heaviest)
+        self._bulk_end = max(in_bulk, default=0)
         self._story = self._around_headline(free)
 
         # The child of the story, or of the bulk, that each element lies in.
@@ -118,7 +119,7 @@ class Outline:
         return outer is not None and outer.number <= inner.number <= self._last[outer.number]
 
     def _marks(self, element: Element) -> tuple[list[str], bool]:
-        """What an element says about all that is in it, and whether it is a part beside the article."""
+        """What an element says about its content, and whether it is a part beside the article."""
         names = _NAME.findall(element.names)
         parts = {_PART_OF_TAG.get(element.tag), *map(_PART_OF_NAME.get, names)} - {None}
         # A wrapper such as `has-sidebar`, or the article's own header, also holds the headline.

@@ -59,7 +59,7 @@ def drop_near_duplicates(
     """
     row = unused_name(documents, "row")
     classes = _classes(documents, width, threshold, sketch_bits)
-    firsts = classes.where("row = first").groupBy(F.col("row").alias(row)).count().drop("count")
+    firsts = classes.where("row = first").select(F.col("row").alias(row))
     kept = documents.withColumn(row, _row_key()).join(firsts, row, "left_semi")
     return kept.dropDuplicates([row]).drop(row)
 
@@ -84,9 +84,9 @@ def similar_pairs(
 
 def _row_key() -> Column:
     """Tells rows apart unless they agree in id and text, and sorts them by id with null last."""
-    doc_id = F.col("doc_id").cast("long")
-    version = F.xxhash64(text_or_empty())
-    return F.struct(doc_id.isNull().alias("unnamed"), doc_id.alias("doc_id"), version.alias("version"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    version = F.xxhash64(text_or_empty()).alias("version")
+    return F.struct(F.col("doc_id").isNull().alias("unnamed"), doc_id, version)
 
 
 def _classes(documents: DataFrame, width: int, threshold: float, sketch_bits: int) -> DataFrame:
@@ -144,7 +144,8 @@ class _GroupedJoin:
         first = F.min(F.struct("row", "size", "bitmap")).alias("first")
         sets = self.signed.groupBy("group", "node").agg(first)
         members = sets.join(live.select("group", "leader"), "group")
-        self.members = materialize(members.selectExpr("group", "node", "node = leader AS leads", "first.*"))
+        leads = F.expr("node = leader AS leads")
+        self.members = materialize(members.select("group", "node", leads, "first.*"))
 
     def hub_links(self) -> DataFrame:
         """The links from the leader of each token's hub to the members of the token's groups."""
@@ -163,7 +164,7 @@ class _GroupedJoin:
             postings.groupBy("token", "label")
             .count()
             .groupBy("token")
-            .agg(F.max(F.struct("count", "label"))["label"].alias("core"), F.count("*").alias("labels"))
+            .agg(F.expr("max(struct(count, label)).label AS core"), F.expr("count(*) AS labels"))
             .where("labels > 1")
         )
         disputed = lookup_join(postings, cores, ["token"])
@@ -172,7 +173,8 @@ class _GroupedJoin:
         strays = disputed.where("NOT b.in_core").withColumnRenamed("b", "a")
         pairs = (
             balanced_join(strays, disputed, ["token"], rows_per_part=_POSTINGS_PER_TASK)
-            .where(F.expr("b.in_core OR a.label < b.label") & self._may_link(F.col("a"), F.col("b")))
+            .where("b.in_core OR a.label < b.label")
+            .where(self._may_link(F.col("a"), F.col("b")))
             .selectExpr("struct(a.group, a.label) AS one", "struct(b.group, b.label) AS other")
         )
         return self._verified(pairs, ["group", "label"], members, members)
@@ -206,7 +208,7 @@ class _GroupedJoin:
     def _verified(
         self, pairs: DataFrame, key: Sequence[str], ones: DataFrame, others: DataFrame
     ) -> DataFrame:
-        """Expand pairs of keys, `one` and `other`, into the `left` and `right` members that link."""
+        """Expand pairs of keys, `one` and `other`, into linked `left` and `right` members."""
         lefts = ones.select(F.struct(*key).alias("one"), F.struct("*").alias("left"))
         rights = others.select(F.struct(*key).alias("other"), F.struct("*").alias("right"))
         sizes = F.col("left.size") + F.col("right.size")
@@ -224,9 +226,10 @@ class _GroupedJoin:
         for side in ("left", "right"):
             of_side = texts.toDF(f"{side}_row", f"{side}_text")
             close = close.join(of_side, F.col(f"{side}.row") == F.col(f"{side}_row"))
+        counted = overlap(F.col("left_text"), F.col("right_text"), self._width)
         common, union = F.col("overlap.common"), F.col("overlap.union")
         return (
-            close.withColumn("overlap", overlap(F.col("left_text"), F.col("right_text"), self._width))
+            close.withColumn("overlap", counted)
             .where(self._suffices(common, common + union))
             .select("left", "right", (common / union).alias("jaccard"))
         )

@@ -2,7 +2,7 @@
 
 from importlib.resources import files
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # The names by which notices refer to licences, by SPDX identifier.
@@ -50,22 +50,17 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
         entry.name.removesuffix(".txt"): entry.read_text(encoding="utf-8")
         for entry in (files(__package__) / "license_texts").iterdir()
     }
-    entries = [(RESERVED, [""], ["All rights reserved."], "")]
+    entries = [_entry(RESERVED, [""], ["All rights reserved."])]
     for license_id, names in _NAMES.items():
-        entries.append((license_id, [license_id, *names], _NOTICES, ""))
+        entries.append(_entry(license_id, [license_id, *names], _NOTICES))
         if license_id in texts:
-            entries.append((license_id, [license_id, *names], _TITLES, texts[license_id]))
-    rows = (F.lit([one, "|".join(names), "|".join(forms), body]) for one, names, forms, body in entries)
-    entry = F.col("entry")
+            entries.append(_entry(license_id, [license_id, *names], _TITLES, texts[license_id]))
     return (
         spark.range(1, numPartitions=1)
-        .select(F.explode(F.array(*rows)).alias("entry"))
-        .withColumn("name", F.explode(F.split(entry[1], r"\|")))
-        .withColumn("form", F.explode(F.split(entry[2], r"\|")))
-        .select(
-            entry[0].alias("license_id"),
-            F.concat_ws("\n", F.printf("form", "name"), entry[3]).alias("text"),
-        )
+        .select(F.inline(F.array(*entries)))
+        .withColumn("name", F.explode("names"))
+        .withColumn("wording", F.explode(F.split("wordings", "\n")))
+        .select("license_id", F.concat_ws("\n", F.printf("wording", "name"), "body").alias("text"))
     )
 
 
@@ -75,3 +70,13 @@ def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.text(folder, wholetext=True).select(
         name.alias("license_id"), F.col("value").alias("text")
     )
+
+
+def _entry(license_id: str, names: list[str], wordings: list[str], body: str = "") -> Column:
+    """Stands for each of the wordings, filled with each of the names and followed by the body."""
+    return F.struct(
+        F.lit(license_id).alias("license_id"),
+        F.lit(names).alias("names"),
+        F.lit("\n".join(wordings)).alias("wordings"),
+        F.lit(body).alias("body"),
+    )

@@ -116,7 +116,9 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def _annotate(rows: DataFrame, field: str, compute: Callable[[pa.RecordBatch], object]) -> DataFrame:
+def _annotate(rows: DataFrame, field: str, compute: Callable) -> DataFrame:
+    """Add the column declared in `field`, with the values that `compute` gives for a batch."""
+
     def annotate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, len(batch), _ROUTED_AT_ONCE):
@@ -148,7 +150,8 @@ def _search_cells(index: VectorIndex, routed: DataFrame, k: int, per_block: int)
     def search(queries: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(queries) or not len(shard):
             return _FOUND.empty_table()
-        asked, held = (projection.points(t.combine_chunks().to_batches()[0]) for t in (queries, shard))
+        asked = projection.points(pa.concat_batches(queries.to_batches()))
+        held = projection.points(pa.concat_batches(shard.to_batches()))
         return ShardIndex(held, projection).search(asked, queries["floor"].to_numpy(), k)
 
     blocks = _parts_per_cell(routed, len(index.shards), per_block)

@@ -128,7 +128,8 @@ FURTHER_PARSERS = (
     Parser(
         "payment_card",
         "3456",
-        r"(?<![\w.])(?:[456][0-9]{3}(?:[ -]?[0-9]{4}){3}|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})\b",
+        r"(?<![\w.])(?:[456][0-9]{3}(?:[ -]?[0-9]{4}){3}"
+        r"|3[47][0-9]{2}[ -]?[0-9]{6}[ -]?[0-9]{5})\b",
         is_valid=_passes_luhn,
     ),
     Parser(
@@ -136,8 +137,12 @@ FURTHER_PARSERS = (
         ["+1", *(f"({d}" for d in digits)],
         r"(?:\+1[ -]?)?\([0-9]{3}\) ?[0-9]{3}[ -][0-9]{4}(?![0-9])",
     ),
-    _after_cue("listed_phone", ["tel", "phone", "fax"], r"[+(]?[0-9][ ()/0-9-]{5,22}[0-9]", _is_phone),
-    _after_cue("iban", ["iban"], r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", _is_iban),
+    _after_cue(
+        "listed_phone", ["tel", "phone", "fax"], r"[+(]?[0-9][ ()/0-9-]{5,22}[0-9]", _is_phone
+    ),
+    _after_cue(
+        "iban", ["iban"], r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[0-9]{1,3})?", _is_iban
+    ),
     _after_cue("account", ["account", "acct"], r"[0-9][0-9-]{5,20}[0-9]\b"),
     _after_cue(
         "social_security",
@@ -196,8 +201,8 @@ class Scanner:
                 if anchor < read_up_to[number]:
                     continue
                 parser, reach, shape = self._parsers[number]
-                start = size - reach.match(backwards, size - anchor, size - read_up_to[number]).end()
-                if found := shape.match(text, start):
+                reached = reach.match(backwards, size - anchor, size - read_up_to[number])
+                if found := shape.match(text, size - reached.end()):
                     read_up_to[number] = found.end()
                     if parser.is_valid(found[shape.groups]):
                         yield number, *found.span(shape.groups)

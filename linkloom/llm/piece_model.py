@@ -45,10 +45,7 @@ class PieceModel:
         """Read a unigram or BPE model. One that could not be rebuilt exactly is refused."""
         model = _Message(content)
         trainer, normalizer = model.part(2), model.part(3)
-        pieces = [
-            Piece(one.last(1, b"").decode(), *struct.unpack("<f", one.last(2, bytes(4))), one.last(3, NORMAL))
-            for one in map(_Message, model.fields[1])
-        ]
+        pieces = [_piece(_Message(entry)) for entry in model.fields[1]]
         obstacles = {
             "no unknown piece": all(piece.kind != UNKNOWN for piece in pieces),
             "neither unigram nor BPE": trainer.last(3, UNIGRAM) not in (UNIGRAM, BPE),
@@ -123,6 +120,11 @@ class PieceModel:
         )
 
 
+def _piece(entry: "_Message") -> Piece:
+    (score,) = struct.unpack("<f", entry.last(2, bytes(4)))
+    return Piece(entry.last(1, b"").decode(), score, entry.last(3, NORMAL))
+
+
 class _Message:
     """The fields of a protocol buffer by number: integers, and bytes for everything else."""
 

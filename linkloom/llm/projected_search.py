@@ -108,7 +108,8 @@ class ShardIndex:
             best_ids[going] = np.take_along_axis(ids, order, axis=1)
         found = np.isfinite(best_scores)
         askers = queries.ids[np.nonzero(found)[0]]
-        return pa.table({"query_id": askers, "vec_id": best_ids[found], "score": best_scores[found]})
+        columns = {"query_id": askers, "vec_id": best_ids[found], "score": best_scores[found]}
+        return pa.table(columns)
 
     def _verify(
         self, queries: Points, leaves: np.ndarray, reach: np.ndarray

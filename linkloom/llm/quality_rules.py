@@ -125,7 +125,8 @@ def keep_voted_good(
     Only counts and digests are stored. The rejected texts are then taken out by their digests.
     """
     digest, rejected = F.unhex(F.md5(text_or_empty())), unused_name(documents, "rejected")
-    judged = judge_by_votes(with_counts(documents).select(digest.alias(rejected), "counts"), rules, threshold)
+    counted = with_counts(documents).select(digest.alias(rejected), "counts")
+    judged = judge_by_votes(counted, rules, threshold)
     digests = materialize(judged.where("NOT kept").select(rejected).distinct())
     return documents.join(digests, digest == F.col(rejected), "left_anti")
 

@@ -6,7 +6,6 @@ Each takes a session and the folder of a corpus, and applies one operator to a w
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkloom.llm.columns import text_or_empty
 from linkloom.llm.corpus import PACKING_TOKENIZER, PIECE_MODEL, read_table, tokenizer_file
 from linkloom.llm.jaccard_join import duplicate_classes
 from linkloom.llm.licenses import scan_licenses
@@ -16,7 +15,7 @@ from linkloom.llm.packing import assign_sequences, split_documents
 from linkloom.llm.personal_data import BASE_KINDS, find_personal_data
 from linkloom.llm.quality_classifier import fit_rule_ensemble, score_quality
 from linkloom.llm.quality_rules import judge_by_votes, with_counts
-from linkloom.llm.sentence_pieces import PieceCodec, decode_pieces, encode_pieces
+from linkloom.llm.sentence_pieces import PieceCodec, encode_and_verify
 from linkloom.llm.toxicity import fit_toxicity_model, score_toxicity
 from linkloom.llm.training import is_held_out, training_labels
 
@@ -80,13 +79,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def sentence_piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its SentencePiece ids, and whether decoding them gives the text back."""
     codec = PieceCodec.read(tokenizer_file(PIECE_MODEL))
-    encoded = encode_pieces(read_table(spark, folder, "documents"), codec)
-    return decode_pieces(encoded, codec).select(
-        "doc_id",
-        F.size("piece_ids").cast("long").alias("n_pieces"),
-        "piece_ids",
-        (F.col("decoded") == text_or_empty()).alias("round_trip"),
-    )
+    encoded = encode_and_verify(read_table(spark, folder, "documents"), codec)
+    return encoded.withColumn("n_pieces", F.size("piece_ids").cast("long"))
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,9 +97,8 @@ def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, its basic counts and whether the voting rules keep it."""
     counted = with_counts(read_table(spark, folder, "documents")).select("doc_id", "counts")
     shown = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-    return judge_by_votes(counted).select(
-        "doc_id", *(f"counts.{name}" for name in shown), "base_failed", "kept", "quality_probability"
-    )
+    verdict = ("base_failed", "kept", "quality_probability")
+    return judge_by_votes(counted).select("doc_id", *(f"counts.{name}" for name in shown), *verdict)
 
 
 def license_findings(spark: SparkSession, folder: str) -> DataFrame:
@@ -132,7 +125,7 @@ def page_main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page, its article without what surrounds it."""
     pages = read_table(spark, folder, "pages")
     extracted = extract_main_text(pages, train_extractor(label_pages(pages)))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
 
 
 def near_duplicate_classes(spark: SparkSession, folder: str) -> DataFrame:

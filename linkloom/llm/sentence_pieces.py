@@ -129,6 +129,26 @@ def decode_pieces(rows: DataFrame, codec: PieceCodec) -> DataFrame:
     return rows.withColumn("decoded", _apply(codec.decoder, F.col("piece_ids"), "STRING"))
 
 
+def encode_and_verify(documents: DataFrame, codec: PieceCodec) -> DataFrame:
+    """Per row: `doc_id`, `piece_ids`, and `round_trip`, whether these decode to the text again.
+
+    Both steps run in one worker, on a few megabytes at a time. Odd rows are as in `encode_pieces`,
+    and other columns are ignored. A model that normalises, or a text with the marker `▁`, is lossy.
+    """
+
+    def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encode, decode = codec.encoder(), codec.decoder()
+        for batch in batches:
+            for run in text_runs(batch["text"]):
+                rows = batch[run]
+                ids = encode(rows["text"])
+                is_same = pc.equal(decode(ids), rows["text"])
+                yield pa.record_batch({"doc_id": rows[0], "piece_ids": ids, "round_trip": is_same})
+
+    texts = documents.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return texts.mapInArrow(convert, "doc_id BIGINT, piece_ids ARRAY<INT>, round_trip BOOLEAN")
+
+
 def check_parity(documents: DataFrame, codec: PieceCodec) -> DataFrame:
     """As `encode_pieces`, with `same_ids`: whether the slower SentencePiece library agrees."""
 

@@ -148,7 +148,7 @@ def signatures(texts: DataFrame, width: int, threshold: Fraction, order: RarityO
 def least_difference(left: Column, right: Column) -> Column:
     """From the bitmaps of two sets, a lower bound on the shingles that only one of them has.
 
-    Each shingle flips one bit, so the shared ones cancel out (Sandes et al., "Bitmap filter", 2020).
+    Each shingle flips one bit, so shared ones cancel out (Sandes et al., "Bitmap filter", 2020).
     """
 
     def differing_bits(one: bytes, other: bytes) -> int:

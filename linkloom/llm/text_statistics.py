@@ -18,7 +18,7 @@ def text_counts(text: Column) -> Column:
     """A struct of counts over a whole text, which must not be null. For `withColumn` or `select`.
 
     - `n_words`, and `word_chars`, the code points in words.
-    - `n_fresh_words` are new within their run of 25 words, a variety that does not fall with length.
+    - `n_fresh_words` are new within their run of 25, so their share does not fall with length.
     - `n_echo_words` equal the word before them, and `n_bare_words` hold no letter.
     - `n_repeat_words` lie in a five-word window that occurs twice or more, its first time included.
     - `n_lines` hold a word, and `n_dup_lines` of them equal an earlier line.
@@ -61,7 +61,7 @@ def text_counts(text: Column) -> Column:
 
 
 def text_measures(counts: Column) -> dict[str, Column]:
-    """The length and the ratios of `text_counts`, as doubles. All are 0 for a text without words."""
+    """The length and the ratios of `text_counts`. All are 0 for a text without words."""
 
     def ratio(part: str, whole: str) -> Column:
         return counts[part] / F.greatest(counts[whole], F.lit(1))
@@ -88,7 +88,8 @@ def _fresh_words(words: Column) -> Column:
     def add_run(so_far: Column, start: Column) -> Column:
         return so_far + F.size(F.array_distinct(F.slice(words, start, VARIETY_RUN)))
 
-    return F.aggregate(F.sequence(F.lit(1), F.size(words) + 1, F.lit(VARIETY_RUN)), F.lit(0), add_run)
+    starts = F.sequence(F.lit(1), F.size(words) + 1, F.lit(VARIETY_RUN))
+    return F.aggregate(starts, F.lit(0), add_run)
 
 
 def _windows(words: Column) -> Column:
@@ -114,4 +115,5 @@ def _words_in_repeats(windows: Column) -> Column:
 
     placed = F.transform(windows, lambda one, i: F.struct(one.alias("window"), i.alias("start")))
     all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-    return F.when(all_differ, 0).otherwise(bind(bind(F.sort_array(placed), repeated_starts), covered))
+    repeats = bind(F.sort_array(placed), repeated_starts)
+    return F.when(all_differ, 0).otherwise(bind(repeats, covered))

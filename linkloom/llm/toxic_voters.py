@@ -30,12 +30,12 @@ LEXICONS: Lexicons = {
     "contempt": terms("loser losers pathetic worthless clown clowns coward* jerk jerks lowlife*"),
     "disgust": terms("scum scumbag* trash disgusting filth filthy vermin subhuman* repulsive"),
     "obscenity": terms("fuck* motherfuck* shit shitty bullshit bitch* asshole* bastard* wanker*"),
-    "other_languages": terms("arschloch* dummkopf abschaum connard* salaud* abruti* pendej* gilipollas"),
+    "foreign": terms("arschloch* dummkopf abschaum connard* salaud* abruti* pendej* gilipollas"),
 }
 
 # Phrases of the plain form that attack or threaten the reader.
 PHRASES = {
-    "address": " you (?:are |re )?(?:such |so )?(?:an? )?(?:idiot|moron|loser|stupid|pathetic|fool)",
+    "address": " you (?:are |re )?(?:such |so )?(?:an? )?(?:idiot|moron|loser|stupid|pathetic)",
     "threat": " (?:kill|hurt|strangle|stab) (?:you|yourself) ",
     "dismissal": " (?:shut up|drop dead|go to hell|nobody likes you|i hate you) ",
     "masking": " (?:f ck|f u c k|sh1t|b1tch|b tch|1diot|id1ot|m0ron|stup1d|l0ser)",

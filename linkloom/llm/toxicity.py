@@ -108,8 +108,9 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, threshold: float
     columns pass through, except earlier ones of these two names, which are replaced.
     """
     profile = unused_name(documents, "profile")
+    plain = plain_form(text_or_empty())
     return (
-        documents.withColumn(profile, _profile(plain_form(text_or_empty()), all_terms(model.weights)))
+        documents.withColumn(profile, _profile(plain, all_terms(model.weights)))
         .withColumn("score", model.score(F.col(profile)["found"], F.col(profile)["needed"]))
         .withColumn("predicted", (F.col("score") >= threshold).cast("int"))
         .drop(profile)
@@ -173,7 +174,8 @@ def _telling_stems(examples: DataFrame, known: Sequence[str], limit: int) -> lis
         .select("target", "lean", F.explode(F.array_distinct(F.split("plain", " "))).alias("word"))
         .groupBy(F.concat("word", F.lit(" ")).alias("word"))
         .agg(lean, F.count_if(F.col("target") >= 0.5).alias("support"))
-        .where((F.length("word") > _SHORTEST_STEM) & ~F.col("word").rlike(f"^{term_pattern(known)}"))
+        .where(F.length("word") > _SHORTEST_STEM)
+        .where(~F.col("word").rlike(f"^{term_pattern(known)}"))
         .withColumn("length", F.explode(lengths))
         .groupBy(F.left("word", "length").alias("stem"))
         .agg(lean, F.sum("support").alias("support"))
@@ -188,7 +190,8 @@ def _hit_matrix(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each example's target, the hits that it needs, and its hits in each lexicon."""
     profiled = examples.withColumn("profile", _profile(F.col("plain"), all_terms(lexicons)))
-    hits = (count_hits(F.col("profile.found"), one).alias(f"hits_{i}") for i, one in enumerate(lexicons))
+    found = F.col("profile.found")
+    hits = (count_hits(found, one).alias(f"hits_{number}") for number, one in enumerate(lexicons))
     matrix = as_matrix(profiled.select("target", "profile.needed", *hits)).astype(np.float32)
     return matrix[:, 0], matrix[:, 1:2], matrix[:, 2:]
 

@@ -31,7 +31,7 @@ def bounded_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
 
 
 def label_sample(labels: DataFrame, limit: int) -> DataFrame:
-    """`doc_id` and `label` of at most `limit` documents. Null and contradictory labels are left out."""
+    """`doc_id` and `label` of at most `limit` documents, without null or contradictory labels."""
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("label").cast("int").isin(0, 1))
     agreed = usable.groupBy("doc_id").agg(F.avg(F.col("label").cast("int")).alias("label"))
     agreed = agreed.where("label IN (0, 1)").withColumn("label", F.col("label").cast("int"))
@@ -39,7 +39,7 @@ def label_sample(labels: DataFrame, limit: int) -> DataFrame:
 
 
 def as_matrix(rows: DataFrame) -> np.ndarray:
-    """A frame of a bounded number of numeric rows as doubles, sorted so that fits repeat exactly."""
+    """A bounded number of numeric rows as doubles, sorted so that fits repeat exactly."""
     columns = [column.to_numpy().astype(float) for column in rows.toArrow().columns]
     return np.column_stack(columns)[np.lexsort(columns)]
 

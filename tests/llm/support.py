@@ -43,7 +43,7 @@ ODD_ROWS = [
     (5, prose(5)),
     (6, prose(5)),
     (None, prose(7)),
-    (8, "İß     \U0001f600\x00 é́ <|endoftext|> <s>"),
+    (8, "İß \u00a0 \u2028 \U0001f600\x00 é\u0301 <|endoftext|> <s>"),
     (-9, prose(9, 30_000)),
 ]
 

@@ -5,7 +5,6 @@ from fractions import Fraction
 from itertools import combinations
 from random import Random
 
-import duckdb
 import pytest
 
 from linkloom.errors import SettingsError
@@ -14,18 +13,19 @@ from linkloom.llm.jaccard_join import drop_near_duplicates, duplicate_classes, s
 from linkloom.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 from tests.brute_force import connected_sets
 from tests.llm.support import ODD_ROWS, documents, keeps_own_columns, odd_documents, prose
-from tests.support import bag, finished_stages
+from tests.support import bag, finished_stages, run_sql
 
 
 def shingles(text, width):
     words = (text or "").encode().lower().split()
-    return frozenset(tuple(words[at : at + width]) for at in range(max(len(words) - width + 1, bool(words))))
+    starts = range(max(len(words) - width + 1, bool(words)))
+    return frozenset(tuple(words[at : at + width]) for at in starts)
 
 
 def links_by_brute_force(sets, threshold):
     pairs = ((a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] and sets[b])
-    similarity = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
-    return {pair: value for pair, value in similarity.items() if value >= Fraction(str(threshold))}
+    shares = {(a, b): Fraction(len(sets[a] & sets[b]), len(sets[a] | sets[b])) for a, b in pairs}
+    return {pair: share for pair, share in shares.items() if share >= Fraction(str(threshold))}
 
 
 def edited(words, draw, edits):
@@ -37,7 +37,7 @@ def edited(words, draw, edits):
 
 
 def tangled_texts():
-    """Families, chains and cuttings around the threshold, and short texts of few different words."""
+    """Families, chains and cuttings around the threshold, and short texts of two words."""
     draw, texts = Random(4), []
     for seed in range(6):
         chain = base = prose(seed, 30 + 25 * seed).split()
@@ -45,7 +45,8 @@ def tangled_texts():
             chain = edited(chain, draw, 1)
             texts += [edited(base, draw, step % 4), chain, base[step:]]
     texts += [draw.choices("abAB", k=draw.randrange(14)) for _ in range(80)]
-    return [draw.choice([" ", "\t", " \r\n"]).join(words) for words in texts] + ["É", "é", "a b"]
+    spaced = [draw.choice([" ", "\t", " \r\n"]).join(words) for words in texts]
+    return [*spaced, "É", "é", "a\u00a0b"]
 
 
 @pytest.mark.parametrize("width, threshold", [(3, 0.9), (5, 0.8), (1, 0.5)])
@@ -55,15 +56,16 @@ def test_classes_equal_those_by_brute_force(spark, monkeypatch, width, threshold
     sets = [shingles(text, width) for text in texts]
     ties = [(end, pair) for pair in links_by_brute_force(sets, threshold) for end in pair]
     classes = connected_sets(ties + [(number, None) for number in range(len(sets))])
-    expected = Counter((one, len(sets[one]), min(members)) for members in classes for one in members)
-    assert bag(duplicate_classes(documents(spark, texts), width, threshold, sketch_bits=14)) == expected
+    found = duplicate_classes(documents(spark, texts), width, threshold, sketch_bits=14)
+    assert bag(found) == Counter((n, len(sets[n]), min(alike)) for alike in classes for n in alike)
 
 
 def test_no_link_between_different_sets_is_lost(spark, large_data_paths):
     texts = tangled_texts()
     sets = [shingles(text, 3) for text in texts]
     links = links_by_brute_force(sets, 0.9)
-    expected = {pair: float(v) for pair, v in links.items() if all(sets.index(sets[n]) == n for n in pair)}
+    firsts = set(map(sets.index, sets))
+    expected = {pair: float(share) for pair, share in links.items() if firsts.issuperset(pair)}
     assert 0.9 in expected.values()
     found = similar_pairs(documents(spark, texts), 3, 0.9).collect()
     assert sorted(found) == sorted((*pair, value) for pair, value in expected.items())
@@ -97,8 +99,6 @@ def test_no_rows_and_bad_settings(spark):
 
 
 def test_a_whole_corpus_is_as_stated_in_sql(spark, medium_archive):
-    with duckdb.connect() as connection:
-        connection.read_parquet(f"{medium_archive}/documents.parquet").create_view("documents")
-        stated = connection.sql(NEAR_DUPLICATE_CLASSES_SQL).to_arrow_table()
+    stated = run_sql(medium_archive, NEAR_DUPLICATE_CLASSES_SQL)
     returned = near_duplicate_classes(spark, medium_archive).toArrow()
     assert returned.column_names == stated.column_names and bag(returned) == bag(stated)

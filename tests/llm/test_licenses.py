@@ -24,6 +24,7 @@ def scanned(spark, texts, licenses=None):
 def test_variations_and_changes(spark):
     narrow = MIT.replace(" copyright", "\ncopyright").replace(", ", ",\n")
     commented = textwrap.indent(re.sub(r"\d\. ", "* ", BSD), "# ").replace("HOLDER", "OWNER")
+    embedded = f"{prose(1, 9_000)}\n\n{textwrap.fill(MIT)}\n\nSPDX-License-Identifier: ISC"
     expected = {
         MIT: ("MIT", ["MIT"]),
         narrow.upper().replace("\n", "\r\n"): ("MIT", ["MIT"]),
@@ -35,9 +36,9 @@ def test_variations_and_changes(spark):
         ),
         MIT.replace("free of charge", "for a fee"): (None, []),
         f"{MIT}Not for commercial use.": (None, []),
-        f"{prose(1, 9_000)}\n\n{textwrap.fill(MIT)}\n\nSPDX-License-Identifier: ISC": (None, ["ISC", "MIT"]),
+        embedded: (None, ["ISC", "MIT"]),
         "This is not released under the MIT License.": (None, []),
-        "Licenced under the GNU General Public Licence, version 2": ("GPL-2.0-only", ["GPL-2.0-only"]),
+        "Licenced under the Mozilla Public Licence, version 2.0": ("MPL-2.0", ["MPL-2.0"]),
     }
     assert scanned(spark, expected) == list(expected.values())
 

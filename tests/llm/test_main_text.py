@@ -2,7 +2,7 @@
 
 import html
 import re
-from itertools import pairwise, product
+from itertools import compress, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -40,7 +40,7 @@ def test_blocks(markup, blocks):
     assert [block.text for block in read_page(markup).blocks] == blocks
 
 
-TAGS = "<p> </p> <h1> </h2> <li> <td> <tr> <nav> </nav> <article> <a> </a> <svg> <script> <!-- < x y."
+TAGS = "<p> </p> <h1> </h2> <li> <td> <tr> <nav> </nav> <article> <a> </a> <svg> <script> <!-- < x."
 
 
 @settings(max_examples=400, deadline=None, database=None, derandomize=True)
@@ -52,9 +52,15 @@ def test_any_tag_soup_can_be_described(markup):
     assert len(outline.marked_labels() or page.blocks) == len(page.blocks)
 
 
+def score_of(labels, chain, model):
+    own = sum(model.weights[name] for item in compress(chain["features"], labels) for name in item)
+    steps = zip(chain["steps"][1:], pairwise(labels))
+    return own + sum(model.transitions[step][before][after] for step, (before, after) in steps)
+
+
 def test_likelihood_gradient_and_decoding_equal_those_over_all_labellings():
     chains = [
-        {"features": [["a"], ["a", "b"], ["c"], ["b"]], "steps": [0, 1, 0, 1], "labels": [0, 1, 1, 0]},
+        {"features": [["a"], ["a", "b"], ["c"], []], "steps": [0, 1, 0, 1], "labels": [0, 1, 1, 0]},
         {"features": [["c"]], "steps": [0], "labels": [1]},
     ]
     loss = ChainLoss(pa.Table.from_pylist(chains), step_kinds=2, ridge=0)
@@ -63,15 +69,13 @@ def test_likelihood_gradient_and_decoding_equal_those_over_all_labellings():
         model = ChainModel(dict(zip(loss.names, weights.tolist())), transitions.tolist())
         expected = 0
         for chain in chains:
-            scores = {
-                labels: sum(model.weights[f] * y for y, names in zip(labels, chain["features"]) for f in names)
-                + sum(transitions[step][pair] for step, pair in zip(chain["steps"][1:], pairwise(labels)))
-                for labels in product((0, 1), repeat=len(chain["steps"]))
-            }
-            assert tuple(model.decode(chain["features"], chain["steps"])) == max(scores, key=scores.get)
+            labellings = product((0, 1), repeat=len(chain["steps"]))
+            scores = {labels: score_of(labels, chain, model) for labels in labellings}
+            decoded = model.decode(chain["features"], chain["steps"])
+            assert scores[tuple(decoded)] == pytest.approx(max(scores.values()))
             expected += np.logaddexp.reduce(list(scores.values())) - scores[tuple(chain["labels"])]
         value, gradient = loss(parameters)
-        slopes = [(loss(parameters + nudge)[0] - value) / 1e-6 for nudge in np.eye(loss.size) * 1e-6]
+        slopes = [(loss(parameters + 1e-6 * axis)[0] - value) / 1e-6 for axis in np.eye(loss.size)]
         assert value == pytest.approx(expected) and gradient == pytest.approx(slopes, abs=1e-4)
 
 

@@ -32,12 +32,14 @@ def recall(rows, vectors):
 def search(spark, rows, asked, **settings):
     embeddings = with_clashing_columns(frame(spark, EMBEDDINGS, *rows))
     index = build_index(embeddings, **settings)
-    return sorted(nearest_neighbours(index, embeddings.where(asked), queries_per_block=25).collect())
+    found = nearest_neighbours(index, embeddings.where(asked), queries_per_block=25)
+    return sorted(found.collect())
 
 
 def clustered(count, spread):
     draw = np.random.default_rng(1)
-    return draw.normal(size=(40, 48))[draw.integers(40, size=count)] + spread * draw.normal(size=(count, 48))
+    centres = draw.normal(size=(40, 48))
+    return centres[draw.integers(40, size=count)] + spread * draw.normal(size=(count, 48))
 
 
 @pytest.mark.parametrize("degrees, share, value", [(2, 0.95, 5.991), (12, 0.99, 26.217)])
@@ -56,7 +58,8 @@ def test_every_point_lies_in_the_region_of_its_leaf():
 def test_the_search_stops_early_where_neighbours_are_near(monkeypatch):
     matrix = np.random.default_rng(0).normal(size=(48, 12))
     projection = Projection(matrix, chi_square_quantile(12, 0.98))
-    points = projection.points(pa.record_batch({"id": range(4_096), "vector": list(clustered(4_096, 0.05))}))
+    rows = pa.record_batch({"id": range(4_096), "vector": list(clustered(4_096, 0.05))})
+    points = projection.points(rows)
     opened, verify = [], ShardIndex._verify
 
     def counting(index, queries, leaves, reach):
@@ -71,7 +74,8 @@ def test_the_search_stops_early_where_neighbours_are_near(monkeypatch):
 @pytest.mark.parametrize("spread", [0.1, 100])
 def test_recall_over_many_cells_shards_and_blocks(spark, spread):
     vectors = clustered(4_000, spread)
-    rows = search(spark, enumerate(vectors.tolist()), "vec_id % 50 = 0", rows_per_shard=200, max_sample=120)
+    small = {"rows_per_shard": 200, "max_sample": 120}
+    rows = search(spark, enumerate(vectors.tolist()), "vec_id % 50 = 0", **small)
     assert recall(rows, vectors) >= 0.95
 
 
@@ -86,7 +90,8 @@ def test_odd_rows(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (1, [3e200, 4e200]), (2, [-1e-200, 0.0])]
     rows += [(None, [1.0, 0.0]), *enumerate(unusable, start=3)]
-    assert search(spark, rows, "vec_id NOT IN (1, 2)") == [(0, 1, 1, pytest.approx(0.6)), (0, 2, 2, -1)]
+    found = search(spark, rows, "vec_id NOT IN (1, 2)")
+    assert found == [(0, 1, 1, pytest.approx(0.6)), (0, 2, 2, -1)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

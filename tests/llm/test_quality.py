@@ -47,7 +47,7 @@ def counts_by_brute_force(text):
 
 def test_counts_equal_those_by_brute_force(spark):
     draw = Random(0)
-    pieces = ["a ", "a ", "a ", "b ", "b\n", "\r\n", "\t", "#", " ", "\U0001f600"]
+    pieces = ["a ", "a ", "a ", "b ", "b\n", "\r\n", "\t", "#", "\u00a0", "\U0001f600"]
     texts = ["".join(draw.choices(pieces, k=size)) for size in range(150)]
     texts += ["a " * size for size in range(8)] + [text or "" for _, text in ODD_ROWS]
     for row in with_counts(documents(spark, texts)).collect():

@@ -15,7 +15,7 @@ from linkloom.llm.sentence_pieces import PieceCodec, check_parity, decode_pieces
 from tests.llm.support import ODD_ROWS, documents, keeps_own_columns, odd_documents, table_rows
 from tests.support import frame
 
-PIECES = [*"aabbc  \n\t 　▁é0ﬁＡ日\U0001f9ec\x00", " " * 7, "the", "<s>", "<0x41>", "<unk>"]
+PIECES = [*"aabbc  \n\t\u00a0\u3000▁é0ﬁＡ日\U0001f9ec\x00", " " * 7, "the", "<s>", "<0x41>", "<unk>"]
 
 
 def field(number, value):
@@ -37,7 +37,8 @@ def small_model(algorithm, byte_fallback=True, prefix=True, squeeze=False, nfkc=
     pieces = [("<unk>", 0.0, UNKNOWN), ("<s>", 0.0, CONTROL), ("</s>", 0.0, CONTROL), *more]
     pieces += [(f"<0x{byte:02X}>", 0.0, BYTE) for byte in range(256 * byte_fallback)]
     pieces += [(text, -draw.randrange(64, 640) / 64, NORMAL) for text in texts]
-    content = b"".join(field(1, field(1, t.encode()) + field(2, s) + field(3, k)) for t, s, k in pieces)
+    entries = (field(1, t.encode()) + field(2, score) + field(3, kind) for t, score, kind in pieces)
+    content = b"".join(field(1, entry) for entry in entries)
     if nfkc:
         content += SentencePieceNormalizer(rule_name="nmt_nfkc").serialized_model_proto()
     content += field(2, field(3, algorithm) + field(35, int(byte_fallback)))
@@ -103,7 +104,8 @@ def test_marks_are_skipped_and_unknown_ids_decode_to_null(spark, codec):
 
 def test_a_whole_corpus(spark, codec, small_archive):
     original = SentencePieceProcessor(model_proto=codec.content)
-    expected = {d["doc_id"]: original.encode(d["text"]) for d in table_rows(small_archive, "documents")}
+    corpus = table_rows(small_archive, "documents")
+    expected = {row["doc_id"]: original.encode(row["text"]) for row in corpus}
     rows = sentence_piece_round_trip(spark, small_archive).collect()
     assert {row.doc_id: row.piece_ids for row in rows} == expected
     assert all(row.round_trip and row.n_pieces == len(row.piece_ids) for row in rows)

@@ -54,7 +54,8 @@ def test_accuracies_are_recovered_and_copied_voters_are_not_counted_twice(spark)
     ballots = frame(spark, ", ".join(f"{name} INT" for name in said), *votes.tolist())
     model = fit_label_model(ballots.withColumn("label", F.lit(None).cast("int")), list(said))
 
-    assert {name: model.accuracies()[name] for name in accuracies} == pytest.approx(accuracies, abs=0.03)
+    estimates = {name: model.accuracies()[name] for name in accuracies}
+    assert estimates == pytest.approx(accuracies, abs=0.03)
     tied = {voter for pair, nats in model.correlations().items() if nats > 0.1 for voter in pair}
     assert tied == {"poor", "copy", "second_copy"}
     posterior = ballots.select(model.posterior()).toArrow()[0].to_numpy()
@@ -71,7 +72,8 @@ def model(spark):
 
 
 def test_new_texts_in_a_known_and_a_learned_language(spark, model):
-    toxic = [abusive(500, KNOWN), abusive(501, ["zyxqunseen"]), abusive(502, ["imbecile", "cretin"])]
+    insults = [KNOWN, ["zyxqunseen"], ["imbecile", "cretin"]]
+    toxic = [abusive(seed, words) for seed, words in enumerate(insults, start=500)]
     clean = [prose(503), f"{prose(504, 2_000)} Take out the trash."]
     assert predictions(spark, model, toxic + clean) == [1, 1, 1, 0, 0]
 
