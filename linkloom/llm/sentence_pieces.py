@@ -47,7 +47,9 @@ class PieceCodec:
         self._normalizer = model.normalizer()
         self._by_word = model.keeps_words_apart()
         self._prefix = " " if model.adds_prefix else ""
-        self._squeezes_spaces = model.squeezes_spaces
+        self._dropped_prefix = MARKER if model.adds_prefix or model.squeezes_spaces else ""
+        is_marker = np.array([piece.text == MARKER for piece in model.pieces])
+        self._starts_text = ~(is_marker & model.squeezes_spaces)
         self._is_visible = np.array([piece.kind != CONTROL for piece in model.pieces])
         self._require_parity()
 
@@ -89,11 +91,7 @@ class PieceCodec:
         return pc.if_else(pc.equal(texts, ""), texts, prefixed)
 
     def _unmarked(self, text: str) -> str:
-        if self._squeezes_spaces:
-            text = text.lstrip(MARKER)
-        elif self._prefix:
-            text = text.removeprefix(MARKER)
-        return text.replace(MARKER, " ")
+        return text.removeprefix(self._dropped_prefix).replace(MARKER, " ")
 
     def _visible_ids(self, row: pa.Array | None) -> list[int] | None:
         if row is None or row.null_count:
@@ -101,7 +99,8 @@ class PieceCodec:
         ids = row.to_numpy()
         if len(ids) and not 0 <= ids.min() <= ids.max() < len(self._is_visible):
             return None
-        return ids[self._is_visible[ids]].tolist()
+        ids = ids[self._is_visible[ids]]
+        return ids[np.logical_or.accumulate(self._starts_text[ids])].tolist()
 
     def _require_parity(self) -> None:
         original = SentencePieceProcessor(model_proto=self.content)
