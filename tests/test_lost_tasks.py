@@ -1,24 +1,12 @@
 """Tasks that die after doing their work, and are run again, double no rows and no counts."""
 
 import pytest
-from pyspark import TaskContext
 
 from linkloom.archive import Archive
 from linkloom.operators.linking import TYPED_RECORD_COLUMNS, link
 from linkloom.plans.staging import build_crawl_index
 from linkloom.sources.lanes import read_lanes, write_lanes
-from tests.support import bag
-
-
-def dying_once(rows):
-    """The same rows, from tasks whose first attempt fails after it has passed them on."""
-
-    def pass_on_and_die(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise InterruptedError("a failure that is made up for the test")
-
-    return rows.mapInArrow(pass_on_and_die, rows.schema)
+from tests.support import bag, dying_once
 
 
 @pytest.mark.parametrize("output_format", ["text", "sequence"])
