@@ -43,6 +43,9 @@ _STOCK_PHRASE = re.compile(
     "|comments|reply|posted by|read more|share this"
 )
 
+# In finding the bulk of the text, what lies around the headline counts so many times.
+_STORY_WEIGHT = 4
+
 # How many kinds of step from one block to the next `steps` tells apart.
 STEP_KINDS = 8
 
@@ -67,13 +70,14 @@ class Outline:
             self._parts.append(element if is_part else self._parts[element.parent.number])
 
         free = [block for block in self._blocks if not self._parts[block.element.number]]
+        self._story = self._around_headline(free)
         mass: Counter[tuple[Element, str]] = Counter()
-        for block in free:
-            mass[_kind(block.element)] += len(block.text) * (1 - block.link_share)
+        for block in (block for block in free if block is not self._headline):
+            weight = _STORY_WEIGHT if self._holds(self._story, block.element) else 1
+            mass[_kind(block.element)] += weight * len(block.text) * (1 - block.link_share)
         self._bulk, self._bulk_tag = heaviest = max(mass, key=mass.get, default=(None, None))
         in_bulk = (block.element.number for block in free if _kind(block.element) == heaviest)
         self._bulk_end = max(in_bulk, default=0)
-        self._story = self._around_headline(free)
 
         # The child of the story, or of the bulk, that each element lies in.
         self._branches: list[Element | None] = [None]

@@ -113,7 +113,7 @@ def _relabel(rows: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 class _GroupedJoin:
-    """The stored inputs of both rounds of comparisons.
+    """The stored inputs of both passes of comparisons.
 
     - `signed` has the signature of every row.
     - `postings` has a row per group and prefix `token` that may lead to a link. `rest` counts the

@@ -70,10 +70,11 @@ class _Layout:
 
     def _article(self, headline: str) -> list[_Fragment]:
         tag = self._random.choice(["p", "p", "p", "div"])
+        opening = f'{tag} class="{self._anonymous()}"' if self._chance(0.3) else tag
         has_sections, body = self._chance(0.15), []
         for text in self._paragraphs:
             link = f" {self._link()} {self._sentence(1, 6)}" if self._chance(0.15) else ""
-            section = [(f"<{tag}>{escape(text)}{link}</{tag}>", True)]
+            section = [(f"<{opening}>{escape(text)}{link}</{tag}>", True)]
             if self._chance(0.25):
                 section.insert(self._random.randint(0, 1), (self._insert(), True))
             body += self._wrapped(section, "section", 1) if has_sections else section
@@ -82,10 +83,12 @@ class _Layout:
             body += self._some(0.1, "advert", told_apart=told_apart)
             body += self._some(0.03, "links", "form", "sidebar", told_apart=told_apart)
         rank = self._random.choice(["h1"] * 8 + ["h2", None])
-        head = [(f"<{rank}>{headline}</{rank}>", True)] if rank else []
+        name = ' class="title"' * self._chance(0.3)
+        head = [(f"<{rank}{name}>{headline}</{rank}>", True)] if rank else []
         head = self._wrapped(head + self._some(0.2, "byline", told_apart=True), "header", 0.2)
         tail = self._some(0.2, "links", "footer", "comments")
-        return self._wrapped(head + self._wrapped(body, "div", 0.35) + tail, "article", 0.8)
+        body = self._wrapped(self._wrapped(body, "div", 0.3), "div", 0.2)
+        return self._wrapped(head + body + tail, "article", 0.8)
 
     def _insert(self) -> str:
         """Main text that is no paragraph."""
@@ -111,7 +114,7 @@ class _Layout:
         return [(self._part(part, told_apart), False) for part in chosen]
 
     def _part(self, part: str, told_apart: bool) -> str:
-        is_anonymous = not told_apart and (self._style == "anonymous" or self._chance(0.1))
+        is_anonymous = not told_apart and (self._style == "anonymous" or self._chance(0.25))
         name = self._anonymous() if is_anonymous else self._random.choice(PART_NAMES[part].split())
         tag = "div"
         if self._style == "semantic":
@@ -122,9 +125,11 @@ class _Layout:
     def _content(self, part: str) -> str:
         rank = self._random.choice(["h2", "h3", "h4"])
         heading = f"<{rank}>{self._words(1, 3)}</{rank}>" if self._chance(0.6) else ""
-        line, prose = self._sentence(2, 40), f"<p>{self._sentence(6, 70)}</p>"
+        line, tag = self._sentence(2, 40), self._random.choice(["p", "p", "p", "div"])
+        lines = (self._sentence(6, 70) for _ in range(self._random.choice([1, 1, 1, 2, 3, 5])))
+        prose = "".join(f"<{tag}>{text}</{tag}>" for text in lines)
         if part == "comments":
-            return heading + self._comments()
+            return heading + (self._comments() if self._chance(0.8) else prose)
         choices = {
             "menu": [self._links()],
             "links": [heading + self._links()],

@@ -1,8 +1,7 @@
 """SentencePiece encoding and decoding, run by the `tokenizers` library.
 
-The model file is read and rebuilt once, on the driver. The rebuilt tokenizer is held against the
-SentencePiece library on awkward probe texts before any job starts, and `check_parity` does the same
-for every text of a corpus.
+The model file is read and rebuilt once. Before any job starts, the rebuilt tokenizer is held
+against the SentencePiece library on awkward probe texts. `check_parity` does so for a whole corpus.
 """
 
 from collections.abc import Callable, Iterator
@@ -55,7 +54,7 @@ class PieceCodec:
 
     @classmethod
     def read(cls, path: str, threads: int = 2) -> "PieceCodec":
-        """Rebuild the model in a file, which only the driver needs to have."""
+        """Rebuild the model in a file, which executors do not need to have."""
         return cls(Path(path).read_bytes(), threads)
 
     def encoder(self) -> Callable[[pa.Array], pa.Array]:

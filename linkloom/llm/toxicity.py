@@ -203,7 +203,8 @@ def _learn_stems(labelled: DataFrame, known: Sequence[str], max_stems: int) -> t
     density, added, sides = hits[:, :1] / needed, hits[:, 1:] / needed, 2 * targets - 1
     learned = []
     for _ in stems:
-        gains = sides @ (np.minimum(density + added, 1) ** 2 - np.minimum(density, 1) ** 2)
+        # The power makes a stray hit count for little, and reaching the needed density for much.
+        gains = sides @ (np.minimum(density + added, 1) ** 4 - np.minimum(density, 1) ** 4)
         best = gains.argmax()
         # A stem must account for more than a single text.
         if gains[best] <= 1.25:
