@@ -35,7 +35,8 @@ ARTICLE_NAMES = "article content main post entry story text body prose"
 _PART_OF_NAME = {name: part for part, names in PART_NAMES.items() for name in names.split()}
 _ARTICLE_NAMES = frozenset(ARTICLE_NAMES.split())
 _TELLING_TAGS = frozenset("article main section ul ol dl table blockquote figure".split())
-_ARTICLE_TEXT_TAGS = HEADINGS | frozenset("p li dd dt td th pre blockquote figcaption".split())
+_INSERT_TAGS = HEADINGS | frozenset("li dd dt th pre blockquote figcaption".split())
+_ARTICLE_TEXT_TAGS = _INSERT_TAGS | {"p", "td"}
 
 _NAME = re.compile("[a-z]+")
 _STOCK_PHRASE = re.compile(
@@ -47,7 +48,7 @@ _STOCK_PHRASE = re.compile(
 _STORY_WEIGHT = 4
 
 # How many kinds of step from one block to the next `steps` tells apart.
-STEP_KINDS = 8
+STEP_KINDS = 12
 
 
 class Outline:
@@ -72,7 +73,7 @@ class Outline:
         free = [block for block in self._blocks if not self._parts[block.element.number]]
         self._story = self._around_headline(free)
         mass: Counter[tuple[Element, str]] = Counter()
-        for block in (block for block in free if block is not self._headline):
+        for block in (block for block in free if block.element.tag not in _INSERT_TAGS):
             weight = _STORY_WEIGHT if self._holds(self._story, block.element) else 1
             mass[_kind(block.element)] += weight * len(block.text) * (1 - block.link_share)
         self._bulk, self._bulk_tag = heaviest = max(mass, key=mass.get, default=(None, None))
@@ -82,7 +83,7 @@ class Outline:
         # The child of the story, or of the bulk, that each element lies in.
         self._branches: list[Element | None] = [None]
         for element in page.elements[1:]:
-            is_branch = element.parent in (self._story, self._bulk)
+            is_branch = element.parent is self._story or self._is_bulk(element.parent)
             self._branches.append(element if is_branch else self._branches[element.parent.number])
 
     def features(self) -> list[list[str]]:
@@ -98,7 +99,10 @@ class Outline:
                 distance = int((before.tag, before.names) != (after.tag, after.names))
             else:
                 distance = 2 if {one, _container(one)} & {other, _container(other)} else 3
-            return distance + 4 * (self._parts[before.number] is not self._parts[after.number])
+            if self._parts[before.number] is not self._parts[after.number]:
+                return distance + 4
+            crosses_story = self._holds(self._story, before) != self._holds(self._story, after)
+            return distance + 8 * crosses_story
 
         elements = [block.element for block in self._blocks]
         return [0] * bool(elements) + [step(*pair) for pair in pairwise(elements)]
@@ -122,6 +126,14 @@ class Outline:
     def _holds(self, outer: Element | None, inner: Element) -> bool:
         return outer is not None and outer.number <= inner.number <= self._last[outer.number]
 
+    def _is_bulk(self, element: Element) -> bool:
+        """Whether this holds the bulk of the text, or is a section of the story just like it."""
+        bulk = self._bulk
+        if element is bulk or bulk is None or element.parent is not bulk.parent:
+            return element is bulk
+        is_alike = (element.tag, element.names) == (bulk.tag, bulk.names)
+        return is_alike and self._holds(self._story, element.parent)
+
     def _marks(self, element: Element) -> tuple[list[str], bool]:
         """What an element says about its content, and whether it is a part beside the article."""
         names = _NAME.findall(element.names)
@@ -153,10 +165,12 @@ class Outline:
 
     def _of_markup(self, block: Block) -> list[str]:
         element = block.element
-        story, bulk = self._place(element, self._story), self._place(element, self._bulk)
+        branch = self._branches[element.number]
+        section = branch.parent if branch and self._is_bulk(branch.parent) else self._bulk
+        story, bulk = self._place(element, self._story), self._place(element, section)
         zone = "aside" if self._parts[element.number] else "free"
         shape = "none"
-        if branch := self._branches[element.number]:
+        if branch:
             is_usual = branch is element and branch.tag == self._bulk_tag
             shape = "usual" if is_usual else f"{branch.tag}, named {bool(branch.names)}"
         return [
@@ -170,6 +184,7 @@ class Outline:
             f"tag {element.tag}, like bulk {element.tag == self._bulk_tag}",
             f"story {story}, named {bool(element.names)}, under {_container(element).tag}",
             f"story {story}, bulk {bulk}, branch {shape}",
+            f"story {story}, tag {element.tag}",
             f"branch {shape}, past the bulk {element.number > self._bulk_end}",
         ]
 
@@ -189,6 +204,8 @@ def _headline(page: Page) -> Block | None:
         return block.text[:40] in page.title[:400], block.element.tag == "h1", len(block.text)
 
     headings = (block for block in page.blocks if block.element.tag in ("h1", "h2"))
+    # A short heading that is a link is the site's logo.
+    headings = (block for block in headings if block.link_share < 0.9 or block.text.count(" ") > 2)
     best = max(headings, key=merit, default=None)
     return best if best and any(merit(best)[:2]) else None
 

@@ -72,12 +72,13 @@ class _Layout:
         tag = self._random.choice(["p", "p", "p", "div"])
         opening = f'{tag} class="{self._anonymous()}"' if self._chance(0.3) else tag
         has_sections, body = self._chance(0.15), []
+        start, end = self._wrapped([], "section", 1)
         for text in self._paragraphs:
             link = f" {self._link()} {self._sentence(1, 6)}" if self._chance(0.15) else ""
             section = [(f"<{opening}>{escape(text)}{link}</{tag}>", True)]
             if self._chance(0.25):
                 section.insert(self._random.randint(0, 1), (self._insert(), True))
-            body += self._wrapped(section, "section", 1) if has_sections else section
+            body += [start, *section, end] if has_sections else section
             # Among paragraphs that are plain boxes too, nothing could reveal an anonymous one.
             told_apart = tag == "div" or has_sections
             body += self._some(0.1, "advert", told_apart=told_apart)
