@@ -74,11 +74,14 @@ def envelope_of_reread(reread: Column, parent: str, members: Sequence[str]) -> C
     return F.when(is_valid, F.to_variant_object(envelope))
 
 
-def written_numbers(text: Column, parent: str, members: Sequence[str]) -> Column:
-    """A struct of these members of `parent` in valid JSON, with each number as it is written."""
+def whole_numbers(text: Column, parent: str, members: Sequence[str]) -> Column:
+    """An array of these members of `parent` in valid JSON, with whole numbers spelled out."""
     quoted = F.regexp_replace(_with_short_names(text), _UP_TO_NUMBER, '$1"$2"')
     fields = ", ".join(f"`{name}`: STRING" for name in members)
-    return F.from_json(quoted, f"`{parent}` STRUCT<{fields}>", _UNLIMITED)[parent]
+    read = F.from_json(quoted, f"`{parent}` STRUCT<{fields}>", _UNLIMITED)[parent]
+    # Lambdas keep this rare work out of the generated code, which would grow too long to compile.
+    written = F.transform(F.array(read), lambda found: F.array(*(found[name] for name in members)))
+    return F.transform(written[0], _spelled_out)
 
 
 def holds_valid_json(envelope: Column) -> Column:
@@ -109,20 +112,9 @@ def is_rounded(schema: Column) -> Column:
     return schema == "DOUBLE"
 
 
-def json_text(schema: Column, string: Column, written: Column) -> Column:
-    """A `member_string` in which a rounded whole number is spelled out from how it is `written`."""
-
-    def part(pattern: str) -> Column:
-        return F.regexp_extract(written, pattern, 1)
-
-    digits = F.regexp_replace(written, r"[eE].*|[-.]", "")
-    last_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
-    exponent = F.zeroifnull(part("[eE](.*)").try_cast("double"))
-    is_whole = exponent + last_zeros >= F.length(part(r"\.([0-9]*)"))
-    plain = F.when(last_zeros == F.length(digits), "0").when(
-        is_whole, written.try_cast("decimal(38,0)").cast("string")
-    )
-    return F.coalesce(F.when(is_rounded(schema), plain), string)
+def json_text(schema: Column, string: Column, exact: Column) -> Column:
+    """A `member_string`, or its entry in `whole_numbers` if it was rounded and has one."""
+    return F.coalesce(F.when(is_rounded(schema), exact), string)
 
 
 def is_truthy(value_type: Column, text: Column) -> Column:
@@ -138,3 +130,13 @@ def json_string(text: Column) -> Column:
 def _with_short_names(text: Column) -> Column:
     """The limit on names cannot be lifted, so long ones are emptied. No wanted member has one."""
     return F.regexp_replace(text, _UP_TO_LONG_NAME, '$1""')
+
+
+def _spelled_out(written: Column) -> Column:
+    """A JSON number in plain decimal, or null if it has a fraction or more than 38 digits."""
+    digits = F.regexp_replace(written, r"[eE].*|[-.]", "")
+    last_zeros = F.length(digits) - F.length(F.rtrim(digits, F.lit("0")))
+    exponent = F.zeroifnull(F.regexp_extract(written, "[eE](.*)", 1).try_cast("double"))
+    is_whole = exponent + last_zeros >= F.length(F.regexp_extract(written, r"\.([0-9]*)", 1))
+    plain = written.try_cast("decimal(38,0)").cast("string")
+    return F.when(last_zeros == F.length(digits), "0").when(is_whole, plain)

@@ -154,13 +154,13 @@ def _marker_steps() -> _Steps:
 def _crawl_steps(page_members: tuple[str, ...]) -> _Steps:
     envelope = F.col("_envelope")
     read, decoded, types, texts = {}, {}, {}, {}
-    for name in _LINK_MEMBERS:
+    for place, name in enumerate(_LINK_MEMBERS):
         schema, string = f"_{name}_schema", f"_{name}_string"
         read[schema] = json_values.member_schema(envelope, f"_source.{name}")
         read[string] = json_values.member_string(envelope, f"_source.{name}")
         decoded[f"_{name}_type"] = json_values.json_type(F.col(schema))
-        written = F.col("_written")[name]
-        decoded[f"_{name}_text"] = json_values.json_text(F.col(schema), F.col(string), written)
+        exact = F.get("_exact", place)
+        decoded[f"_{name}_text"] = json_values.json_text(F.col(schema), F.col(string), exact)
         types[name], texts[name] = F.col(f"_{name}_type"), F.col(f"_{name}_text")
 
     parsed = {
@@ -185,7 +185,7 @@ def _crawl_steps(page_members: tuple[str, ...]) -> _Steps:
         {"_reread": json_values.reread_refused(envelope, text, *wanted)},
         {"_envelope": F.coalesce(envelope, recovered)},
         read,
-        {"_written": F.when(rounded, json_values.written_numbers(text, "_source", _LINK_MEMBERS))},
+        {"_exact": F.when(rounded, json_values.whole_numbers(text, "_source", _LINK_MEMBERS))},
         decoded,
         parsed,
     ]

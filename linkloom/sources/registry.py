@@ -60,7 +60,8 @@ class SourceRegistry:
 
 def _check_for_repeats(entries: DataFrame) -> bool:
     """Whether an entry stands twice, which is harmless. Any other fault is refused."""
-    rows, incomplete, pairs, ids, names = entries.selectExpr(
+    # A hand-kept list does not grow with the data, and one task checks it without any shuffle.
+    rows, incomplete, pairs, ids, names = entries.coalesce(1).selectExpr(
         "count(*)",
         "count_if(source_id IS NULL OR coalesce(source_name, '') = '')",
         "count(DISTINCT source_id, source_name)",

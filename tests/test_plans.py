@@ -5,6 +5,7 @@ import re
 import pytest
 
 from linkloom.archive import Archive
+from linkloom.operators.parsing import parse_crawl_lines
 from linkloom.queries import archive_queries
 from tests.support import plan_of, session_settings
 
@@ -20,6 +21,12 @@ def test_a_crawl_line_is_parsed_once_however_it_is_filtered(spark, small_archive
     assert plan_of(records.where("ad_id > '1' AND url > 'a'")).count("parseJson") == 1
 
 
+def test_the_crawl_parser_stays_short_enough_for_the_jvm_to_compile(spark, small_archive, capsys):
+    parse_crawl_lines(Archive(spark, small_archive).table("crawl_lines")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) < 8_000
+
+
 def test_filters_on_kind_and_day_reach_the_scan(spark, small_archive):
     extractions = Archive(spark, small_archive).extractions()
     chosen = extractions.where("kind = 'phone' AND delivered_on = DATE '2024-04-02'")
