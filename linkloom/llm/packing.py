@@ -14,12 +14,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer
 
 from linkloom.errors import SettingsError
 from linkloom.llm.batches import offsets_of, text_runs
 from linkloom.llm.columns import text_or_empty, unused_name
-from linkloom.llm.word_cache import CachingEncoder
+from linkloom.llm.word_cache import ByteLevelEncoder, CachingEncoder
 from linkloom.sources.scratch import materialize
 
 TOKEN_TYPE = np.dtype("<u4")
@@ -40,7 +40,7 @@ def split_documents(
     Gives `doc_id`, `start`, `length`, `doc_tokens` and `token_ids`, which holds little-endian
     unsigned 32-bit ids. A null or empty text is one piece with the end id alone. Repeated rows and
     rows with a null id are cut like any other, other columns are ignored, and an empty table gives
-    no pieces. Only the driver reads the tokenizer's file.
+    no pieces. Executors do not need the tokenizer's file.
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise SettingsError("the sequence length must be a power of two")
@@ -74,9 +74,10 @@ def assign_sequences(pieces: DataFrame) -> DataFrame:
 
     # This window sees one row per length and shard, however many pieces there are.
     in_order = Window.orderBy(F.desc("length"), shard)
-    sizes = drawn.groupBy("length", shard).count()
-    firsts = sizes.select("length", shard, (F.sum("count").over(in_order) - F.col("count")).alias(first))
-    place = F.row_number().over(Window.partitionBy("length", shard).orderBy(draw, "doc_id", "start"))
+    earlier = F.sum("count").over(in_order) - F.col("count")
+    firsts = drawn.groupBy("length", shard).count().select("length", shard, earlier.alias(first))
+    in_shard = Window.partitionBy("length", shard).orderBy(draw, "doc_id", "start")
+    place = F.row_number().over(in_shard)
     return drawn.join(firsts, ["length", shard]).select(
         *(f"`{name}`" for name in pieces.columns),
         (F.col(first) + place - 1).alias("sequence_id"),
@@ -93,15 +94,9 @@ def _encoder(definition: str) -> CachingEncoder:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    splitter = tokenizer.pre_tokenizer
-    added = tokenizer.get_added_tokens_decoder().values()
-    keeps_words_apart = (
-        tokenizer.normalizer is None
-        and isinstance(splitter, pre_tokenizers.ByteLevel)
-        and splitter.use_regex
-        and not any(token.rstrip or " " in token.content for token in added)
-    )
-    return CachingEncoder(tokenizer, by_word=keeps_words_apart)
+    if ByteLevelEncoder.suits(tokenizer):
+        return ByteLevelEncoder(tokenizer)
+    return CachingEncoder(tokenizer, by_word=False)
 
 
 def _pieces(doc_ids: pa.Array, ids: pa.ListArray, max_length: int, end_id: int) -> pa.RecordBatch:

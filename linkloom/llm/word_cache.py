@@ -6,10 +6,11 @@ together much faster than the tokenizer finds them.
 """
 
 import os
+import re
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from linkloom.llm.batches import text_runs
 
@@ -18,6 +19,13 @@ ID_LISTS = pa.list_(pa.int32())
 # First bytes of the UTF-8 characters beyond ASCII that may be white space or stand for it.
 _SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
+# Latin letters and then punctuation, which a byte-level tokenizer splits into just these two.
+_PLAIN_WORD = re.compile("( ?[A-Za-zÀ-ÖØ-öø-ÿ]+)([-.,;:!?)#$%&*]*)")
+
+# Byte-level vocabularies write the bytes that do not print as the code points from 256 on.
+_UNPRINTABLE = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
+_BYTE_SYMBOLS = [256 + _UNPRINTABLE.index(b) if b in _UNPRINTABLE else b for b in range(256)]
+
 _CACHE_BYTES = 32 << 20
 _TOKENIZER_BATCH_BYTES = 64 << 10
 
@@ -29,6 +37,9 @@ class CachingEncoder:
     of threads when it is first used in a process.
     """
 
+    # The white space before which a text may be cut.
+    _SEPARATORS = b" "
+
     def __init__(self, tokenizer: Tokenizer, by_word: bool, threads: int = 1):
         os.environ["TOKENIZERS_PARALLELISM"] = str(threads > 1).lower()
         os.environ["RAYON_NUM_THREADS"] = str(threads)
@@ -42,7 +53,7 @@ class CachingEncoder:
             return self._tokenize(texts)
         if self._words.nbytes + self._ids.nbytes > _CACHE_BYTES:
             self._forget()
-        words, first_words = _cut_into_words(texts)
+        words, first_words = _cut_into_words(texts, self._SEPARATORS)
         known = len(self._words)
         numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
         self._words = numbered.dictionary
@@ -58,13 +69,49 @@ class CachingEncoder:
         parts = [pa.array([], ID_LISTS)]
         for run in text_runs(texts, _TOKENIZER_BATCH_BYTES):
             batch = texts[run].to_numpy(zero_copy_only=False).tolist()
-            encodings = self._tokenizer.encode_batch_fast(batch, add_special_tokens=False)
-            parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
+            parts.append(pa.array(self._ids_of(batch), ID_LISTS))
         return pa.concat_arrays(parts)
 
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [encoding.ids for encoding in encodings]
+
+
+class ByteLevelEncoder(CachingEncoder):
+    """Hands plain words straight to the model, as splitting a word costs more than merging it."""
+
+    _SEPARATORS = b" \n"
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__(tokenizer, by_word=True)
+
+    @staticmethod
+    def suits(tokenizer: Tokenizer) -> bool:
+        """Whether nothing but the usual byte-level split stands between a text and the model."""
+        splitter = tokenizer.pre_tokenizer
+        added = tokenizer.get_added_tokens_decoder().values()
+        return (
+            tokenizer.normalizer is None
+            and isinstance(splitter, pre_tokenizers.ByteLevel)
+            and splitter.use_regex
+            and not splitter.add_prefix_space
+            and all(re.fullmatch(r"<\S+>", token.content) and not token.rstrip for token in added)
+        )
+
+    def _ids_of(self, texts: list[str]) -> list[list[int]]:
+        plain = list(map(_PLAIN_WORD.fullmatch, texts))
+        others = iter(super()._ids_of([text for text, word in zip(texts, plain) if not word]))
+        merge = self._tokenizer.model.tokenize
+
+        def ids_of_plain(letters: str, marks: str) -> list[int]:
+            tokens = merge(letters.encode().decode("latin-1").translate(_BYTE_SYMBOLS))
+            return [token.id for token in (tokens + merge(marks) if marks else tokens)]
+
+        return [ids_of_plain(*word.groups()) if word else next(others) for word in plain]
+
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut before each space that surely follows no white space. Also gives each text's offset."""
+def _cut_into_words(texts: pa.Array, separators: bytes) -> tuple[pa.Array, np.ndarray]:
+    """Cut before each separator that surely follows no white space. Adds where texts start."""
     texts = texts.cast(pa.large_string())
     _, offsets, content = texts.buffers()
     borders = np.frombuffer(offsets, np.int64, len(texts) + 1, 8 * texts.offset)
@@ -72,7 +119,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     borders = borders - borders[0]
     data = np.frombuffer(content, np.uint8)
 
-    before = np.flatnonzero(data[1:] == ord(" "))
+    before = np.flatnonzero(np.logical_or.reduce([data[1:] == byte for byte in separators]))
     spaces = before + 1
     for _ in range(3):
         before -= (data[before] & 0xC0) == 0x80

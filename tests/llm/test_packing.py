@@ -18,7 +18,7 @@ from tests.brute_force import grouped
 from tests.llm.support import ODD_ROWS, documents, odd_documents, prose, table_rows
 from tests.support import bag, session_settings
 
-PIECES = [*"ab1   \n\n\t\x1f\x85  　é日.,!'", "'s", "'ll", "<|endoftext|>", "the"]
+PIECES = [*"ab1   \n\n\t\x1f\x85\u00a0\u2003\u3000é日.,!'", "'s", "'ll", "<|endoftext|>", "the"]
 
 
 @pytest.fixture(scope="module")
@@ -38,9 +38,11 @@ def whole_ids(path, texts):
 
 def test_remembered_and_forgotten_words_give_the_ids_of_whole_texts(path, monkeypatch):
     monkeypatch.setattr(word_cache, "_CACHE_BYTES", 100_000)
-    encoder = word_cache.CachingEncoder(Tokenizer.from_file(path), by_word=True)
-    for texts in [[""], *(awkward_texts(seed, 1_000) for seed in range(6))]:
-        assert encoder.encode(pa.array(["cut off", *texts])[1:]).to_pylist() == whole_ids(path, texts)
+    encoder = word_cache.ByteLevelEncoder(Tokenizer.from_file(path))
+    latin = [f"a{chr(code)}b x{chr(code)}.) {chr(code)}" for code in range(0x180)]
+    for texts in [[""], latin, *(awkward_texts(seed, 1_000) for seed in range(6))]:
+        sliced = pa.array(["cut off", *texts])[1:]
+        assert encoder.encode(sliced).to_pylist() == whole_ids(path, texts)
 
 
 @pytest.mark.parametrize("name", [PACKING_TOKENIZER, "word_bpe_49k.json"])
@@ -85,7 +87,8 @@ def test_a_whole_corpus_is_cut_by_the_binary_form_of_each_length(spark, path, sm
     corpus = table_rows(small_archive, "documents")
     for document, ids in zip(corpus, whole_ids(path, [row["text"] for row in corpus])):
         ids, start = np.array([*ids, 0], TOKEN_TYPE), 0
-        lengths = [1024] * (len(ids) // 1024) + [2**n for n in range(9, -1, -1) if len(ids) >> n & 1]
+        rest = [2**bit for bit in range(9, -1, -1) if len(ids) >> bit & 1]
+        lengths = [1024] * (len(ids) // 1024) + rest
         for piece, length in zip(by_document[document["doc_id"]], lengths, strict=True):
             checksum = zlib.crc32(ids[start : start + length].tobytes())
             assert (*piece[1:5], piece.offset) == (start, length, checksum, len(ids), 0)
