@@ -1,11 +1,13 @@
 """Read a SentencePiece model file and rebuild it from the parts of the `tokenizers` library."""
 
+import re
 import struct
 from collections import defaultdict
+from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from tokenizers import Regex, Tokenizer, decoders, models, normalizers
+from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 from linkloom.errors import SettingsError
 
@@ -16,6 +18,9 @@ MARKER = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = range(1, 7)
 UNIGRAM, BPE = 1, 2
 
+# The types of pieces that a text can be encoded as.
+_SPELLED = (NORMAL, USER_DEFINED, BYTE)
+
 _VARINT, _SIZED = 0, 2
 _FIXED_BYTES = {1: 8, 5: 4}
 
@@ -49,7 +54,6 @@ class PieceModel:
         obstacles = {
             "no unknown piece": all(piece.kind != UNKNOWN for piece in pieces),
             "neither unigram nor BPE": trainer.last(3, UNIGRAM) not in (UNIGRAM, BPE),
-            "user-defined pieces": any(piece.kind == USER_DEFINED for piece in pieces),
             "unused pieces": any(piece.kind == UNUSED for piece in pieces),
             "markers at the ends of words": trainer.last(24, False),
             "spaces without markers": not normalizer.last(5, True),
@@ -72,32 +76,55 @@ class PieceModel:
         has_marker = any(piece.text == MARKER for piece in self.pieces)
         return has_marker and not any(MARKER in piece.text.lstrip(MARKER) for piece in self.pieces)
 
-    def normalizer(self) -> normalizers.Normalizer | None:
-        """What is done to a whole text before it gets its prefix, if anything."""
-        steps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+    def symbols(self) -> list[str]:
+        """The user-defined pieces, such as `<mask>`, the longest first."""
+        texts = (piece.text for piece in self.pieces if piece.kind == USER_DEFINED)
+        return sorted(texts, key=len, reverse=True)
+
+    def normalizer(self) -> Callable[[str], str] | None:
+        """What is done to a whole text before it gets its prefix. The map spares `symbols`."""
+        maps = [normalizers.Precompiled(self.character_map)] if self.character_map else []
+        squeezes = []
         if self.squeezes_spaces:
-            steps.append(normalizers.Replace(Regex(" {2,}"), " "))
-            steps.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
-        return normalizers.Sequence(steps) if steps else None
+            squeezes.append(normalizers.Replace(Regex(" {2,}"), " "))
+            squeezes.append(normalizers.Replace(Regex(rf"\A |[ {MARKER}]+\z"), ""))
+        mapping, squeezing = normalizers.Sequence(maps), normalizers.Sequence(squeezes)
+        symbol = re.compile(f"({'|'.join(map(re.escape, self.symbols())) or '(?!)'})")
+
+        def normalize(text: str) -> str:
+            parts = symbol.split(text)
+            parts[::2] = map(mapping.normalize_str, parts[::2])
+            return squeezing.normalize_str("".join(parts))
+
+        return normalize if maps or squeezes else None
 
     def tokenizer(self) -> Tokenizer:
         """Encodes normalised, prefixed text, and decodes ids to text that still has its prefix."""
         # Spaces become markers before any lookup, so text can never spell a name that holds one.
-        names = [p.text if p.kind in (NORMAL, BYTE) else f" {p.text}" for p in self.pieces]
+        names = [p.text if p.kind in _SPELLED else f" {p.text}" for p in self.pieces]
         unknown = next(number for number, p in enumerate(self.pieces) if p.kind == UNKNOWN)
         names[unknown] = self.unknown_surface
         build = self._bpe if self.algorithm == BPE else self._unigram
         tokenizer = Tokenizer(build(names, unknown))
         tokenizer.normalizer = normalizers.Replace(" ", MARKER)
         tokenizer.decoder = decoders.Sequence([decoders.ByteFallback(), decoders.Fuse()])
+        if self.algorithm == BPE:
+            tokenizer.add_tokens([AddedToken(text, normalized=True) for text in self.symbols()])
         return tokenizer
 
     def _unigram(self, names: list[str], unknown: int) -> models.Model:
         # A text that reads `<0x41>` must be cheaper to spell out than to take for that byte.
         lowest = min(piece.score for piece in self.pieces)
         byte_score = len("<0x41>") * (lowest - 10) - 1
-        scores = [byte_score if piece.kind == BYTE else piece.score for piece in self.pieces]
-        return models.Unigram(list(zip(names, scores)), unknown, self.byte_fallback)
+
+        def score(piece: Piece) -> float:
+            # A symbol outscores any other spelling, and a long one outscores two short ones.
+            if piece.kind == USER_DEFINED:
+                return 0.1 * (len(piece.text.encode()) - 1)
+            return byte_score if piece.kind == BYTE else piece.score
+
+        vocabulary = list(zip(names, map(score, self.pieces)))
+        return models.Unigram(vocabulary, unknown, self.byte_fallback)
 
     def _bpe(self, names: list[str], unknown: int) -> models.Model:
         """The file lists no merges: two pieces merge with the priority of the piece they make.

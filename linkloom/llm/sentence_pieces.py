@@ -50,7 +50,7 @@ class PieceCodec:
         is_marker = np.array([piece.text == MARKER for piece in model.pieces])
         self._starts_text = ~(is_marker & model.squeezes_spaces)
         self._is_visible = np.array([piece.kind != CONTROL for piece in model.pieces])
-        self._require_parity()
+        self._require_parity([*PROBES, *(f"{s}a {s}{s} b{s}" for s in model.symbols())])
 
     @classmethod
     def read(cls, path: str, threads: int = 2) -> "PieceCodec":
@@ -85,7 +85,7 @@ class PieceCodec:
 
     def _prepared(self, texts: pa.Array) -> pa.Array:
         if self._normalizer is not None:
-            texts = pa.array(map(self._normalizer.normalize_str, texts.to_pylist()), texts.type)
+            texts = pa.array(map(self._normalizer, texts.to_pylist()), texts.type)
         prefixed = pc.utf8_replace_slice(texts, 0, 0, self._prefix)
         return pc.if_else(pc.equal(texts, ""), texts, prefixed)
 
@@ -101,10 +101,10 @@ class PieceCodec:
         ids = ids[self._is_visible[ids]]
         return ids[np.logical_or.accumulate(self._starts_text[ids])].tolist()
 
-    def _require_parity(self) -> None:
+    def _require_parity(self, probes: list[str]) -> None:
         original = SentencePieceProcessor(model_proto=self.content)
-        expected = [original.encode(text) for text in PROBES]
-        ids = self.encoder()(pa.array(PROBES))
+        expected = [original.encode(text) for text in probes]
+        ids = self.encoder()(pa.array(probes))
         if ids.to_pylist() != expected:
             raise SettingsError("the rebuilt tokenizer does not encode as SentencePiece does")
         if self.decoder()(ids).to_pylist() != [original.decode(row) or "" for row in expected]:

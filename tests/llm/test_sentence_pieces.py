@@ -9,7 +9,16 @@ from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
 from linkloom.errors import SettingsError
 from linkloom.llm.corpus import PIECE_MODEL, tokenizer_file
-from linkloom.llm.piece_model import BPE, BYTE, CONTROL, NORMAL, UNIGRAM, UNKNOWN, USER_DEFINED
+from linkloom.llm.piece_model import (
+    BPE,
+    BYTE,
+    CONTROL,
+    NORMAL,
+    UNIGRAM,
+    UNKNOWN,
+    UNUSED,
+    USER_DEFINED,
+)
 from linkloom.llm.queries import sentence_piece_round_trip
 from linkloom.llm.sentence_pieces import PieceCodec, check_parity, decode_pieces, encode_pieces
 from tests.llm.support import ODD_ROWS, documents, keeps_own_columns, odd_documents, table_rows
@@ -17,6 +26,9 @@ from tests.support import frame
 
 PIECES = [*"aabbc  \n\t\u00a0\u3000▁é0ﬁＡ日\U0001f9ec\x00", " " * 7, "the", "<s>", "<0x41>", "<unk>"]
 
+# Symbols that overlap other pieces and each other, and two that the normaliser would change.
+SYMBOLS = [(text, 0.0, USER_DEFINED) for text in ("<0", "<0x4", "he", "ca", "▁b", "\n", "ﬁ")]
+
 
 def field(number, value):
     """One field of a protocol buffer."""
@@ -74,6 +86,9 @@ def test_a_published_model_encodes_and_decodes_as_the_original(codec):
         {"squeeze": True},
         {"squeeze": True, "nfkc": True},
         {"more": [("a▁", -1.0, NORMAL), ("a▁b", -0.5, NORMAL)]},
+        {"more": SYMBOLS},
+        {"more": SYMBOLS, "byte_fallback": False},
+        {"more": SYMBOLS, "squeeze": True, "nfkc": True},
     ],
 )
 def test_so_do_models_with_other_options(algorithm, options):
@@ -81,7 +96,7 @@ def test_so_do_models_with_other_options(algorithm, options):
 
 
 @pytest.mark.parametrize(
-    "content", [b"", b"{ not a model", small_model(BPE, more=[("<sep>", 0.0, USER_DEFINED)])]
+    "content", [b"", b"{ not a model", small_model(BPE, more=[("<spare>", 0.0, UNUSED)])]
 )
 def test_what_cannot_be_rebuilt_is_refused(content):
     with pytest.raises(SettingsError):
@@ -95,6 +110,11 @@ def test_odd_rows_come_back_as_they_were(spark, codec):
     assert encode_pieces(documents(spark, []), codec).collect() == []
 
 
+def test_a_normalising_model_with_symbols_reaches_the_executors(spark):
+    codec = PieceCodec(small_model(BPE, squeeze=True, nfkc=True, more=SYMBOLS))
+    assert all(row.same_ids for row in check_parity(odd_documents(spark), codec).collect())
+
+
 def test_marks_are_skipped_and_unknown_ids_decode_to_null(spark, codec):
     (ids,) = codec.encoder()(pa.array(["two words"])).to_pylist()
     lists = [[1, *ids, 2], [], None, [5, None], [-1], [32_000]]
