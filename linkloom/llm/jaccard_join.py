@@ -23,7 +23,7 @@ from linkloom.llm.columns import text_or_empty, unused_name
 from linkloom.llm.shingles import count_rarity, least_difference, overlap, signatures
 from linkloom.operators.balance import balanced_join, lookup_join
 from linkloom.session import filled_in
-from linkloom.sources.scratch import materialize, scratch_path, scratch_scope
+from linkloom.sources.scratch import materialize, scratch_path, scratch_scope, store
 from linkloom.sources.tables import save_table
 
 # A shingle in more prefixes than this is joined in several tasks.
@@ -56,12 +56,18 @@ def drop_near_duplicates(
     """Keep one row of each of the `duplicate_classes`, that of the least id, with all its columns.
 
     Texts without words all stay, except that rows which agree in id and text always stay once.
+    Only such repeated rows are grouped. All others just pass a join to the keys of those that go.
     """
     row = unused_name(documents, "row")
+    keyed = documents.withColumn(row, _row_key())
     classes = _classes(documents, width, threshold, sketch_bits)
-    firsts = classes.where("row = first").select(F.col("row").alias(row))
-    kept = documents.withColumn(row, _row_key()).join(firsts, row, "left_semi")
-    return kept.dropDuplicates([row]).drop(row)
+    fates = classes.groupBy(F.col("row").alias(row), F.expr("row = first AS stays")).count()
+    surplus = store(fates.where("count > 1 OR NOT stays"), repeated=F.count_if("stays"))
+    kept = keyed.join(surplus.rows.select(row), row, "left_anti")
+    if surplus.metrics["repeated"]:
+        repeats = keyed.join(surplus.rows.where("stays").select(row), row, "left_semi")
+        kept = kept.union(repeats.dropDuplicates([row]))
+    return kept.drop(row)
 
 
 def similar_pairs(

@@ -13,7 +13,7 @@ from linkloom.llm.jaccard_join import drop_near_duplicates, duplicate_classes, s
 from linkloom.llm.queries import NEAR_DUPLICATE_CLASSES_SQL, near_duplicate_classes
 from tests.brute_force import connected_sets
 from tests.llm.support import ODD_ROWS, documents, keeps_own_columns, odd_documents, prose
-from tests.support import bag, finished_stages, run_sql
+from tests.support import bag, finished_stages, plan_of, run_sql
 
 
 def shingles(text, width):
@@ -92,6 +92,12 @@ def test_one_row_of_each_class_stays(spark):
     assert keeps_own_columns(kept)
 
 
+def test_the_texts_that_stay_are_not_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [prose(number % 5) for number in range(8)]))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert bag(kept) == Counter((number, prose(number)) for number in range(5))
+
+
 def test_no_rows_and_bad_settings(spark):
     assert duplicate_classes(documents(spark, [])).collect() == []
     with pytest.raises(SettingsError):
