@@ -1,4 +1,4 @@
-"""Known licence texts and notices, as frames of `license_id` and `text`."""
+"""Known licences and notices, as frames of `license_id` and either `text` or `digest`."""
 
 from importlib.resources import files
 
@@ -43,6 +43,25 @@ _TITLES = ["", "%s License", "The %s License", "The %1$s License (%1$s)"]
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
 
+# The `canonical_digest` of long licences as they are published. A second entry is that of the text
+# up to "END OF TERMS AND CONDITIONS", as many copies leave out the instructions that follow.
+_LONG_LICENSES = [
+    ("Apache-2.0", "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2"),
+    ("Apache-2.0", "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa"),
+    ("CC0-1.0", "2fcc0a733ca86eb3d1d620d7edf798a1d8fb5566e70adccc61d5e430c420b60f"),
+    ("GFDL-1.2-only", "a52ade75e42029c853f718f5ffdc321c3101f428e723035dd126c8c1248ca8f9"),
+    ("GFDL-1.3-only", "45858bdb704677188cab58efff17aad91bb01b805d8084b20f2dadf451fa4103"),
+    ("GPL-2.0-only", "7583c68eb560fa9587035565eac8cd71aa855411f4756dc012b9b0c791b5ec68"),
+    ("GPL-2.0-only", "f7eff6292492707fab3a3277d4686cf29741010e825652bc6290276be5f88017"),
+    ("GPL-3.0-only", "4cbf3512a0b691bd4fb622d518113cf4fd518b613f2ed6d313325ce7b9bffba1"),
+    ("GPL-3.0-only", "7fcd902aa0da0d6989674f01ac9882fb3e8c4fe407ed1a8282b525465b261903"),
+    ("LGPL-2.1-only", "d38a79c70db69398e128c1a15500d58eff24b661688f94307f29c8b6d614d59c"),
+    ("LGPL-2.1-only", "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9"),
+    ("LGPL-3.0-only", "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98"),
+    ("MPL-1.1", "53c8158fd9e5836e06dd3720254f8992253d1b60fdcc6326be976d618adef4f3"),
+    ("MPL-2.0", "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d"),
+]
+
 
 def built_in_licenses(spark: SparkSession) -> DataFrame:
     """The short licences in full, with and without a title, and notices of the common ones."""
@@ -64,6 +83,13 @@ def built_in_licenses(spark: SparkSession) -> DataFrame:
     )
 
 
+def built_in_digests(spark: SparkSession) -> DataFrame:
+    """The common long licences, which are known by their digests alone."""
+    entries = (F.struct(*map(F.lit, entry)) for entry in _LONG_LICENSES)
+    listed = spark.range(1, numPartitions=1).select(F.inline(F.array(*entries)))
+    return listed.toDF("license_id", "digest")
+
+
 def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licences in a folder of files named `<license id>.txt`, such as the SPDX list."""
     name = F.regexp_replace("_metadata.file_name", r"\.txt$", "")

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linkloom.llm.columns import bind, text_or_empty
-from linkloom.llm.license_catalogue import built_in_licenses
+from linkloom.llm.license_catalogue import built_in_digests, built_in_licenses
 
 # Spellings that mean the same in a licence, as they read without spaces and punctuation.
 EQUIVALENT_SPELLINGS = {
@@ -48,7 +48,7 @@ def canonical_digest(text: Column) -> Column:
 
 
 def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> DataFrame:
-    """Look each whole `text` up among `licenses`, a frame of `license_id` and `text`.
+    """Look each whole `text` up among `licenses` (`license_id`, `text`), or the built-in ones.
 
     Gives `doc_id`, the `text_digest`, the `license_id` that the entire text is, or null, and
     `licenses`, the sorted ids of all that the text, a paragraph or a line is. Of licences with one
@@ -58,9 +58,12 @@ def scan_licenses(documents: DataFrame, licenses: DataFrame | None = None) -> Da
     text give one row, a null id is an id like any other, and further columns are ignored. Only
     digests are joined, and only one per document and those that matched are gathered.
     """
-    licenses = built_in_licenses(documents.sparkSession) if licenses is None else licenses
+    texts = built_in_licenses(documents.sparkSession) if licenses is None else licenses
+    catalogue = texts.select("license_id", canonical_digest(F.col("text")).alias("digest"))
+    if licenses is None:
+        catalogue = catalogue.union(built_in_digests(documents.sparkSession))
     known = (
-        licenses.groupBy(canonical_digest(F.col("text")).alias("digest"))
+        catalogue.groupBy("digest")
         .agg(F.min("license_id").alias("license_id"))
         .where(F.col("digest") != F.sha2(F.lit(""), 256))
     )

@@ -3,6 +3,9 @@
 import re
 import textwrap
 from importlib.resources import files
+from pathlib import Path
+
+import pytest
 
 from linkloom.llm.license_catalogue import RESERVED, read_licenses
 from linkloom.llm.licenses import scan_licenses
@@ -15,6 +18,9 @@ MIT, BSD = (
     for name in ("MIT", "BSD-3-Clause")
 )
 
+# Where Debian and its relatives keep the published texts of the long licences.
+SYSTEM_LICENSES = Path("/usr/share/common-licenses")
+
 
 def scanned(spark, texts, licenses=None):
     rows = scan_licenses(documents(spark, texts), licenses).orderBy("doc_id").collect()
@@ -43,6 +49,19 @@ def test_variations_and_changes(spark):
     assert scanned(spark, expected) == list(expected.values())
 
 
+@pytest.mark.skipif(not SYSTEM_LICENSES.is_dir(), reason="the system has no licence texts")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = {"Apache-2.0": "Apache-2.0", "GPL-3": "GPL-3.0-only", "MPL-2.0": "MPL-2.0"}
+    expected = {}
+    for name, license_id in names.items():
+        text = (SYSTEM_LICENSES / name).read_text(encoding="utf-8")
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        respelled = f"Copyright 2020 Jo Example\n{text}".upper().replace("LICENSE", "LICENCE")
+        expected |= dict.fromkeys([text, terms, respelled], license_id)
+        expected[text.replace(" not ", " ", 1)] = None
+    assert [entire for entire, _ in scanned(spark, expected)] == list(expected.values())
+
+
 def test_a_catalogue_from_files(spark, tmp_path):
     for name, text in {"B": "Do as you like.", "A": "DO AS\nYOU LIKE", "Blank": "--"}.items():
         (tmp_path / f"{name}.txt").write_text(text)
