@@ -1,10 +1,11 @@
 """Describe the blocks of a page by their ancestors, their text and their place."""
 
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import pairwise
 
 from linkloom.llm.html_blocks import HEADINGS, Block, Element, Page
+from linkloom.llm.page_tree import PageTree, container
 
 # The parts of a page other than its article, and the tags that stand for them.
 _PART_OF_TAG = {
@@ -38,12 +39,21 @@ _TELLING_TAGS = frozenset("article main section ul ol dl table blockquote figure
 _INSERT_TAGS = HEADINGS | frozenset("li dd dt th pre blockquote figcaption".split())
 _ARTICLE_TEXT_TAGS = _INSERT_TAGS | {"p", "td"}
 
+# A class such as `has-sidebar` or `tag-social` says nothing about what its element is.
+_QUALIFIERS = frozenset("has with no tag category".split())
+
 _NAME = re.compile("[a-z]+")
 _STOCK_PHRASE = re.compile(
-    "©|rights reserved|cookies|privacy|subscribe|newsletter|sign in|log in|advertisement|sponsored"
-    "|comments|reply|posted by|read more|share this"
+    "©|copyright|rights reserved|cookies|privacy|subscribe|newsletter|sign in|log in|advertisement"
+    "|sponsored|comments|reply|posted by|says:|wrote:|read more|share this"
 )
 
+# Headings after which the rest of their container is no longer the article.
+CLOSING_HEADINGS = (
+    "comments, reader comments, replies, responses, leave a comment, leave a reply, kommentare,"
+    " commentaires, comentarios, related articles, related posts, related stories, read next"
+).split(", ")
+
 # In finding the bulk of the text, what lies around the headline counts so many times.
 _STORY_WEIGHT = 4
 
@@ -52,15 +62,15 @@ STEP_KINDS = 12
 
 
 class Outline:
-    """What surrounds each element of a page, and where its headline and its bulk of text lie."""
+    """What surrounds each block of a page, and where the landmarks of its article lie.
+
+    The *story* is the smallest element that holds the headline and the first prose after it. The
+    *bulk* is the element whose like children hold the most text, those in the story counting more.
+    """
 
     def __init__(self, page: Page):
         self._blocks = page.blocks
-        self._last = list(range(len(page.elements)))
-        for element in reversed(page.elements[1:]):
-            above = element.parent.number
-            self._last[above] = max(self._last[above], self._last[element.number])
-
+        self._tree = PageTree(page)
         self._headline = _headline(page)
         self._ancestry = [frozenset[str]()]
         self._parts: list[Element | None] = [None]
@@ -69,39 +79,46 @@ class Outline:
             inherited = self._ancestry[element.parent.number]
             self._ancestry.append(inherited.union(marks) if marks else inherited)
             self._parts.append(element if is_part else self._parts[element.parent.number])
+        self._close_after_headings()
 
         free = [block for block in self._blocks if not self._parts[block.element.number]]
-        self._story = self._around_headline(free)
-        mass: Counter[tuple[Element, str]] = Counter()
-        for block in (block for block in free if block.element.tag not in _INSERT_TAGS):
-            weight = _STORY_WEIGHT if self._holds(self._story, block.element) else 1
-            mass[_kind(block.element)] += weight * len(block.text) * (1 - block.link_share)
-        self._bulk, self._bulk_tag = heaviest = max(mass, key=mass.get, default=(None, None))
-        in_bulk = (block.element.number for block in free if _kind(block.element) == heaviest)
-        self._bulk_end = max(in_bulk, default=0)
+        self._opening, self._story = self._find_story(free)
+        self._paragraphs = self._find_bulk(free)
+        self._bulk = self._tree.home(self._paragraphs[0]) if self._paragraphs else None
+        self._usual_paths = Counter(map(self._tree.named_path, self._paragraphs)).most_common(1)
 
         # The child of the story, or of the bulk, that each element lies in.
         self._branches: list[Element | None] = [None]
         for element in page.elements[1:]:
-            is_branch = element.parent is self._story or self._is_bulk(element.parent)
-            self._branches.append(element if is_branch else self._branches[element.parent.number])
+            around = container(element)
+            is_branch = around is self._story or self._is_bulk(around)
+            self._branches.append(element if is_branch else self._branches[around.number])
 
     def features(self) -> list[list[str]]:
         """The names of the features that hold for each block."""
-        return [[*self._of_markup(block), *_of_text(block)] for block in self._blocks]
+        sorts = list(map(_sort, self._blocks))
+        groups = [self._group(block.element) for block in self._blocks]
+        company: dict[Element, Counter[str]] = defaultdict(Counter)
+        for group, sort in zip(groups, sorts):
+            company[group][sort] += 1
+        return [
+            [*self._of_markup(block, sort, company[group]), *_of_text(block)]
+            for block, sort, group in zip(self._blocks, sorts, groups)
+        ]
 
     def steps(self) -> list[int]:
         """For each block, how closely it is tied to the one before. The first has none."""
+        tree = self._tree
 
         def step(before: Element, after: Element) -> int:
-            one, other = _container(before), _container(after)
+            one, other = tree.home(before), tree.home(after)
             if one is other:
-                distance = int((before.tag, before.names) != (after.tag, after.names))
+                distance = int(tree.named_path(before) != tree.named_path(after))
             else:
-                distance = 2 if {one, _container(one)} & {other, _container(other)} else 3
+                distance = 2 if {one, tree.home(one)} & {other, tree.home(other)} else 3
             if self._parts[before.number] is not self._parts[after.number]:
                 return distance + 4
-            crosses_story = self._holds(self._story, before) != self._holds(self._story, after)
+            crosses_story = tree.holds(self._story, before) != tree.holds(self._story, after)
             return distance + 8 * crosses_story
 
         elements = [block.element for block in self._blocks]
@@ -113,108 +130,182 @@ class Outline:
         while article and article.tag != "article":
             article = article.parent
         elements = [block.element for block in self._blocks]
-        labels = [self._holds(article, e) and not self._parts[e.number] for e in elements]
+        labels = [self._tree.holds(article, e) and not self._parts[e.number] for e in elements]
         is_plain = (
             block.element.tag in _ARTICLE_TEXT_TAGS
             and block.link_share < 0.8
-            and _container(block.element).tag != "div"
+            and container(block.element).tag != "div"
             for block, is_main in zip(self._blocks, labels)
             if is_main
         )
         return labels if sum(labels) > 1 and all(is_plain) else None
 
-    def _holds(self, outer: Element | None, inner: Element) -> bool:
-        return outer is not None and outer.number <= inner.number <= self._last[outer.number]
-
-    def _is_bulk(self, element: Element) -> bool:
-        """Whether this holds the bulk of the text, or is a section of the story just like it."""
-        bulk = self._bulk
-        if element is bulk or bulk is None or element.parent is not bulk.parent:
-            return element is bulk
-        is_alike = (element.tag, element.names) == (bulk.tag, bulk.names)
-        return is_alike and self._holds(self._story, element.parent)
-
     def _marks(self, element: Element) -> tuple[list[str], bool]:
         """What an element says about its content, and whether it is a part beside the article."""
-        names = _NAME.findall(element.names)
-        parts = {_PART_OF_TAG.get(element.tag), *map(_PART_OF_NAME.get, names)} - {None}
-        # A wrapper such as `has-sidebar`, or the article's own header, also holds the headline.
-        if parts and not (self._headline and self._holds(element, self._headline.element)):
+        classes = filter(None, map(_NAME.findall, element.names.split()))
+        classes = [words for words in classes if words[0] not in _QUALIFIERS]
+        names = [word for words in classes for word in words]
+        parts = {_PART_OF_TAG.get(element.tag)}
+        # A class as plain as `article-body` outweighs the others.
+        if not any(len(words) > 1 and _ARTICLE_NAMES.issuperset(words) for words in classes):
+            parts.update(map(_PART_OF_NAME.get, names))
+        parts.discard(None)
+        # A form around the whole page, or the article's own header, also holds the headline.
+        if parts and not (self._headline and self._tree.holds(element, self._headline.element)):
             return [f"in {part}" for part in parts], True
         marks = [f"in <{element.tag}>"] if element.tag in _TELLING_TAGS else []
         return marks + ["in named article"] * (not _ARTICLE_NAMES.isdisjoint(names)), False
 
-    def _around_headline(self, free: list[Block]) -> Element | None:
-        """The smallest element that holds the headline and the first prose after it."""
+    def _close_after_headings(self) -> None:
+        """Make a part of each closing heading and what follows it, which no element may mark."""
+        heading = None
+        for block in self._blocks:
+            element = block.element
+            if block is self._headline:
+                heading = None
+            elif not (heading and self._tree.holds(container(heading), element)):
+                heading = element if _is_closing(block) else None
+            if heading and not self._parts[element.number]:
+                self._parts[element.number] = heading
+
+    def _find_story(self, free: list[Block]) -> tuple[Element | None, Element | None]:
+        """The first prose after the headline, and the story."""
         if not self._headline:
-            return None
+            return None, None
         story = self._headline.element
-        later = [b for b in free if b.element.number > story.number and b.link_share < 0.5]
-        opening = next((b for b in later if len(b.text) >= 60 or b.text.endswith(".")), None)
-        while opening and not self._holds(story, opening.element):
-            story = story.parent
-        return story
+        later = (block for block in free if block.element.number > story.number)
+        opening = next((block.element for block in later if _is_prose(block)), None)
+        while opening and not self._tree.holds(story, opening):
+            story = container(story)
+        return opening, story if opening else self._tree.home(story)
+
+    def _find_bulk(self, free: list[Block]) -> list[Element]:
+        """The like children of the bulk."""
+        kinds: dict[tuple[Element, int], list[Block]] = defaultdict(list)
+        for block in free:
+            if block.element.tag not in _INSERT_TAGS and block is not self._headline:
+                kinds[self._tree.home(block.element), self._tree.path(block.element)].append(block)
+
+        def mass(blocks: list[Block]) -> float:
+            weight = _STORY_WEIGHT if self._tree.holds(self._story, blocks[0].element) else 1
+            return weight * sum(len(block.text) * (1 - block.link_share) for block in blocks)
+
+        return [block.element for block in max(kinds.values(), key=mass, default=[])]
+
+    def _is_bulk(self, element: Element) -> bool:
+        """Whether this is the bulk, or a section of the story just like it."""
+        tree, bulk = self._tree, self._bulk
+        if element is bulk or bulk is None:
+            return element is bulk
+        is_alike = tree.named_path(element) == tree.named_path(bulk)
+        return is_alike and tree.holds(self._story, element)
+
+    def _group(self, element: Element) -> Element:
+        return self._branches[element.number] or self._tree.home(element)
 
     def _place(self, element: Element, landmark: Element | None) -> str:
         if landmark is None:
             return "none"
-        if self._holds(landmark, element):
-            return "child" if landmark in (element, _container(element)) else "within"
+        if self._tree.holds(landmark, element):
+            if landmark in (element, container(element)):
+                return "child"
+            return "wrapped" if landmark is self._tree.home(element) else "within"
         side = "before" if element.number < landmark.number else "after"
-        return f"just {side}" if self._holds(_container(landmark), element) else side
-
-    def _of_markup(self, block: Block) -> list[str]:
+        return f"just {side}" if self._tree.holds(self._tree.home(landmark), element) else side
+
+    def _likeness(self, element: Element) -> str:
+        """How far the way to this element is the way to the bulk's paragraphs."""
+        if not self._paragraphs or element.tag != self._paragraphs[0].tag:
+            return "unlike"
+        if self._tree.path(element) != self._tree.path(self._paragraphs[0]):
+            return "same tag"
+        ((usual, count),) = self._usual_paths
+        if self._tree.named_path(element) == usual:
+            return "same names" if count > 1 else "first names"
+        return "odd names" if count > 1 else "same path"
+
+    def _stretch(self, element: Element) -> str:
+        if self._headline and element.number < self._headline.element.number:
+            return "above the headline"
+        if not self._paragraphs or element.number < self._paragraphs[0].number:
+            return "ahead of the bulk"
+        return "past the bulk" if element.number > self._paragraphs[-1].number else "amid the bulk"
+
+    def _of_markup(self, block: Block, sort: str, company: Counter[str]) -> list[str]:
         element = block.element
+        if block is self._headline:
+            return ["headline", f"headline {element.tag}"]
+        ancestry = sorted(self._ancestry[element.number])
+        if self._parts[element.number]:
+            return [*ancestry, "aside"]
         branch = self._branches[element.number]
-        section = branch.parent if branch and self._is_bulk(branch.parent) else self._bulk
+        section = container(branch) if branch and self._is_bulk(container(branch)) else self._bulk
         story, bulk = self._place(element, self._story), self._place(element, section)
-        zone = "aside" if self._parts[element.number] else "free"
-        shape = "none"
-        if branch:
-            is_usual = branch is element and branch.tag == self._bulk_tag
-            shape = "usual" if is_usual else f"{branch.tag}, named {bool(branch.names)}"
+        told = "inside" if self._tree.holds(self._story, element) else story.removeprefix("just ")
+        likeness, stretch = self._likeness(element), self._stretch(element)
+        beside = "+".join(sorted(company)) if company.total() > 1 else "nothing"
+        opens = self._opening is not None and container(self._opening) is container(element)
         return [
-            *sorted(self._ancestry[element.number]),
-            zone,
-            "headline" if block is self._headline else f"tag {element.tag}",
-            f"under {_container(element).tag}",
+            *ancestry,
+            "free",
+            f"tag {element.tag}",
+            f"under {container(element).tag}",
             f"story {story}",
             f"bulk {bulk}",
-            f"{zone}, story {story}, bulk {bulk}",
-            f"tag {element.tag}, like bulk {element.tag == self._bulk_tag}",
-            f"story {story}, named {bool(element.names)}, under {_container(element).tag}",
-            f"story {story}, bulk {bulk}, branch {shape}",
-            f"story {story}, tag {element.tag}",
-            f"branch {shape}, past the bulk {element.number > self._bulk_end}",
+            likeness,
+            stretch,
+            f"with the opening {opens}",
+            f"{told}, bulk {bulk}",
+            f"{told}, tag {element.tag}",
+            f"{told}, {likeness}, {sort}",
+            f"{told}, {likeness}, beside {beside}",
+            f"{told}, branch {branch and branch.tag}, named {bool(branch and branch.names)}",
+            f"{stretch}, {sort}",
+            f"{sort}, after a rule {block.follows_rule}",
+            f"{sort} under {container(element).tag}, like the bulk {likeness != 'unlike'}",
+            f"{stretch}, bulk {bulk}, {likeness}",
         ]
 
 
-def _container(element: Element) -> Element:
-    return element.parent.block if element.parent else element
+def _headline(page: Page) -> Block | None:
+    """The heading that the title repeats, the longest of the first rank, or the title's text."""
+    title = page.title[:400]
 
+    def merit(block: Block) -> tuple[int, bool, bool, int, int]:
+        tag, start = block.element.tag, block.text[:40]
+        is_repeated = start in title
+        # A small part of the title is more likely the name of the site.
+        covered = len(start) if is_repeated and 3 * len(block.text) >= len(title) else 0
+        is_heading, is_second = tag in HEADINGS, is_repeated and tag == "h2"
+        return covered * is_heading, tag == "h1", is_second, covered, len(block.text)
 
-def _kind(element: Element) -> tuple[Element, str]:
-    return _container(element), element.tag
+    # A short text that is a link is the site's logo.
+    texts = (block for block in page.blocks if block.link_share < 0.9 or block.text.count(" ") > 2)
+    best = max(texts, key=merit, default=None)
+    return best if best and any(merit(best)[:-1]) else None
 
 
-def _headline(page: Page) -> Block | None:
-    """The heading that the title repeats, or else the longest of the first rank."""
+def _is_closing(block: Block) -> bool:
+    is_heading = block.element.tag in HEADINGS
+    return is_heading and " ".join(_NAME.findall(block.text.lower())) in CLOSING_HEADINGS
+
+
+def _is_prose(block: Block) -> bool:
+    return block.link_share < 0.6 and (len(block.text) >= 60 or block.text.endswith("."))
 
-    def merit(block: Block) -> tuple[bool, bool, int]:
-        return block.text[:40] in page.title[:400], block.element.tag == "h1", len(block.text)
 
-    headings = (block for block in page.blocks if block.element.tag in ("h1", "h2"))
-    # A short heading that is a link is the site's logo.
-    headings = (block for block in headings if block.link_share < 0.9 or block.text.count(" ") > 2)
-    best = max(headings, key=merit, default=None)
-    return best if best and any(merit(best)[:2]) else None
+def _sort(block: Block) -> str:
+    if block.link_share >= 0.6:
+        return "link"
+    if len(block.text) < 300 and _STOCK_PHRASE.search(block.text.lower()):
+        return "stock phrase"
+    if block.element.tag in HEADINGS:
+        return "heading"
+    return "prose" if _is_prose(block) else "label"
 
 
 def _of_text(block: Block) -> list[str]:
     text = block.text
     length = min((text.count(" ") + 1).bit_length(), 7)
     links = 0 if not block.link_share else 1 + int(block.link_share * 2.9)
-    features = [f"words {length}", f"links {links}", f"sentence {text[-1] in '.!?。'}"]
-    if len(text) < 300 and _STOCK_PHRASE.search(text.lower()):
-        features.append("stock phrase")
-    return features
+    return [f"words {length}", f"links {links}", f"sentence {text[-1] in '.!?。'}"]

@@ -11,6 +11,10 @@ from html import unescape
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
+# The tag given to text that stands between other blocks without an element of its own.
+LOOSE_TEXT = "#text"
+
+_PARAGRAPH_TAGS = HEADINGS | {"p", "pre"}
 _BLOCK_TAGS = HEADINGS | frozenset(
     "address article aside blockquote caption center dd details dialog div dl dt fieldset"
     " figcaption figure footer form header hgroup hr legend li main menu nav ol p pre section"
@@ -45,13 +49,17 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_HUMP = re.compile("(?<=[a-z])(?=[A-Z][a-z])")
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(eq=False)
 class Element:
-    """A node of the page. `names` joins its class, id and role, and `number` is its place."""
+    """A node of the page, and its place among all of them as `number`.
+
+    `names` joins its class, id and role in lower case, with `adBox` written as `ad-box`.
+    """
 
     tag: str
     names: str
@@ -69,6 +77,7 @@ class Block:
     text: str
     link_share: float
     element: Element
+    follows_rule: bool
 
 
 @dataclass
@@ -118,7 +127,7 @@ class _Reader:
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._link_chars = 0
-        self._after_break = False
+        self._after_break = self._after_rule = False
 
     def add_text(self, raw: str) -> None:
         if raw and not self._current.is_hidden:
@@ -127,11 +136,13 @@ class _Reader:
             if self._current.is_link:
                 self._link_chars += len(text.strip())
 
-    def end_block(self) -> None:
+    def end_block(self, is_followed: bool = False) -> None:
         if self._parts:
             if text := " ".join("".join(self._parts).split()):
                 link_share = min(self._link_chars / len(text), 1)
-                self.page.blocks.append(Block(text, link_share, self._current.block))
+                holder = self._holder(is_followed)
+                self.page.blocks.append(Block(text, link_share, holder, self._after_rule))
+                self._after_rule = False
             self._parts, self._link_chars = [], 0
 
     def open(self, tag: str, attributes: str) -> None:
@@ -140,19 +151,21 @@ class _Reader:
         elif tag == "a" and self._current.tag == "a":
             self.close("a")
         elif tag in _BLOCK_TAGS:
-            self.end_block()
             for ended in ("p", *_IMPLIED_ENDS.get(tag, ())):
                 if self._current.block.tag == ended:
                     self.close(ended)
+            self.end_block(is_followed=True)
+            self._after_rule |= tag == "hr"
         if tag in _EMPTY_TAGS or (tag in _UNSEEN_TAGS and attributes.endswith("/")):
             return
 
         parent = self._current
-        values = dict(_ATTRIBUTE.findall(attributes.lower())) if attributes else {}
+        values = {name.lower(): value for name, value in _ATTRIBUTE.findall(attributes)}
+        names = " ".join(values[name] for name in ("class", "id", "role") if name in values)
         hides = "hidden" in values or bool(_HIDING_STYLE.search(values.get("style", "")))
         element = self._current = Element(
             tag,
-            " ".join(values[name] for name in ("class", "id", "role") if name in values),
+            names and _HUMP.sub("-", names).lower(),
             len(self.page.elements),
             parent,
             is_link=parent.is_link or (tag == "a" and "href" in values),
@@ -177,8 +190,19 @@ class _Reader:
             self._open_tags[self._current.tag] -= 1
             self._current = self._current.parent
 
+    def _holder(self, is_followed: bool) -> Element:
+        """Text that shares its element with other blocks gets one of its own, as in a browser."""
+        around, blocks = self._current.block, self.page.blocks
+        is_preceded = bool(blocks) and blocks[-1].element.number >= around.number
+        if around.tag in _PARAGRAPH_TAGS or not (is_preceded or is_followed):
+            return around
+        own = Element(LOOSE_TEXT, "", len(self.page.elements), around)
+        own.block = own
+        self.page.elements.append(own)
+        return own
+
     def _break_line(self) -> None:
         if self._after_break:
-            self.end_block()
+            self.end_block(is_followed=True)
         self.add_text(" ")
         self._after_break = True

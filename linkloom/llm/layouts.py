@@ -10,8 +10,9 @@ import re
 from html import escape
 from itertools import chain
 from random import Random
+from string import ascii_lowercase
 
-from linkloom.llm.block_features import ARTICLE_NAMES, PART_NAMES
+from linkloom.llm.block_features import ARTICLE_NAMES, CLOSING_HEADINGS, PART_NAMES
 from linkloom.llm.html_blocks import read_page
 
 # A stretch of markup that starts and ends between blocks, and whether its text is main text.
@@ -21,7 +22,7 @@ _Fragment = tuple[str, bool]
 _LONGEST_PARAGRAPH = 1_500
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
-_ANONYMOUS_BOX = re.compile('<div class="x[0-9]+">(.*)</div>')
+_ANONYMOUS_BOX = re.compile('<div class="x[a-z]+">(.*)</div>')
 
 
 def set_in_layout(paragraphs: list[str], random: Random) -> tuple[str, list[bool]]:
@@ -49,13 +50,30 @@ class _Layout:
         chosen = random.choices(paragraphs, k=random.choice([1, 1, 2, 3, 5, 8, 12]))
         self._paragraphs = [text[-_LONGEST_PARAGRAPH:] for text in chosen]
         self._vocabulary = [word for text in self._paragraphs for word in text.split()]
+        # An article may itself speak of copyright or of cookies.
+        if self._chance(0.15):
+            mention = random.choice(["Copyright ", "Cookies ", "Privacy "]) + self._sentence(1, 20)
+            self._paragraphs.insert(random.choice([0, 1, len(chosen)]), mention)
         self._style = random.choice(["semantic", "named", "anonymous"])
         self._clutter = random.choice([0, 0.5, 1, 1, 1, 1, 1.5])
 
     def page(self) -> list[_Fragment]:
         headline, site = self._words(3, 10), self._words(1, 2)
         title = self._random.choice([headline, f"{headline} | {site}", self._words(2, 6)])
-        main = self._article(headline) + self._some(0.4, "links", "form", "comments")
+        head = self._head(headline, is_in_title=title.startswith(headline))
+        body = self._bare_page(head) if self._chance(0.06) else self._boxed_page(head)
+        return [(f"<title>{title}</title>", False), *body]
+
+    def _bare_page(self, head: list[_Fragment]) -> list[_Fragment]:
+        """A page on which no box divides the article from what surrounds it."""
+        menu, notice = f"<p>{self._links()}</p>", f"<hr><p>Copyright {self._sentence(2, 8)}</p>"
+        ending = self._random.sample([menu, notice], self._random.randint(0, 2))
+        ending += [self._bare_comments()] * self._chance(0.2)
+        return [(menu, False), *head, *self._body(), ("".join(ending), False)]
+
+    def _boxed_page(self, head: list[_Fragment]) -> list[_Fragment]:
+        head, banner = ([], head) if self._chance(0.12) else (head, [])
+        main = self._article(head) + self._some(0.4, "links", "form", "comments")
         columns = [self._wrapped(main, "main")]
         for _ in range(self._random.choice([0, 1, 1, 2])):
             columns.insert(self._random.randint(0, len(columns)), self._some(1, "sidebar"))
@@ -63,33 +81,63 @@ class _Layout:
         below = self._some(0.3, "comments", "advert", "form") + self._some(0.9, "footer")
         below += self._some(0.2, "notice")
         if self._chance(0.15):
-            body = _table([*([[part]] for part in above), columns, *([[part]] for part in below)])
-        else:
-            body = above + self._wrapped(list(chain(*columns)), "div") + below
-        return [(f"<title>{title}</title>", False), *body]
+            tops, bottoms = ([[[part]] for part in parts] for parts in (above, below))
+            return _table([*tops, [banner], columns, *bottoms])
+        middle = banner + self._wrapped(list(chain(*columns)), "div")
+        return above + self._wrapped(middle, "div", 0.3) + below
+
+    def _head(self, headline: str, is_in_title: bool) -> list[_Fragment]:
+        # Only the title can reveal a headline of a low rank, or of none.
+        rank = self._random.choice(["h1"] * 8 + ["h2", None] + ["h2", "h3", "div"] * is_in_title)
+        name = ' class="title"' * self._chance(0.3)
+        head = [(f"<{rank}{name}>{headline}</{rank}>", True)] if rank else []
+        return self._wrapped(head + self._some(0.2, "byline", told_apart=True), "header", 0.25)
 
-    def _article(self, headline: str) -> list[_Fragment]:
-        tag = self._random.choice(["p", "p", "p", "div"])
-        opening = f'{tag} class="{self._anonymous()}"' if self._chance(0.3) else tag
-        has_sections, body = self._chance(0.15), []
+    def _article(self, head: list[_Fragment]) -> list[_Fragment]:
+        body = self._wrapped(self._wrapped(self._body(), "div", 0.35), "div", 0.2)
+        tail = self._some(0.2, "footer", told_apart=True) + self._some(0.2, "links", "comments")
+        if self._chance(0.08):
+            tail.append((self._bare_comments(), False))
+        return self._wrapped(head + body + tail, "article", 0.8)
+
+    def _body(self) -> list[_Fragment]:
+        """The paragraphs in a row, or a few at a time in sections."""
+        tag = self._random.choice(["p", "p", "p", "p", "div", None])
+        name = self._random.choice(["", "", f' class="{self._anonymous()}"'])
+        per_section, body = self._random.choice([0, 0, 0, 0, 0, 1, 2, 4]), []
         start, end = self._wrapped([], "section", 1)
-        for text in self._paragraphs:
-            link = f" {self._link()} {self._sentence(1, 6)}" if self._chance(0.15) else ""
-            section = [(f"<{opening}>{escape(text)}{link}</{tag}>", True)]
-            if self._chance(0.25):
+        # Some site builders give every box a class of its own.
+        names_vary = self._style == "anonymous" and self._chance(0.6)
+        for first in range(0, len(self._paragraphs), per_section or 1):
+            if names_vary:
+                name = f' class="{self._anonymous()}"'
+                start = (f'<div class="{self._anonymous()}">', False)
+            texts = map(self._linked, self._paragraphs[first : first + (per_section or 1)])
+            before, after = (f"<{tag}{name}>", f"</{tag}>") if tag else ("", "<br><br>")
+            section = [(before + text + after, True) for text in texts]
+            if self._chance(0.2):
                 section.insert(self._random.randint(0, 1), (self._insert(), True))
-            body += [start, *section, end] if has_sections else section
+            body += [start, *section, end] if per_section else section
             # Among paragraphs that are plain boxes too, nothing could reveal an anonymous one.
-            told_apart = tag == "div" or has_sections
+            told_apart = tag == "div" or per_section > 0
             body += self._some(0.1, "advert", told_apart=told_apart)
             body += self._some(0.03, "links", "form", "sidebar", told_apart=told_apart)
-        rank = self._random.choice(["h1"] * 8 + ["h2", None])
-        name = ' class="title"' * self._chance(0.3)
-        head = [(f"<{rank}{name}>{headline}</{rank}>", True)] if rank else []
-        head = self._wrapped(head + self._some(0.2, "byline", told_apart=True), "header", 0.2)
-        tail = self._some(0.2, "links", "footer", "comments")
-        body = self._wrapped(self._wrapped(body, "div", 0.3), "div", 0.2)
-        return self._wrapped(head + body + tail, "article", 0.8)
+            if self._chance(0.03):
+                body.append((f"<div>{self._declared_advert()}</div>", False))
+        return body
+
+    def _linked(self, text: str) -> str:
+        """A paragraph with none, a few or many of its words as links."""
+        share = self._random.choice([0, 0, 0, 0, 0, 0, 0.05, 0.3])
+        words = escape(text).split()
+        return " ".join(f'<a href="/">{w}</a>' if self._chance(share) else w for w in words)
+
+    def _bare_comments(self) -> str:
+        rank, heading = self._random.choice(["h2", "h3"]), self._random.choice(CLOSING_HEADINGS)
+        return f"<{rank}>{heading}</{rank}>{self._comments()}"
+
+    def _declared_advert(self) -> str:
+        return f"Advertisement {self._random.choice(['', self._link(8), self._sentence(2, 12)])}"
 
     def _insert(self) -> str:
         """Main text that is no paragraph."""
@@ -102,6 +150,7 @@ class _Layout:
                 f"<{listed}><li>{'<li>'.join(items)}</{listed}>",
                 f"<blockquote><p>{self._sentence(4, 40)}</p></blockquote>",
                 f"<blockquote>{self._sentence(4, 40)}</blockquote>",
+                f"<hr><p>{self._sentence(4, 60)}</p>",
                 f"<pre>{self._words(3, 20)}</pre>",
                 f"<p>{self._words(1, 4)}</p>",
                 f"<figure><figcaption>{self._words(3, 12)}</figcaption></figure>",
@@ -130,7 +179,7 @@ class _Layout:
         lines = (self._sentence(6, 70) for _ in range(self._random.choice([1, 1, 1, 2, 3, 5])))
         prose = "".join(f"<{tag}>{text}</{tag}>" for text in lines)
         if part == "comments":
-            return heading + (self._comments() if self._chance(0.8) else prose)
+            return heading + (prose if heading and self._chance(0.3) else self._comments())
         choices = {
             "menu": [self._links()],
             "links": [heading + self._links()],
@@ -179,7 +228,7 @@ class _Layout:
         return escape(" ".join(word[:30] for word in words))
 
     def _anonymous(self) -> str:
-        return f"x{self._random.randrange(100)}"
+        return "x" + "".join(self._random.choices(ascii_lowercase, k=3))
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability

@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from linkloom.llm.block_features import Outline
 from linkloom.llm.corpus import read_table
 from linkloom.llm.crf import ChainLoss, ChainModel
-from linkloom.llm.html_blocks import read_page
+from linkloom.llm.html_blocks import LOOSE_TEXT, read_page
 from linkloom.llm.main_text import extract_main_text, label_pages, train_extractor
 from linkloom.llm.queries import page_main_texts
 from tests.llm.support import keeps_own_columns, prose, table_rows, with_clashing_columns
@@ -40,6 +40,12 @@ def test_blocks(markup, blocks):
     assert [block.text for block in read_page(markup).blocks] == blocks
 
 
+def test_text_between_other_blocks_gets_an_element_of_its_own():
+    page = read_page("<div>a<p>b<br><br>c</p>d</div><ul><li>e<li>f</ul>")
+    tags = [block.element.tag for block in page.blocks]
+    assert tags == [LOOSE_TEXT, "p", "p", LOOSE_TEXT, "li", "li"]
+
+
 TAGS = "<p> </p> <h1> </h2> <li> <td> <tr> <nav> </nav> <article> <a> </a> <svg> <script> <!-- < x."
 
 
@@ -86,7 +92,8 @@ def model(spark, small_archive):
 
 LINKS = "".join(f'<li><a href="/{n}">Page {n}</a></li>' for n in range(5))
 
-# Layouts that the model was not trained on. `{0}` is the headline, `{1}` the paragraphs.
+# Layouts written by hand, not by the training code. `{0}` is the headline and `{1}` the paragraphs,
+# which `{broken}` only parts by line breaks and `{boxed}` puts each in boxes of its own.
 LAYOUTS = [
     '<header><h1><a href="/">Site</a></h1><nav><ul>{links}</ul></nav></header>'
     '<div id="cookie-banner"><p>{other}</p><button>OK</button></div><main><article><header>'
@@ -102,6 +109,20 @@ LAYOUTS = [
     "<div>&copy; Example</div>",
     "<table><tr><td><ul>{links}</ul></td><td><h1>{0}</h1>{1}</td><td><p>{other}</p></td></tr>"
     "<tr><td>&copy; Example</td></tr></table>",
+    "<div><ul>{links}</ul></div><div><h1>{0}</h1>{broken}</div><div>&copy; Example</div>",
+    "<header><ul>{links}</ul></header><main><h1>{0}</h1>{boxed}</main><footer>{other}</footer>",
+    '<nav><ul>{links}</ul></nav><div class="hero"><h1>{0}</h1></div><div class="row">'
+    '<div class="wide">{1}</div><div class="narrow"><h3>More</h3><ul>{links}</ul></div></div>',
+    "<div><ul>{links}</ul></div><div><h1>{0}</h1>{1}<h3>2 Comments</h3><div><p>{other}</p></div>"
+    "<p>{other}</p></div>",
+    "<TABLE><TR><TD><UL>{links}</UL><TD><FONT size=2><H2>{0}</H2>{1}</FONT></TABLE>"
+    "<CENTER>&copy; Example</CENTER>",
+    '<div id="siteHeader">{other}</div><div id="mainContent"><h1>{0}</h1>{1}<div class="adBox">'
+    '<p>{other}</p></div><p class="newsletterSignup">{other}</p></div>',
+    '<article><h1>{0}</h1><div class="article-body has-ads paywall">{1}</div></article>'
+    "<aside><p>{other}</p></aside>",
+    '<div id="header"><h1>Site</h1></div><div class="post"><h3>{0}</h3>{1}</div>'
+    '<div id="sidebar"><p>{other}</p></div>',
 ]
 
 
@@ -111,7 +132,14 @@ def test_articles_are_found_in_other_layouts(spark, model, layout):
     for count in (1, 2, 5, 3_000):
         headline, *texts = (" ".join(prose(n, 6 + n * 17 % 70).split()) for n in range(count + 1))
         body = "".join(f"<p>{text}</p>" for text in texts)
-        markup = LAYOUTS[layout].format(headline, body, links=LINKS, other=prose(99, 45))
+        markup = LAYOUTS[layout].format(
+            headline,
+            body,
+            broken="<br><br>".join(texts),
+            boxed="".join(f"<div><div><p>{text}</p></div></div>" for text in texts),
+            links=LINKS,
+            other=prose(99, 45),
+        )
         pages.append((count, f"<title>{headline} - Site</title>{markup}"))
         expected.append("\n".join([headline, *texts]))
     rows = extract_main_text(frame(spark, PAGES, *pages), model).collect()
