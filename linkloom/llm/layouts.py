@@ -22,6 +22,13 @@ _Fragment = tuple[str, bool]
 _LONGEST_PARAGRAPH = 1_500
 
 _SEMANTIC_TAGS = {"menu": "nav", "header": "header", "footer": "footer", "sidebar": "aside"}
+
+# What older or plainer pages put around their content in place of a box with a class.
+_PLAIN_BOXES = [
+    ("<div>", "</div>"),
+    ("<section>", "</section>"),
+    ("<table><tr><td>", "</td></tr></table>"),
+]
 _ANONYMOUS_BOX = re.compile('<div class="x[a-z]+">(.*)</div>')
 
 
@@ -61,13 +68,13 @@ class _Layout:
         headline, site = self._words(3, 10), self._words(1, 2)
         title = self._random.choice([headline, f"{headline} | {site}", self._words(2, 6)])
         head = self._head(headline, is_in_title=title.startswith(headline))
-        body = self._bare_page(head) if self._chance(0.06) else self._boxed_page(head)
+        body = self._bare_page(head) if self._chance(0.1) else self._boxed_page(head)
         return [(f"<title>{title}</title>", False), *body]
 
     def _bare_page(self, head: list[_Fragment]) -> list[_Fragment]:
         """A page on which no box divides the article from what surrounds it."""
         menu, notice = f"<p>{self._links()}</p>", f"<hr><p>Copyright {self._sentence(2, 8)}</p>"
-        ending = self._random.sample([menu, notice], self._random.randint(0, 2))
+        ending = self._random.sample([menu, notice], self._random.randint(1, 2))
         ending += [self._bare_comments()] * self._chance(0.2)
         return [(menu, False), *head, *self._body(), ("".join(ending), False)]
 
@@ -104,7 +111,10 @@ class _Layout:
         """The paragraphs in a row, or a few at a time in sections."""
         tag = self._random.choice(["p", "p", "p", "p", "div", None])
         name = self._random.choice(["", "", f' class="{self._anonymous()}"'])
-        per_section, body = self._random.choice([0, 0, 0, 0, 0, 1, 2, 4]), []
+        half = (len(self._paragraphs) + 1) // 2
+        per_section, body = self._random.choice([0, 0, 0, 0, 0, 1, 2, half, half]), []
+        # The opening paragraphs often stand ahead of the first section.
+        has_lead = self._chance(0.3)
         start, end = self._wrapped([], "section", 1)
         # Some site builders give every box a class of its own.
         names_vary = self._style == "anonymous" and self._chance(0.6)
@@ -117,13 +127,14 @@ class _Layout:
             section = [(before + text + after, True) for text in texts]
             if self._chance(0.2):
                 section.insert(self._random.randint(0, 1), (self._insert(), True))
-            body += [start, *section, end] if per_section else section
+            is_boxed = per_section and (first or not has_lead)
+            body += [start, *section, end] if is_boxed else section
             # Among paragraphs that are plain boxes too, nothing could reveal an anonymous one.
             told_apart = tag == "div" or per_section > 0
             body += self._some(0.1, "advert", told_apart=told_apart)
             body += self._some(0.03, "links", "form", "sidebar", told_apart=told_apart)
-            if self._chance(0.03):
-                body.append((f"<div>{self._declared_advert()}</div>", False))
+            if self._chance(0.2 if per_section > 1 else 0.03):
+                body.append((self._declared_advert(), False))
         return body
 
     def _linked(self, text: str) -> str:
@@ -137,7 +148,8 @@ class _Layout:
         return f"<{rank}>{heading}</{rank}>{self._comments()}"
 
     def _declared_advert(self) -> str:
-        return f"Advertisement {self._random.choice(['', self._link(8), self._sentence(2, 12)])}"
+        offer = self._random.choice(["", self._link(8), self._sentence(2, 12)])
+        return f'<div class="{self._anonymous()}">Advertisement {offer}</div>'
 
     def _insert(self) -> str:
         """Main text that is no paragraph."""
@@ -209,6 +221,9 @@ class _Layout:
             return inner
         if self._style == "semantic":
             return [(f"<{tag}>", False), *inner, (f"</{tag}>", False)]
+        if self._chance(0.25):
+            start, end = self._random.choice(_PLAIN_BOXES)
+            return [(start, False), *inner, (end, False)]
         names = ARTICLE_NAMES.split() if self._style == "named" else [self._anonymous()]
         return [(f'<div class="{self._random.choice(names)}">', False), *inner, ("</div>", False)]
 
