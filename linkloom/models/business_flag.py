@@ -4,7 +4,7 @@ Each record is an example of its own and an ad's score is the mean over its reco
 texts of an ad never have to be gathered in one place.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
 from pyspark.sql import DataFrame
@@ -17,6 +17,7 @@ from linkloom.operators.balance import lookup_join
 from linkloom.operators.linking import HAS_AD, key_ads
 from linkloom.sources.local import local_frame
 from linkloom.sources.scratch import materialize, store
+from linkloom.sources.tables import Stored
 
 PAGE_MEMBERS = ("title", "body", "category", "city")
 
@@ -31,10 +32,7 @@ def train_and_score(extractions: DataFrame, records: DataFrame, folder: str) ->
     described = materialize(describe(records))
     trainable = F.col("label").isNotNull() & ~F.col("held_out")
     ads = store(ad_labels(extractions, described), trainable=F.count_if(trainable))
-    examples = lookup_join(described, ads.where(trainable), ["ad_id"]).select(
-        "tokens", "label", (1 / F.col("record_count")).alias("weight")
-    )
-    fit = _train(examples, ads.metrics["trainable"], folder)
+    fit = _train(described, ads.where(trainable), ads.metrics["trainable"], folder)
     scored = materialize(ads.rows.join(score(described, folder), "ad_id").drop("record_count"))
     quality = training.ranking_quality(scored, "label")
     training.report_quality(scored.sparkSession, folder, fit | quality)
@@ -76,16 +74,18 @@ def ad_labels(extractions: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame, ad_count: int, folder: str) -> dict:
+def _train(described: DataFrame, ads: Stored, ad_count: int, folder: str) -> dict:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
+    examples = training.record_examples(described, ads, hashing, F.col("label"))
     # One blank example per class keeps the model finite when a class, or all data, is missing.
     prior = local_frame(
         examples.sparkSession,
         [([], 0, 1.0), ([], 1, 1.0)],
         "tokens ARRAY<STRING>, label INT, weight DOUBLE",
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
+    blanks = hashing.transform(prior).select(*examples.columns)
     classifier = LogisticRegression(
         weightCol="weight", regParam=_SHRINKAGE / (ad_count + 2), **training.SOLVER
     )
-    pipeline = Pipeline(stages=[hashing, classifier])
-    return training.fit_and_save(pipeline, examples.union(prior), folder)
+    model = PipelineModel([hashing, classifier.fit(examples.union(blanks))])
+    return training.save_model(model, folder)

@@ -3,7 +3,7 @@
 Rates differ by factors rather than by amounts, so the model is linear in their logarithm.
 """
 
-from pyspark.ml import Pipeline
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
@@ -18,6 +18,7 @@ from linkloom.operators.ordering import exact_median
 from linkloom.operators.values import prices
 from linkloom.sources.local import local_frame
 from linkloom.sources.scratch import materialize, store
+from linkloom.sources.tables import Stored
 
 PAGE_MEMBERS = ("category", "city")
 
@@ -35,10 +36,7 @@ def train_and_predict(extractions: DataFrame, records: DataFrame, folder: str) -
     described = materialize(describe(extractions, records))
     trainable = F.col("hourly").isNotNull() & ~F.col("held_out")
     ads = store(ad_rates(extractions, described), trainable=F.count_if(trainable))
-    examples = lookup_join(described, ads.where(trainable), ["ad_id"]).select(
-        "tokens", F.log("hourly").alias("label"), (1 / F.col("record_count")).alias("weight")
-    )
-    fit = _train(examples, ads.metrics["trainable"], folder)
+    fit = _train(described, ads.where(trainable), ads.metrics["trainable"], folder)
     predictions = predict(described, folder)
     predicted = materialize(ads.rows.join(predictions, "ad_id").drop("record_count"))
     training.report_quality(predicted.sparkSession, folder, fit | _quality(predicted))
@@ -89,16 +87,17 @@ def ad_rates(extractions: DataFrame, records: DataFrame) -> DataFrame:
     )
 
 
-def _train(examples: DataFrame, ad_count: int, folder: str) -> dict:
+def _train(described: DataFrame, ads: Stored, ad_count: int, folder: str) -> dict:
+    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
+    examples = training.record_examples(described, ads, hashing, F.log("hourly"))
     if not ad_count:
         # With nothing to learn from, the model predicts a rate of 1 for every ad.
         schema = "tokens ARRAY<STRING>, label DOUBLE, weight DOUBLE"
-        examples = local_frame(examples.sparkSession, [([], 0.0, 1.0)], schema)
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES, binary=True)
+        examples = hashing.transform(local_frame(examples.sparkSession, [([], 0.0, 1.0)], schema))
     regression = LinearRegression(
         weightCol="weight", regParam=_SHRINKAGE / (ad_count + 1), **training.SOLVER
     )
-    return training.fit_and_save(Pipeline(stages=[hashing, regression]), examples, folder)
+    return training.save_model(PipelineModel([hashing, regression.fit(examples)]), folder)
 
 
 def _quality(predicted: DataFrame) -> dict:

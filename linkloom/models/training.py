@@ -5,11 +5,15 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkloom.operators.balance import lookup_join
 from linkloom.sources.files import Location
+from linkloom.sources.scratch import materialize
+from linkloom.sources.tables import Stored
 
 log = logging.getLogger(__name__)
 
@@ -39,9 +43,27 @@ def chance() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def record_examples(
+    described: DataFrame, ads: Stored, hashing: HashingTF, label: Column
+) -> DataFrame:
+    """The `features`, `label` and `weight` of each record of these ads. An ad weighs 1 in all.
+
+    Hashes are smaller than words, so they are what is shuffled to meet the labels. The examples
+    are stored because a fit plans its input several times, and would run the join for each.
+    """
+    hashed = hashing.transform(described).select("ad_id", "features")
+    weight = (1 / F.col("record_count")).alias("weight")
+    labelled = lookup_join(hashed, ads, ["ad_id"])
+    return materialize(labelled.select("features", label.alias("label"), weight))
+
+
 def fit_and_save(pipeline: Pipeline, examples: DataFrame, folder: str) -> dict:
     """Train a pipeline and save it in a new model folder. Returns how the solver ended."""
-    model = pipeline.fit(examples)
+    return save_model(pipeline.fit(examples), folder)
+
+
+def save_model(model: PipelineModel, folder: str) -> dict:
+    """Save a pipeline that was just trained in a new model folder. Returns how the solver ended."""
     model.save(f"{folder}/pipeline")
     steps = model.stages[-1].summary.totalIterations
     return {"solver_steps": steps, "converged": steps < SOLVER["maxIter"]}

@@ -5,14 +5,22 @@ import json
 import math
 import statistics
 from pathlib import Path
-from unittest.mock import ANY
+from unittest.mock import ANY, patch
 
 import pytest
 
+from linkloom.models import business_flag, hourly_rate
 from linkloom.queries.models import flag_model, rate_model, same_advertiser_model
 from tests import brute_force
 from tests.brute_force import Parsed, area_under_roc
-from tests.support import read_archive, write_archive
+from tests.support import (
+    crawl_line,
+    crawl_row,
+    extraction_row,
+    finished_stages,
+    read_archive,
+    write_archive,
+)
 
 ARCHIVES = ["medium_archive", "odd_archive"]
 
@@ -130,3 +138,32 @@ def test_swapped_pages_and_held_out_labels_move_no_score(run, medium_archive, tm
     changed = column(run(same_advertiser_model, write_archive(tmp_path, **tables)), "score")
     usual = column(run(same_advertiser_model, medium_archive), "score")
     assert changed == pytest.approx(usual, abs=1e-9)
+
+
+@pytest.mark.parametrize(
+    "model, kind, line",
+    [(flag_model, "flag", "alpha:1\t1"), (rate_model, "rate", "aux\talpha:1\t90,1 HOUR")],
+)
+def test_records_are_shuffled_once_to_meet_their_labels(
+    spark, large_data_paths, tmp_path, model, kind, line
+):
+    # The pages are made up for the test. They are so many for two ads that no count is as long.
+    pages = [crawl_line(1, 1 + n % 2, 901 + n % 2, body="some words") for n in range(333)]
+    archive = write_archive(
+        tmp_path,
+        extraction_lines=[extraction_row(line, kind)],
+        crawl_lines=map(crawl_row, pages),
+        source_registry=[(1, "alpha")],
+    )
+    module = business_flag if model is flag_model else hourly_rate
+    train, shuffled = module._train, []
+
+    def watched(*arguments):
+        with finished_stages(spark) as stages:
+            fit = train(*arguments)
+        shuffled.extend(stage.shuffleWriteRecords() for stage in stages)
+        return fit
+
+    with patch.object(module, "_train", watched):
+        assert model(spark, archive).count() == 2
+    assert shuffled.count(len(pages)) == 1
