@@ -28,6 +28,7 @@ from linkloom.sources.local import local_frame
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import store
 from linkloom.sources.tables import Stored, counted, write_table
+from linkloom.sources.task_size import write_divided
 
 log = logging.getLogger(__name__)
 
@@ -109,7 +110,7 @@ def write_with_quarantine(
         {"sound": is_sound, carrier: F.coalesce(REJECT_NOTE, carrier)}
     )
     with target.staging_folder() as staging:
-        rows.drop(REJECT_NOTE).write.partitionBy("sound", *divided_by).parquet(f"{staging}/rows")
+        write_divided(rows.drop(REJECT_NOTE), f"{staging}/rows", ["sound", *divided_by])
         unsound = (f"{staging}/{found}" for found in staging.find("rows/sound=false"))
         rejected = rejects_of_notes(spark.read.schema(schema).parquet(*unsound).select(carrier))
         if other_rejects is not None:

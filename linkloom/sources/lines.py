@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from linkloom.errors import SettingsError
 from linkloom.sources.files import require_inputs
 from linkloom.sources.sequence_files import read_pairs
+from linkloom.sources.task_size import write_divided
 
 INPUT_FORMATS = ("text", "sequence", "parquet")
 
@@ -39,7 +40,7 @@ def read_lines(spark: SparkSession, paths: Paths, input_format: str = "text") ->
 def write_lines(lines: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> None:
     """Write column `line` as text files. A null line is written as an empty one."""
     text = lines.select(F.coalesce("line", F.lit("")).alias("line"), *divided_by)
-    text.write.partitionBy(*divided_by).text(folder)
+    write_divided(text, folder, divided_by, "text")
 
 
 def pairs_as_lines(pairs: DataFrame, key: str, value: str) -> DataFrame:
