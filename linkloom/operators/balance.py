@@ -100,7 +100,7 @@ class SplitSide:
         if how not in ("inner", "left"):
             raise SettingsError(f"unsupported join type {how!r}")
         if not self.heavy_keys.row_count:
-            return _join(left, self.rows, self.on, how, condition)
+            return plain_join(left, self.rows, self.on, how, condition)
 
         def with_parts(side: DataFrame) -> DataFrame:
             return side.join(self.heavy_keys.rows, self.on, "left").fillna(1, ["_parts"])
@@ -111,7 +111,7 @@ class SplitSide:
         copied = with_parts(left).withColumn("_part", F.expr("explode(sequence(0, _parts - 1))"))
         # A broadcast would leave all copies of a row in the task that made them.
         shuffled = dealt.drop("_parts").hint("merge")
-        joined = _join(copied, shuffled, [*self.on, "_part"], how, condition)
+        joined = plain_join(copied, shuffled, [*self.on, "_part"], how, condition)
         # A split key has a match in some part, so a part without one is no miss.
         return joined.where("_number IS NOT NULL OR _parts = 1").drop("_number", "_part", "_parts")
 
@@ -120,9 +120,10 @@ def _stored_rows(side: DataFrame | Stored) -> DataFrame:
     return side.rows if isinstance(side, Stored) else materialize(side)
 
 
-def _join(
+def plain_join(
     left: DataFrame, right: DataFrame, on: list[str], how: str, condition: Column | None
 ) -> DataFrame:
+    """Spark's own join on equal columns and any further condition, with each column once."""
     if condition is None:
         return left.join(right, on, how)
     renamed = {name: f"_right_{name}" for name in on}

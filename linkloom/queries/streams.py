@@ -10,8 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 from linkloom.archive import TABLE_SCHEMAS, Archive
 from linkloom.functions.keys import KEY
 from linkloom.operators.linking import RECORD_COLUMNS
+from linkloom.session import DENSE_FILES, filled_in
 from linkloom.sources.files import Location
 from linkloom.sources.scratch import run_folder, scratch_path, scratch_scope, store
+from linkloom.sources.task_size import write_divided
 from linkloom.streaming.fixed_crawl import HourlyYieldStream, LinkStream
 from linkloom.streaming.resent_lines import FirstCopyStream
 from linkloom.streaming.runtime import read_inbox
@@ -78,7 +80,8 @@ def _play(archive: Archive, tables: Sequence[str], start: Callable[..., Streamin
     inboxes = {table: Location(spark, scratch_path(spark, table)) for table in tables}
     for table in tables:
         rows = archive.lines(table).withColumn("wave", wave_of_row)
-        rows.write.partitionBy("wave").parquet(str(waiting[table]))
+        with filled_in(spark, DENSE_FILES):
+            write_divided(rows, str(waiting[table]), ["wave"])
     for wave in range(_WAVES):
         for table in tables:
             delivery, landed = waiting[table] / f"wave={wave}", inboxes[table] / str(wave)

@@ -18,6 +18,13 @@ DEFAULT_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For tables that keep every row of a feed, where room counts for more than the time to compress.
+DENSE_FILES = {
+    "spark.sql.parquet.compression.codec": "zstd",
+    # Spark broadcasts a table by the size of its files, and these hold about twice the rows.
+    "spark.sql.autoBroadcastJoinThreshold": "5m",
+}
+
 
 def build_session(name: str = "", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Master, memory and `spark.checkpoint.dir` are the cluster's."""

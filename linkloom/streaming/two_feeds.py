@@ -2,25 +2,29 @@
 
 import math
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from linkloom.functions.keys import KEY, key_text
-from linkloom.operators.balance import balanced_join, lookup_join
+from linkloom.functions.keys import JOIN_KEY, KEY, key_text
+from linkloom.operators.balance import SplitSide, balanced_join, lookup_join, plain_join
 from linkloom.operators.linking import HAS_AD, HAS_KEY, with_lane
 from linkloom.operators.parsing import parse_crawl_lines, parse_extraction_lines, well_formed
+from linkloom.session import DENSE_FILES, filled_in
 from linkloom.sources.merged import MergedTable
 from linkloom.sources.registry import SourceRegistry
 from linkloom.sources.scratch import materialize
 from linkloom.sources.tables import Stored
+from linkloom.sources.task_size import small_tasks
 from linkloom.sources.versioned import PartTest, VersionedTable
 from linkloom.streaming.runtime import StreamJob, each_batch
 
 _EXTRACTION = ("kind", "source_name", "crawl_id", "payload", "extracted_at")
 _RECORD = ("ad_id", "url", "crawled_at")
+_IS_RECORD = "side = 'record'"
 
 # The history and the unpaired rows lie in one folder per period of this length.
 _PERIOD = timedelta(days=3)
@@ -98,9 +102,10 @@ class PairingStream(StreamJob):
             if seen.has_load(load):
                 return
             periods = F.collect_set(F.struct("side", "period"))
-            new = seen.draft(batch.hint("rebalance", "side", "period"), periods=periods)
-            if not lanes.has_load(load):
-                _update_lanes(lanes, new.written, seen, within, load)
+            with filled_in(batch.sparkSession, DENSE_FILES):
+                new = seen.draft(batch, periods=periods)
+                if not lanes.has_load(load):
+                    _update_lanes(lanes, new.written, seen, within, load)
             seen.publish(new, load=load)
 
         return self._start(each_batch(arrivals, handle))
@@ -126,9 +131,8 @@ def _parse_feeds(
 
 
 def _side(rows: DataFrame, side: str, columns: tuple[str, ...]) -> DataFrame:
-    """A feed's rows for the history, with their time as a number and as a period."""
-    micros = F.unix_micros(columns[-1]).alias("micros")
-    return rows.select(*KEY, *columns, micros, F.lit(side).alias("side"), _period(columns[-1]))
+    """A feed's rows for the history, with the period of their time."""
+    return rows.select(*KEY, *columns, F.lit(side).alias("side"), _period(columns[-1]))
 
 
 def _period(time: str) -> Column:
@@ -144,14 +148,23 @@ def _update_lanes(
     def may_pair(part: Mapping[str, str]) -> bool:
         return part["status"] == "unpaired" and in_reach({**part, "side": "extraction"})
 
-    pairs = materialize(_new_pairs(_with_history(new, seen, in_reach), within // _MICROSECOND))
-    waiting = _lane_rows(new.rows.where("side = 'extraction'"), "unpaired")
-    if lanes.version:
-        waiting = waiting.unionByName(lanes.read(may_pair))
-    moment = [*KEY, "extracted_at"]
-    unpaired = lookup_join(waiting, pairs.select(*moment).distinct(), moment, "left_anti")
-    rows = _lane_rows(pairs, "paired").unionByName(unpaired.hint("rebalance", "period"))
-    lanes.replace(rows, may_pair, load)
+    reach = within // _MICROSECOND
+    extractions, records = _sides(new.rows)
+    changed = []
+    if seen.has_part(in_reach):
+        old_extractions, old_records = _sides(seen.read(in_reach))
+        late = _pair(old_extractions, new.where(_IS_RECORD), reach, "inner")
+        with small_tasks(late):
+            late = materialize(late)
+        waiting = lanes.read(may_pair).select(*extractions.columns)
+        changed = [late, _without_pair(waiting, late)]
+        pages = extractions.select(*JOIN_KEY).distinct()
+        near = materialize(lookup_join(old_records, pages, JOIN_KEY, "left_semi"))
+        records = records.unionByName(near)
+    rows = _pair(extractions, replace(new, rows=records), reach, "left")
+    for others in changed:
+        rows = rows.unionByName(others, allowMissingColumns=True)
+    lanes.replace(_lane_rows(rows), may_pair, load)
 
 
 def _within_reach(arrived: list[tuple[str, int | None]], within: timedelta) -> PartTest:
@@ -166,45 +179,68 @@ def _within_reach(arrived: list[tuple[str, int | None]], within: timedelta) -> P
     return lambda part: (part["side"], part["period"]) in wanted
 
 
-def _with_history(new: Stored, seen: VersionedTable, in_reach: PartTest) -> DataFrame:
-    """A batch's rows and the earlier ones that they may pair with, told apart by `is_new`."""
-    rows = new.rows.withColumn("is_new", F.lit(True))
-    if not seen.has_part(in_reach):
-        return rows
-    near = lookup_join(seen.read(in_reach), new.rows.select(*KEY).distinct(), KEY, "left_semi")
-    return rows.unionByName(near.withColumn("is_new", F.lit(False)))
+def _sides(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The extractions and the records of the history, without columns that follow from others."""
+    return (
+        rows.where("side = 'extraction'").select(*KEY, *_EXTRACTION).drop("crawl_id"),
+        rows.where(_IS_RECORD).select(*KEY, *_RECORD),
+    )
+
+
+def _pair(extractions: DataFrame, records: Stored, reach: int, how: str) -> DataFrame:
+    """An inner or left join to the records of the same key at most `reach` microseconds away.
+
+    Nearly all pages have a few records, so their rows are shuffled once and compared directly.
+    """
+    side = SplitSide.of(records.select(*KEY, *_RECORD), JOIN_KEY)
+    if not side.heavy_keys.row_count:
+        return side.join_to(extractions, how, _are_close(reach))
+    busy = side.heavy_keys.select(*JOIN_KEY)
+    quiet_extractions, quiet_records, busy_extractions, busy_records = (
+        lookup_join(rows, busy, JOIN_KEY, kept)
+        for kept in ("left_anti", "left_semi")
+        for rows in (extractions, side.rows)
+    )
+    pairs = materialize(_pair_by_slot(busy_extractions, busy_records, reach))
+    rows = plain_join(quiet_extractions, quiet_records, JOIN_KEY, how, _are_close(reach))
+    if how == "left":
+        rows = rows.unionByName(_without_pair(busy_extractions, pairs), allowMissingColumns=True)
+    return rows.unionByName(pairs)
 
 
-def _new_pairs(rows: DataFrame, reach: int) -> DataFrame:
-    """Extractions and records of one key, at most `reach` microseconds apart and not both old.
+def _pair_by_slot(extractions: DataFrame, records: DataFrame, reach: int) -> DataFrame:
+    """The pairs of pages with many records.
 
-    Both conditions are part of the join key, so that rows of a busy page which cannot pair are
-    never compared. Time is cut into slots so wide that a record's reach touches just two of them.
-    A new extraction looks among all records, and an old one among a second copy of the new ones.
+    The time is part of the join key, so that rows which lie far apart are never compared. It is
+    cut into slots so wide that a record's reach touches just two of them.
     """
 
     def slot(micros: Column) -> Column:
         return F.floor(micros / max(2 * reach, 1))
 
-    micros = F.col("micros")
-    extractions = rows.where("side = 'extraction'").withColumns(
-        {"slot": slot(micros), "among": F.expr("if(is_new, 'all', 'new')")}
-    )
-    records = (
-        rows.where("side = 'record'")
-        .withColumn("slot", F.explode(F.sequence(slot(micros - reach), slot(micros + reach))))
-        .withColumn("among", F.expr("explode(if(is_new, array('all', 'new'), array('all')))"))
+    fetched = F.unix_micros("crawled_at")
+    touched = F.explode(F.sequence(slot(fetched - reach), slot(fetched + reach)))
+    candidates = balanced_join(
+        extractions.withColumn("slot", slot(F.unix_micros("extracted_at"))),
+        records.withColumn("slot", touched),
+        [*JOIN_KEY, "slot"],
     )
-    on = [*KEY, "slot", "among"]
-    return balanced_join(
-        extractions.select(*on, *_EXTRACTION, "micros"),
-        records.select(*on, *_RECORD, micros.alias("fetched")),
-        on,
-    ).where(F.abs(micros - F.col("fetched")) <= reach)
+    return candidates.where(_are_close(reach)).drop("slot")
+
+
+def _are_close(reach: int) -> Column:
+    return F.abs(F.unix_micros("extracted_at") - F.unix_micros("crawled_at")) <= reach
+
+
+def _without_pair(extractions: DataFrame, pairs: DataFrame) -> DataFrame:
+    moment = [*JOIN_KEY, "extracted_at"]
+    return lookup_join(extractions, pairs.select(*moment).distinct(), moment, "left_anti")
 
 
-def _lane_rows(rows: DataFrame, status: str) -> DataFrame:
+def _lane_rows(rows: DataFrame) -> DataFrame:
     """Pairs are final, so only unpaired rows are divided by period."""
-    period = F.when(F.lit(status == "unpaired"), _period("extracted_at"))
-    lanes = with_lane(rows.select(*KEY, *_EXTRACTION, *_RECORD))
-    return lanes.withColumns({"status": F.lit(status), "period": period})
+    unpaired = F.col("crawled_at").isNull()
+    status = F.when(unpaired, "unpaired").otherwise("paired")
+    named = rows.withColumn("crawl_id", key_text(F.col("crawl_key")))
+    lanes = with_lane(named.select(*KEY, *_EXTRACTION, *_RECORD)).withColumn("status", status)
+    return lanes.withColumn("period", F.when(unpaired, _period("extracted_at")))

@@ -174,7 +174,13 @@ def finished_stages(spark):
         yield stages
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    stages += stages_of(spark, group)
+
+
+def stages_of(spark, group):
+    """Spark's record of each stage of a job group. A stream's group is its run id."""
+    context = spark.sparkContext
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
     jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
-    stages += map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds})
+    return list(map(store.lastStageAttempt, {stage for job in jobs for stage in job.stageIds}))

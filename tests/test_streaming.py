@@ -24,6 +24,7 @@ from tests.support import (
     hour,
     records_of,
     session_settings,
+    stages_of,
     write_parquet,
 )
 
@@ -192,3 +193,39 @@ def test_streams_follow_text_deliveries(spark, tmp_path, folder):
 
     cli.run(["follow-first-copies", *inbox, "-o", f"{folder}/copies"], spark)
     assert FirstCopyStream(spark, f"{folder}/copies").extractions().count() == 2
+
+
+def test_pairing_shuffles_a_new_extraction_once(
+    spark, large_data_paths, registry, feed, crawl, folder
+):
+    lines = [extraction_row(f"alpha:{number % 20}\t{number}") for number in range(2_000)]
+    feed.land(*lines)
+    crawl.land(*(crawl_row(crawl_line(1, page, 900 + page)) for page in range(10)))
+    job = PairingStream(spark, folder)
+    stream = job.start(feed.stream, crawl.stream, registry)
+    stream.awaitTermination()
+    assert bag(job.joined(), "lane") == {("success",): 1_000, ("fail",): 1_000}
+    shuffled = sum(stage.shuffleWriteRecords() for stage in stages_of(spark, stream.runId))
+    # Without broadcasts, looking up the source is the other shuffle.
+    assert round(shuffled / len(lines), 1) == 2
+
+
+def test_busy_and_quiet_pages_pair_alike_in_any_order(spark, registry, feed, crawl, folder):
+    lines = [(page, at) for page in (1, 2, 3) for at in (-73, -72, 5, 5, 300, 471, 472, None)]
+    fetches = [(1, at) for at in (*range(50), *range(350, 400), None)] + [(2, 0), (2, 399)] * 2
+    job = PairingStream(spark, folder)
+    for new_lines, late in ((lines[::2], True), (lines[1::2], False)):
+        new_fetches = [(page, at) for page, at in fetches if ((at or 0) > 100) == late]
+        feed.land(*(extraction_row(f"alpha:{p}\t{at}", at=moment(at)) for p, at in new_lines))
+        crawl.land(*(crawl_row(crawl_line(1, p, f"ad {at}"), moment(at)) for p, at in new_fetches))
+        job.start(feed.stream, crawl.stream, registry).awaitTermination()
+    expected = Counter()
+    for page, at in lines:
+        times = [then for other, then in fetches if other == page and None not in (at, then)]
+        ads = [f"ad {then}" for then in times if abs(then - at) <= 72]
+        expected.update((str(page), str(at), ad) for ad in ads or [None])
+    assert bag(job.joined(), "crawl_id", "payload", "ad_id") == expected
+
+
+def moment(number):
+    return None if number is None else hour(number)
