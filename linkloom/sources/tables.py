@@ -7,6 +7,8 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from linkloom.sources.task_size import write_divided
+
 
 @dataclass(frozen=True)
 class Stored:
@@ -34,7 +36,10 @@ class Stored:
 
 def save_table(rows: DataFrame, folder: str, divided_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table and return it as read back."""
-    rows.write.partitionBy(*divided_by).parquet(folder)
+    if divided_by:
+        write_divided(rows, folder, divided_by)
+    else:
+        rows.write.parquet(folder)
     written = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return written.select(*rows.columns) if divided_by else written
 

@@ -21,6 +21,7 @@ LINES = 1_000
 LINK_RUNS = [
     "link_debug_run",
     "link_all_kinds",
+    "link_strict_deliveries",
 ]
 
 
