@@ -23,6 +23,7 @@ LINK_RUNS = [
     "link_all_kinds",
     "link_strict_deliveries",
     "link_services_to_compressed_files",
+    "relink_new_sources",
 ]
 
 
