@@ -14,8 +14,9 @@ from linkloom.operators.proposals import extend_registry
 from linkloom.plans import recovery
 from linkloom.plans.all_kinds import ResumableLink
 from linkloom.plans.incremental import AdValues, CurrentRecords, DailyLinks, delivered_between
-from linkloom.sources.scratch import run_folder, scratch_scope, store
+from linkloom.sources.scratch import materialize, run_folder, scratch_scope, store
 from linkloom.sources.tables import save_table
+from linkloom.sources.task_size import small_tasks
 
 
 def link_daily_deliveries(
@@ -47,7 +48,7 @@ def link_resume_after_stop(
     ResumableLink(spark, folder).run(*inputs, may_publish=lambda kind: kind != stop_at)
     restarted = ResumableLink(spark, folder)
     restarted.run(*inputs)
-    return (
+    summary = (
         restarted.published()
         .groupBy("kind", "source_name", "lane")
         .agg(
@@ -56,6 +57,9 @@ def link_resume_after_stop(
             F.count_distinct("ad_id").alias("ad_count"),
         )
     )
+    # A task holds every distinct page and ad of the files that it reads.
+    with small_tasks(summary):
+        return materialize(summary)
 
 
 def relink_failed_rows(spark: SparkSession, archive_dir: str) -> DataFrame:

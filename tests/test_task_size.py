@@ -12,6 +12,7 @@ from tests.support import (
     crawl_line,
     crawl_row,
     extraction_row,
+    finished_stages,
     session_settings,
     write_archive,
 )
@@ -25,6 +26,7 @@ LINK_RUNS = [
     "link_services_to_compressed_files",
     "relink_new_sources",
     "relink_failed_rows",
+    "link_resume_after_stop",
 ]
 
 
@@ -90,3 +92,14 @@ def test_more_input_gets_more_tasks_and_the_session_keeps_its_sizes(
                 assert new_session.conf.get(advised) == "1m"
         assert new_session.conf.getAll == before
     assert partitions[1] > 3 * partitions[0]
+
+
+def test_a_resumed_run_counts_its_pages_in_small_tasks(new_session, busy_archive, monkeypatch):
+    def counting_tasks():
+        with finished_stages(new_session) as stages:
+            archive_queries()["link_resume_after_stop"](new_session, busy_archive).collect()
+        return max(stage.numTasks() for stage in stages if stage.inputRecords() == 2 * LINES)
+
+    usual = counting_tasks()
+    monkeypatch.setitem(task_size._SMALL_TASKS, "spark.sql.files.maxPartitionBytes", "2k")
+    assert counting_tasks() > usual
