@@ -22,6 +22,8 @@ def spark(tmp_path_factory):
         # Thousands of small plans, each with generated code of its own, share this one JVM.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
         "spark.ui.showConsoleProgress": "false",
+        # `finished_stages` looks stages up afterwards, and Spark forgets skipped ones first.
+        "spark.ui.retainedStages": "100000",
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("ERROR")
