@@ -86,7 +86,7 @@ def link_feeds(
     parsed = parse_extraction_lines(lines.observe(lines_read, *per_kind), shift)
     with scratch_scope(spark):
         parsed_crawl = parse_crawl_once(spread_crawl(read_lines(spark, crawl, crawl_format)))
-        joined = link(keyed_lines(parsed, sources), parsed_crawl.records)
+        joined = link(keyed_lines(parsed, sources), parsed_crawl.records, hashed=True)
         table, malformed = write_with_quarantine(
             typed_rows(joined, REJECT_NOTE), output, quarantine, _DIVIDED_BY, parsed_crawl.rejects
         )
@@ -148,7 +148,7 @@ class ResumableLink:
         with scratch_scope(extractions.sparkSession):
             index = crawl_side(counted(self._index.read()))
             for kind in unfinished:
-                joined = link(extractions.where(F.col("kind") == kind), index)
+                joined = link(extractions.where(F.col("kind") == kind), index, hashed=True)
                 draft = self._linked.draft(typed_rows(joined))
                 if not may_publish(kind):
                     log.info("stopped before publishing %s", kind)

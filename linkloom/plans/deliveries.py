@@ -43,7 +43,7 @@ def link_clean_deliveries(
         log.info("refused deliveries and their faults: %s", verdicts.metrics["refused"])
         accepted = verdicts.where("accepted").select(*DELIVERY)
         clean_lines, records = (lookup_join(rows, accepted, DELIVERY) for rows in (lines, crawl))
-        joined = link(registry.resolve(clean_lines), records)
+        joined = link(registry.resolve(clean_lines), records, hashed=True)
         rows = joined.select(*DELIVERY, *PAGE, "payload", *RECORD_COLUMNS, "lane")
         linked = write_table(rows, f"{folder}/linked", ["lane"])
     return _with_lane_counts(verdicts.rows, linked.rows)

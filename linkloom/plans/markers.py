@@ -29,7 +29,7 @@ def link_marker_lines(
     parsed = parse_marker_lines(marker_lines)
     with scratch_scope(spark):
         crawl = parse_crawl_once(crawl_lines)
-        joined = link(keyed_lines(parsed, registry), crawl.records)
+        joined = link(keyed_lines(parsed, registry), crawl.records, hashed=True)
         rows = joined.select("kind", *PAGE, *RECORD_COLUMNS, "lane", REJECT_NOTE)
         table, _ = write_with_quarantine(rows, folder, quarantine_folder, ["lane"], crawl.rejects)
     log.info("marker rows per lane: %s", count_lanes(table.rows))

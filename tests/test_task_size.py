@@ -5,14 +5,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from linkloom.operators.balance import SplitSide
 from linkloom.queries import archive_queries
 from linkloom.sources import task_size
 from linkloom.sources.lanes import write_lanes
+from linkloom.sources.scratch import store
 from tests.support import (
+    bag,
     crawl_line,
     crawl_row,
     extraction_row,
     finished_stages,
+    plan_of,
     session_settings,
     write_archive,
 )
@@ -46,6 +50,25 @@ def busy_archive(tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def wide_archive(tmp_path_factory):
+    """Three busy pages: one is crawled, one is crawled later, and one is of a proposed source."""
+
+    def crawled(source, pages):
+        return [crawl_line(source, page, page, f"http://a.example/{page**9}") for page in pages]
+
+    first, later = crawled(1, range(1, 3_000)) + crawled(2, [1]), crawled(1, range(3_000, 6_000))
+    pages = ["alpha:1", "alpha:3000", "beta:1"]
+    return write_archive(
+        tmp_path_factory.mktemp("wide crawl"),
+        extraction_lines=[extraction_row(f"{page}\tonsite") for page in pages * LINES],
+        crawl_lines=[crawl_row(line) for line in first],
+        recrawl_pairs=[("a", *crawl_row(line.split("\t")[1])) for line in later],
+        source_registry=[(1, "alpha")],
+        registry_proposals=[(2, "beta")],
+    )
+
+
 def last_plans(spark):
     """The plans of the last hundred statements that were run, by their number."""
     spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
@@ -54,6 +77,15 @@ def last_plans(spark):
     return {run.executionId(): run.physicalPlanDescription() for run in runs}
 
 
+def rows_and_key_sorts(spark, archive, name, *columns):
+    """A query's rows when no crawl can be broadcast, and the sorts by key in its plans."""
+    earlier = max(last_plans(spark), default=-1)
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "16k"}):
+        rows = bag(archive_queries()[name](spark, archive), *columns)
+    plans = "".join(plan for number, plan in last_plans(spark).items() if number > earlier)
+    return rows, re.findall(r"\[crawl_key#\d+ ASC", plans)
+
+
 @pytest.mark.parametrize("name", LINK_RUNS)
 def test_rows_are_written_without_being_held_for_a_sort(new_session, busy_archive, name):
     earlier = max(last_plans(new_session), default=-1)
@@ -103,3 +135,53 @@ def test_a_resumed_run_counts_its_pages_in_small_tasks(new_session, busy_archive
     usual = counting_tasks()
     monkeypatch.setitem(task_size._SMALL_TASKS, "spark.sql.files.maxPartitionBytes", "2k")
     assert counting_tasks() > usual
+
+
+def test_the_keys_of_a_crawl_are_counted_in_small_tasks(new_session, monkeypatch):
+    keys = store(new_session.range(50_000, numPartitions=1).select(F.xxhash64("id").alias("key")))
+    monkeypatch.setitem(task_size._SMALL_TASKS, "spark.sql.files.maxPartitionBytes", "20k")
+    with finished_stages(new_session) as stages:
+        SplitSide.of(keys, ["key"])
+    assert max(stage.numTasks() for stage in stages) > 15
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("busy_records", [2, 200])
+def test_a_hashed_join_holds_the_records_and_gives_all_rows(new_session, how, busy_records):
+    new_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    left = new_session.range(900).selectExpr("nullif(if(id < 50, 0, id), 300) AS key", "id % 7 a")
+    right_key = f"nullif(if(id < {busy_records}, 0, id), 301) AS key"
+    right = new_session.range(600).selectExpr(right_key, "id % 5 b")
+    joined = SplitSide.of(right, ["key"]).hashed().join_to(left, how)
+    assert re.search("ShuffledHashJoin .* BuildRight", plan_of(joined))
+    assert bag(joined, "key", "a", "b") == bag(left.join(right, "key", how))
+
+
+@pytest.mark.parametrize(
+    "settings, suits",
+    [
+        ({}, True),
+        ({"spark.sql.autoBroadcastJoinThreshold": "10MB"}, False),
+        ({"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1g"}, False),
+        ({"spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2"}, False),
+        ({"spark.sql.adaptive.enabled": "false"}, False),
+        ({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "200"}, True),
+    ],
+)
+def test_only_a_share_that_fits_a_task_is_hashed(new_session, monkeypatch, settings, suits):
+    monkeypatch.setattr(task_size, "_TASK_BYTES", 10_000)
+    monkeypatch.setattr(task_size, "_MOST_HASHED_BYTES", 40_000)
+    keys = store(new_session.range(50_000).select(F.xxhash64("id").alias("key")))
+    scaled_down = {
+        "spark.sql.autoBroadcastJoinThreshold": "6k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10000",
+    }
+    with session_settings(new_session, scaled_down | settings):
+        assert task_size.suits_hash_join(keys.rows) == suits
+
+
+def test_a_feed_is_linked_to_files_without_being_sorted(new_session, wide_archive):
+    name = "link_services_to_compressed_files"
+    rows, sorts = rows_and_key_sorts(new_session, wide_archive, name, "lane", "doc_ad_id")
+    assert rows == {("success", "1"): LINES, ("fail", None): 2 * LINES}
+    assert not sorts
