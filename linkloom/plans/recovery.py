@@ -84,7 +84,7 @@ class BackfillableLinks(VersionedTable):
     @staticmethod
     def _linked(extractions: DataFrame, records: Stored, registry: SourceRegistry) -> DataFrame:
         status = F.when(F.col("source_id").isNull(), "unknown").otherwise("known")
-        joined = link(registry.resolve(extractions), records)
+        joined = link(registry.resolve(extractions), records, hashed=True)
         return joined.select(*_ROW_COLUMNS, "source_id", status.alias("source_status"))
 
 

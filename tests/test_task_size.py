@@ -185,3 +185,10 @@ def test_a_feed_is_linked_to_files_without_being_sorted(new_session, wide_archiv
     rows, sorts = rows_and_key_sorts(new_session, wide_archive, name, "lane", "doc_ad_id")
     assert rows == {("success", "1"): LINES, ("fail", None): 2 * LINES}
     assert not sorts
+
+
+def test_sources_are_linked_and_backfilled_without_being_sorted(new_session, wide_archive):
+    columns = ("source_name", "success_before", "success_rows", "fail_rows")
+    rows, sorts = rows_and_key_sorts(new_session, wide_archive, "relink_new_sources", *columns)
+    assert rows == {("alpha", LINES, LINES, LINES): 1, ("beta", 0, LINES, 0): 1}
+    assert not sorts
