@@ -33,7 +33,7 @@ class RetriableLinks(VersionedTable):
     def first_attempt(self, extractions: DataFrame, records: DataFrame | Stored) -> None:
         """Store both lanes as attempt 1."""
         with scratch_scope(extractions.sparkSession):
-            joined = link(extractions, records).withColumn("attempt", F.lit(1))
+            joined = link(extractions, records, hashed=True).withColumn("attempt", F.lit(1))
             self.replace(joined.select(*self._COLUMNS))
 
     def retry(self, records: DataFrame | Stored, attempt: int) -> None:
@@ -45,7 +45,7 @@ class RetriableLinks(VersionedTable):
         waiting = failed.drop("ad_id", "lane").withColumnRenamed("url", "failed_url")
         recovered = F.col("lane") == SUCCESS
         with scratch_scope(failed.sparkSession):
-            retried = link(waiting, records.where(HAS_AD)).withColumns(
+            retried = link(waiting, records.where(HAS_AD), hashed=True).withColumns(
                 {
                     "url": F.when(recovered, F.col("url")).otherwise(F.col("failed_url")),
                     "attempt": F.when(recovered, attempt).otherwise(F.col("attempt")),
@@ -131,7 +131,7 @@ def replay_with_other_shift(
         beyond_repair = reread.where("reason IS NOT NULL")
         beyond_repair = beyond_repair.withColumn("reason", F.col("first_reason"))
         write_quarantine(rejects(beyond_repair, F.col("kind")), quarantine_folder)
-        joined = link(registry.resolve(well_formed(reread)), records)
+        joined = link(registry.resolve(well_formed(reread)), records, hashed=True)
         recovered = joined.select("kind", "shift_used", *_ROW_COLUMNS[1:])
         table = write_table(recovered, folder, ["lane"], **lane_counts())
     log.info("recovered rows per lane: %s", table.metrics)

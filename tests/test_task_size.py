@@ -192,3 +192,11 @@ def test_sources_are_linked_and_backfilled_without_being_sorted(new_session, wid
     rows, sorts = rows_and_key_sorts(new_session, wide_archive, "relink_new_sources", *columns)
     assert rows == {("alpha", LINES, LINES, LINES): 1, ("beta", 0, LINES, 0): 1}
     assert not sorts
+
+
+def test_rows_are_linked_and_retried_without_being_sorted(new_session, wide_archive):
+    columns = ("lane", "ad_id", "attempt")
+    rows, sorts = rows_and_key_sorts(new_session, wide_archive, "relink_failed_rows", *columns)
+    outcomes = [("success", "1", 1), ("success", "3000", 2), ("fail", None, 1)]
+    assert rows == dict.fromkeys(outcomes, LINES)
+    assert not sorts
